@@ -1,0 +1,24 @@
+"""Recording how well a model did, beside the model."""
+
+from __future__ import annotations
+
+import json
+import logging
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+from barloom.sources.files import Folder
+
+METRICS_FILE = "metrics.json"
+
+log = logging.getLogger(__name__)
+
+
+def report_metrics(spark: SparkSession, location: str, metrics: Mapping[str, float | None]) -> None:
+    log.info("test metrics of the model in %s: %s", location, dict(metrics))
+    Folder(spark, location).write_text(METRICS_FILE, json.dumps(dict(metrics), indent=2))
+
+
+def read_metrics(spark: SparkSession, location: str) -> dict[str, float | None]:
+    return json.loads(Folder(spark, location).read_text(METRICS_FILE))
