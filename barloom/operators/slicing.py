@@ -94,10 +94,11 @@ def _plan(places: DataFrame, keys: Sequence[str], before: int, after: int) -> tu
         "_to",
     )
     # At most two slices per `size` rows. Pinning them makes every branch and retry cut at the same places.
-    pinned = slices.toArrow()
+    schema = slices.schema.toNullable()
+    pinned = slices.select(F.struct("*").cast(schema).alias("bounds")).select("bounds.*").toArrow()
     if pinned.num_rows == 0:
         return None
-    return spark.createDataFrame(pinned, slices.schema.toNullable()), max(pinned["_number"].to_pylist()) + 1
+    return spark.createDataFrame(pinned, schema), max(pinned["_number"].to_pylist()) + 1
 
 
 def _ranges_of(slices: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
