@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.analytics.averages import SMA_WINDOWS, bar_averages
 from barloom.analytics.closes import daily_closes, monthly_closes, usable_closes
 from barloom.functions.measures import direction, finite, finite_columns, is_finite, is_positive
-from barloom.functions.times import DAY, Moment, micros, within
+from barloom.functions.times import DAY, Moment, micros, utc_date, within
 from barloom.operators.asof import asof_join
 from barloom.operators.ranges import BUCKET_KEY, bucket_aggregates
 from barloom.operators.selection import only_symbols
@@ -63,6 +63,26 @@ def serve_average_requests(bars: DataFrame, requests: DataFrame, points: int = C
     return thinned.select(*BUCKET_KEY, "point.*")
 
 
+def request_outcomes(bars: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per day, panel and outcome: how many requests were made, and how many bars their ranges held.
+
+    A request is 'served', or left a blank chart for the first of these reasons: 'incomplete' (no
+    symbol or bound), 'reversed', 'unknown_symbol' or 'empty_range'.
+    """
+    asked = requests.distinct()
+    held = bucket_aggregates(bars, asked, 1, {"bars": total(F.lit(1).cast("long"))})
+    known = bars.select("symbol").distinct().withColumn("is_known", F.lit(True))
+    outcome = F.expr(
+        "CASE WHEN symbol IS NULL OR range_from IS NULL OR range_to IS NULL THEN 'incomplete' "
+        "WHEN range_from > range_to THEN 'reversed' WHEN is_known IS NULL THEN 'unknown_symbol' "
+        "WHEN bars IS NULL THEN 'empty_range' ELSE 'served' END"
+    )
+    answered = asked.join(known, "symbol", "left").join(held, "request_id", "left")
+    return answered.groupBy(utc_date("requested_at").alias("request_date"), "panel", outcome.alias("outcome")).agg(
+        F.count("*").alias("requests"), F.expr("coalesce(sum(bars), 0) AS bars")
+    )
+
+
 def price_at_request(bars: DataFrame, requests: DataFrame) -> DataFrame:
     """For every request, the last finite close of its symbol at the moment it was made, or null."""
     asked = requests.select("request_id", "symbol", "requested_at").distinct()

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.analytics.closes import sessions
+from barloom.analytics.closes import sessions, usable_closes
 from barloom.analytics.vendor import newest_versions
 from barloom.functions.measures import finite, finite_columns, is_finite, is_positive
 from barloom.functions.times import utc_date
@@ -106,20 +105,33 @@ def outlying_closes(bars: DataFrame, reach: int = 5, low: float = 0.5, high: flo
     )
 
 
+def freshness(
+    bars: DataFrame, trading_days: DataFrame, tracked_symbols: DataFrame, today: date, grace: int = 5
+) -> DataFrame:
+    """For each tracked symbol, its last trading day up to `today` with a usable close, and how many have passed since.
+
+    It is 'current' if none has, 'late' up to `grace` of them, 'dormant' beyond, and 'never' without such a day.
+    """
+    newest_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("session_date"))
+    calendar = trading_days.where(F.col("session_date") <= today)
+    calendar = calendar.withColumn("behind", F.row_number().over(newest_first) - 1)
+    dated = usable_closes(bars).join(F.broadcast(calendar), utc_date() == F.col("session_date"))
+    last = dated.groupBy("symbol").agg(
+        F.max("session_date").alias("last_session"), F.min("behind").alias("sessions_behind")
+    )
+    behind = F.col("sessions_behind")
+    status = F.when(behind == 0, "current").when(behind <= grace, "late").when(behind > grace, "dormant")
+    listed = tracked_symbols.select("symbol").distinct()
+    return listed.join(last, "symbol", "left").withColumn("status", status.otherwise("never"))
+
+
 def reconcile(bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
     """Every bar on which the store and the vendor's newest data disagree, within the span the vendor covers.
 
     `status` is 'missing_in_store', 'missing_at_vendor' or 'different'; `differing` then names the measures.
     """
-    spans = vendor_bars.groupBy("symbol").agg(F.min("bar_time").alias("first"), F.max("bar_time").alias("last"))
-    covered = bars.join(spans, "symbol").where("timestamp BETWEEN first AND last").withColumns(finite_columns())
-    measures = f"struct({', '.join(MEASURES)})"
-    both = covered.selectExpr(*BAR_KEY, f"{measures} AS stored").join(
-        newest_versions(vendor_bars).selectExpr(*BAR_KEY, f"{measures} AS vendor"), list(BAR_KEY), "full"
-    )
-    alike = reduce(and_, (F.expr(f"stored.{name} <=> vendor.{name}") for name in MEASURES))
     unequal = ", ".join(f"IF(stored.{name} <=> vendor.{name}, NULL, '{name}')" for name in MEASURES)
-    return both.where(F.expr("stored IS NULL OR vendor IS NULL") | ~alike).selectExpr(
+    return _disagreements(bars, vendor_bars).selectExpr(
         *BAR_KEY,
         "CASE WHEN stored IS NULL THEN 'missing_in_store' WHEN vendor IS NULL THEN 'missing_at_vendor' "
         "ELSE 'different' END AS status",
@@ -127,3 +139,20 @@ def reconcile(bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
         "stored.close AS stored_close",
         "vendor.close AS vendor_close",
     )
+
+
+def bars_to_repair(bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
+    """The vendor's newest version of every bar that `reconcile` finds missing in the store or different."""
+    return _disagreements(bars, vendor_bars).where("vendor IS NOT NULL").select(*BAR_KEY, "vendor.*")
+
+
+def _disagreements(bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
+    """The key and each side's measures, as the structs `stored` and `vendor`, wherever they aren't the same."""
+    spans = vendor_bars.groupBy("symbol").agg(F.min("bar_time").alias("first"), F.max("bar_time").alias("last"))
+    covered = bars.join(spans, "symbol").where("timestamp BETWEEN first AND last").withColumns(finite_columns())
+    measures = f"struct({', '.join(MEASURES)})"
+    both = covered.selectExpr(*BAR_KEY, f"{measures} AS stored").join(
+        newest_versions(vendor_bars).selectExpr(*BAR_KEY, f"{measures} AS vendor"), list(BAR_KEY), "full"
+    )
+    alike = " AND ".join(f"stored.{name} <=> vendor.{name}" for name in MEASURES)
+    return both.where(f"stored IS NULL OR vendor IS NULL OR NOT ({alike})")

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.measures import finite, is_positive
+from barloom.functions.times import utc_date
 from barloom.schemas import BAR_KEY, MEASURES
 
+# A smaller step in the adjustment is rounding. From the larger on it is a split, as no dividend is that large.
+MIN_ADJUSTMENT_STEP = 1.005
+MIN_SPLIT = 1.25
+
 
 def normalize(vendor_bars: DataFrame, *also: str) -> DataFrame:
     """Vendor rows under the bars table's names and types, non-finite measures as null, plus the `also` columns."""
@@ -36,3 +41,30 @@ def adjust_for_splits(vendor_bars: DataFrame) -> DataFrame:
         "volume",
         "factor",
     )
+
+
+def adjustment_steps(vendor_bars: DataFrame) -> DataFrame:
+    """The days on which a symbol's adjustment factor steps away from that of its previous day with bars.
+
+    `step` is the new factor over the old: 2 for a two-for-one 'split', a little over 1 for a
+    'dividend' and well below 1 for a 'reverse_split'. A small step down is no event, but says that
+    the two days come from downloads with different adjustments, so it is listed as 'inconsistent'.
+    """
+    last_of_day = (F.max_by(name, "timestamp").alias(name) for name in ("factor", "close"))
+    days = adjust_for_splits(vendor_bars).groupBy("symbol", utc_date().alias("effective_date")).agg(*last_of_day)
+    by_date = Window.partitionBy("symbol").orderBy("effective_date")
+    steps = days.select(
+        "symbol",
+        "effective_date",
+        F.lag("effective_date").over(by_date).alias("previous_date"),
+        (F.col("factor") / F.lag("factor").over(by_date)).alias("step"),
+        (F.col("close") / F.lag("close").over(by_date) - 1).alias("adjusted_return"),
+    )
+    step = F.col("step")
+    kind = (
+        F.when(step >= MIN_SPLIT, "split")
+        .when(step >= MIN_ADJUSTMENT_STEP, "dividend")
+        .when(step <= 1 / MIN_SPLIT, "reverse_split")
+        .when(step <= 1 / MIN_ADJUSTMENT_STEP, "inconsistent")
+    )
+    return steps.withColumn("kind", kind).where("kind IS NOT NULL")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +18,17 @@ from barloom.analytics.charts import candle_series, panel_series
 from barloom.functions.times import as_utc
 from barloom.jobs.averages import refresh_averages, repair_averages, report_rows_written
 from barloom.jobs.exports import export_bars, export_candles
-from barloom.jobs.feeds import Feed, publish
+from barloom.jobs.feeds import Feed, land_downloads, publish, publish_repairs
 from barloom.jobs.loads import apply_patches, load_vendor_bars
 from barloom.jobs.pipeline import run_pipeline
-from barloom.jobs.quarantine import quarantine
+from barloom.jobs.quarantine import Tally, quarantine
 from barloom.operators.selection import Symbols
 from barloom.plans.catalog import available_queries
 from barloom.session import build_session
+from barloom.sources.editions import Editions
+from barloom.sources.external import ExternalTable
 from barloom.sources.topic import FolderTopic, KafkaTopic, Topic, stream_files
+from barloom.sources.vendor_client import yahoo_finance
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming.archive import archive_messages, pass_on_new_versions
 from barloom.streaming.ingest import ingest, ingest_with_averages, ingest_with_weekly_candles
@@ -54,9 +59,14 @@ class Context:
     @property
     def topic(self) -> Topic:
         if self.options.kafka:
-            return KafkaTopic(self.spark, self.options.kafka, self.options.topic)
+            return KafkaTopic(self.spark, self.options.kafka, self.options.topic, dict(self.options.kafka_option))
         return FolderTopic(self.spark, self.options.topic)
 
+    @property
+    def feed(self) -> Feed:
+        day = self.options.run_date
+        return Feed.history(day, self.options.start) if self.options.feed == "history" else Feed.recent(day)
+
     @property
     def vendor_bars(self) -> DataFrame:
         return self.read(self.options.vendor, schemas.VENDOR_BARS)
@@ -75,6 +85,10 @@ class Context:
         reader = self.spark.read.schema(schema).format(self.options.format)
         return reader.options(header=True, enforceSchema=False, mode="FAILFAST").load(location)
 
+    def mirror(self, written: DataFrame) -> None:
+        if self.options.mirror:
+            ExternalTable(self.options.mirror, dict(self.options.mirror_option)).upsert(written)
+
     def deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
@@ -82,35 +96,56 @@ class Context:
             result.show(self.options.rows, truncate=False)
 
 
+def _download(job: Context) -> None:
+    """Download a feed's dates from the vendor and append them to the vendor table."""
+    symbols, options = job.symbols, job.options
+    if symbols is None:
+        raise SystemExit("a download needs --symbols or --symbol-table")
+    if not isinstance(symbols, DataFrame):
+        symbols = job.spark.createDataFrame([(name,) for name in symbols], "symbol STRING")
+    print(f"{land_downloads(job.feed, symbols, options.vendor, options.client, options.connections)} rows landed")
+
+
 def _publish(job: Context) -> None:
     """Publish a feed of vendor bars to the topic."""
-    day = job.options.run_date
-    feed = Feed.history(day, job.options.start) if job.options.feed == "history" else Feed.recent(day)
-    print(f"{publish(feed, job.vendor_bars, job.symbols, job.topic)} messages delivered")
+    print(f"{publish(job.feed, job.vendor_bars, job.symbols, job.topic)} messages delivered")
+
+
+def _repair(job: Context) -> None:
+    """Publish the vendor's newest version of every bar that the bars table lacks or has otherwise."""
+    print(f"{publish_repairs(job.warehouse.bars.bars(), job.vendor_bars, job.symbols, job.topic)} messages delivered")
 
 
 def _ingest(job: Context) -> None:
     """Stream the topic into the bars table."""
     topic, warehouse, run, strict = job.topic, job.warehouse, job.stream_run, job.options.strict
+
+    def mirror(written: DataFrame, _: Tally) -> None:
+        job.mirror(written.select(*schemas.BAR_COLUMNS))
+
+    if job.options.maintain and job.options.mirror:
+        raise SystemExit("--maintain and --mirror can't be combined")
     if job.options.maintain == "averages":
         ingest_with_averages(topic, warehouse, job.symbols, run, job.options.start, strict=strict)
     elif job.options.maintain == "weekly-candles":
         ingest_with_weekly_candles(topic, warehouse, run, strict=strict)
     else:
-        ingest(topic, warehouse, run, strict=strict)
+        ingest(topic, warehouse, run, strict=strict, after_batch=mirror)
 
 
 def _averages(job: Context) -> None:
     """Compute the moving averages from the bars table and upsert them."""
     warehouse, start, end = job.warehouse, job.options.start, job.options.run_time
     written = refresh_averages(warehouse.bars.bars(start, end), warehouse, job.symbols, start, end)
+    job.mirror(written)
     job.deliver(report_rows_written(written, warehouse))
 
 
 def _pipeline(job: Context) -> None:
     """Run both feeds, the ingest and the averages job in turn."""
-    written = run_pipeline(job.vendor_bars, job.symbols, job.topic, job.warehouse, job.options.run_date, job.options.start)
-    job.deliver(report_rows_written(written, job.warehouse))
+    warehouse, options = job.warehouse, job.options
+    written = run_pipeline(job.vendor_bars, job.symbols, job.topic, warehouse, options.run_date, options.start)
+    job.deliver(report_rows_written(written, warehouse))
 
 
 def _load(job: Context) -> None:
@@ -154,10 +189,17 @@ def _chart(job: Context) -> None:
         job.deliver(candle_series(job.warehouse.bars.bars(start, end), symbol, start, end))
 
 
+def _sql(job: Context) -> None:
+    """Run a Spark SQL query over the views `bars` and `sma`."""
+    job.warehouse.create().create_views()
+    job.deliver(job.spark.sql(job.options.statement))
+
+
 def _export(job: Context) -> None:
     """Export the bars in series order, or as daily, weekly and monthly candles, replacing an earlier export."""
     export = export_bars if job.options.what == "bars" else export_candles
     export(job.warehouse.bars.bars(), job.options.destination)
+    print(Editions(job.spark, job.options.destination).current())
 
 
 def _compact(job: Context) -> None:
@@ -170,70 +212,128 @@ def _compact(job: Context) -> None:
 
 def _query(job: Context) -> None:
     """Run a ready-made query over a folder of input tables."""
-    job.deliver(available_queries()[job.options.name](job.spark, job.options.data))
+    query = available_queries()[job.options.name]
+    job.deliver(query(job.spark, job.options.data, **_arguments(query, dict(job.options.set))))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    def group() -> argparse.ArgumentParser:
-        return argparse.ArgumentParser(add_help=False)
+def _arguments(query: Callable, texts: dict[str, str]) -> dict[str, object]:
+    """The query's optional parameters from their texts: dates in ISO form, numbers and mappings as JSON."""
+    declared = dict(list(inspect.signature(query).parameters.items())[2:])
+    if unknown := texts.keys() - declared.keys():
+        raise SystemExit(f"{query.__name__} takes {', '.join(declared) or 'no parameters'}, not {', '.join(unknown)}")
+    readers = {"date": date.fromisoformat, "Moment": as_utc, "str": str, "str | None": str}
+    return {name: readers.get(declared[name].annotation, json.loads)(text) for name, text in texts.items()}
+
+
+def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    parser.add_argument(flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=meaning)
+
+
+def _option_groups() -> dict[str, argparse.ArgumentParser]:
+    """The options that several commands share."""
+    groups: dict[str, argparse.ArgumentParser] = {}
+
+    def group(name: str) -> argparse.ArgumentParser:
+        return groups.setdefault(name, argparse.ArgumentParser(add_help=False))
 
-    now = datetime.now(UTC)
-    warehouse, topic, symbols, vendor, run_date, stream, output, strict = (group() for _ in range(8))
+    warehouse = group("warehouse")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the tables")
     warehouse.add_argument("--namespace", default="market")
+
+    topic = group("topic")
     topic.add_argument("--topic", required=True, help="message folder, or topic name with --kafka")
     topic.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
+    _add_pairs(topic, "--kafka-option", "an option of Spark's Kafka connector")
+
+    symbols = group("symbols")
     listed = symbols.add_mutually_exclusive_group()
     listed.add_argument("--symbols", nargs="+", metavar="SYMBOL", help="symbols to process (default: all)")
     listed.add_argument("--symbol-table", help="table of the symbols to process")
     symbols.add_argument("--start", type=as_utc, default=HISTORY_START, help="where the history starts (%(default)s)")
-    vendor.add_argument("--vendor", required=True, help="location of the vendor's downloads")
-    run_date.add_argument("--run-date", type=date.fromisoformat, default=now.date(), help="default: today in UTC")
+
+    stream = group("stream")
     stream.add_argument("--progress", help="where to save progress (default: inside the warehouse)")
-    stream.add_argument("--follow", metavar="INTERVAL", help="keep running, e.g. '30 seconds' (default: catch up and stop)")
+    stream.add_argument("--follow", metavar="INTERVAL", help="keep running, e.g. '30 seconds' (default: catch up)")
     stream.add_argument("--replay", action="store_true", help="start again from the earliest retained message")
+
+    mirror = group("mirror")
+    mirror.add_argument("--mirror", metavar="FORMAT", help="also write the rows to a store through this connector")
+    _add_pairs(mirror, "--mirror-option", "an option of that connector")
+
+    output = group("output")
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     output.add_argument("--rows", type=int, default=20, help="rows to show")
-    strict.add_argument("--strict", action="store_true", help="fail on any invalid message")
 
-    parser = argparse.ArgumentParser(prog="barloom", description="Price-bar feeds, ingest, averages and analytics on Spark.")
+    today = datetime.now(UTC).date()
+    group("run_date").add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today in UTC")
+    group("feed").add_argument("feed", choices=["history", "recent"])
+    group("vendor").add_argument("--vendor", required=True, help="location of the vendor's downloads")
+    group("strict").add_argument("--strict", action="store_true", help="fail on any invalid message")
+    return groups
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="barloom", description="Price-bar feeds, ingest and analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"], help="of vendor, patch and symbol files")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    formats = ["parquet", "csv", "json", "orc"]
+    parser.add_argument("--format", default="parquet", choices=formats, help="of the vendor, patch and symbol files")
+    commands, groups, now = parser.add_subparsers(required=True, metavar="command"), _option_groups(), datetime.now(UTC)
 
-    def command(handler, *parents: argparse.ArgumentParser, **more) -> argparse.ArgumentParser:
-        added = commands.add_parser(handler.__name__[1:], parents=parents, help=handler.__doc__, description=handler.__doc__, **more)
+    def command(handler: Callable[[Context], None], *shared: str, **more) -> argparse.ArgumentParser:
+        name, purpose, parents = handler.__name__.lstrip("_"), handler.__doc__, [groups[group] for group in shared]
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose, **more)
         added.set_defaults(handler=handler)
         return added
 
-    command(_publish, vendor, symbols, run_date, topic).add_argument("feed", choices=["history", "recent"])
-    command(_ingest, topic, warehouse, stream, symbols, strict).add_argument(
+    download = command(_download, "feed", "vendor", "symbols", "run_date")
+    download.add_argument("--client", type=pkgutil.resolve_name, default=yahoo_finance, metavar="MODULE:FUNCTION")
+    download.add_argument("--connections", type=int, default=8, help="most requests at a time (%(default)s)")
+
+    command(_publish, "feed", "vendor", "symbols", "run_date", "topic")
+    command(_repair, "vendor", "symbols", "warehouse", "topic")
+    command(_ingest, "topic", "warehouse", "stream", "symbols", "strict", "mirror").add_argument(
         "--maintain", choices=["averages", "weekly-candles"], help="also update this table after every batch"
     )
-    command(_averages, warehouse, symbols, output).add_argument("--run-time", type=as_utc, default=now, help="default: now")
-    command(_pipeline, vendor, symbols, run_date, topic, warehouse, output)
-    command(_load, vendor, warehouse)
-    patch = command(_patch, warehouse, symbols)
+    command(_averages, "warehouse", "symbols", "mirror", "output").add_argument(
+        "--run-time", type=as_utc, default=now, help="default: now"
+    )
+    command(_pipeline, "vendor", "symbols", "run_date", "topic", "warehouse", "output")
+    command(_load, "vendor", "warehouse")
+
+    patch = command(_patch, "warehouse", "symbols")
     patch.add_argument("patches", help="location of the patches")
-    patch.add_argument("--repair-averages", action="store_true", help="also rewrite the averages that the patches affect")
-    command(_validate, topic, warehouse, strict)
-    watch = command(_watch, topic, warehouse, stream, symbols)
+    patch.add_argument("--repair-averages", action="store_true", help="also rewrite the averages that they affect")
+
+    command(_validate, "topic", "warehouse", "strict")
+
+    watch = command(_watch, "topic", "warehouse", "stream", "symbols")
     watch.add_argument("stream", choices=[*_TOPIC_STREAMS, "alerts", "deliveries"])
     watch.add_argument("--reports", help="folder of delivery reports")
-    chart = command(_chart, warehouse, output)
+
+    chart = command(_chart, "warehouse", "output")
     chart.add_argument("panel", choices=["ma", "candles"])
     chart.add_argument("symbol")
     chart.add_argument("--since", type=as_utc, required=True)
     chart.add_argument("--until", type=as_utc, default=now)
-    export = command(_export, warehouse)
+
+    command(_sql, "warehouse", "output").add_argument("statement")
+
+    export = command(_export, "warehouse")
     export.add_argument("what", choices=["bars", "candles"])
     export.add_argument("destination")
-    command(_compact, warehouse)
+
+    command(_compact, "warehouse")
+
     queries = available_queries()
-    listing = "queries:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(function)}" for name, function in queries.items())
-    query = command(_query, output, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    listing = "\n".join(f"  {name}\n      {inspect.getdoc(function)}" for name, function in queries.items())
+    query = command(_query, "output", epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables")
+    _add_pairs(query, "--set", "a parameter of the query, such as symbol=BKZJW.QX")
     return parser
 
 

@@ -63,9 +63,10 @@ def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str)
     return parsed.withColumn(name, F.expr(whole)).drop("_parsed")
 
 
-def read_fields(messages: DataFrame) -> DataFrame:
-    """Each message's place, its raw body and, as `fields`, its seven fields still as text."""
-    return with_json_object(messages.select(*_place(), "value"), "fields", body_text(), _TEXT_FIELDS)
+def sent_fields(messages: DataFrame) -> DataFrame:
+    """The fields of messages that `encode_bar` wrote, with the timestamp still as text. Nothing is validated."""
+    fields = "symbol STRING, timestamp STRING, " + ", ".join(f"{name} DOUBLE" for name in MEASURES)
+    return messages.select(F.from_json(F.col("value").cast("string"), fields).alias("fields")).select("fields.*")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that write a derived table as a plain Parquet folder, replacing what an earlier run wrote there."""
+"""Jobs that write a derived table as plain Parquet. Each run's edition replaces the one before once it is complete."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from barloom.functions.times import utc_year
 from barloom.functions.wire import message_bars
 from barloom.operators.series import Series
 from barloom.schemas import BAR_KEY
+from barloom.sources.editions import Editions
 
 
 def export_bars(bars: DataFrame, location: str) -> DataFrame:
@@ -32,6 +33,6 @@ def export_version_history(messages: DataFrame, location: str) -> DataFrame:
 
 def _replace(rows: DataFrame, location: str, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Write the rows and return them as read back."""
-    writer = rows.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
-    writer.option("partitionOverwriteMode", "static").parquet(location, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
+    with Editions(rows.sparkSession, location).new() as edition:
+        rows.sortWithinPartitions(*folders, *order).write.partitionBy(*folders).parquet(edition)
+    return rows.sparkSession.read.schema(rows.schema).parquet(edition).select(*rows.columns)

@@ -1,4 +1,4 @@
-"""The two feeds, which publish the vendor's bars to the topic as JSON messages."""
+"""The feeds, which download the vendor's bars and publish them to the topic as JSON messages."""
 
 from __future__ import annotations
 
@@ -6,22 +6,26 @@ import logging
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from barloom import schemas
 from barloom.analytics.averages import HISTORY_START
+from barloom.analytics.quality import bars_to_repair
 from barloom.analytics.vendor import normalize
-from barloom.functions.times import Moment, instant
-from barloom.functions.wire import encode_bar
+from barloom.functions.measures import has_key
+from barloom.functions.times import Moment, as_utc, instant
 from barloom.operators.selection import Symbols, only_symbols
-from barloom.schemas import BAR_KEY
+from barloom.schemas import BAR_KEY, PRICES
+from barloom.sources.files import Folder
 from barloom.sources.topic import Topic
+from barloom.sources.vendor_client import Client, download, yahoo_finance
 
 log = logging.getLogger(__name__)
 
 
 class Feed(NamedTuple):
-    """The bars from `start` up to but excluding `end`. For one run date, the two feeds meet without gap or overlap."""
+    """The bars from `start` up to but excluding `end`. The two feeds of one run date meet without gap or overlap."""
 
     name: str
     start: Moment
@@ -38,6 +42,30 @@ class Feed(NamedTuple):
         return cls("recent", run_date - timedelta(days=1), run_date + timedelta(days=1))
 
 
+def land_downloads(
+    feed: Feed, symbols: DataFrame, location: str, client: Client = yahoo_finance, connections: int = 8
+) -> int:
+    """Download the feed's dates for all symbols, append them to the vendor table, and return how many rows landed.
+
+    They are numbered after everything landed before, so they count as the newest versions of their bars.
+    """
+    spark, last_seq = symbols.sparkSession, None
+    if Folder(spark, location).exists():
+        last_seq = spark.read.schema(schemas.VENDOR_BARS).parquet(location).agg(F.max("fetch_seq")).first()[0]
+    rows = download(symbols, as_utc(feed.start).date(), as_utc(feed.end).date(), client, connections).select(
+        (F.monotonically_increasing_id() + (last_seq or 0) + 1).alias("fetch_seq"),
+        F.current_timestamp().alias("fetched_at"),
+        "symbol",
+        "bar_time",
+        *PRICES,
+        "adj_close",
+        F.col("volume").try_cast("long").alias("volume"),
+    )
+    landed = Observation()
+    rows.observe(landed, F.count("*").alias("rows")).write.parquet(location, mode="append")
+    return landed.get.get("rows", 0)
+
+
 def feed_bars(feed: Feed, vendor_bars: DataFrame, symbols: Symbols) -> DataFrame:
     """Every landed row that the feed covers, versions and copies included, as a bar with its `sequence`."""
     due = vendor_bars.where((F.col("bar_time") >= instant(feed.start)) & (F.col("bar_time") < instant(feed.end)))
@@ -51,9 +79,16 @@ def publish(feed: Feed, vendor_bars: DataFrame, symbols: Symbols, topic: Topic)
 
     A failed write raises. Running again is safe, because the ingest keeps one bar per key.
     """
-    outgoing = feed_bars(feed, vendor_bars, symbols).select(
-        F.col("symbol").alias("key"), encode_bar().alias("value"), F.struct(*BAR_KEY).alias("subject"), "sequence"
-    )
-    delivered = topic.publish(outgoing)
-    log.info("the %s feed delivered %d messages", feed.name, delivered)
+    return _send(feed.name, feed_bars(feed, vendor_bars, symbols), topic)
+
+
+def publish_repairs(bars: DataFrame, vendor_bars: DataFrame, symbols: Symbols, topic: Topic) -> int:
+    """Send the vendor's newest version of just those bars that the stored `bars` lack or have otherwise."""
+    wanted = bars_to_repair(bars, only_symbols(vendor_bars.where(has_key(time="bar_time")), symbols))
+    return _send("repair", wanted.withColumn("sequence", F.struct(*BAR_KEY)), topic)
+
+
+def _send(feed_name: str, bars: DataFrame, topic: Topic) -> int:
+    delivered = topic.publish(bars)
+    log.info("the %s feed delivered %d messages", feed_name, delivered)
     return delivered

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.analytics.averages import SMA_WINDOWS
 from barloom.analytics.closes import MAX_DAILY_RETURN, daily_closes, with_daily_return
-from barloom.models.report import report_metrics
+from barloom.models.saved import model_path, report_metrics, save_model
 from barloom.operators.moving import moving_means
 from barloom.operators.series import Series
 from barloom.sources.scratch import materialize
@@ -55,12 +55,12 @@ def fit(training: DataFrame, location: str) -> None:
         raise ValueError("there are no examples to train on")
     regression = LogisticRegression(family="binomial", regParam=10 / count, maxIter=25, tol=1e-5)
     model = regression.fit(_assembled(training.withColumn("label", F.col("went_up").cast("double"))))
-    model.write().overwrite().save(f"{location}/model")
+    save_model(training.sparkSession, location, model)
 
 
 def score(rows: DataFrame, location: str) -> DataFrame:
     """`p_up` for each example, from the saved model."""
-    scored = LogisticRegressionModel.load(f"{location}/model").transform(_assembled(rows))
+    scored = LogisticRegressionModel.load(model_path(rows.sparkSession, location)).transform(_assembled(rows))
     p_up = F.least(F.greatest(vector_to_array("probability")[1], F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
     return scored.select("symbol", "session_date", "went_up", p_up.alias("p_up"))
 

@@ -23,6 +23,7 @@ from barloom.functions.times import utc_date
 from barloom.operators.moving import moving_means
 from barloom.operators.series import Series
 from barloom.operators.workers import Histories, flat_lists, ship_with_tasks, similar_lengths
+from barloom.sources.editions import Editions
 from barloom.sources.files import Folder
 from barloom.sources.scratch import materialize
 
@@ -53,11 +54,12 @@ class RegimeModel:
 
 def save(model: RegimeModel, spark: SparkSession, location: str) -> None:
     parameters = {name: values.tolist() for name, values in asdict(model).items()}
-    Folder(spark, location).write_text(MODEL_FILE, json.dumps(parameters, indent=2))
+    with Editions(spark, location).new() as edition:
+        Folder(spark, edition).write_text(MODEL_FILE, json.dumps(parameters, indent=2))
 
 
 def load(spark: SparkSession, location: str) -> RegimeModel:
-    parameters = json.loads(Folder(spark, location).read_text(MODEL_FILE))
+    parameters = json.loads(Folder(spark, Editions(spark, location).current()).read_text(MODEL_FILE))
     return RegimeModel(**{name: np.array(values) for name, values in parameters.items()})
 
 

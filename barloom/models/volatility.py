@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.analytics.closes import daily_returns
-from barloom.models.report import report_metrics
+from barloom.models.saved import model_path, report_metrics, save_model
 from barloom.operators.moving import moving_means
 from barloom.operators.series import Series
 from barloom.sources.scratch import materialize
@@ -51,12 +51,12 @@ def fit(training: DataFrame, location: str) -> None:
     if training.isEmpty():
         raise ValueError("there are no examples to train on")
     regression = LinearRegression(labelCol="realised_rms", solver="normal", regParam=1e-5)
-    regression.fit(_assembled(training)).write().overwrite().save(f"{location}/model")
+    save_model(training.sparkSession, location, regression.fit(_assembled(training)))
 
 
 def score(rows: DataFrame, location: str) -> DataFrame:
     """The `forecast` for each example, from the saved model."""
-    scored = LinearRegressionModel.load(f"{location}/model").transform(_assembled(rows))
+    scored = LinearRegressionModel.load(model_path(rows.sparkSession, location)).transform(_assembled(rows))
     return scored.selectExpr("symbol", "session_date", "past_rms", "realised_rms", "greatest(prediction, 0) AS forecast")
 
 

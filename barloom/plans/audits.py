@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.analytics import log, quality
@@ -9,6 +11,7 @@ from barloom.functions.times import Moment
 from barloom.functions.wire import message_bars
 from barloom.jobs.exports import export_version_history
 from barloom.jobs.quarantine import quarantine
+from barloom.plans.defaults import RUN_DATE
 from barloom.sources.market_data import MarketData
 from barloom.sources.scratch import scratch_folder
 from barloom.sources.warehouse import Warehouse
@@ -68,6 +71,12 @@ def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.symbol_coverage(data.bars, data.tracked_symbols)
 
 
+def feed_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How many trading days each tracked symbol's last usable close lies behind the run date."""
+    data = MarketData(spark, data_dir)
+    return quality.freshness(data.bars, data.trading_days, data.tracked_symbols, run_date)
+
+
 def store_vendor_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that are missing, surplus or different beside the vendor's newest data."""
     data = MarketData(spark, data_dir)

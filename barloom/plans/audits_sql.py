@@ -99,6 +99,20 @@ SELECT symbol,
        min(timestamp) AS first_bar, max(timestamp) AS last_bar
 FROM listed FULL JOIN stored_bars USING (symbol) GROUP BY symbol"""
 
+FEED_FRESHNESS = """
+WITH last AS (
+    SELECT symbol, max(session_date) AS last_session FROM stored_bars JOIN trading_days ON timestamp::DATE = session_date
+    WHERE isfinite(close) AND close > 0 AND session_date <= '2024-08-22' GROUP BY ALL
+),
+counted AS (
+    SELECT *, (SELECT count(*) FROM trading_days WHERE session_date > last_session AND session_date <= '2024-08-22')::INT
+              AS sessions_behind
+    FROM last
+)
+SELECT *, CASE WHEN sessions_behind IS NULL THEN 'never' WHEN sessions_behind = 0 THEN 'current'
+               WHEN sessions_behind <= 5 THEN 'late' ELSE 'dormant' END AS status
+FROM (SELECT DISTINCT symbol FROM tracked_symbols) LEFT JOIN counted USING (symbol)"""
+
 _DIFFERING = ", ".join(
     f"CASE WHEN store.{name} IS DISTINCT FROM vendor.{name} THEN '{name}' END" for name in ("open", "high", "low", "close", "volume")
 )

@@ -41,6 +41,12 @@ def chart_request_ma(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.serve_average_requests(data.bars.where(within(HISTORY_START, None)), data.chart_requests)
 
 
+def chart_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and panel, how many requests were served, and why the others left a blank chart."""
+    data = MarketData(spark, data_dir)
+    return charts.request_outcomes(data.bars, data.chart_requests)
+
+
 def price_asof_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every chart request, the symbol's last close when the request was made."""
     data = MarketData(spark, data_dir)

@@ -31,6 +31,20 @@ points AS (
 )
 SELECT * FROM points QUALIFY row_number() OVER (PARTITION BY request_id, bucket ORDER BY timestamp DESC) = 1"""
 
+CHART_REQUEST_OUTCOMES = """
+WITH asked AS (
+    SELECT *, (SELECT count(*) FROM stored_bars bar
+               WHERE bar.symbol = request.symbol AND timestamp BETWEEN range_from AND range_to) AS held
+    FROM (SELECT DISTINCT * FROM chart_requests) request
+)
+SELECT requested_at::DATE AS request_date, panel,
+       CASE WHEN symbol IS NULL OR range_from IS NULL OR range_to IS NULL THEN 'incomplete'
+            WHEN range_from > range_to THEN 'reversed'
+            WHEN symbol NOT IN (SELECT symbol FROM stored_bars) THEN 'unknown_symbol'
+            WHEN held = 0 THEN 'empty_range' ELSE 'served' END AS outcome,
+       count(*) AS requests, sum(held)::BIGINT AS bars
+FROM asked GROUP BY ALL"""
+
 PRICE_ASOF_LOOKUP = f"""
 SELECT request_id, request.symbol, requested_at, timestamp AS bar_timestamp, close
 FROM {_REQUESTS} request ASOF LEFT JOIN (FROM stored_bars WHERE isfinite(close)) bar

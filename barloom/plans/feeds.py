@@ -6,21 +6,20 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.analytics.averages import HISTORY_START, average_rows, moving_averages
-from barloom.analytics.vendor import adjust_for_splits
+from barloom.analytics.vendor import adjust_for_splits, adjustment_steps
 from barloom.functions.times import Moment, within
-from barloom.functions.wire import message_bars, read_fields
+from barloom.functions.wire import message_bars, sent_fields
 from barloom.jobs.averages import refresh_averages, repair_averages, report_rows_written
 from barloom.jobs.exports import export_bars
-from barloom.jobs.feeds import Feed, publish
+from barloom.jobs.feeds import Feed, publish, publish_repairs
 from barloom.jobs.loads import apply_patches, load_vendor_bars
 from barloom.jobs.pipeline import run_pipeline
 from barloom.operators.latest import latest_per_key
 from barloom.operators.selection import only_symbols
 from barloom.plans.defaults import RUN_DATE
-from barloom.schemas import BAR_COLUMNS, BAR_KEY, MEASURES, MESSAGE_ORDER
+from barloom.schemas import BAR_COLUMNS, BAR_KEY, MESSAGE_ORDER
 from barloom.sources.market_data import MarketData
 from barloom.sources.scratch import materialize, scratch_folder
 from barloom.sources.topic import FolderTopic
@@ -37,6 +36,13 @@ def recent_feed_publish(spark: SparkSession, data_dir: str, run_date: date = RUN
     return _published(MarketData(spark, data_dir), Feed.recent(run_date))
 
 
+def repair_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the vendor's newest version of each tracked bar that is missing or wrong; return the messages sent."""
+    data, topic = MarketData(spark, data_dir), FolderTopic(spark, scratch_folder(spark))
+    publish_repairs(data.bars, data.vendor_bars, data.tracked_symbols, topic)
+    return sent_fields(topic.read())
+
+
 def feeds_to_sma_table(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run feeds, ingest and averages job in turn from an empty topic; return the averages table."""
     data, warehouse = MarketData(spark, data_dir), Warehouse.scratch(spark)
@@ -56,6 +62,11 @@ def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust_for_splits(MarketData(spark, data_dir).vendor_bars)
 
 
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits and dividends that the vendor's adjusted closes imply, each with the day it took effect."""
+    return adjustment_steps(MarketData(spark, data_dir).vendor_bars)
+
+
 def batch_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the patches into a copy of the stored bars; return the table."""
     data, warehouse = MarketData(spark, data_dir), Warehouse.scratch(spark)
@@ -103,5 +114,4 @@ def moving_average_custom(
 def _published(data: MarketData, feed: Feed) -> DataFrame:
     topic = FolderTopic(data.spark, scratch_folder(data.spark))
     publish(feed, data.vendor_bars, data.tracked_symbols, topic)
-    fields = read_fields(topic.read()).select("fields.*")
-    return fields.withColumns({name: F.col(name).cast("double") for name in MEASURES})
+    return sent_fields(topic.read())

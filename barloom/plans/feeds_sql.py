@@ -15,14 +15,19 @@ from barloom.plans.shared_sql import (
     upserted,
 )
 
-_PUBLISHED = f"""
-SELECT symbol, replace(strftime(bar_time, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '') AS timestamp, {FINITE_MEASURES}
-FROM vendor_bars WHERE {TRACKED}"""
+_TIME_TEXT = "replace(strftime({}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '') AS timestamp"
+
+_PUBLISHED = f"SELECT symbol, {_TIME_TEXT.format('bar_time')}, {FINITE_MEASURES} FROM vendor_bars WHERE {TRACKED}"
 
 HISTORY_FEED_PUBLISH = f"{_PUBLISHED} AND bar_time >= '2020-01-01' AND bar_time < '2024-08-21'"
 
 RECENT_FEED_PUBLISH = f"{_PUBLISHED} AND bar_time::DATE IN ('2024-08-21', '2024-08-22')"
 
+REPAIR_FEED_PUBLISH = f"""
+WITH {NEWEST_VENDOR_BARS}, {FINITE_BARS}
+SELECT * REPLACE ({_TIME_TEXT.format("timestamp")})
+FROM (SELECT {BAR} FROM vendor WHERE {TRACKED} AND symbol != '' EXCEPT FROM finite_bars)"""
+
 FEEDS_TO_SMA_TABLE = f"""
 WITH {NEWEST_VENDOR_BARS},
 {averaged(f"FROM vendor WHERE {TRACKED} AND symbol != '' AND timestamp >= '2020-01-01' AND timestamp < '2024-08-23'")}
@@ -36,6 +41,18 @@ factors AS (SELECT *, adj_close / close AS factor FROM vendor WHERE close > 0 AN
 SELECT symbol, timestamp, open * factor AS open, high * factor AS high, low * factor AS low, adj_close AS close, volume, factor
 FROM factors"""
 
+CORPORATE_ACTIONS = f"""
+WITH days AS (
+    SELECT symbol, timestamp::DATE AS effective_date,
+           arg_max(factor, timestamp) AS factor, arg_max(close, timestamp) AS close
+    FROM ({ADJUSTED_BARS}) GROUP BY ALL
+)
+SELECT symbol, effective_date, lag(effective_date) OVER series AS previous_date,
+       factor / lag(factor) OVER series AS step, close / lag(close) OVER series - 1 AS adjusted_return,
+       CASE WHEN step >= 1.25 THEN 'split' WHEN step >= 1.005 THEN 'dividend'
+            WHEN step <= 1 / 1.25 THEN 'reverse_split' WHEN step <= 1 / 1.005 THEN 'inconsistent' END AS kind
+FROM days WINDOW series AS (PARTITION BY symbol ORDER BY effective_date) QUALIFY kind IS NOT NULL"""
+
 BATCH_UPSERT_BARS = f"WITH {WINNING_PATCHES} {upserted('patches', 'stored_bars')}"
 
 ORDERED_BARS_EXPORT = """

@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from barloom import schemas
 from barloom.functions.times import micros
+from barloom.functions.wire import encode_bar
 from barloom.session import shuffle_partitions
 from barloom.sources.files import Folder
 
@@ -31,10 +32,10 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """Everything retained and everything to come, from the earliest message on."""
 
-    def publish(self, outgoing: DataFrame) -> int:
-        """Send rows of `key`, `value`, `subject` and `sequence`, and return how many were delivered.
+    def publish(self, bars: DataFrame) -> int:
+        """Send a message for each bar, keyed by its symbol, and return how many were delivered.
 
-        Messages about one `subject` keep the order of their `sequence`. A failed write raises, and
+        The versions of one bar keep the order of their column `sequence`. A failed write raises, and
         sending again is safe: readers treat a second copy as the same version.
         """
 
@@ -68,7 +69,7 @@ class FolderTopic:
         """Add messages that already have their place in the log, as when mirroring another topic."""
         messages.write.mode("append").parquet(self.location)
 
-    def publish(self, outgoing: DataFrame) -> int:
+    def publish(self, bars: DataFrame) -> int:
         """Give each task one topic partition and an equal range of `sequence`.
 
         All messages of a call share a record timestamp later than any in the log, so (timestamp,
@@ -79,15 +80,14 @@ class FolderTopic:
         first_offset = F.from_json(F.lit(str(next_offsets)), "ARRAY<BIGINT>")[F.spark_partition_id()]
         delivered = Observation()
         self.append(
-            outgoing.repartitionByRange(partitions, "sequence")
+            bars.repartitionByRange(partitions, "sequence")
             .sortWithinPartitions("sequence")
             .select(
                 F.spark_partition_id().cast("long").alias("partition"),
                 (first_offset + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)).alias("offset"),
                 F.timestamp_micros(F.lit(record_time)).alias("timestamp"),
                 F.lit(self.name).alias("topic"),
-                F.col("key").cast("binary"),
-                F.col("value").cast("binary"),
+                *_key_and_body(),
             )
             .observe(delivered, F.count("*").alias("messages"))
         )
@@ -119,10 +119,10 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return self._load(self.spark.readStream)
 
-    def publish(self, outgoing: DataFrame) -> int:
-        """Send the messages about one subject from one task, in order. They share a key, and so a partition."""
+    def publish(self, bars: DataFrame) -> int:
+        """Send the versions of one bar from one task, in order. They share a key, and so a partition."""
         delivered = Observation()
-        ordered = outgoing.repartition("subject").sortWithinPartitions("sequence").select("key", "value")
+        ordered = bars.repartition(*schemas.BAR_KEY).sortWithinPartitions("sequence").select(*_key_and_body())
         writer = ordered.observe(delivered, F.count("*").alias("messages")).write
         writer.format("kafka").options(**self.options, topic=self.name).save()
         return delivered.get.get("messages", 0)
@@ -132,3 +132,8 @@ class KafkaTopic:
         options = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false", **self.options}
         records = reader.format("kafka").options(**options).load()
         return records.selectExpr("BIGINT(partition) AS partition", "offset", "timestamp", "topic", "key", "value")
+
+
+def _key_and_body() -> list[Column]:
+    """Applied after the shuffle, which thus moves numbers instead of their much longer text."""
+    return [F.col("symbol").cast("binary").alias("key"), encode_bar().cast("binary").alias("value")]

@@ -110,6 +110,11 @@ class Warehouse:
         self.averages.create()
         return self
 
+    def create_views(self) -> None:
+        """Let Spark SQL read the current rows of the two core tables as `bars` and `sma`."""
+        self.bars.bars().createOrReplaceTempView("bars")
+        self.averages.read().createOrReplaceTempView("sma")
+
     def table(self, name: str, schema: str, key: Sequence[str], time: str | None = None) -> KeyedTable:
         return KeyedTable(self.spark, self.location(name), schema, key, time)
 

@@ -1,22 +1,25 @@
-"""Publishing, the end-to-end pipeline and the command line."""
+"""Downloading, publishing and the end-to-end pipeline."""
 
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from barloom import cli, schemas
+from barloom import schemas
+from barloom.analytics.quality import reconcile
+from barloom.analytics.vendor import adjustment_steps, newest_versions
 from barloom.functions.wire import message_bars
 from barloom.jobs import pipeline
-from barloom.jobs.feeds import Feed, feed_bars, publish
-from barloom.plans import charts_sql, feeds_sql
-from barloom.plans.defaults import CHART_FROM, CHART_TO, INDEX_SYMBOL, RUN_DATE
+from barloom.jobs.feeds import Feed, feed_bars, land_downloads, publish, publish_repairs
+from barloom.plans import feeds_sql
+from barloom.plans.defaults import RUN_DATE
 from barloom.sources.market_data import MarketData
 from barloom.sources.topic import FolderTopic
-from barloom.sources.warehouse import Warehouse
+from barloom.streaming.ingest import ingest
 from tests.awkward_market import at
-from tests.build import frame
+from tests.build import day, frame
 from tests.compare import assert_same, records, run_sql
 
 AUGUST_16 = date(2024, 8, 16)
@@ -31,6 +34,52 @@ def vendor(spark, rows):
     return frame(spark, schemas.VENDOR_BARS, [dict(zip(("fetch_seq", "bar_time", "close"), row), symbol="A") for row in rows])
 
 
+def test_downloads_land_once_per_symbol_and_a_later_one_is_newer(spark, tmp_path):
+    def client_with(close):
+        # A made-up vendor: one symbol in a local zone, one with few columns, and nothing for the rest.
+        def client(symbol, start, end):
+            days = pd.date_range(start, end, inclusive="left")
+            frames = {
+                "A": pd.DataFrame({"Close": close, "Volume": [5, None], "Note": "x"}, days.tz_localize("Asia/Bangkok")),
+                "B": pd.DataFrame({"Close": close}, days),
+            }
+            return frames.get(symbol, pd.DataFrame())
+
+        return client
+
+    symbols, location = frame(spark, "symbol STRING", [("A",), ("A",), ("B",), ("C",), ("",)]), str(tmp_path / "vendor")
+    for close in (1.0, 2.0):
+        assert land_downloads(Feed.recent(AUGUST_16), symbols, location, client_with(close)) == 4
+    newest = newest_versions(spark.read.parquet(location)).select("symbol", "timestamp", "close", "volume", "versions")
+    assert sorted(tuple(row.values()) for row in records(newest)) == [
+        ("A", at(2024, 8, 14, 17), 2.0, 5.0, 2),
+        ("A", at(2024, 8, 15, 17), 2.0, None, 2),
+        ("B", at(2024, 8, 15), 2.0, None, 2),
+        ("B", at(2024, 8, 16), 2.0, None, 2),
+    ]
+
+
+def test_adjustment_steps_are_told_apart(spark):
+    factors = [0.25, 0.25, 0.5, 0.5001, None, 0.52, 0.51, 0.051]
+    rows = [
+        {"fetch_seq": n, "symbol": "A", "bar_time": day(n), "close": 10.0, "adj_close": factor and 10 * factor}
+        for n, factor in enumerate(factors)
+    ]
+    steps = adjustment_steps(frame(spark, schemas.VENDOR_BARS, rows))
+    kinds = {row.effective_date.day: row.kind for row in steps.collect()}
+    assert kinds == {3: "split", 6: "dividend", 7: "inconsistent", 8: "reverse_split"}
+
+
+def test_once_the_repairs_are_ingested_nothing_is_left_to_repair(spark, warehouse, topic, awkward_market):
+    data = MarketData(spark, awkward_market)
+    warehouse.bars.seed(data.bars)
+    assert publish_repairs(warehouse.bars.bars(), data.vendor_bars, None, topic) > 0
+    ingest(topic, warehouse)
+    left = reconcile(warehouse.bars.bars(), data.vendor_bars).where("symbol != ''")
+    assert {row.status for row in left.collect()} == {"missing_at_vendor"}
+    assert publish_repairs(warehouse.bars.bars(), data.vendor_bars, None, topic) == 0
+
+
 def test_the_feeds_meet_without_gap_or_overlap(spark):
     times = [at(2019, 12, 31), at(2020, 1, 1), at(2024, 8, 14, 23, 59, 59), at(2024, 8, 15), at(2024, 8, 16, 23), at(2024, 8, 17), None]
     landed = vendor(spark, [(n, time, 1.0) for n, time in enumerate(times)])
@@ -78,34 +127,3 @@ def test_the_pipeline_can_be_rerun_after_stopping_at_a_stage(spark, warehouse, t
         pipeline.run_pipeline(data.vendor_bars, data.tracked_symbols, topic, warehouse, RUN_DATE)
     pipeline.run_pipeline(data.vendor_bars, data.tracked_symbols, topic, warehouse, RUN_DATE)
     assert_same(warehouse.averages.read(), run_sql(feeds_sql.FEEDS_TO_SMA_TABLE, awkward_market))
-
-
-def test_commands_take_vendor_bars_to_the_averages_table(spark, tmp_path, awkward_market, capsys):
-    place, topic = ["--warehouse", str(tmp_path)], ["--topic", str(tmp_path / "topic")]
-    symbols = ["--symbol-table", f"{awkward_market}/tracked_symbols.parquet"]
-    for feed in ("history", "recent"):
-        cli.main(["publish", feed, "--vendor", f"{awkward_market}/vendor_bars.parquet", "--run-date", "2024-08-22", *topic, *symbols])
-    cli.main(["ingest", *topic, *place])
-    cli.main(["ingest", "--replay", *topic, *place])
-    cli.main(["compact", *place])
-    cli.main(["averages", "--run-time", "2024-08-23", *place, *symbols])
-    assert_same(Warehouse(spark, str(tmp_path)).averages.read(), run_sql(feeds_sql.FEEDS_TO_SMA_TABLE, awkward_market))
-    printed = capsys.readouterr().out
-    assert printed.count("messages delivered") == 2 and "rows_written" in printed
-
-
-@pytest.mark.parametrize(("panel", "statement"), [("ma", charts_sql.MA_CHART_SERIES), ("candles", charts_sql.CANDLE_CHART_SERIES)], ids=["ma", "candles"])
-def test_the_chart_command_reads_the_warehouse(spark, tmp_path, awkward_market, panel, statement):
-    place, output = ["--warehouse", str(tmp_path)], str(tmp_path / "panel")
-    Warehouse(spark, str(tmp_path)).bars.seed(MarketData(spark, awkward_market).bars)
-    cli.main(["averages", "--symbols", INDEX_SYMBOL, *place])
-    cli.main(["chart", panel, INDEX_SYMBOL, "--since", CHART_FROM, "--until", CHART_TO, "--output", output, *place])
-    assert_same(spark.read.parquet(output), run_sql(statement, awkward_market))
-
-
-def test_the_patch_command_reads_csv(spark, tmp_path):
-    patches = tmp_path / "patches.csv"
-    patches.write_text("patch_id,symbol,timestamp,open,high,low,close,volume\n1,A,2024-08-16 00:00:00,,,,103.5,\n")
-    cli.main(["--format", "csv", "patch", str(patches), "--repair-averages", "--warehouse", str(tmp_path)])
-    warehouse = Warehouse(spark, str(tmp_path))
-    assert (warehouse.bars.bars().first().close, warehouse.averages.read().count()) == (103.5, 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom import schemas
 from barloom.models import direction, regimes, volatility
-from barloom.models.report import read_metrics
+from barloom.models.saved import read_metrics
 from barloom.plans import market as market_queries
 from barloom.plans import market_sql
 from barloom.plans.defaults import TEST_FROM

@@ -13,6 +13,7 @@ from barloom.functions.wire import message_bars
 from barloom.jobs.exports import export_bars, export_candles
 from barloom.jobs.loads import apply_patches, load_vendor_bars
 from barloom.sources import keyed_table
+from barloom.sources.editions import Editions
 from barloom.sources.market_data import MarketData
 from barloom.sources.scratch import materialize, scratch_scope, shared_root
 from tests.awkward_market import at
@@ -134,15 +135,31 @@ def test_an_export_is_ordered_by_year_folder_and_replaced_by_a_rerun(spark, tmp_
     export_bars(frame(spark, schemas.BARS, [{"symbol": "OLD", "timestamp": at(1999, 1, 1)}]), str(location))
     bars = MarketData(spark, awkward_market).bars
     assert export_bars(bars, str(location)).count() == bars.count()
-    for file in location.glob("year=*/*.parquet"):
+    files = list(Path(Editions(spark, str(location)).current()).glob("year=*/*.parquet"))
+    assert sum(pq.ParquetFile(file).metadata.num_rows for file in files) == bars.count()
+    for file in files:
         keys = [(row["symbol"], row["timestamp"]) for row in pq.ParquetFile(file).read().to_pylist()]
         assert keys == sorted(keys)
         assert {f"year={time.year}" for _, time in keys} == {file.parent.name}
 
 
+def test_a_failed_export_leaves_the_one_before_current(spark, tmp_path):
+    bars, editions = closes(spark, A=[1.0, 2.0]), Editions(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        editions.current()
+    export_bars(bars, str(tmp_path))
+    first = editions.current()
+    with pytest.raises(PySparkException):
+        export_bars(bars.withColumn("close", F.expr("DOUBLE(raise_error('made-up failure'))")), str(tmp_path))
+    assert editions.current() == first and spark.read.parquet(first).count() == 2
+    export_bars(bars.where("close = 2"), str(tmp_path))
+    assert spark.read.parquet(editions.current()).count() == 1
+
+
 def test_candles_can_be_read_one_grain_at_a_time(spark, tmp_path):
-    export_candles(closes(spark, A=[1.0] * 40), str(tmp_path / "candles"))
-    counts = {grain: spark.read.parquet(f"{tmp_path}/candles/grain={grain}").count() for grain in ("day", "week", "month")}
+    export_candles(closes(spark, A=[1.0] * 40), str(tmp_path))
+    export = Editions(spark, str(tmp_path)).current()
+    counts = {grain: spark.read.parquet(f"{export}/grain={grain}").count() for grain in ("day", "week", "month")}
     assert counts == {"day": 40, "week": 6, "month": 2}
 
 
