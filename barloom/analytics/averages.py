@@ -38,7 +38,7 @@ def moving_averages(bars: DataFrame, lengths: Mapping[str, Sequence[int]]) -> Da
 
 def bar_averages(bars: DataFrame, symbols: Symbols = None) -> DataFrame:
     """The 7-, 30- and 60-bar mean close at every bar, under the bar's own timestamp."""
-    return _with_averages(bars, symbols).to_frame().select(*SMA_COLUMNS)
+    return _with_averages(_close_series(bars, symbols)).to_frame().select(*SMA_COLUMNS)
 
 
 def average_rows(bars: DataFrame, symbols: Symbols = None) -> DataFrame:
@@ -47,7 +47,7 @@ def average_rows(bars: DataFrame, symbols: Symbols = None) -> DataFrame:
     An average is 0 unless its window is full of finite closes. The table is keyed by whole seconds,
     and of a symbol's bars within one second the latest wins.
     """
-    return _by_second(_with_averages(bars, symbols))
+    return _by_second(_with_averages(_close_series(bars, symbols)))
 
 
 def average_rows_between(bars: DataFrame, start: Moment, end: Moment) -> DataFrame:
@@ -62,25 +62,25 @@ def average_rows_between(bars: DataFrame, start: Moment, end: Moment) -> DataFra
 def affected_average_rows(bars: DataFrame, changed: DataFrame) -> DataFrame:
     """The `average_rows` of the changed bars and of the `REACH` bars after each, and no others.
 
-    `bars` already includes the changes. Only the months around a change are shuffled.
+    `bars` already includes the changes, and need only cover their `months_in_reach`.
     """
-    keys = changed.select(*BAR_KEY)
-    closes = bars.select(*BAR_KEY, "close", utc_month().alias("month"))
-    nearby = closes.join(_months_in_reach(closes, keys), ["symbol", "month"], "left_semi").drop("month")
-    series = _with_averages(materialize(nearby.join(keys.withColumn("_changed", F.lit(1)), list(BAR_KEY), "left")))
+    keys = changed.select(*BAR_KEY, F.lit(1).alias("_changed"))
+    series = _close_series(materialize(bars.select(*BAR_KEY, "close").join(keys, list(BAR_KEY), "left")))
     so_far = series.window.rowsBetween(Window.unboundedPreceding, 0)
-    series = series.with_columns(_changes=F.count("_changed").over(so_far))
+    series = _with_averages(series.with_columns(_changes=F.count("_changed").over(so_far)))
     series = series.with_columns(_affected=F.col("_changes") > F.lag("_changes", REACH + 1, 0).over(series.window))
     return _by_second(series, "_affected")
 
 
-def _months_in_reach(closes: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each symbol's months that hold a change or a bar within `REACH` bars of such a month."""
+def months_in_reach(counts: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each symbol's months that hold a changed bar, or a bar within `REACH` bars of such a month.
+
+    `counts` has the `bars` of each `symbol` and `month`. Too low a count only adds needless months.
+    """
     touched = changed.select("symbol", utc_month().alias("month"), F.lit(True).alias("touched")).distinct()
-    months = only_symbols(closes.groupBy("symbol", "month").agg(F.count("*").alias("bars")), touched)
     forwards = Window.partitionBy("symbol").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     backwards = Window.partitionBy("symbol").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, 0)
-    placed = months.join(touched, ["symbol", "month"], "left").withColumn("last", F.sum("bars").over(forwards))
+    placed = counts.join(touched, ["symbol", "month"], "left").withColumn("last", F.sum("bars").over(forwards))
     distances = placed.withColumns(
         {
             "after_change": F.expr("last - bars") - F.max(F.expr("IF(touched, last, NULL)")).over(forwards),
@@ -90,9 +90,12 @@ def _months_in_reach(closes: DataFrame, changed: DataFrame) -> DataFrame:
     return distances.where(f"least(after_change, before_change) < {REACH}").select("symbol", "month")
 
 
-def _with_averages(bars: DataFrame, symbols: Symbols = None) -> Series:
+def _close_series(bars: DataFrame, symbols: Symbols = None) -> Series:
     closes = bars.withColumn("close", finite("close"))
-    series = Series.split(only_symbols(closes, symbols), before=REACH, after=1, like=closes)
+    return Series.split(only_symbols(closes, symbols), before=REACH, after=1, like=closes)
+
+
+def _with_averages(series: Series) -> Series:
     series = series.with_columns(_next=F.lead("timestamp").over(series.window))
     sums = moving_sums(series, {name: ("close", n) for name, n in SMA_WINDOWS.items()})
     return sums.with_columns(**{name: F.expr(f"coalesce({name} / {n}, 0D)") for name, n in SMA_WINDOWS.items()})

@@ -32,7 +32,7 @@ _NUMBER = rf'^(?:{_JSON_NUMBER}|("?)(?:NaN|-?Infinity)\1)\z'
 # The layout that the feeds write: the seven fields in order, no escapes, no zone and no quoted numbers.
 # Bytes that aren't UTF-8 reach the pattern as U+FFFD, so it rules those out too.
 _FEED_LAYOUT = (
-    r'^\{"symbol": ?+"[^"\\\x00-\x1f�]++", ?+"timestamp": ?+"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{6})?+"'
+    r'^\{"symbol": ?+"[^"\\\x00-\x1f\uFFFD]++", ?+"timestamp": ?+"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{6})?+"'
     + "".join(f', ?+"{name}": ?+(?:{_JSON_NUMBER}|null)' for name in MEASURES)
     + r"\}\z"
 )
@@ -58,7 +58,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str)
     """
     marker = uuid.uuid4().hex
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"symbol":"{marker}"}}]'))
-    parsed = _evaluated_once(rows, "_parsed", F.from_json(wrapped, f"ARRAY<{object_type}>", _JSON_OPTIONS))
+    parsed = _evaluated_once(rows, _parsed=F.from_json(wrapped, f"ARRAY<{object_type}>", _JSON_OPTIONS))
     whole = f"CASE WHEN size(_parsed) = 2 THEN IF(_parsed[1]['symbol'] = '{marker}', _parsed[0], NULL) END"
     return parsed.withColumn(name, F.expr(whole)).drop("_parsed")
 
@@ -72,43 +72,18 @@ def sent_fields(messages: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per message, batch or stream: its place, `value`, `reason` and typed bar.
 
-    `reason` is null for a valid message. The bar columns of an invalid one mean nothing. Nearly all
-    bodies are in the feeds' own layout; one pattern proves those valid and they are simply cut at
-    their quotes, which halves the time. The others go through Spark's JSON parser.
+    `reason` is null for a valid message. The bar columns of an invalid one mean nothing.
     """
-    sorted_out = messages.select(*_place(), "value", F.col("value").cast("string").rlike(_FEED_LAYOUT).alias("usual"))
-    parsed = with_json_object(sorted_out, "fields", F.when(~F.col("usual"), body_text()), _TEXT_FIELDS)
-    cut = parsed.withColumn("pieces", F.expr("""IF(usual, split(STRING(value), '"'), NULL)"""))
-
-    time = "fields.timestamp"
-    zoned = (
-        f"CASE WHEN usual THEN pieces[7] || 'Z' WHEN {time} NOT RLIKE r'{_TIMESTAMP}' THEN NULL "
-        f"WHEN length({time}) = 10 THEN {time} || ' 00:00:00Z' "
-        f"WHEN endswith({time}, 'Z') OR substr({time}, -6, 1) IN ('+', '-') THEN {time} ELSE {time} || 'Z' END"
-    )
-    numbers = (
-        f"IF(usual, substring_index(substr(pieces[{10 + 2 * at}], 2), '{end}', 1), fields.{name}) AS {name}"
-        for at, (name, end) in enumerate(zip(MEASURES, ",,,,}"))
-    )
-    keyed = cut.selectExpr(
-        *MESSAGE_ORDER,
-        "value",
-        "fields",
-        "usual",
-        "IF(usual, pieces[3], fields.symbol) AS symbol",
-        f"try_cast({zoned} AS TIMESTAMP) AS timestamp",
-        *numbers,
-    )
+    texts = _field_texts(messages).withColumn("bar_time", F.expr("try_cast(time_text AS TIMESTAMP)"))
     bad_number = " OR ".join(f"fields.{name} NOT RLIKE r'{_NUMBER}'" for name in MEASURES)
     reason = F.expr(
         "CASE WHEN usual IS NOT TRUE AND fields IS NULL THEN 'malformed' "
-        "WHEN symbol IS NULL OR symbol = '' OR timestamp IS NULL THEN 'bad_key' "
+        "WHEN symbol_text IS NULL OR symbol_text = '' OR bar_time IS NULL THEN 'bad_key' "
         f"WHEN {bad_number} THEN 'bad_number' END"
     )
-    typed = _evaluated_once(keyed, "reason", reason).selectExpr(
-        *MESSAGE_ORDER, "value", "reason", *BAR_KEY, *(f"try_cast({name} AS DOUBLE) AS {name}" for name in MEASURES)
-    )
-    return typed.withColumns(finite_columns())
+    judged = _evaluated_once(texts, reason=reason, symbol=F.col("symbol_text"), timestamp=F.col("bar_time"))
+    numbers = (f"try_cast({name} AS DOUBLE) AS {name}" for name in MEASURES)
+    return judged.selectExpr(*MESSAGE_ORDER, "value", "reason", *BAR_KEY, *numbers).withColumns(finite_columns())
 
 
 def valid_only(decoded: DataFrame) -> DataFrame:
@@ -126,10 +101,34 @@ def message_bars(messages: DataFrame) -> DataFrame:
     return valid_only(decode_messages(messages))
 
 
-def _place() -> list[Column | str]:
-    return [F.col("timestamp").alias("recorded_at"), "partition", "offset"]
+def _field_texts(messages: DataFrame) -> DataFrame:
+    """Each message with the texts of its symbol, its time including a zone, and its measures.
+
+    Nearly all bodies are `usual`, that is, in the feeds' own layout. One pattern proves those to be
+    JSON, and they are simply cut at their quotes, which halves the time. The others go through
+    Spark's JSON parser into `fields`.
+    """
+    usual = F.col("value").cast("string").rlike(_FEED_LAYOUT).alias("usual")
+    sorted_out = messages.select(F.col("timestamp").alias("recorded_at"), "partition", "offset", "value", usual)
+    parsed = with_json_object(sorted_out, "fields", F.when(~F.col("usual"), body_text()), _TEXT_FIELDS)
+    cut = parsed.withColumn("pieces", F.expr("""IF(usual, split(STRING(value), '"'), NULL)"""))
+
+    # The pieces run: {  symbol  :  <symbol>  ,  timestamp  :  <time>  ,  open  :<number>,  high  :<number>, ...
+    symbol_piece, time_piece, open_piece = 3, 7, 10
+    time = "fields.timestamp"
+    zoned = (
+        f"CASE WHEN usual THEN pieces[{time_piece}] || 'Z' WHEN {time} NOT RLIKE r'{_TIMESTAMP}' THEN NULL "
+        f"WHEN length({time}) = 10 THEN {time} || ' 00:00:00Z' "
+        f"WHEN endswith({time}, 'Z') OR substr({time}, -6, 1) IN ('+', '-') THEN {time} ELSE {time} || 'Z' END"
+    )
+    numbers = (
+        f"IF(usual, substring_index(substr(pieces[{open_piece + 2 * at}], 2), '{end}', 1), fields.{name}) AS {name}"
+        for at, (name, end) in enumerate(zip(MEASURES, ",,,,}"))
+    )
+    symbol = f"IF(usual, pieces[{symbol_piece}], fields.symbol) AS symbol_text"
+    return cut.selectExpr(*MESSAGE_ORDER, "value", "fields", "usual", symbol, f"{zoned} AS time_text", *numbers)
 
 
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a one-row generator, so that Catalyst can't copy it into later filters."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns behind a one-row generator, so that Catalyst can't copy them into later filters."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

@@ -11,7 +11,7 @@ One job writes to a table at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -31,6 +31,8 @@ DEFINITION = "_definition"
 MAX_CHANGE_COMMITS = 32
 MAX_CHANGE_SHARE = 0.25
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class Commit(NamedTuple):
     number: int
@@ -70,19 +72,24 @@ class KeyedTable:
         """Whether nothing was ever written."""
         return not self._committed()
 
-    def read(self, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
-        """The current rows. A time range, both ends included, opens only the years that it covers."""
+    def read(
+        self, start: Moment | None = None, end: Moment | None = None, narrow: KeyFilter = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows. A time range, both ends included, opens only the years that it covers.
+
+        `narrow` picks rows by their key before versions are merged, which Spark won't do for a join.
+        """
         live = self._live()
-        base = self._scan(live[:1], start, end).drop("commit")
+        base = narrow(self._scan(live[:1], start, end)).drop("commit")
         if len(live) <= 1:
             return base
-        changes = self._scan(live[1:], start, end)
+        changes = narrow(self._scan(live[1:], start, end))
         kept = base.join(changes.select(*self.key), self.key, "left_anti")
         return self._newest(changes, len(live) - 1).unionByName(kept)
 
     def versions(self, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
-        """The current rows and those they replaced since the last compaction, as a plain scan."""
-        return self._scan(self._live(), start, end).drop("commit")
+        """The current rows and those they replaced since the last compaction, by `commit`, as a plain scan."""
+        return self._scan(self._live(), start, end)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or wholly replace rows, which must have distinct keys, and return them as written.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import schemas
-from barloom.functions.times import Moment, instant
+from barloom.functions.times import Moment, instant, utc_month
 from barloom.operators.latest import latest_per_key
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, MESSAGE_ORDER
 from barloom.session import configure
@@ -33,6 +33,19 @@ class BarsTable(KeyedTable):
     def bars(self, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
         return self.read(start, end).select(*BAR_COLUMNS)
 
+    def monthly_counts(self, start: Moment | None = None) -> DataFrame:
+        """How many `bars` each symbol has at least in each `month`: its most in one commit, which needs no merging."""
+        commits = self.versions(start).groupBy("symbol", utc_month().alias("month"), "commit").count()
+        return commits.groupBy("symbol", "month").agg(F.max("count").alias("bars"))
+
+    def bars_of_months(self, months: DataFrame, start: Moment | None = None) -> DataFrame:
+        """The bars from `start` on that lie in one of the given pairs of `symbol` and `month`."""
+
+        def in_months(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("month", utc_month()).join(months, ["symbol", "month"], "left_semi")
+
+        return self.read(start, narrow=in_months).select(*BAR_COLUMNS)
+
     def seed(self, bars: DataFrame) -> BarsTable:
         """Fill a new table from bars with distinct keys. A table that was ever written stays as it is."""
         if self.create().is_new():

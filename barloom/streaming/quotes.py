@@ -44,52 +44,62 @@ def maintain_quote_board(topic: Topic, warehouse: Warehouse, run: StreamRun = St
             arrived = materialize(arrived)
             shown = only_symbols(board.read(), arrived).selectExpr("symbol", "inline(quotes)")
             candidates = _newest_two(arrived.unionByName(shown))
-        newest_first = F.sort_array(F.collect_list(F.struct(*_QUOTE)), asc=False).alias("quotes")
-        pairs = candidates.groupBy("symbol").agg(newest_first).selectExpr("*", "quotes[0] AS last", "get(quotes, 1) AS before")
-        board.upsert(
-            pairs.selectExpr(
-                "symbol",
-                "last.timestamp",
-                "last.close",
-                "last.volume",
-                "last.recorded_at AS updated_at",
-                "before.timestamp AS previous_timestamp",
-                "before.close AS previous_close",
-                "IF(before.close > 0, last.close / before.close - 1, NULL) AS change",
-                "quotes",
-            )
-        )
+        board.upsert(_board_rows(candidates))
 
     run_batches(message_bars(topic.stream()).select("symbol", *_QUOTE), update, "quote_board", warehouse, run)
     return board.read().drop("quotes")
 
 
 def raise_price_alerts(
-    topic: Topic, stored_bars: DataFrame, symbols: Symbols, warehouse: Warehouse, run: StreamRun = StreamRun(), move: float = 0.05
+    topic: Topic,
+    stored_bars: DataFrame,
+    symbols: Symbols,
+    warehouse: Warehouse,
+    run: StreamRun = StreamRun(),
+    move: float = 0.05,
 ) -> KeyedTable:
-    """Add to `price_alerts` every message whose close is more than `move` away from the last stored close of an earlier day.
+    """Add to `price_alerts` every message that closes over `move` away from the last stored close of an earlier day.
 
     Alerts are keyed by the message's place, so a repeated batch raises none twice.
     """
     alerts = warehouse.table("price_alerts", _ALERTS, ["partition", "offset"]).create()
 
     def check(arrived: DataFrame) -> None:
-        arrived = materialize(only_symbols(arrived, symbols))
+        arrived = materialize(only_symbols(arrived.where("close IS NOT NULL"), symbols))
         # Only a day's last close can be a reference, which thins a dense series out before any shuffle.
         days = only_symbols(usable_closes(stored_bars), arrived).groupBy("symbol", day_start())
         closes = days.agg(F.max("timestamp").alias("timestamp"), F.max_by("close", "timestamp").alias("close"))
-        compared = asof_join(arrived, closes.select(*BAR_KEY, "close"), at="day", distinct_by=alerts.key, strictly_before=True)
+        references = closes.select(*BAR_KEY, "close")
+        compared = asof_join(arrived, references, at="day", distinct_by=alerts.key, strictly_before=True)
         alerts.upsert(
             compared.where(f"{1 / move}D * abs(close - found.close) > found.close").selectExpr(
-                "*", "found.timestamp AS reference_at", "found.close AS reference_close", "close / found.close - 1 AS change"
+                "*",
+                "found.timestamp AS reference_at",
+                "found.close AS reference_close",
+                "close / found.close - 1 AS change",
             )
         )
 
-    closes = message_bars(topic.stream()).where("close IS NOT NULL")
-    run_batches(closes.select(*alerts.key, *BAR_KEY, "close", day_start().alias("day")), check, "price_alerts", warehouse, run)
+    closes = message_bars(topic.stream()).select(*alerts.key, *BAR_KEY, "close", day_start().alias("day"))
+    run_batches(closes, check, "price_alerts", warehouse, run)
     return alerts
 
 
+def _board_rows(newest_two: DataFrame) -> DataFrame:
+    pairs = newest_two.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct(*_QUOTE)), asc=False).alias("quotes"))
+    return pairs.selectExpr("*", "quotes[0] AS last", "get(quotes, 1) AS before").selectExpr(
+        "symbol",
+        "last.timestamp",
+        "last.close",
+        "last.volume",
+        "last.recorded_at AS updated_at",
+        "before.timestamp AS previous_timestamp",
+        "before.close AS previous_close",
+        "IF(before.close > 0, last.close / before.close - 1, NULL) AS change",
+        "quotes",
+    )
+
+
 def _newest_two(quotes: DataFrame) -> DataFrame:
     """The winning message of each symbol's two latest bars. Every task cuts down to two before the last shuffle."""
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("timestamp")))
