@@ -115,7 +115,7 @@ def volume_profile(bars: DataFrame, bins: int = 20) -> DataFrame:
 def rebased_watchlists(
     bars: DataFrame, trading_days: DataFrame, watchlists: DataFrame, first_day: Moment, last_day: Moment
 ) -> DataFrame:
-    """Per watchlist and trading day, the spread of its members' closes, each rebased to 100 at its first in the range."""
+    """Per watchlist and trading day, the spread of its members' closes, each rebased to start the range at 100."""
     closes = daily_closes(bars.where(within(first_day, micros(last_day) + DAY - 1)), trading_days)
     base = F.first("close").over(Window.partitionBy("symbol").orderBy("session"))
     rebased = closes.select("symbol", "session_date", (100 * F.col("close") / base).alias("value"))
@@ -132,14 +132,16 @@ def return_grid(bars: DataFrame) -> DataFrame:
     """Per symbol and year, each month's return over the month before (`m01` to `m12`) and the year's over the last."""
     by_month = Window.partitionBy("symbol").orderBy("month")
     follows = F.add_months(F.lag("month").over(by_month), 1) == F.col("month")
-    months = monthly_closes(bars).withColumn("change", F.when(follows, F.col("close") / F.lag("close").over(by_month) - 1))
+    change = F.when(follows, F.col("close") / F.lag("close").over(by_month) - 1)
+    months = monthly_closes(bars).withColumn("change", change)
     years = months.groupBy("symbol", F.year("month").alias("year")).agg(
         *(F.expr(f"max(IF(month(month) = {month}, change, NULL)) AS m{month:02}") for month in range(1, 13)),
         F.max_by("close", "month").alias("close"),
     )
     by_year = Window.partitionBy("symbol").orderBy("year")
     follows = F.lag("year").over(by_year) + 1 == F.col("year")
-    return years.withColumn("year_return", F.when(follows, F.col("close") / F.lag("close").over(by_year) - 1)).drop("close")
+    year_return = F.when(follows, F.col("close") / F.lag("close").over(by_year) - 1)
+    return years.withColumn("year_return", year_return).drop("close")
 
 
 def _for_panel(requests: DataFrame, panel: str) -> DataFrame:

@@ -49,7 +49,8 @@ def previous_close() -> Column:
 def with_daily_return(closes: DataFrame) -> DataFrame:
     """Add `daily_return`, null without a close on the day before or where the move is implausible."""
     changed = closes.withColumn("daily_return", F.col("close") / previous_close() - 1)
-    return changed.withColumn("daily_return", F.expr(f"IF(abs(daily_return) <= {MAX_DAILY_RETURN}D, daily_return, NULL)"))
+    plausible = F.expr(f"IF(abs(daily_return) <= {MAX_DAILY_RETURN}D, daily_return, NULL)")
+    return changed.withColumn("daily_return", plausible)
 
 
 def daily_returns(bars: DataFrame, trading_days: DataFrame) -> DataFrame:

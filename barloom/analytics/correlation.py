@@ -38,7 +38,9 @@ def list_correlations(
     tiles = (
         members.join(blocks, "watchlist_id")
         .selectExpr("*", "pmod(xxhash64(symbol), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("watchlist_id", "symbol", "block", "least(block, other) AS first", "greatest(block, other) AS second")
+        .selectExpr(
+            "watchlist_id", "symbol", "block", "least(block, other) AS first", "greatest(block, other) AS second"
+        )
         .join(return_histories(returns, min_days).drop("days"), "symbol")
     )
 
@@ -48,18 +50,20 @@ def list_correlations(
     pairs = tiles.groupBy("watchlist_id", "first", "second").applyInArrow(
         correlate, "one STRING, another STRING, days BIGINT, correlation DOUBLE"
     )
-    return pairs.groupBy(F.least("one", "another").alias("symbol_a"), F.greatest("one", "another").alias("symbol_b")).agg(
+    in_order = F.least("one", "another").alias("symbol_a"), F.greatest("one", "another").alias("symbol_b")
+    return pairs.groupBy(*in_order).agg(
         F.count("*").alias("lists"), F.max("days").alias("days"), F.max("correlation").alias("correlation")
     )
 
 
 def clusters(returns: DataFrame, watchlists: DataFrame, threshold: float = 0.6, min_days: int = 60) -> DataFrame:
-    """Groups of symbols joined by chains of strongly correlated watchlist neighbours, named after their first symbol."""
+    """Groups of symbols joined by chains of strongly correlated watchlist neighbours, named after their first one."""
     strong = list_correlations(returns, watchlists, min_days).where(F.col("correlation") >= threshold)
     links = materialize(strong.select("symbol_a", "symbol_b"))
     members = connected_components(links, "symbol_a", "symbol_b").selectExpr("node AS symbol", "root AS cluster")
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
-    degrees = links.selectExpr("explode(array(symbol_a, symbol_b)) AS symbol").groupBy("symbol").agg(F.count("*").alias("links"))
+    ends = links.selectExpr("explode(array(symbol_a, symbol_b)) AS symbol")
+    degrees = ends.groupBy("symbol").agg(F.count("*").alias("links"))
     return members.join(degrees, "symbol").join(sizes, "cluster").select("symbol", "cluster", "cluster_size", "links")
 
 
@@ -72,7 +76,9 @@ def factor_loadings(returns: DataFrame, min_days: int = 30) -> DataFrame:
     """
     histories = materialize(return_histories(returns, min_days))
     width = (histories.agg(F.max(F.array_max("sessions"))).first()[0] or 0) + 1
-    partial_sums = histories.select("sessions", "returns").mapInArrow(partial(_gram, width), "line BIGINT, sums ARRAY<DOUBLE>")
+    partial_sums = histories.select("sessions", "returns").mapInArrow(
+        partial(_gram, width), "line BIGINT, sums ARRAY<DOUBLE>"
+    )
     summed = partial_sums.groupBy(F.expr("line DIV 64")).applyInArrow(_add_lines, partial_sums.schema).toArrow()
     lines = np.zeros((width + 1, width))
     lines[summed["line"].to_numpy()] = flat_lists(summed["sums"])[0].reshape(-1, width)
@@ -149,7 +155,8 @@ def _gram(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _add_lines(partial_sums: pa.Table) -> pa.Table:
     lines, place = np.unique(partial_sums["line"].to_numpy(), return_inverse=True)
     values = flat_lists(partial_sums["sums"])[0].reshape(len(place), -1)
-    return pa.table({"line": lines, "sums": matrix_rows(np.stack([values[place == at].sum(axis=0) for at in range(len(lines))]))})
+    sums = np.stack([values[place == at].sum(axis=0) for at in range(len(lines))])
+    return pa.table({"line": lines, "sums": matrix_rows(sums)})
 
 
 ship_with_tasks(__name__)

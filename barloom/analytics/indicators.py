@@ -23,7 +23,9 @@ def returns_and_volatility(bars: DataFrame, length: int = 30) -> DataFrame:
     ).with_columns(simple_return=F.expr("ratio - 1"), log_return=F.log("ratio"))
     deviation = F.stddev_samp("log_return").over(series.window.rowsBetween(1 - length, 0))
     rows = series.with_columns(deviation=deviation).to_frame()
-    return rows.selectExpr(*BAR_KEY, "simple_return", "log_return", f"IF(is_full, deviation, NULL) AS volatility_{length}")
+    return rows.selectExpr(
+        *BAR_KEY, "simple_return", "log_return", f"IF(is_full, deviation, NULL) AS volatility_{length}"
+    )
 
 
 def bands(bars: DataFrame, length: int = 20, width: float = 2.0) -> DataFrame:
@@ -88,7 +90,11 @@ def unusual_volumes(bars: DataFrame, length: int = 30, factor: float = 3) -> Dat
     series = series.with_columns(previous=F.lag("volume").over(series.window))
     rows = moving_sums(series, {"baseline": ("previous", length)}).to_frame()
     return rows.where(f"baseline > 0 AND baseline < {length / factor}D * volume").selectExpr(
-        *BAR_KEY, "volume", f"baseline / {length} AS baseline_volume", f"volume / (baseline / {length}) AS ratio", "direction"
+        *BAR_KEY,
+        "volume",
+        f"baseline / {length} AS baseline_volume",
+        f"volume / (baseline / {length}) AS ratio",
+        "direction",
     )
 
 
@@ -114,7 +120,9 @@ def worst_drawdowns(bars: DataFrame) -> DataFrame:
         F.expr(f"min(IF(close < peak.close, {fall}, NULL)) AS trough"),
         F.expr("min(IF(close >= peak.close, timestamp, NULL)) AS recovered_at"),
     )
-    worst = falls.groupBy("symbol").agg(F.expr("min(IF(trough IS NULL, NULL, struct(trough, peak, recovered_at))) AS worst"))
+    worst = falls.groupBy("symbol").agg(
+        F.expr("min(IF(trough IS NULL, NULL, struct(trough, peak, recovered_at))) AS worst")
+    )
     return worst.selectExpr(
         "symbol",
         "coalesce(-worst.trough.depth, 0) AS max_drawdown",
@@ -170,7 +178,8 @@ def strength_and_range(bars: DataFrame, length: int = 14) -> DataFrame:
         decay = F.expr(f"IF(steps <= {length}, 1D, {(length - 1) / length}D)")
         return decay, F.expr(f"IF(steps = 0, 0D, {name} / {length})")
 
-    smoothed = linear_recurrences(series, {name: smoothing(name) for name in ("gain", "loss", "true_range")}, [*BAR_KEY, "steps"])
+    recurrences = {name: smoothing(name) for name in ("gain", "loss", "true_range")}
+    smoothed = linear_recurrences(series, recurrences, [*BAR_KEY, "steps"])
     return smoothed.where(F.col("steps") >= length).selectExpr(
         *BAR_KEY,
         f"IF(gain + loss = 0, 50D, 100 * gain / (gain + loss)) AS rsi_{length}",

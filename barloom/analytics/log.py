@@ -77,7 +77,9 @@ def version_history(bars: DataFrame) -> DataFrame:
     measures = F.expr(_MEASURES)
     series = series.with_columns(
         _opens=~measures.eqNullSafe(F.lag(measures).over(series.window)),
-        _replaced_at=F.when(measures != F.lead(measures).over(series.window), F.lead("recorded_at").over(series.window)),
+        _replaced_at=F.when(
+            measures != F.lead(measures).over(series.window), F.lead("recorded_at").over(series.window)
+        ),
     )
     numbered = series.running(version=total(F.col("_opens").cast("int"))).to_frame()
     return numbered.groupBy(*BAR_KEY, F.col("version").cast("int").alias("version")).agg(

@@ -31,9 +31,13 @@ def forward_fill(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     next_session = F.lead("session").over(Window.partitionBy("symbol").orderBy("session"))
     spans = daily_closes(bars, trading_days).withColumn("until", F.coalesce(next_session - 1, "session"))
     filled = spans.selectExpr(
-        "symbol", "close", "session_date AS source_date", "posexplode(sequence(session, until)) AS (stale_days, session)"
+        "symbol",
+        "close",
+        "session_date AS source_date",
+        "posexplode(sequence(session, until)) AS (stale_days, session)",
     )
-    return filled.join(sessions(trading_days), "session").select("symbol", "session_date", "close", "source_date", "stale_days")
+    dated = filled.join(sessions(trading_days), "session")
+    return dated.select("symbol", "session_date", "close", "source_date", "stale_days")
 
 
 def biggest_movers(bars: DataFrame, trading_days: DataFrame, symbols: Symbols = None, top: int = 10) -> DataFrame:
@@ -42,13 +46,16 @@ def biggest_movers(bars: DataFrame, trading_days: DataFrame, symbols: Symbols =
     moves = closes.withColumn("change", F.col("close") / previous_close() - 1).where("change != 0")
     biggest_first = Window.partitionBy("session_date", "side").orderBy(F.abs("change").desc(), "symbol")
     sided = moves.withColumn("side", F.expr("IF(change > 0, 'gainer', 'loser')"))
-    ranked = sided.select("session_date", "side", F.row_number().over(biggest_first).alias("rank"), "symbol", "close", "change")
+    ranked = sided.select(
+        "session_date", "side", F.row_number().over(biggest_first).alias("rank"), "symbol", "close", "change"
+    )
     return ranked.where(F.col("rank") <= top)
 
 
 def breadth(bars: DataFrame, trading_days: DataFrame, length: int = 60) -> DataFrame:
-    """Per trading day, how many symbols rose, fell and stood above their `length`-day mean, and the advance-decline line."""
-    series = Series.whole(daily_closes(bars, trading_days), ["symbol"], ["session"]).with_columns(previous=previous_close())
+    """Per trading day, the symbols that rose, fell and beat their `length`-day mean, and the advance-decline line."""
+    closes = daily_closes(bars, trading_days)
+    series = Series.whole(closes, ["symbol"], ["session"]).with_columns(previous=previous_close())
     days = moving_means(series, {"mean": ("close", length)}).to_frame().groupBy("session_date")
     counts = days.agg(
         F.count("*").alias("quoted"),
@@ -86,7 +93,11 @@ def betas(bars: DataFrame, trading_days: DataFrame, benchmark: str, min_days: in
     )
     fitted = moments.where(f"days >= {min_days} AND market_variance > 0")
     return fitted.withColumn("beta", F.expr("covariance / market_variance")).selectExpr(
-        "symbol", "days", "beta", "mean - beta * market_mean AS alpha", "try_divide(beta * covariance, variance) AS r_squared"
+        "symbol",
+        "days",
+        "beta",
+        "mean - beta * market_mean AS alpha",
+        "try_divide(beta * covariance, variance) AS r_squared",
     )
 
 
@@ -124,7 +135,9 @@ def turnover_by_exchange(bars: DataFrame) -> DataFrame:
         "month(first_day) AS month",
     )
     totals = labelled.rollup("exchange", "year", "month").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'exchange' ELSE 'total' END AS level"),
+        F.expr(
+            "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'exchange' ELSE 'total' END AS level"
+        ),
         F.sum("bars").alias("bars"),
         F.count_distinct("symbol").alias("symbols"),
         F.sum("volume").alias("volume"),

@@ -44,7 +44,8 @@ def broken_rule_counts(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
         "bad_range": f"{all_prices} AND (high < greatest(open, low, close) OR low > least(open, close))",
         "off_calendar": "session_date IS NULL",
     }
-    dated = bars.withColumns(finite_columns()).join(F.broadcast(trading_days), utc_date() == F.col("session_date"), "left")
+    cleaned = bars.withColumns(finite_columns())
+    dated = cleaned.join(F.broadcast(trading_days), utc_date() == F.col("session_date"), "left")
     flagged = dated.selectExpr("symbol", *(f"coalesce({rule}, false) AS {name}" for name, rule in rules.items()))
     return flagged.groupBy("symbol").agg(
         F.count("*").alias("bars"),
@@ -59,7 +60,8 @@ def missing_sessions(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     calendar = sessions(trading_days).withColumns(
         {"day_before": F.lag("session_date").over(in_calendar), "day_after": F.lead("session_date").over(in_calendar)}
     )
-    present = bars.select("symbol", utc_date().alias("session_date")).distinct().join(F.broadcast(calendar), "session_date")
+    days = bars.select("symbol", utc_date().alias("session_date")).distinct()
+    present = days.join(F.broadcast(calendar), "session_date")
     window = Window.partitionBy("symbol").orderBy("session")
     return present.select(
         "symbol",
@@ -93,7 +95,8 @@ def outlying_closes(bars: DataFrame, reach: int = 5, low: float = 0.5, high: flo
     suspects = series.with_columns(**around).to_frame().where(
         f"close > {high}D * least({closes}) OR close < {low}D * greatest({closes})"
     )
-    medians = suspects.selectExpr(*BAR_KEY, "close", f"sort_array(array_compact(array({closes}))) AS around").selectExpr(
+    ordered = suspects.selectExpr(*BAR_KEY, "close", f"sort_array(array_compact(array({closes}))) AS around")
+    medians = ordered.selectExpr(
         *BAR_KEY,
         "close",
         "size(around) AS bars",

@@ -31,7 +31,7 @@ def crossovers(bars: DataFrame, pairs: Sequence[Pair] = ((7, 30), (30, 60))) ->
 
 
 def returns_after_crossovers(bars: DataFrame, pair: Pair = (7, 30), horizons: Sequence[int] = (7, 30, 60)) -> DataFrame:
-    """Per kind of signal, year and horizon in bars: the mean and exact median return after it, and the share of gains."""
+    """Per signal, year and horizon in bars: the mean and exact median return after it, and the share of gains."""
     series = _with_means(bars, [pair], after=max(horizons))
     series = series.with_columns(**{f"close_{ahead}": F.lead("close", ahead).over(series.window) for ahead in horizons})
     signals = _with_signals(series, [pair]).to_frame().withColumnRenamed("signal_{}_{}".format(*pair), "signal")
@@ -69,7 +69,9 @@ def backtest(bars: DataFrame, pair: Pair = (7, 30)) -> DataFrame:
     )
 
 
-def tune_windows(bars: DataFrame, test_from: Moment, candidates: Sequence[Pair] = ((7, 30), (7, 60), (30, 60))) -> DataFrame:
+def tune_windows(
+    bars: DataFrame, test_from: Moment, candidates: Sequence[Pair] = ((7, 30), (7, 60), (30, 60))
+) -> DataFrame:
     """Per symbol, the first candidate that grew most before `test_from`, and its growth before and from then on."""
     series = _with_means(bars, candidates, after=1)
     series = series.with_columns(
@@ -95,7 +97,7 @@ def tune_windows(bars: DataFrame, test_from: Moment, candidates: Sequence[Pair]
 
 
 def screen(bars: DataFrame, symbols: Symbols = None) -> DataFrame:
-    """Each symbol's latest bar with its averages, its `trend`, and a market-wide `rank` by `stretch` above the 60-bar mean.
+    """Each symbol's latest bar with its averages, its `trend`, and its `rank` by `stretch` above the 60-bar mean.
 
     Every task keeps only a symbol's newest 60 bars before the shuffle, so a dense series costs no more than others.
     """
@@ -104,7 +106,9 @@ def screen(bars: DataFrame, symbols: Symbols = None) -> DataFrame:
         *BAR_KEY, finite("close").alias("close"), F.row_number().over(newest_first).alias("age")
     )
     means = (
-        F.expr(f"IF(count_if(age <= {n} AND close IS NOT NULL) = {n}, sum(IF(age <= {n}, close, 0)) / {n}, 0) AS {name}")
+        F.expr(
+            f"IF(count_if(age <= {n} AND close IS NOT NULL) = {n}, sum(IF(age <= {n}, close, 0)) / {n}, 0) AS {name}"
+        )
         for name, n in SMA_WINDOWS.items()
     )
     latest = (
@@ -143,7 +147,9 @@ def _with_signals(series: Series, pairs: Sequence[Pair]) -> Series:
         sides[side] = F.when(_is_above((fast, slow)), 1).when(below, -1)
         sided = F.expr(f"IF({side} IS NULL, NULL, struct(timestamp, {side} AS side))")
         earlier[f"last_{side}"] = greatest(sided).excluding_current()
-        signals[f"signal_{fast}_{slow}"] = F.expr(f"IF({side} != last_{side}.side, IF({side} > 0, 'golden', 'death'), NULL)")
+        signals[f"signal_{fast}_{slow}"] = F.expr(
+            f"IF({side} != last_{side}.side, IF({side} > 0, 'golden', 'death'), NULL)"
+        )
     return series.with_columns(**sides).running(**earlier).with_columns(**signals)
 
 

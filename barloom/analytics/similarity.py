@@ -34,15 +34,21 @@ _SEARCHERS_AT_A_TIME = 1_024
 
 
 def similar_symbols(
-    returns: DataFrame, neighbours: int = 5, min_days: int = 60, shortfall: float = 0.02, block_members: int = BLOCK_MEMBERS
+    returns: DataFrame,
+    neighbours: int = 5,
+    min_days: int = 60,
+    shortfall: float = 0.02,
+    block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """For each symbol, `neighbours` others ranked by the cosine of their centred returns, missing days as 0.
 
     Similarities are exact. Their mean is meant to be within `shortfall` of the true nearest neighbours'.
     """
     histories = materialize(return_histories(returns, min_days).where("array_min(returns) < array_max(returns)"))
-    count, first, last = histories.selectExpr("count(*)", "min(array_min(sessions))", "max(array_max(sessions))").first()
-    vectors = histories.selectExpr("symbol", "pmod(xxhash64(symbol), 2147483647) AS ticket", "sessions", "returns").mapInArrow(
+    extent = histories.selectExpr("count(*)", "min(array_min(sessions))", "max(array_max(sessions))")
+    count, first, last = extent.first()
+    ticketed = histories.selectExpr("symbol", "pmod(xxhash64(symbol), 2147483647) AS ticket", "sessions", "returns")
+    vectors = ticketed.mapInArrow(
         partial(_unit_vectors, first or 0, last or 0), "symbol STRING, ticket BIGINT, vector ARRAY<DOUBLE>"
     )
     if count <= block_members:
@@ -86,7 +92,9 @@ def _tiles(vectors: DataFrame, count: int, neighbours: int, shortfall: float, bl
         for batch in batches:
             yield batch.append_column("cell", pa.array(np.argmax(_matrix(batch) @ centres.T, axis=1)))
 
-    filed = materialize(vectors.mapInArrow(file_under_centres, "symbol STRING, ticket BIGINT, vector ARRAY<DOUBLE>, cell BIGINT"))
+    filed = materialize(
+        vectors.mapInArrow(file_under_centres, "symbol STRING, ticket BIGINT, vector ARRAY<DOUBLE>, cell BIGINT")
+    )
     cells = _Cells(centres, np.zeros(len(centres), np.int64), block_members)
     for cell, size in filed.groupBy("cell").count().collect():
         cells.sizes[cell] = size
@@ -122,12 +130,15 @@ def _sufficient_effort(filed: DataFrame, cells: _Cells, audited: pa.Table, neigh
             cell = batch["cell"].to_numpy()
             similarity = searchers @ _matrix(batch).T
             similarity[names[:, None] == batch["symbol"].to_numpy(zero_copy_only=False)] = -1
-            needed = np.maximum(ranks[:, cell], (batch["ticket"].to_numpy() - tickets[:, None]) % cells.blocks[cell]) + 1
+            blocks_away = (batch["ticket"].to_numpy() - tickets[:, None]) % cells.blocks[cell]
+            needed = np.maximum(ranks[:, cell], blocks_away) + 1
             for at, effort in enumerate(efforts):
                 seen = np.hstack([best[at], np.where(needed <= effort, similarity, -1)])
                 best[at] = np.partition(seen, -neighbours, axis=1)[:, -neighbours:]
         at, searcher, _ = np.indices(best.shape).reshape(3, -1)
-        yield pa.record_batch([np.array(efforts)[at], searcher, best.ravel()], names=["effort", "searcher", "similarity"])
+        yield pa.record_batch(
+            [np.array(efforts)[at], searcher, best.ravel()], names=["effort", "searcher", "similarity"]
+        )
 
     found = filed.mapInArrow(best_by_effort, "effort BIGINT, searcher BIGINT, similarity DOUBLE")
     rank = F.row_number().over(Window.partitionBy("effort", "searcher").orderBy(F.desc("similarity")))
@@ -144,7 +155,9 @@ def _visits(cells: _Cells, effort: int, neighbours: int, batches: Iterator[pa.Re
 
             def placed(row: np.ndarray, cell: np.ndarray, step: int, searches: bool) -> pa.RecordBatch:
                 added = [cell, (ticket[row] + step) % cells.blocks[cell], np.full(len(row), searches)]
-                return pa.record_batch([*carried.take(row).columns, *added], [*carried.schema.names, "cell", "block", "searches"])
+                return pa.record_batch(
+                    [*carried.take(row).columns, *added], [*carried.schema.names, "cell", "block", "searches"]
+                )
 
             yield placed(np.arange(len(batch)), batch["cell"].to_numpy(), 0, False)
             nearest = np.argsort(-_matrix(batch) @ cells.centres.T, axis=1, kind="stable")
@@ -179,7 +192,8 @@ def _unit_vectors(first: int, last: int, batches: Iterator[pa.RecordBatch]) -> I
     for batch in batches:
         value, row = flat_lists(batch["returns"])
         vectors = np.zeros((len(batch), last - first + 1))
-        vectors[row, flat_lists(batch["sessions"])[0] - first] = value - (np.bincount(row, value) / np.bincount(row))[row]
+        means = np.bincount(row, value) / np.bincount(row)
+        vectors[row, flat_lists(batch["sessions"])[0] - first] = value - means[row]
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         yield batch.select(["symbol", "ticket"]).append_column("vector", matrix_rows(vectors))
 

@@ -16,7 +16,6 @@ from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.analytics.closes import usable_closes
 from barloom.operators.series import Series

@@ -17,7 +17,12 @@ from barloom.streaming.ingest import ingest
 
 
 def run_pipeline(
-    vendor_bars: DataFrame, symbols: Symbols, topic: Topic, warehouse: Warehouse, run_date: date, start: Moment = HISTORY_START
+    vendor_bars: DataFrame,
+    symbols: Symbols,
+    topic: Topic,
+    warehouse: Warehouse,
+    run_date: date,
+    start: Moment = HISTORY_START,
 ) -> DataFrame:
     """Publish both feeds, ingest the topic, refresh the averages to the end of `run_date`, and return the rows written.
 

@@ -20,7 +20,9 @@ _COARSE = np.array([(alpha, beta) for alpha in range(0, 100, 5) for beta in rang
 _FINE = np.array([(alpha, beta) for alpha in range(-3, 4) for beta in range(-3, 4)])
 
 _SYMBOLS_AT_A_TIME = 128
-_SCHEMA = "symbol STRING, days BIGINT, base_variance DOUBLE, alpha DOUBLE, beta DOUBLE, score DOUBLE, next_variance DOUBLE"
+_SCHEMA = (
+    "symbol STRING, days BIGINT, base_variance DOUBLE, alpha DOUBLE, beta DOUBLE, score DOUBLE, next_variance DOUBLE"
+)
 
 
 def fit_garch(returns: DataFrame, min_days: int = 250) -> DataFrame:
@@ -29,7 +31,7 @@ def fit_garch(returns: DataFrame, min_days: int = 250) -> DataFrame:
     The variance starts at the mean square v of the returns x, and moves on to
     `(1 - alpha - beta) * v + alpha * x^2 + beta * variance`.
     """
-    histories = return_histories(returns, min_days).where("exists(returns, x -> x != 0)").select("symbol", "days", "returns")
+    histories = return_histories(returns, min_days).where("exists(returns, x -> x != 0)").drop("sessions")
     # The fit is heavy for its few bytes, so the rows are spread out instead of being packed into few tasks.
     return histories.repartition(shuffle_partitions(returns.sparkSession), "symbol").mapInArrow(_fit, _SCHEMA)
 
@@ -54,7 +56,9 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _best(histories: Histories, squares: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best(
+    histories: Histories, squares: np.ndarray, candidates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Run all candidates of all symbols side by side, in units of each symbol's base variance.
 
     Returns each symbol's best candidate, its sum of `ln(variance) + square / variance`, and its last variance.

@@ -64,19 +64,24 @@ def load(spark: SparkSession, location: str) -> RegimeModel:
 
 
 def regime_histories(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
-    """Per symbol, its trading days with a close as `dates`, and a list for each of the `FEATURES`, NaN where unknown."""
+    """Per symbol, its trading days with a close as `dates`, and a list for each of `FEATURES`, NaN where unknown."""
     usable = F.when(is_positive("close"), F.col("timestamp"))
     days = bars.groupBy("symbol", utc_date().alias("session_date")).agg(
-        F.max_by("close", usable).alias("close"), F.log1p(F.sum(F.when(is_non_negative("volume"), F.col("volume")))).alias("log_volume")
+        F.max_by("close", usable).alias("close"),
+        F.log1p(F.sum(F.when(is_non_negative("volume"), F.col("volume")))).alias("log_volume"),
     )
     days = with_daily_return(days.where("close IS NOT NULL").join(sessions(trading_days), "session_date"))
     days = days.selectExpr("*", "coalesce(daily_return, 0) AS move", "pow(coalesce(daily_return, 0), 2) AS square")
     whole_history = Window.partitionBy("symbol")
     series = Series.whole(days, ["symbol"], ["session"])
     series = moving_means(series, {"square_5": ("square", 5), "square_10": ("square", 10), "move_10": ("move", 10)})
-    series = series.with_columns(usual_square=F.avg("square").over(whole_history), usual_log_volume=F.avg("log_volume").over(whole_history))
+    series = series.with_columns(
+        usual_square=F.avg("square").over(whole_history), usual_log_volume=F.avg("log_volume").over(whole_history)
+    )
     known = ", ".join(f"coalesce({sql}, DOUBLE('NaN')) AS {name}" for name, sql in FEATURES.items())
-    paths = series.to_frame().groupBy("symbol").agg(F.expr(f"sort_array(collect_list(struct(session_date, {known}))) AS path"))
+    paths = series.to_frame().groupBy("symbol").agg(
+        F.expr(f"sort_array(collect_list(struct(session_date, {known}))) AS path")
+    )
     return paths.selectExpr("symbol", "path.session_date AS dates", *(f"path.{name}" for name in FEATURES))
 
 
@@ -101,7 +106,9 @@ def fit(histories: DataFrame, max_iterations: int = 15, tolerance: float = 2e-3)
     # States may have traded places: the most volatile is turbulent, and the straighter of the others trending.
     turbulent = int(model.means[:, 0].argmax())
     order = [*sorted({0, 1, 2} - {turbulent}, key=lambda state: model.means[state, 1]), turbulent]
-    return RegimeModel(model.start[order], model.transitions[np.ix_(order, order)], model.means[order], model.variances[order])
+    return RegimeModel(
+        model.start[order], model.transitions[np.ix_(order, order)], model.means[order], model.variances[order]
+    )
 
 
 def label(histories: DataFrame, model: RegimeModel) -> DataFrame:
@@ -112,7 +119,12 @@ def label(histories: DataFrame, model: RegimeModel) -> DataFrame:
             paths, observed = _observations(batch)
             posterior, _, _ = _forward_backward(model, paths, observed)
             yield pa.record_batch(
-                [batch["symbol"].take(paths.rows), batch["dates"].flatten(), pa.array(REGIMES).take(posterior.argmax(axis=1)), posterior.max(axis=1)],
+                [
+                    batch["symbol"].take(paths.rows),
+                    batch["dates"].flatten(),
+                    pa.array(REGIMES).take(posterior.argmax(axis=1)),
+                    posterior.max(axis=1),
+                ],
                 names=["symbol", "session_date", "regime", "probability"],
             )
 
@@ -130,7 +142,9 @@ def _observations(batch: pa.RecordBatch) -> tuple[Histories, np.ndarray]:
     return Histories(batch["volatility"]), np.column_stack([flat_lists(batch[name])[0] for name in FEATURES])
 
 
-def _forward_backward(model: RegimeModel, paths: Histories, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def _forward_backward(
+    model: RegimeModel, paths: Histories, observed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Each day's state probabilities, the expected number of each transition, and the log-likelihood."""
     known, values = ~np.isnan(observed), np.nan_to_num(observed)
     precision = 1 / model.variances
@@ -163,18 +177,22 @@ def _expectations(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iter
         posterior, moves, likelihood = _forward_backward(model, paths, observed)
         known, values = ~np.isnan(observed), np.nan_to_num(observed)
         moments = [posterior.T @ terms for terms in (known, values, values**2)]
-        sums = np.concatenate([[likelihood, len(observed)], posterior[paths.starts].sum(axis=0), moves, *moments], axis=None)
+        sums = np.concatenate(
+            [[likelihood, len(observed)], posterior[paths.starts].sum(axis=0), moves, *moments], axis=None
+        )
         yield pa.record_batch([np.arange(len(sums)), sums], names=["place", "value"])
 
 
 def _maximise(model: RegimeModel, sums: np.ndarray) -> tuple[RegimeModel, float]:
-    """The next parameters, and the log-likelihood per day of the last. One imagined day each keeps unused states defined."""
+    """The next parameters, and the log-likelihood per day of the last. An imagined day keeps idle states defined."""
     (likelihood, days), starts, moves, moments = np.split(sums, [2, 5, 14])
     weight, first, second = moments.reshape(3, *model.means.shape)
     means = (first + model.means) / (weight + 1)
     variances = (second + model.variances + model.means**2) / (weight + 1) - means**2
     starts, moves = starts + 1, moves.reshape(3, 3) + 1
-    fitted = RegimeModel(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), means, variances.clip(_MIN_VARIANCE))
+    fitted = RegimeModel(
+        starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), means, variances.clip(_MIN_VARIANCE)
+    )
     return fitted, likelihood / days
 
 

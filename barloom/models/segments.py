@@ -17,16 +17,20 @@ FEATURES = ("mean_return", "volatility", "log_volume")
 def symbol_features(bars: DataFrame, trading_days: DataFrame, min_days: int = 30) -> DataFrame:
     """The `FEATURES` of each symbol with at least `min_days` daily returns."""
     returns = daily_returns(bars, trading_days).groupBy("symbol").agg(
-        F.count("*").alias("days"), F.avg("daily_return").alias("mean_return"), F.stddev_samp("daily_return").alias("volatility")
+        F.count("*").alias("days"),
+        F.avg("daily_return").alias("mean_return"),
+        F.stddev_samp("daily_return").alias("volatility"),
     )
     volumes = bars.where(is_non_negative("volume")).groupBy("symbol").agg(F.log1p(F.avg("volume")).alias("log_volume"))
-    return returns.where(F.col("days") >= min_days).join(volumes, "symbol", "left").fillna(0.0, ["log_volume"]).drop("days")
+    established = returns.where(F.col("days") >= min_days).drop("days")
+    return established.join(volumes, "symbol", "left").fillna(0.0, ["log_volume"])
 
 
 def segment_symbols(bars: DataFrame, trading_days: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """Each symbol's features and its `cluster`. Every feature is standardised first, so that all weigh the same."""
     features = materialize(symbol_features(bars, trading_days))
-    count, *scales = features.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
+    count, *scales = features.agg(F.count("*"), *moments).first()
     if count == 0:
         return features.withColumn("cluster", F.lit(0))
     standardised = [(F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(FEATURES, scales)]

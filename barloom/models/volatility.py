@@ -31,7 +31,9 @@ FEATURES = {
 
 def examples(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Each symbol's days with returns on `HORIZON` days up to it and after it: the `FEATURES` and `realised_rms`."""
-    returns = daily_returns(bars, trading_days).selectExpr("*", "daily_return * daily_return AS square", "abs(daily_return) AS size")
+    returns = daily_returns(bars, trading_days).selectExpr(
+        "*", "daily_return * daily_return AS square", "abs(daily_return) AS size"
+    )
     series = Series.whole(returns, ["symbol"], ["session"])
     window = series.window
     series = series.with_columns(
@@ -39,7 +41,12 @@ def examples(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
         span=F.lead("session", HORIZON).over(window) - F.lag("session", HORIZON - 1).over(window),
         last_date=F.lead("session_date", HORIZON).over(window),
     )
-    means = {"square_7": ("square", HORIZON), "square_21": ("square", 21), "square_63": ("square", 63), "size_7": ("size", HORIZON)}
+    means = {
+        "square_7": ("square", HORIZON),
+        "square_21": ("square", 21),
+        "square_63": ("square", 63),
+        "size_7": ("size", HORIZON),
+    }
     days = moving_means(series, means).with_columns(realised_rms=F.sqrt(F.lead("square_7", HORIZON).over(window)))
     return days.to_frame().where(F.col("span") == 2 * HORIZON - 1).selectExpr(
         "symbol", "session_date", "last_date", "realised_rms", *(f"{sql} AS {name}" for name, sql in FEATURES.items())
@@ -57,7 +64,9 @@ def fit(training: DataFrame, location: str) -> None:
 def score(rows: DataFrame, location: str) -> DataFrame:
     """The `forecast` for each example, from the saved model."""
     scored = LinearRegressionModel.load(model_path(rows.sparkSession, location)).transform(_assembled(rows))
-    return scored.selectExpr("symbol", "session_date", "past_rms", "realised_rms", "greatest(prediction, 0) AS forecast")
+    return scored.selectExpr(
+        "symbol", "session_date", "past_rms", "realised_rms", "greatest(prediction, 0) AS forecast"
+    )
 
 
 def evaluate(scored: DataFrame) -> dict[str, float | None]:

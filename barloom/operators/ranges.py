@@ -67,7 +67,10 @@ def _block_parts(values: DataFrame, spans: DataFrame, folds: Mapping[str, Fold])
     buckets = (
         spans.selectExpr("*", "explode(sequence(0, INT((_to - 1 - _from) DIV _width))) AS bucket")
         .selectExpr(
-            *BUCKET_KEY, "symbol", "_from + bucket * _width AS _from", "least(_from + (bucket + 1) * _width, _to) AS _to"
+            *BUCKET_KEY,
+            "symbol",
+            "_from + bucket * _width AS _from",
+            "least(_from + (bucket + 1) * _width, _to) AS _to",
         )
         .selectExpr("*", "length(bin(_to - _from)) - 1 AS _level")
     )

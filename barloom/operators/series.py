@@ -159,7 +159,9 @@ class Series:
         totals = slices.agg(*(fold.reduce(fold.value).alias(name) for name, fold in folds.items()))
         series = Window.partitionBy(*self.keys)
         earlier = {False: _up_to(series.orderBy(SLICE), False), True: _up_to(series.orderBy(F.desc(SLICE)), False)}
-        return totals.withColumns({name: fold.reduce(name).over(earlier[fold.backwards]) for name, fold in folds.items()})
+        return totals.withColumns(
+            {name: fold.reduce(name).over(earlier[fold.backwards]) for name, fold in folds.items()}
+        )
 
 
 def _up_to(window: WindowSpec, includes_current: bool) -> WindowSpec:

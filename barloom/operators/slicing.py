@@ -60,7 +60,9 @@ def assign_slices(
     return rows
 
 
-def join_small(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
+def join_small(
+    rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], condition: Column | None = None
+) -> DataFrame:
     """Left-join a table that has at most a row per slice, and so is small enough to broadcast."""
     renamed = {key: f"_other_{key}" for key in keys}
     same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

@@ -78,7 +78,9 @@ def watchlist_rebased_series(
 ) -> DataFrame:
     """Each watchlist's members rebased to 100, summarised for every trading day that the range touches."""
     data = MarketData(spark, data_dir)
-    return charts.rebased_watchlists(data.bars, data.trading_days, data.watchlists, as_utc(start).date(), as_utc(end).date())
+    return charts.rebased_watchlists(
+        data.bars, data.trading_days, data.watchlists, as_utc(start).date(), as_utc(end).date()
+    )
 
 
 def monthly_return_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,13 @@ _POSITION = "row_number() OVER (ORDER BY timestamp) AS position"
 _AVERAGED = averaged("FROM stored_bars WHERE timestamp >= '2020-01-01'")
 _CANDLE = """arg_min(open, timestamp) AS open, max(high) AS high, min(low) AS low, arg_max(close, timestamp) AS close,
        sum(volume) AS volume, count(*) AS bars"""
-_BUCKET = "((epoch_us(timestamp) - epoch_us(range_from)) // ((epoch_us(range_to) - epoch_us(range_from)) // 100 + 1))::INT AS bucket"
+_WIDTH = "(epoch_us(range_to) - epoch_us(range_from)) // 100 + 1"
+_BUCKET = f"((epoch_us(timestamp) - epoch_us(range_from)) // ({_WIDTH}))::INT AS bucket"
 _REQUESTS = "(SELECT DISTINCT * FROM chart_requests)"
 
-MA_CHART_SERIES = f"WITH {_AVERAGED} SELECT timestamp, symbol, sma_7, sma_30, sma_60, {_POSITION} FROM by_second WHERE {_SHOWN}"
+MA_CHART_SERIES = f"""
+WITH {_AVERAGED}
+SELECT timestamp, symbol, sma_7, sma_30, sma_60, {_POSITION} FROM by_second WHERE {_SHOWN}"""
 
 CANDLE_CHART_SERIES = f"""
 WITH {FINITE_BARS}
@@ -76,9 +79,11 @@ SELECT * FROM matched WHERE pattern IS NOT NULL"""
 
 CANDLE_STREAKS = f"""
 WITH {FINITE_BARS},
-coloured AS (SELECT *, CASE WHEN open > 0 AND close > 0 THEN IF(close >= open, 'up', 'down') END AS direction FROM finite_bars),
+coloured AS (SELECT *, CASE WHEN open > 0 AND close > 0 THEN IF(close >= open, 'up', 'down') END AS direction
+    FROM finite_bars),
 numbered AS (
-    SELECT *, row_number() OVER ({BY_TIME}) - row_number() OVER (PARTITION BY symbol, direction ORDER BY timestamp) AS run FROM coloured
+    SELECT *, row_number() OVER ({BY_TIME}) - row_number()
+           OVER (PARTITION BY symbol, direction ORDER BY timestamp) AS run FROM coloured
 )
 SELECT symbol, min(timestamp) AS streak_start, max(timestamp) AS streak_end, direction, count(*) AS bars,
        arg_max(close, timestamp) / arg_min(open, timestamp) - 1 AS change
@@ -105,7 +110,8 @@ rebased AS (
     SELECT symbol, session_date, 100 * close / first(close) OVER (PARTITION BY symbol ORDER BY session_date) AS value
     FROM daily WHERE session_date BETWEEN '2024-07-16' AND '2024-08-22'
 )
-SELECT watchlist_id, session_date, count(*) AS members, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+SELECT watchlist_id, session_date, count(*) AS members, avg(value) AS mean_value, min(value) AS min_value,
+       max(value) AS max_value
 FROM (SELECT DISTINCT * FROM watchlists) JOIN rebased USING (symbol) GROUP BY ALL"""
 
 _MONTH_COLUMNS = ", ".join(f"max(change) FILTER (month(month) = {month}) AS m{month:02}" for month in range(1, 13))
@@ -114,8 +120,10 @@ MONTHLY_RETURN_GRID = f"""
 WITH {MONTHLY_CLOSES},
 moves AS (
     SELECT this.*, this.close / before.close - 1 AS change
-    FROM monthly this LEFT JOIN monthly before ON before.symbol = this.symbol AND before.month = this.month - INTERVAL 1 MONTH
+    FROM monthly this LEFT JOIN monthly before ON before.symbol = this.symbol
+        AND before.month = this.month - INTERVAL 1 MONTH
 ),
-years AS (SELECT symbol, year(month)::INT AS year, {_MONTH_COLUMNS}, arg_max(close, month) AS close FROM moves GROUP BY ALL)
+years AS (SELECT symbol, year(month)::INT AS year, {_MONTH_COLUMNS}, arg_max(close, month) AS close FROM moves
+    GROUP BY ALL)
 SELECT this.* EXCLUDE (close), this.close / before.close - 1 AS year_return
 FROM years this LEFT JOIN years before ON before.symbol = this.symbol AND before.year = this.year - 1"""

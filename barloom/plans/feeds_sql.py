@@ -38,7 +38,8 @@ VENDOR_BULK_LOAD = f"WITH {NEWEST_VENDOR_BARS} SELECT {BAR}, versions FROM vendo
 ADJUSTED_BARS = f"""
 WITH {NEWEST_VENDOR_BARS},
 factors AS (SELECT *, adj_close / close AS factor FROM vendor WHERE close > 0 AND adj_close > 0 AND isfinite(adj_close))
-SELECT symbol, timestamp, open * factor AS open, high * factor AS high, low * factor AS low, adj_close AS close, volume, factor
+SELECT symbol, timestamp, open * factor AS open, high * factor AS high, low * factor AS low, adj_close AS close, volume,
+       factor
 FROM factors"""
 
 CORPORATE_ACTIONS = f"""
@@ -56,7 +57,8 @@ FROM days WINDOW series AS (PARTITION BY symbol ORDER BY effective_date) QUALIFY
 BATCH_UPSERT_BARS = f"WITH {WINNING_PATCHES} {upserted('patches', 'stored_bars')}"
 
 ORDERED_BARS_EXPORT = """
-SELECT *, year(timestamp)::INT AS year, row_number() OVER (PARTITION BY symbol ORDER BY timestamp) AS position FROM stored_bars"""
+SELECT *, year(timestamp)::INT AS year, row_number() OVER (PARTITION BY symbol ORDER BY timestamp) AS position
+FROM stored_bars"""
 
 SMA_TABLE_REFRESH = f"""
 WITH {averaged(f"FROM stored_bars WHERE {TRACKED} AND timestamp BETWEEN '2020-01-01' AND '2024-08-22'")}

@@ -1,11 +1,13 @@
-"""What the indicator and signal queries return, in DuckDB SQL. The recursive ones are tested against plain loops instead."""
+"""What the indicator and signal queries return, in DuckDB SQL. Plain loops test the recursive ones instead."""
 
 from barloom.plans.shared_sql import BY_TIME, FINITE_BARS, TRACKED, USABLE_BARS, averaged, full_mean, last_rows
 
 _MEANS = f"""{USABLE_BARS},
 means AS (
-    SELECT *, {full_mean("close", 7)} AS mean_7, {full_mean("close", 30)} AS mean_30, {full_mean("close", 60)} AS mean_60,
-           lead(close) OVER series AS next_close, lead(timestamp) OVER series AS next_time, row_number() OVER series AS number
+    SELECT *, {full_mean("close", 7)} AS mean_7, {full_mean("close", 30)} AS mean_30,
+           {full_mean("close", 60)} AS mean_60,
+           lead(close) OVER series AS next_close, lead(timestamp) OVER series AS next_time,
+           row_number() OVER series AS number
     FROM usable WINDOW series AS ({BY_TIME})
 ),
 paired AS (
@@ -14,7 +16,8 @@ paired AS (
     FROM means
 ),
 sided AS (
-    SELECT *, fast_mean - slow_mean > 1e-9 * slow_mean AS above, slow_mean - fast_mean > 1e-9 * slow_mean AS below FROM paired
+    SELECT *, fast_mean - slow_mean > 1e-9 * slow_mean AS above, slow_mean - fast_mean > 1e-9 * slow_mean AS below
+    FROM paired
 )"""
 
 _SIGNALS = f"""{_MEANS},
@@ -42,8 +45,10 @@ steps AS (
     SELECT *, lag(above, 1, false) OVER ({BY_TIME}) AS held_before
     FROM sided WHERE slow = 30 AND number >= 30 AND next_close IS NOT NULL
 )
-SELECT symbol, count(*) AS steps, count(*) FILTER (above) AS held_steps, count(*) FILTER (above AND NOT held_before) AS trades,
-       product(IF(above, next_close / close, 1)) AS strategy_growth, arg_max(next_close, number) / arg_min(close, number) AS hold_growth
+SELECT symbol, count(*) AS steps, count(*) FILTER (above) AS held_steps,
+       count(*) FILTER (above AND NOT held_before) AS trades,
+       product(IF(above, next_close / close, 1)) AS strategy_growth,
+       arg_max(next_close, number) / arg_min(close, number) AS hold_growth
 FROM steps GROUP BY ALL"""
 
 CROSSOVER_FORWARD_RETURNS = f"""
@@ -72,13 +77,16 @@ BAR_RETURNS_VOLATILITY = f"""
 WITH {USABLE_BARS},
 ratios AS (SELECT symbol, timestamp, close / lag(close) OVER ({BY_TIME}) AS ratio FROM usable)
 SELECT symbol, timestamp, ratio - 1 AS simple_return, ln(ratio) AS log_return,
-       CASE WHEN count(ratio) OVER {last_rows(30)} = 30 THEN stddev_samp(ln(ratio)) OVER {last_rows(30)} END AS volatility_30
+       CASE WHEN count(ratio) OVER {last_rows(30)} = 30 THEN stddev_samp(ln(ratio))
+            OVER {last_rows(30)} END AS volatility_30
 FROM ratios"""
 
 BOLLINGER_BANDS = f"""
 WITH {USABLE_BARS},
-spreads AS (SELECT *, {full_mean("close", 20)} AS middle_band, stddev_pop(close) OVER {last_rows(20)} AS deviation FROM usable)
-SELECT symbol, timestamp, close, middle_band, middle_band + 2 * deviation AS upper_band, middle_band - 2 * deviation AS lower_band
+spreads AS (SELECT *, {full_mean("close", 20)} AS middle_band, stddev_pop(close) OVER {last_rows(20)} AS deviation
+    FROM usable)
+SELECT symbol, timestamp, close, middle_band, middle_band + 2 * deviation AS upper_band,
+       middle_band - 2 * deviation AS lower_band
 FROM spreads"""
 
 CALENDAR_VWAP = f"""
@@ -91,12 +99,15 @@ WINDOW days AS (PARTITION BY symbol ORDER BY epoch_us(timestamp) RANGE {30 * 86_
 YEAR_HIGH_LOW_BREAKOUTS = f"""
 WITH {USABLE_BARS},
 extremes AS (
-    SELECT *, max(close) OVER look_back AS top, min(close) OVER look_back AS bottom, min(timestamp) OVER (PARTITION BY symbol) AS listed
+    SELECT *, max(close) OVER look_back AS top, min(close) OVER look_back AS bottom,
+           min(timestamp) OVER (PARTITION BY symbol) AS listed
     FROM usable
-    WINDOW look_back AS (PARTITION BY symbol ORDER BY epoch_us(timestamp) RANGE BETWEEN {365 * 86_400_000_000} PRECEDING AND 1 PRECEDING)
+    WINDOW look_back AS (PARTITION BY symbol ORDER BY epoch_us(timestamp) RANGE BETWEEN {365 * 86_400_000_000} PRECEDING
+        AND 1 PRECEDING)
 ),
 beyond AS (
-    SELECT symbol, timestamp, IF(close > top, 'high', 'low') AS kind, close, IF(close > top, top, bottom) AS previous_extreme
+    SELECT symbol, timestamp, IF(close > top, 'high', 'low') AS kind, close,
+           IF(close > top, top, bottom) AS previous_extreme
     FROM extremes WHERE (close > top OR close < bottom) AND listed <= timestamp - INTERVAL 365 DAY
 )
 SELECT beyond.*, max(earlier.timestamp) AS previous_at
@@ -115,7 +126,8 @@ QUALIFY count(*) OVER baseline = 30 AND sum(volume) OVER baseline > 0 AND sum(vo
 ON_BALANCE_VOLUME = f"""
 WITH {FINITE_BARS},
 signed AS (
-    SELECT symbol, timestamp, coalesce(sign(close - lag(close) OVER ({BY_TIME})) * greatest(volume, 0), 0) AS signed_volume
+    SELECT symbol, timestamp,
+           coalesce(sign(close - lag(close) OVER ({BY_TIME})) * greatest(volume, 0), 0) AS signed_volume
     FROM finite_bars WHERE close > 0
 )
 SELECT *, sum(signed_volume) OVER ({BY_TIME}) AS obv FROM signed"""

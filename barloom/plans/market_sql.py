@@ -5,13 +5,15 @@ from barloom.plans.shared_sql import BY_TIME, DAILY_CLOSES, DAILY_RETURNS, MONTH
 SESSION_FORWARD_FILL = f"""
 WITH {DAILY_CLOSES},
 spans AS (SELECT *, lead(session, 1, session + 1) OVER (PARTITION BY symbol ORDER BY session) AS until FROM daily)
-SELECT symbol, calendar.session_date, close, spans.session_date AS source_date, (calendar.session - spans.session)::INT AS stale_days
+SELECT symbol, calendar.session_date, close, spans.session_date AS source_date,
+       (calendar.session - spans.session)::INT AS stale_days
 FROM spans JOIN calendar ON calendar.session >= spans.session AND calendar.session < until"""
 
 TOP_MOVERS = f"""
 WITH {DAILY_CLOSES}
 SELECT session_date, IF(change > 0, 'gainer', 'loser') AS side,
-       row_number() OVER (PARTITION BY session_date, change > 0 ORDER BY abs(change) DESC, symbol)::INT AS rank, symbol, close, change
+       row_number() OVER (PARTITION BY session_date, change > 0 ORDER BY abs(change) DESC, symbol)::INT AS rank, symbol,
+       close, change
 FROM changes WHERE change != 0 AND {TRACKED} QUALIFY rank <= 10"""
 
 MARKET_BREADTH = f"""
@@ -32,7 +34,8 @@ EQUAL_WEIGHT_INDEX = f"""
 WITH {DAILY_RETURNS},
 days AS (
     SELECT session_date, count(symbol) AS members, avg(change) AS mean_return
-    FROM trading_days LEFT JOIN (FROM returns WHERE {TRACKED} AND symbol != 'ZMAIN.XQ') USING (session_date) GROUP BY ALL
+    FROM trading_days LEFT JOIN (FROM returns WHERE {TRACKED} AND symbol != 'ZMAIN.XQ') USING (session_date)
+    GROUP BY ALL
 )
 SELECT *, 100 * product(1 + coalesce(mean_return, 0)) OVER (ORDER BY session_date) AS level FROM days"""
 
@@ -47,12 +50,15 @@ GROUP BY symbol HAVING days >= 30 AND min(market) < max(market)"""
 MOMENTUM_QUINTILES = f"""
 WITH {MONTHLY_CLOSES},
 moves AS (
-    SELECT this.symbol, this.month, this.close / earlier.close - 1 AS momentum, later.close / this.close - 1 AS next_return
-    FROM monthly this JOIN monthly earlier ON earlier.symbol = this.symbol AND earlier.month = this.month - INTERVAL 3 MONTH
+    SELECT this.symbol, this.month, this.close / earlier.close - 1 AS momentum,
+           later.close / this.close - 1 AS next_return
+    FROM monthly this JOIN monthly earlier ON earlier.symbol = this.symbol
+        AND earlier.month = this.month - INTERVAL 3 MONTH
     LEFT JOIN monthly later ON later.symbol = this.symbol AND later.month = this.month + INTERVAL 1 MONTH
 ),
 ranked AS (
-    SELECT *, (5 * (row_number() OVER (PARTITION BY month ORDER BY momentum, symbol) - 1) // count(*) OVER (PARTITION BY month) + 1)::INT AS quintile
+    SELECT *, (5 * (row_number() OVER (PARTITION BY month ORDER BY momentum, symbol) - 1) // count(*)
+           OVER (PARTITION BY month) + 1)::INT AS quintile
     FROM moves
 )
 SELECT month, quintile, count(*) AS symbols, avg(momentum) AS mean_momentum, count(next_return) AS followed,
@@ -62,11 +68,14 @@ FROM ranked GROUP BY ALL"""
 TURNOVER_ROLLUP = rf"""
 WITH {USABLE_BARS},
 traded AS (
-    SELECT *, regexp_extract(symbol, '\.([^.]*)$', 1) AS exchange, year(timestamp)::INT AS year, month(timestamp)::INT AS month
+    SELECT *, regexp_extract(symbol, '\.([^.]*)$', 1) AS exchange, year(timestamp)::INT AS year,
+           month(timestamp)::INT AS month
     FROM usable WHERE isfinite(volume) AND volume >= 0
 )
-SELECT CASE grouping(exchange, year, month) WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'exchange' ELSE 'total' END AS level,
-       exchange, year, month, count(*) AS bars, count(DISTINCT symbol) AS symbols, sum(volume) AS volume, sum(close * volume) AS turnover
+SELECT CASE grouping(exchange, year, month) WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'exchange'
+       ELSE 'total' END AS level,
+       exchange, year, month, count(*) AS bars, count(DISTINCT symbol) AS symbols, sum(volume) AS volume,
+       sum(close * volume) AS turnover
 FROM traded GROUP BY ROLLUP (exchange, year, month) HAVING bars > 0"""
 
 _CORRELATIONS = f"""{DAILY_RETURNS},
@@ -76,7 +85,8 @@ pairs AS (
 ),
 correlations AS (
     SELECT symbol_a, symbol_b, lists, count(*) AS days,
-           CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+           CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change)
+                THEN corr(a.change, b.change) END AS correlation
     FROM pairs JOIN returns a ON a.symbol = symbol_a JOIN returns b ON b.symbol = symbol_b AND b.session = a.session
     GROUP BY symbol_a, symbol_b, lists
 )"""
@@ -94,9 +104,12 @@ reached AS (
     UNION SELECT reached.symbol, linked.other FROM reached JOIN linked ON linked.symbol = reached.other
 ),
 degrees AS (SELECT symbol, count(*) AS links FROM linked GROUP BY ALL)
-SELECT symbol, min(other) AS cluster, count(*) AS cluster_size, links FROM reached JOIN degrees USING (symbol) GROUP BY ALL"""
+SELECT symbol, min(other) AS cluster, count(*) AS cluster_size, links FROM reached JOIN degrees USING (symbol)
+GROUP BY ALL"""
 
-ALL_DAILY_RETURNS = f"WITH {DAILY_RETURNS} SELECT symbol, session_date, session, change FROM returns ORDER BY symbol, session"
+ALL_DAILY_RETURNS = f"""
+WITH {DAILY_RETURNS}
+SELECT symbol, session_date, session, change FROM returns ORDER BY symbol, session"""
 
 SORTED_BAR_RETURNS = f"""
 WITH {USABLE_BARS},
@@ -106,12 +119,14 @@ FROM moves WHERE change IS NOT NULL GROUP BY ALL"""
 
 DIRECTION_EXAMPLES = f"""
 WITH {DAILY_RETURNS}
-SELECT today.symbol, today.session_date, tomorrow.change > 0 AS went_up, today.change, tomorrow.session_date AS next_date
+SELECT today.symbol, today.session_date, tomorrow.change > 0 AS went_up, today.change,
+       tomorrow.session_date AS next_date
 FROM returns today JOIN returns tomorrow ON tomorrow.symbol = today.symbol AND tomorrow.session = today.session + 1"""
 
 VOLATILITY_TEST_EXAMPLES = f"""
 WITH {DAILY_RETURNS}
-SELECT symbol, session_date, sqrt(avg(change * change) OVER past) AS past_rms, sqrt(avg(change * change) OVER ahead) AS realised_rms
+SELECT symbol, session_date, sqrt(avg(change * change) OVER past) AS past_rms,
+       sqrt(avg(change * change) OVER ahead) AS realised_rms
 FROM returns
 WINDOW past AS (PARTITION BY symbol ORDER BY session RANGE 6 PRECEDING),
        ahead AS (PARTITION BY symbol ORDER BY session RANGE BETWEEN 1 FOLLOWING AND 7 FOLLOWING)
@@ -119,6 +134,7 @@ QUALIFY count(*) OVER past = 7 AND count(*) OVER ahead = 7 AND session_date >= '
 
 SYMBOL_FEATURES = f"""
 WITH {DAILY_RETURNS},
-volumes AS (SELECT symbol, ln(1 + avg(volume)) AS log_volume FROM stored_bars WHERE isfinite(volume) AND volume >= 0 GROUP BY ALL)
+volumes AS (SELECT symbol, ln(1 + avg(volume)) AS log_volume FROM stored_bars WHERE isfinite(volume) AND volume >= 0
+    GROUP BY ALL)
 SELECT symbol, avg(change) AS mean_return, stddev_samp(change) AS volatility, coalesce(log_volume, 0) AS log_volume
 FROM returns LEFT JOIN volumes USING (symbol) GROUP BY ALL HAVING count(*) >= 30"""

@@ -18,7 +18,8 @@ fields AS (
 ),
 typed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
+           CASE WHEN regexp_full_match(time_text,
+                    '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
                 THEN try_cast(time_text AS TIMESTAMPTZ) END AS timestamp,
            [CASE WHEN isfinite(try_cast(t AS DOUBLE)) THEN try_cast(t AS DOUBLE) END FOR t IN texts] AS numbers
     FROM fields
@@ -28,7 +29,8 @@ decoded AS (
            numbers[1] AS open, numbers[2] AS high, numbers[3] AS low, numbers[4] AS close, numbers[5] AS volume,
            CASE WHEN body IS NULL THEN 'malformed'
                 WHEN symbol IS NULL OR symbol = '' OR timestamp IS NULL THEN 'bad_key'
-                WHEN list_bool_or([NOT regexp_full_match(t, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|NaN|-?Infinity') FOR t IN texts])
+                WHEN list_bool_or([NOT regexp_full_match(t, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|NaN|-?Infinity')
+                    FOR t IN texts])
                 THEN 'bad_number' END AS reason
     FROM typed
 )"""
@@ -38,7 +40,8 @@ VALID_MESSAGES = f"{DECODED}, valid AS (SELECT * EXCLUDE (value, reason) FROM de
 WINNING_MESSAGES = f"""{VALID_MESSAGES},
 winners AS (
     SELECT * FROM valid
-    QUALIFY row_number() OVER (PARTITION BY symbol, timestamp ORDER BY recorded_at DESC, "partition" DESC, "offset" DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY symbol, timestamp ORDER BY recorded_at DESC, "partition" DESC, "offset" DESC) = 1
 )"""
 
 WINNING_PATCHES = """
@@ -50,7 +53,8 @@ patches AS (
 BAR = "symbol, timestamp, open, high, low, close, volume"
 MEASURES = "(open, high, low, close, volume)"
 FINITE_MEASURES = ", ".join(
-    f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END AS {name}" for name in ("open", "high", "low", "close", "volume")
+    f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END AS {name}"
+    for name in ("open", "high", "low", "close", "volume")
 )
 TRACKED = "symbol IN (SELECT symbol FROM tracked_symbols)"
 BY_TIME = "PARTITION BY symbol ORDER BY timestamp"
@@ -80,7 +84,8 @@ changes AS (
 DAILY_RETURNS = f"{DAILY_CLOSES}, returns AS (SELECT * FROM changes WHERE change BETWEEN -0.25 AND 0.25)"
 
 MONTHLY_CLOSES = f"""{USABLE_BARS},
-monthly AS (SELECT symbol, date_trunc('month', timestamp)::DATE AS month, arg_max(close, timestamp) AS close FROM usable GROUP BY ALL)"""
+monthly AS (SELECT symbol, date_trunc('month', timestamp)::DATE AS month, arg_max(close, timestamp) AS close FROM usable
+    GROUP BY ALL)"""
 
 
 def last_rows(count: int) -> str:
@@ -101,7 +106,8 @@ def averaged(bars: str) -> str:
     """Defines `averaged`, the three averages at every bar, and `by_second`, the last of those in each second."""
     means = ", ".join(f"coalesce({full_mean('close', count)}, 0) AS sma_{count}" for count in (7, 30, 60))
     return f"""
-averaged AS (SELECT *, {means} FROM (SELECT * REPLACE (CASE WHEN isfinite(close) THEN close END AS close) FROM ({bars}))),
+averaged AS (SELECT *, {means} FROM (SELECT * REPLACE (CASE WHEN isfinite(close) THEN close END AS close)
+    FROM ({bars}))),
 by_second AS (
     SELECT * REPLACE (date_trunc('second', timestamp) AS timestamp) FROM (
         SELECT * FROM averaged

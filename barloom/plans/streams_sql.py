@@ -53,7 +53,8 @@ WHERE 20 * abs(incoming.close - usable.close) > usable.close"""
 
 STREAM_INGEST_METRICS = f"""
 WITH {DECODED},
-windowed AS (SELECT *, time_bucket(INTERVAL 30 MINUTE, recorded_at) - to_minutes(unnest([0, 30])) AS window_start FROM decoded)
+windowed AS (SELECT *, time_bucket(INTERVAL 30 MINUTE, recorded_at) - to_minutes(unnest([0, 30])) AS window_start
+    FROM decoded)
 SELECT "partition", window_start, count(*) AS messages, sum(coalesce(octet_length(value), 0))::BIGINT AS body_bytes,
        count(*) FILTER (reason IS NULL) AS valid, count(*) FILTER (reason = 'malformed') AS malformed,
        count(*) FILTER (reason = 'bad_key') AS bad_key, count(*) FILTER (reason = 'bad_number') AS bad_number
@@ -62,9 +63,11 @@ FROM windowed GROUP BY ALL"""
 STREAM_FEED_BURSTS = f"""
 WITH {VALID_MESSAGES},
 paused AS (
-    SELECT *, epoch_us(recorded_at) - epoch_us(lag(recorded_at) OVER (PARTITION BY symbol ORDER BY recorded_at)) AS pause FROM valid
+    SELECT *, epoch_us(recorded_at) - epoch_us(lag(recorded_at)
+           OVER (PARTITION BY symbol ORDER BY recorded_at)) AS pause FROM valid
 ),
-numbered AS (SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY symbol ORDER BY recorded_at) AS burst FROM paused)
+numbered AS (SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY symbol ORDER BY recorded_at) AS burst
+    FROM paused)
 SELECT symbol, min(recorded_at) AS burst_start, max(recorded_at) AS burst_end, count(*) AS messages,
        min(timestamp) AS oldest_bar, max(timestamp) AS newest_bar
 FROM numbered GROUP BY symbol, burst"""

@@ -58,7 +58,8 @@ def pass_on_new_versions(topic: Topic, warehouse: Warehouse, run: StreamRun = St
             unseen = materialize(unseen)
             years = [year for (year,) in unseen.select("year").distinct().collect()]
             known = passed().where(F.col("year").isin(years)).join(unseen.select(*BAR_KEY), list(BAR_KEY), "left_semi")
-            same = [f"new.{name} = old.{name}" for name in BAR_KEY] + [f"new.{name} <=> old.{name}" for name in MEASURES]
+            same = [f"new.{name} = old.{name}" for name in BAR_KEY]
+            same += [f"new.{name} <=> old.{name}" for name in MEASURES]
             unseen = unseen.alias("new").join(known.alias("old"), F.expr(" AND ".join(same)), "left_anti")
         unseen.sortWithinPartitions("year", *BAR_KEY).write.partitionBy("year").parquet(output.location, mode="append")
 

@@ -33,18 +33,23 @@ def maintain_ingest_metrics(
 ) -> KeyedTable:
     """Count messages, bytes and each kind of reject per topic partition and sliding window, in `ingest_metrics`."""
     metrics = warehouse.table("ingest_metrics", _METRICS, ["partition", "window_start"]).create()
-    sized = decode_messages(topic.stream()).selectExpr("partition", "recorded_at", "reason", "coalesce(length(value), 0) AS bytes")
+    sized = decode_messages(topic.stream()).selectExpr(
+        "partition", "recorded_at", "reason", "coalesce(length(value), 0) AS bytes"
+    )
     windows = sized.groupBy("partition", F.window("recorded_at", length, slide)).agg(
         F.count("*").alias("messages"),
         F.sum("bytes").alias("body_bytes"),
         F.expr("count_if(reason IS NULL) AS valid"),
         *(F.expr(f"count_if(reason = '{reason}') AS {reason}") for reason in REASONS),
     )
-    run_batches(windows.withColumn("window_start", F.col("window.start")), metrics.upsert, "ingest_metrics", warehouse, run)
+    started = windows.withColumn("window_start", F.col("window.start"))
+    run_batches(started, metrics.upsert, "ingest_metrics", warehouse, run)
     return metrics
 
 
-def maintain_feed_bursts(topic: Topic, warehouse: Warehouse, run: StreamRun = StreamRun(), silence_minutes: int = 30) -> DataFrame:
+def maintain_feed_bursts(
+    topic: Topic, warehouse: Warehouse, run: StreamRun = StreamRun(), silence_minutes: int = 30
+) -> DataFrame:
     """Each symbol's bursts of valid messages, split wherever it was silent for longer than `silence_minutes`.
 
     No such silence fits inside a period of that length. So the stream only keeps totals per symbol
@@ -65,7 +70,8 @@ def maintain_feed_bursts(topic: Topic, warehouse: Warehouse, run: StreamRun = St
 
     in_order = Window.partitionBy("symbol").orderBy("period")
     pause = F.unix_micros("first_sent") - F.unix_micros(F.lag("last_sent").over(in_order))
-    chained = activity.read().withColumn("opens", pause > silence).withColumn("burst", F.count_if("opens").over(in_order))
+    marked = activity.read().withColumn("opens", pause > silence)
+    chained = marked.withColumn("burst", F.count_if("opens").over(in_order))
     bursts = chained.groupBy("symbol", "burst").agg(
         F.min("first_sent").alias("burst_start"),
         F.max("last_sent").alias("burst_end"),
@@ -93,7 +99,9 @@ def match_deliveries(
         "CASE WHEN recorded_at IS NULL THEN 'lost' WHEN reported_at IS NULL THEN 'unreported' "
         f"WHEN unix_micros(reported_at) - unix_micros(recorded_at) > {slow_minutes * MINUTE}L THEN 'slow' END"
     )
-    places = sides.groupBy(*exceptions.key).agg(F.min("recorded_at").alias("recorded_at"), F.min("reported_at").alias("reported_at"))
+    places = sides.groupBy(*exceptions.key).agg(
+        F.min("recorded_at").alias("recorded_at"), F.min("reported_at").alias("reported_at")
+    )
 
     def current() -> DataFrame:
         return exceptions.read().where("status IS NOT NULL")

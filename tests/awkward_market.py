@@ -13,14 +13,28 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 INDEX = "ZMAIN.XQ"
-SYMBOLS = ["AAA.QX", "aaa.qx", "AAA.QX ", "BBB.XZ", "CCC.A.XZ", "ĐDD.XQ", "NODOT", "😀.XQ", "\uff21.XQ", "FLAT.QX", "WILD.QX"]
+SYMBOLS = [
+    "AAA.QX",
+    "aaa.qx",
+    "AAA.QX ",
+    "BBB.XZ",
+    "CCC.A.XZ",
+    "ĐDD.XQ",
+    "NODOT",
+    "😀.XQ",
+    "\uff21.XQ",
+    "FLAT.QX",
+    "WILD.QX",
+]
 MEASURES = ("open", "high", "low", "close", "volume")
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0]
 
 _TIME = pa.timestamp("us", "UTC")
 _TYPES = {
     **dict.fromkeys(["symbol", "topic", "feed", "error", "company", "panel"], pa.string()),
-    **dict.fromkeys(["timestamp", "fetched_at", "bar_time", "reported_at", "requested_at", "range_from", "range_to"], _TIME),
+    **dict.fromkeys(
+        ["timestamp", "fetched_at", "bar_time", "reported_at", "requested_at", "range_from", "range_to"], _TIME
+    ),
     **dict.fromkeys(["partition", "offset", "fetch_seq", "patch_id", "watchlist_id", "request_id"], pa.int64()),
     **dict.fromkeys([*MEASURES, "adj_close"], pa.float64()),
     **dict.fromkeys(["key", "value"], pa.binary()),
@@ -70,9 +84,13 @@ def write_awkward_market(folder: Path) -> str:
         "bar_patches": _patches(rng, bars),
         "delivery_reports": _reports(rng, messages),
         "chart_requests": _requests(rng, bars),
-        "tracked_symbols": [{"symbol": s, "company": None} for s in [INDEX, INDEX, *SYMBOLS[:1], *SYMBOLS[3:], "NONE.XQ", ""]],
+        "tracked_symbols": [
+            {"symbol": s, "company": None} for s in [INDEX, INDEX, *SYMBOLS[:1], *SYMBOLS[3:], "NONE.XQ", ""]
+        ],
         "watchlists": [
-            {"watchlist_id": n, "symbol": s} for n in range(8) for s in rng.choices([INDEX, *SYMBOLS, None, "NONE.XQ"], k=1 + 2 * n)
+            {"watchlist_id": n, "symbol": s}
+            for n in range(8)
+            for s in rng.choices([INDEX, *SYMBOLS, None, "NONE.XQ"], k=1 + 2 * n)
         ],
         "trading_days": [{"session_date": day} for day in days],
     }
@@ -86,11 +104,20 @@ def _bars(rng: random.Random, days: list[date]) -> list[dict]:
     midnights = [at(day.year, day.month, day.day) for day in days]
     dense = {midnight + timedelta(seconds=rng.randrange(86_400)) for midnight in midnights + midnights[-60:] * 12}
     dense |= {at(2024, 8, 5, 12) + timedelta(microseconds=9_000 * n) for n in range(130)}
-    dense |= {at(2024, 7, 16, 9, 59, 40, 900_000), at(2024, 8, 22, 21, 42, 39, 900_000), at(2024, 8, 22), at(2042, 1, 1)}
+    dense |= {
+        at(2024, 7, 16, 9, 59, 40, 900_000),
+        at(2024, 8, 22, 21, 42, 39, 900_000),
+        at(2024, 8, 22),
+        at(2042, 1, 1),
+    }
     dense |= {at(1969, 12, 31, 23, 59, 59, 500_000), at(2019, 12, 31, 23, 59, 59), at(2020, 1, 1)}
     times = {INDEX: sorted(dense), "ONE.XQ": midnights[:1]}
     for symbol in SYMBOLS:
-        kept = [midnight for n, midnight in enumerate(midnights) if rng.random() > 0.02 and (symbol != "NODOT" or n // 70 != 2)]
+        kept = [
+            midnight
+            for n, midnight in enumerate(midnights)
+            if rng.random() > 0.02 and (symbol != "NODOT" or n // 70 != 2)
+        ]
         times[symbol] = kept[rng.choice([0, 0, 100]) :]
     market_move = {day: rng.gauss(0, 0.02) for day in days}
 
@@ -101,10 +128,18 @@ def _bars(rng: random.Random, days: list[date]) -> list[dict]:
             previous, frozen = close, frozen - 1 if frozen else rng.choice([0] * 60 + [4, 9, 40])
             if symbol != "FLAT.QX" and not frozen:
                 noise = rng.gauss(0, 0.08 if symbol == "WILD.QX" else 0.008)
-                close = round(close * math.exp(noise + market_move.get(time.date(), 0) * (0.1 if symbol == INDEX else 1)), 1) + 0.1
+                common = market_move.get(time.date(), 0) * (0.1 if symbol == INDEX else 1)
+                close = round(close * math.exp(noise + common), 1) + 0.1
             opened = rng.choice([previous, close, round(previous * 1.01, 1)])
-            bar = {"symbol": symbol, "timestamp": time, "open": opened, "high": max(opened, close) + rng.choice([0, 0.5, 2])}
-            bar |= {"low": min(opened, close) - rng.choice([0, 0.5]), "close": close, "volume": rng.choice([0.0, 10.0, 20.0] * 5 + [300.0])}
+            bar = {
+                "symbol": symbol,
+                "timestamp": time,
+                "open": opened,
+                "high": max(opened, close) + rng.choice([0, 0.5, 2]),
+                "low": min(opened, close) - rng.choice([0, 0.5]),
+                "close": close,
+                "volume": rng.choice([0.0, 10.0, 20.0] * 5 + [300.0]),
+            }
             if rng.random() < 0.02:
                 bar[rng.choice(MEASURES)] = rng.choice([*ODD_NUMBERS, close * 10])
             bars.append(bar)
@@ -125,7 +160,9 @@ def _messages(rng: random.Random, bars: list[dict]) -> list[dict]:
         fields = _revised(rng, bar)
         time = fields["timestamp"]
         in_zone = (time + timedelta(hours=7)).replace(tzinfo=None).isoformat() + "+07:00"
-        fields["timestamp"] = rng.choice([time.replace(tzinfo=None).isoformat(" "), time.isoformat().replace("+00:00", "Z"), in_zone])
+        fields["timestamp"] = rng.choice(
+            [time.replace(tzinfo=None).isoformat(" "), time.isoformat().replace("+00:00", "Z"), in_zone]
+        )
         if rng.random() < 0.1:
             fields |= {"volume": "20", "source": {"close": -1}, "note": 'a "quoted" \\ {note}'}
         bodies.append(json.dumps(fields, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5).encode())
@@ -143,7 +180,12 @@ def _messages(rng: random.Random, bars: list[dict]) -> list[dict]:
 
 def _patches(rng: random.Random, bars: list[dict]) -> list[dict]:
     patches = [_revised(rng, bar) for bar in rng.choices(bars, k=20) * 2 + [bars[900], bars[0], bars[2]]]
-    patches += [{**bars[0], "symbol": None}, {**bars[0], "symbol": ""}, {**bars[0], "timestamp": None}, {**bars[5], "symbol": "NONE.XQ"}]
+    patches += [
+        {**bars[0], "symbol": None},
+        {**bars[0], "symbol": ""},
+        {**bars[0], "timestamp": None},
+        {**bars[5], "symbol": "NONE.XQ"},
+    ]
     return [{"patch_id": number, **patch} for number, patch in enumerate(patches)]
 
 
@@ -185,7 +227,8 @@ def _reports(rng: random.Random, messages: list[dict]) -> list[dict]:
 
 
 def _requests(rng: random.Random, bars: list[dict]) -> list[dict]:
-    spans = [timedelta(microseconds=n) for n in (0, 99, 100, 150, 1_000_000)] + [timedelta(days=n) for n in (-1, 1, 40, 128, 900)]
+    spans = [timedelta(microseconds=n) for n in (0, 99, 100, 150, 1_000_000)]
+    spans += [timedelta(days=n) for n in (-1, 1, 40, 128, 900)]
     requests = []
     for number in range(240):
         bar = rng.choice(bars if number % 3 else bars[:1_300])

@@ -26,13 +26,21 @@ def day(number: int):
 
 def closes(spark: SparkSession, **series: Iterable[float | None]) -> DataFrame:
     """Daily bars that have only a close, from 2024-01-01 on, for each keyword's symbol."""
-    rows = [{"symbol": name, "timestamp": day(n), "close": close} for name in series for n, close in enumerate(series[name])]
+    rows = [
+        {"symbol": name, "timestamp": day(n), "close": close} for name in series for n, close in enumerate(series[name])
+    ]
     return frame(spark, schemas.BARS, rows)
 
 
 def message(offset: int, body: bytes | dict | None, recorded=None, partition: int = 0) -> dict:
     value = json.dumps(body).encode() if isinstance(body, dict) else body
-    return {"partition": partition, "offset": offset, "timestamp": recorded or at(2024, 8, 20), "topic": "bars", "value": value}
+    return {
+        "partition": partition,
+        "offset": offset,
+        "timestamp": recorded or at(2024, 8, 20),
+        "topic": "bars",
+        "value": value,
+    }
 
 
 def messages(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:

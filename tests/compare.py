@@ -36,7 +36,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
     order = sorted(got[0], key=lambda name: name in doubles)
 
     def sortable(row):
-        return [(row[name] is None, _is_nan(row[name]), 0 if row[name] is None or _is_nan(row[name]) else row[name]) for name in order]
+        return [
+            (row[name] is None, _is_nan(row[name]), 0 if row[name] is None or _is_nan(row[name]) else row[name])
+            for name in order
+        ]
 
     for one, other in zip(sorted(got, key=sortable), sorted(wanted, key=sortable)):
         assert all(_alike(one[name], other[name], absolute) for name in order), f"{one} instead of {other}"

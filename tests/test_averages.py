@@ -21,7 +21,9 @@ RAMP = [float(n) for n in range(1, 71)]
 
 def by_row(averages) -> dict[int, tuple]:
     """The three averages under each row's number in the ramp."""
-    return {(row["timestamp"] - day(-1)).days: (row["sma_7"], row["sma_30"], row["sma_60"]) for row in records(averages)}
+    return {
+        (row["timestamp"] - day(-1)).days: (row["sma_7"], row["sma_30"], row["sma_60"]) for row in records(averages)
+    }
 
 
 def test_averages_are_zero_until_their_window_is_full(spark):
@@ -58,7 +60,9 @@ def test_the_job_start_restarts_the_warm_up_but_a_chart_range_does_not(spark, wa
 
 def test_the_later_of_two_bars_in_one_second_wins(spark):
     times = [day(n) for n in range(7)] + [day(6) + timedelta(microseconds=999_999)]
-    bars = frame(spark, schemas.BARS, [{"symbol": "A", "timestamp": time, "close": close} for time, close in zip(times, RAMP)])
+    bars = frame(
+        spark, schemas.BARS, [{"symbol": "A", "timestamp": time, "close": close} for time, close in zip(times, RAMP)]
+    )
     found = by_row(average_rows(bars))
     assert (len(found), found[7][0]) == (7, 5)
 

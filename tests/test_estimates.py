@@ -31,7 +31,9 @@ def shortfall(found: list[dict], symbols: list[str], vectors: np.ndarray) -> flo
     np.fill_diagonal(cosines, -np.inf)
     wanted = min(5, len(symbols) - 1)
     found = sorted(found, key=lambda row: (place[row["symbol"]], row["rank"]))
-    assert [(row["symbol"], row["rank"]) for row in found] == [(symbol, rank + 1) for symbol in symbols for rank in range(wanted)]
+    assert [(row["symbol"], row["rank"]) for row in found] == [
+        (symbol, rank + 1) for symbol in symbols for rank in range(wanted)
+    ]
     assert len({(row["symbol"], row["neighbour"]) for row in found}) == len(found)
     similarities = np.array([row["similarity"] for row in found])
     assert similarities == pytest.approx([cosines[place[row["symbol"]], place[row["neighbour"]]] for row in found])
@@ -51,16 +53,22 @@ def test_return_quantiles_are_within_their_rank_error(spark, market):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, market):
-    exact = {(row["grain"], row["period_start"]): row for row in records(run_sql(audits_sql.EXACT_DISTINCT_BARS, market))}
+    exact = {
+        (row["grain"], row["period_start"]): row for row in records(run_sql(audits_sql.EXACT_DISTINCT_BARS, market))
+    }
     found = {(row["grain"], row["period_start"]): row for row in records(audits.approx_distinct_bars(spark, market))}
     assert found.keys() == exact.keys()
     for period, row in found.items():
         assert row["messages"] == exact[period]["messages"]
-        assert [row["symbols"], row["bars"]] == pytest.approx([exact[period]["symbols"], exact[period]["bars"]], rel=0.05, abs=2)
+        assert [row["symbols"], row["bars"]] == pytest.approx(
+            [exact[period]["symbols"], exact[period]["bars"]], rel=0.05, abs=2
+        )
 
 
 def test_heavy_symbols_miss_none_and_list_no_light_one(spark, market):
-    exact = {(row["record_date"], row["symbol"]): row for row in records(run_sql(audits_sql.EXACT_SYMBOL_TRAFFIC, market))}
+    exact = {
+        (row["record_date"], row["symbol"]): row for row in records(run_sql(audits_sql.EXACT_SYMBOL_TRAFFIC, market))
+    }
     found = {(row["record_date"], row["symbol"]): row for row in records(audits.approx_heavy_symbols(spark, market))}
     assert {key for key, row in exact.items() if row["messages"] > 0.01 * row["day_messages"]} <= found.keys()
     for key, row in found.items():
@@ -93,7 +101,9 @@ def test_a_large_market_with_a_third_of_copies_stays_close_to_the_true_neighbour
     moves = rng.normal(size=(sectors, 64))[rng.integers(sectors, size=1_800)] + rng.normal(size=(1_800, 64))
     moves[:600] = moves[0]
     symbols = [f"S{number}" for number in range(len(moves))]
-    returns = frame(spark, RETURNS, [(symbol, day, value) for symbol, row in zip(symbols, moves) for day, value in enumerate(row)])
+    returns = frame(
+        spark, RETURNS, [(symbol, day, value) for symbol, row in zip(symbols, moves) for day, value in enumerate(row)]
+    )
     found = records(similar_symbols(returns, block_members=64))
     assert shortfall(found, symbols, moves - moves.mean(axis=1, keepdims=True)) < 0.035
 
@@ -105,7 +115,8 @@ def test_correlations_are_the_same_when_lists_are_cut_into_tiles(spark, awkward_
 
 
 def test_a_correlation_is_null_if_one_side_is_constant_on_just_the_shared_days(spark):
-    rows = [("A", day, 0.1 if day < 40 else day / 1_000) for day in range(80)] + [("B", day, day % 3 / 100) for day in range(40)]
+    rows = [("A", day, 0.1 if day < 40 else day / 1_000) for day in range(80)]
+    rows += [("B", day, day % 3 / 100) for day in range(40)]
     lists = frame(spark, "watchlist_id BIGINT, symbol STRING", [(1, "A"), (1, "B")])
     assert records(list_correlations(frame(spark, RETURNS, rows), lists)) == [
         {"symbol_a": "A", "symbol_b": "B", "lists": 1, "days": 40, "correlation": None}

@@ -31,7 +31,9 @@ def topic(spark, tmp_path) -> FolderTopic:
 
 
 def vendor(spark, rows):
-    return frame(spark, schemas.VENDOR_BARS, [dict(zip(("fetch_seq", "bar_time", "close"), row), symbol="A") for row in rows])
+    return frame(
+        spark, schemas.VENDOR_BARS, [dict(zip(("fetch_seq", "bar_time", "close"), row), symbol="A") for row in rows]
+    )
 
 
 def test_downloads_land_once_per_symbol_and_a_later_one_is_newer(spark, tmp_path):
@@ -81,9 +83,20 @@ def test_once_the_repairs_are_ingested_nothing_is_left_to_repair(spark, warehous
 
 
 def test_the_feeds_meet_without_gap_or_overlap(spark):
-    times = [at(2019, 12, 31), at(2020, 1, 1), at(2024, 8, 14, 23, 59, 59), at(2024, 8, 15), at(2024, 8, 16, 23), at(2024, 8, 17), None]
+    times = [
+        at(2019, 12, 31),
+        at(2020, 1, 1),
+        at(2024, 8, 14, 23, 59, 59),
+        at(2024, 8, 15),
+        at(2024, 8, 16, 23),
+        at(2024, 8, 17),
+        None,
+    ]
     landed = vendor(spark, [(n, time, 1.0) for n, time in enumerate(times)])
-    covered = [[row["timestamp"] for row in records(feed_bars(feed, landed, ["A"]))] for feed in (Feed.history(AUGUST_16), Feed.recent(AUGUST_16))]
+    covered = [
+        [row["timestamp"] for row in records(feed_bars(feed, landed, ["A"]))]
+        for feed in (Feed.history(AUGUST_16), Feed.recent(AUGUST_16))
+    ]
     assert covered == [times[1:3], times[3:5]]
 
 
@@ -116,7 +129,9 @@ def test_an_empty_feed_delivers_nothing(spark, topic):
 
 
 @pytest.mark.parametrize("stage", ["ingest", "refresh_averages"])
-def test_the_pipeline_can_be_rerun_after_stopping_at_a_stage(spark, warehouse, topic, awkward_market, monkeypatch, stage):
+def test_the_pipeline_can_be_rerun_after_stopping_at_a_stage(
+    spark, warehouse, topic, awkward_market, monkeypatch, stage
+):
     data = MarketData(spark, awkward_market)
 
     def stop(*_):

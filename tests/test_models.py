@@ -32,7 +32,8 @@ def test_the_direction_model_holds_up_on_later_days(spark, sample_market, tmp_pa
     assert len(test) == len(scored) == (examples.session_date >= TEST_FROM).sum()
     assert test.p_up.between(0, 1, inclusive="neither").all()
 
-    area, loss = area_under_roc(test.p_up, test.went_up), -np.log(np.where(test.went_up, test.p_up, 1 - test.p_up)).mean()
+    area = area_under_roc(test.p_up, test.went_up)
+    loss = -np.log(np.where(test.went_up, test.p_up, 1 - test.p_up)).mean()
     assert area >= area_under_roc(test.change, test.went_up) - 0.02
     assert loss <= -np.log(np.where(test.went_up, share, 1 - share)).mean() + 0.005
     reported = read_metrics(spark, str(tmp_path))
@@ -48,11 +49,17 @@ def test_the_volatility_forecast_beats_repeating_last_week(spark, sample_market,
     assert read_metrics(spark, str(tmp_path))["mean_squared_error"] == pytest.approx(error)
 
 
-@pytest.mark.parametrize(("model", "prediction"), [(direction, "p_up"), (volatility, "forecast")], ids=["direction", "volatility"])
-def test_later_bars_influence_neither_the_fit_nor_earlier_predictions(spark, awkward_market, tmp_path, model, prediction):
+@pytest.mark.parametrize(
+    ("model", "prediction"), [(direction, "p_up"), (volatility, "forecast")], ids=["direction", "volatility"]
+)
+def test_later_bars_influence_neither_the_fit_nor_earlier_predictions(
+    spark, awkward_market, tmp_path, model, prediction
+):
     data, cutoff = MarketData(spark, awkward_market), date(2024, 1, 20)
     later = F.col("timestamp").cast("date") > cutoff
-    altered = data.bars.withColumn("close", F.when(later, F.col("close") * (1 + F.rand(1) / 100)).otherwise(F.col("close")))
+    altered = data.bars.withColumn(
+        "close", F.when(later, F.col("close") * (1 + F.rand(1) / 100)).otherwise(F.col("close"))
+    )
     original, changed = (
         model.train_and_test(bars, data.trading_days, TEST_FROM, str(tmp_path / name))
         .where(F.col("session_date") <= cutoff)
@@ -105,7 +112,9 @@ def test_the_garch_fit_is_at_least_as_good_as_a_grid(spark, market):
         values = series[row["symbol"]]
         assert min(row["alpha"], row["beta"]) >= 0 and row["alpha"] + row["beta"] <= 0.99
         assert (row["days"], row["base_variance"]) == pytest.approx((len(values), (values**2).mean()))
-        assert (row["score"], row["next_variance"]) == pytest.approx(garch_path(values, row["alpha"], row["beta"]), rel=1e-9)
+        assert (row["score"], row["next_variance"]) == pytest.approx(
+            garch_path(values, row["alpha"], row["beta"]), rel=1e-9
+        )
         assert row["score"] >= garch_path(values, *grid)[0].max() - 1e-6
 
 
@@ -121,7 +130,14 @@ def test_regimes_planted_in_a_market_are_found_again(spark, tmp_path):
             sign = rng.choice([-1, 1])
             for _ in range(50):
                 close *= math.exp(size * rng.normal(sign * drift, deviation))
-                bars.append({"symbol": symbol, "timestamp": day(number), "close": close, "volume": volume * size * rng.lognormal(0, 0.3)})
+                bars.append(
+                    {
+                        "symbol": symbol,
+                        "timestamp": day(number),
+                        "close": close,
+                        "volume": volume * size * rng.lognormal(0, 0.3),
+                    }
+                )
                 planted[symbol, day(number).date()] = regime
                 number += 1
     calendar = frame(spark, schemas.TRADING_DAYS, [(day(number).date(),) for number in range(450)])
@@ -133,6 +149,10 @@ def test_regimes_planted_in_a_market_are_found_again(spark, tmp_path):
 
 def test_every_day_with_a_close_gets_a_regime(spark, awkward_market):
     labelled = market_queries.market_regime_model(spark, awkward_market)
-    days = run_sql(f"SELECT symbol, session_date FROM ({market_sql.SESSION_FORWARD_FILL}) WHERE stale_days = 0", awkward_market)
+    days = run_sql(
+        f"SELECT symbol, session_date FROM ({market_sql.SESSION_FORWARD_FILL}) WHERE stale_days = 0", awkward_market
+    )
     assert_same(labelled.select("symbol", "session_date"), days)
-    assert all(row["regime"] in regimes.REGIMES and 1 / 3 <= row["probability"] <= 1 + 1e-9 for row in records(labelled))
+    assert all(
+        row["regime"] in regimes.REGIMES and 1 / 3 <= row["probability"] <= 1 + 1e-9 for row in records(labelled)
+    )

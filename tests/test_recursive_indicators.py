@@ -38,7 +38,11 @@ def looped_macd(bars):
 
 def looped_strength_and_range(bars):
     moves = [
-        (max(bar["close"] - last["close"], 0), max(last["close"] - bar["close"], 0), max(bar["high"], last["close"]) - min(bar["low"], last["close"]))
+        (
+            max(bar["close"] - last["close"], 0),
+            max(last["close"] - bar["close"], 0),
+            max(bar["high"], last["close"]) - min(bar["low"], last["close"]),
+        )
         for last, bar in zip(bars, bars[1:])
     ]
     smoothed = [sum(first) / 14 for first in zip(*moves[:14])]
@@ -68,12 +72,16 @@ def test_macd(spark, market):
 
 
 def test_strength_and_range(spark, market):
-    expected = [row for bars in usable_series(market, "high", "low", "close") for row in looped_strength_and_range(bars)]
+    expected = [
+        row for bars in usable_series(market, "high", "low", "close") for row in looped_strength_and_range(bars)
+    ]
     assert_same(indicators.wilder_rsi_atr(spark, market), expected)
 
 
 def test_strength_remembers_through_a_flat_stretch_of_many_slices(spark, tiny_slices):
-    bars = closes(spark, A=[10.0, 13.0, 12.0] + [12.0] * 3_000).selectExpr("symbol", "timestamp", "close", "close AS high", "close AS low")
+    bars = closes(spark, A=[10.0, 13.0, 12.0] + [12.0] * 3_000).selectExpr(
+        "symbol", "timestamp", "close", "close AS high", "close AS low"
+    )
     assert [row["rsi_14"] for row in records(strength_and_range(bars))] == pytest.approx([75.0] * (3_003 - 14))
 
 
@@ -87,6 +95,9 @@ def test_swings_of_series_that_hover_around_the_thresholds(spark, settings, slic
     settings(SLICE_ROWS_SETTING, slice_rows)
     rng = random.Random(slice_rows)
     levels = [56.0, 60.0, 63.0, 64.0, 65.0, 68.0, 71.0, 72.0, 73.0, 74.0, 80.0, 81.0]
-    series = {f"S{n}": rng.choices(rng.sample(levels, 2 + n % 5), k=60) + rng.choices(rng.sample(levels, 3), k=60) for n in range(150)}
+    series = {
+        f"S{n}": rng.choices(rng.sample(levels, 2 + n % 5), k=60) + rng.choices(rng.sample(levels, 3), k=60)
+        for n in range(150)
+    }
     bars = closes(spark, **series)
     assert_same(find_swings(bars), [row for one in by_symbol(records(bars)) for row in looped_swings(one)])

@@ -74,8 +74,11 @@ def test_trailing_aggregates_match_a_range_frame(spark, tiny_slices, includes_cu
 @pytest.mark.parametrize(("strictly_before", "on_the_dot"), [(False, 20), (True, 10)])
 def test_asof_join_finds_the_latest_earlier_point(spark, tiny_slices, strictly_before, on_the_dot):
     points = frame(spark, "symbol STRING, timestamp TIMESTAMP, value INT", [("A", day(n), n) for n in (0, 10, 20, 30)])
-    asked = [("A", day(15), 10), ("A", day(99), 30), ("B", day(15), None), (None, day(15), None)] + [("A", day(20), on_the_dot)] * 100
-    probes = frame(spark, "id INT, symbol STRING, at TIMESTAMP, expected INT", [(n, *row) for n, row in enumerate(asked)])
+    asked = [("A", day(15), 10), ("A", day(99), 30), ("B", day(15), None), (None, day(15), None)]
+    asked += [("A", day(20), on_the_dot)] * 100
+    probes = frame(
+        spark, "id INT, symbol STRING, at TIMESTAMP, expected INT", [(n, *row) for n, row in enumerate(asked)]
+    )
     found = asof_join(probes, points, at="at", distinct_by=["id"], strictly_before=strictly_before)
     assert found.count() == len(asked)
     assert found.where("NOT found.value <=> expected").isEmpty()
@@ -84,8 +87,16 @@ def test_asof_join_finds_the_latest_earlier_point(spark, tiny_slices, strictly_b
 def test_components_join_long_chains_and_big_stars_across_tasks(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(1)
-    chain, star, pair = (rng.sample([f"{prefix}{n}" for n in range(size)], size) for prefix, size in (("c", 600), ("s", 300), ("Đ", 2)))
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), tuple(pair), tuple(reversed(pair)), ("x", "x")]
+    chain, star, pair = (
+        rng.sample([f"{prefix}{n}" for n in range(size)], size) for prefix, size in (("c", 600), ("s", 300), ("Đ", 2))
+    )
+    edges = [
+        *zip(chain, chain[1:]),
+        *((star[0], leaf) for leaf in star[1:]),
+        tuple(pair),
+        tuple(reversed(pair)),
+        ("x", "x"),
+    ]
     found = connected_components(frame(spark, "a STRING, b STRING", edges).repartition(8), "a", "b")
     assert sorted(records(found), key=lambda row: row["node"]) == [
         {"node": node, "root": min(group)} for group in (chain, star, pair) for node in sorted(group)

@@ -47,7 +47,9 @@ JOBS = {
     ).read(),
     "STREAM_INGEST_METRICS": lambda topic, warehouse, *_: monitoring.maintain_ingest_metrics(topic, warehouse).read(),
     "STREAM_FEED_BURSTS": lambda topic, warehouse, *_: monitoring.maintain_feed_bursts(topic, warehouse),
-    "STREAM_DELIVERY_MATCH": lambda topic, warehouse, _, reports: monitoring.match_deliveries(topic, reports, warehouse),
+    "STREAM_DELIVERY_MATCH": lambda topic, warehouse, _, reports: monitoring.match_deliveries(
+        topic, reports, warehouse
+    ),
 }
 
 
@@ -71,12 +73,15 @@ def crash_after_next_batch(monkeypatch) -> None:
 
 
 @pytest.mark.parametrize("statement", JOBS)
-def test_scattered_batches_a_stop_and_a_crash_change_nothing(spark, warehouse, topic, tmp_path, awkward_market, monkeypatch, statement):
+def test_scattered_batches_a_stop_and_a_crash_change_nothing(
+    spark, warehouse, topic, tmp_path, awkward_market, monkeypatch, statement
+):
     data, reports = MarketData(spark, awkward_market), str(tmp_path / "reports")
 
     def arrive(part: int) -> None:
         topic.append(data.messages.where(F.pmod(F.hash("offset"), 3) == part).coalesce(1))
-        data.delivery_reports.where(F.pmod(F.hash("offset", "feed"), 3) == part).coalesce(1).write.parquet(reports, mode="append")
+        logged = data.delivery_reports.where(F.pmod(F.hash("offset", "feed"), 3) == part)
+        logged.coalesce(1).write.parquet(reports, mode="append")
 
     def run():
         return JOBS[statement](topic, warehouse, data, stream_files(spark, reports, schemas.DELIVERY_REPORTS, 1))
@@ -112,8 +117,15 @@ def test_a_restart_reads_only_new_messages_and_a_replay_reads_all(spark, warehou
     assert messages_read(StreamRun(replay=True)) == 7
     assert messages_read() == 0
 
-    stored = {(row["symbol"], row["timestamp"].date().isoformat()): row["close"] for row in records(warehouse.bars.bars())}
-    assert stored == {("A", "2024-08-15"): None, ("A", "2024-08-16"): 12, ("B", "2024-08-16"): 20, ("A", "2020-01-02"): 5}
+    stored = {
+        (row["symbol"], row["timestamp"].date().isoformat()): row["close"] for row in records(warehouse.bars.bars())
+    }
+    assert stored == {
+        ("A", "2024-08-15"): None,
+        ("A", "2024-08-16"): 12,
+        ("B", "2024-08-16"): 20,
+        ("A", "2020-01-02"): 5,
+    }
     assert [(row.offset, row.value) for row in warehouse.rejected_messages.read().collect()] == [(3, b"made-up junk")]
 
 
@@ -146,9 +158,13 @@ def test_the_archive_keeps_rejects_apart_and_each_date_in_its_own_folder(spark,
 
 def test_a_late_message_joins_two_bursts(spark, warehouse, topic):
     def bursts_after(*minutes: int) -> list[int]:
-        sent = [message(minute, bar("A", "2024-08-15", 1), at(2024, 8, 20, minute // 60, minute % 60)) for minute in minutes]
+        sent = [
+            message(minute, bar("A", "2024-08-15", 1), at(2024, 8, 20, minute // 60, minute % 60)) for minute in minutes
+        ]
         topic.append(messages(spark, sent).coalesce(1))
-        return [row.messages for row in monitoring.maintain_feed_bursts(topic, warehouse).orderBy("burst_start").collect()]
+        return [
+            row.messages for row in monitoring.maintain_feed_bursts(topic, warehouse).orderBy("burst_start").collect()
+        ]
 
     assert bursts_after(0, 60, 91) == [1, 1, 1]
     assert bursts_after(30) == [3, 1]
@@ -159,7 +175,9 @@ def test_an_exception_is_withdrawn_when_its_missing_side_arrives(spark, warehous
 
     def exceptions_after(sent: list[int], acknowledged: dict[int, int]) -> dict[int, str]:
         topic.append(messages(spark, [message(offset, b"") for offset in sent]).coalesce(1))
-        reports = [(at(2024, 8, 20, 0, delay), "recent", None, 0, offset, None) for offset, delay in acknowledged.items()]
+        reports = [
+            (at(2024, 8, 20, 0, delay), "recent", None, 0, offset, None) for offset, delay in acknowledged.items()
+        ]
         frame(spark, schemas.DELIVERY_REPORTS, reports).write.parquet(folder, mode="append")
         found = monitoring.match_deliveries(topic, stream_files(spark, folder, schemas.DELIVERY_REPORTS), warehouse)
         return dict(found.select("offset", "status").collect())

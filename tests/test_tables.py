@@ -114,7 +114,10 @@ def test_a_patch_gives_way_to_a_replay_but_not_to_an_outdated_message(spark, war
 def test_patches_without_a_key_are_reported_and_a_rerun_changes_nothing(spark, warehouse):
     warehouse.bars.seed(closes(spark, A=[1.0, 2.0]))
     keys = [("A", day(1), 5.0), ("A", day(1), math.nan), (None, day(0), 7.0), ("", day(0), 7.0), ("A", None, 7.0)]
-    patches = [{"patch_id": n, "symbol": symbol, "timestamp": time, "close": close} for n, (symbol, time, close) in enumerate(keys)]
+    patches = [
+        {"patch_id": n, "symbol": symbol, "timestamp": time, "close": close}
+        for n, (symbol, time, close) in enumerate(keys)
+    ]
     for _ in range(2):
         apply_patches(frame(spark, schemas.PATCHES, patches), warehouse)
         assert_same(warehouse.bars.bars(), closes(spark, A=[1.0, math.nan]))

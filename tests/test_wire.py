@@ -16,7 +16,10 @@ from tests.awkward_market import at
 from tests.build import frame, message, messages
 from tests.compare import assert_same, records
 
-USUAL = '{"symbol": "AAA.VN", "timestamp": "2024-08-16 00:00:00", "open": 100.0, "high": 104.0, "low": 99.0, "close": 103.0, "volume": 1.2E7}'
+USUAL = (
+    '{"symbol": "AAA.VN", "timestamp": "2024-08-16 00:00:00", '
+    '"open": 100.0, "high": 104.0, "low": 99.0, "close": 103.0, "volume": 1.2E7}'
+)
 
 
 def changed(old: str, new: str) -> bytes:
@@ -80,7 +83,10 @@ REJECTED = {
         *map(timed, ["NaT", "2024", "16/08/2024", "2023-02-29 00:00:00", "2024-08-16 24:00:00", "2024-08-16 10:00"]),
         *map(timed, ["2024-8-16", " 2024-08-16", r"2024-08-16\n", "2024-08-16 00:00:00.1234567", "2024-08-16Z"]),
     ],
-    "bad_number": [changed("103.0", bad) for bad in ('""', '"abc"', '"1,200.5"', '" 1"', '"1d"', '"0x10"', "true", "[1]", '{"raw": 1}')],
+    "bad_number": [
+        changed("103.0", bad)
+        for bad in ('""', '"abc"', '"1,200.5"', '" 1"', '"1d"', '"0x10"', "true", "[1]", '{"raw": 1}')
+    ],
 }
 
 
@@ -119,7 +125,9 @@ _bar = st.tuples(st.text(min_size=1), st.datetimes(datetime(1900, 1, 1), timezon
 @given(st.lists(_bar, min_size=20, max_size=60))
 def test_decoding_undoes_encoding(spark, rows):
     bars = frame(spark, schemas.BARS, rows)
-    log = bars.select(F.lit(0).alias("partition"), F.lit(0).alias("offset"), "timestamp", encode_bar().cast("binary").alias("value"))
+    log = bars.select(
+        F.lit(0).alias("partition"), F.lit(0).alias("offset"), "timestamp", encode_bar().cast("binary").alias("value")
+    )
     assert records(message_bars(log).select(*bars.columns)) == records(bars)
 
 
