@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.operators.slicing import OWN, SLICE, assign_slices, join_small
+from barloom.operators.slicing import OWN, SLICE, TASK, Cuts, assign_slices, join_small, plan_cuts
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class Series:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    sliced: bool
+    cuts: Cuts | None
     shuffled: bool = False
 
     @classmethod
@@ -85,18 +85,22 @@ class Series:
         used. The keys and order are read twice to place the cuts. If `rows` is costly to compute,
         materialize it first, or pass as `like` a cheaper table that has the same rows in each series.
         """
-        sliced = assign_slices(rows, keys, order, before, after, rows if like is None else like)
-        return cls(rows if sliced is None else sliced, tuple(keys), tuple(order), sliced is not None)
+        cuts = plan_cuts(rows if like is None else like, keys, order, before, after)
+        return cls(assign_slices(rows, keys, order, cuts) if cuts else rows, tuple(keys), tuple(order), cuts)
 
     @classmethod
     def whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Series that are known to be short, such as those with one row per trading day."""
-        return cls(rows, tuple(keys), tuple(order), sliced=False, shuffled=True)
+        return cls(rows, tuple(keys), tuple(order), cuts=None, shuffled=True)
+
+    @property
+    def sliced(self) -> bool:
+        return self.cuts is not None
 
     @property
     def groups(self) -> tuple[str, ...]:
         """The columns that name what one window partition holds."""
-        return (*self.keys, SLICE) if self.sliced else self.keys
+        return (*self.keys, SLICE, TASK) if self.sliced else self.keys
 
     @cached_property
     def window(self) -> WindowSpec:
@@ -108,8 +112,11 @@ class Series:
         return replace(shuffled, rows=shuffled.rows.withColumns(columns))
 
     def shuffle(self) -> Series:
+        if self.shuffled:
+            return self
         # Explicit, because Spark would accept an upstream partitioning by the keys alone.
-        return self if self.shuffled else replace(self, rows=self.rows.repartition(*self.groups), shuffled=True)
+        rows = self.rows.repartitionById(self.cuts.tasks, TASK) if self.cuts else self.rows.repartition(*self.keys)
+        return replace(self, rows=rows, shuffled=True)
 
     def where(self, condition: Column | str) -> Series:
         """Drop rows. Frames are no longer complete afterwards, but running aggregates are."""
@@ -151,7 +158,7 @@ class Series:
 
     def to_frame(self) -> DataFrame:
         """Every row once, without the bookkeeping columns."""
-        return self.own_rows().rows.drop(SLICE, OWN)
+        return self.own_rows().rows.drop(SLICE, OWN, TASK)
 
     def _carry(self, folds: dict[str, Fold]) -> DataFrame:
         """For each slice of a long series, the folds over all slices that come before it."""

@@ -8,7 +8,9 @@ estimated: the slice reaches back over `before` sampled rows, each of which is a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from barloom.session import shuffle_partitions
 
 SLICE = "_slice"
 OWN = "_own"
+TASK = "_task"
 
 SLICE_ROWS_SETTING = "spark.barloom.sliceRows"
 MIN_SLICE_ROWS = 50_000
@@ -35,51 +38,24 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
     return max(MIN_SLICE_ROWS, total_rows // (SLICES_PER_PARTITION * shuffle_partitions(spark)))
 
 
-def assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int, after: int, like: DataFrame
-) -> DataFrame | None:
-    """Add `SLICE`, null in a short series, and `OWN`, false for a row lent to a neighbouring slice.
+class Cuts(NamedTuple):
+    """Each slice's `bounds`, null where open; the most slices in one series; and how many tasks share the work."""
 
-    The cuts are sampled from `like`. Returns None if no series is long enough to need cutting.
-    """
-    place = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    planned = _plan(like.selectExpr(*keys, f"{place} AS _at"), keys, before, after)
-    if planned is None:
-        return None
-    slices, most_slices = planned
-    widths = [1]
-    while widths[0] * FAN_OUT < most_slices:
-        widths.insert(0, widths[0] * FAN_OUT)
-    columns = rows.columns
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for width in widths:
-        ranges = slices if width == 1 else _ranges_of(slices, keys, width)
-        inside = F.expr(f"{SLICE} = _number DIV {FAN_OUT} AND {_between(place, '_from', '_to')}")
-        own = _between(place, "_own_from", "_own_to") if width == 1 else "true"
-        rows = join_small(rows, ranges, keys, inside).selectExpr(*columns, f"_number AS {SLICE}", f"{own} AS {OWN}")
-    return rows
-
-
-def join_small(
-    rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], condition: Column | None = None
-) -> DataFrame:
-    """Left-join a table that has at most a row per slice, and so is small enough to broadcast."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    other = F.broadcast(per_slice.withColumnsRenamed(renamed))
-    return rows.join(other, same if condition is None else same & condition, "left").drop(*renamed.values())
+    bounds: DataFrame
+    most_slices: int
+    tasks: int
 
 
-def _plan(places: DataFrame, keys: Sequence[str], before: int, after: int) -> tuple[DataFrame, int] | None:
-    """The bounds of every slice, null where open, and the greatest number of slices in one series."""
-    spark = places.sparkSession
-    total = places.count()
+def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int, after: int) -> Cuts | None:
+    """Where to cut the long series, or None if there are none."""
+    spark, total = rows.sparkSession, rows.count()
     size = slice_rows(spark, total)
     if total <= size:
         return None
     step = min(size, max(SAMPLES_PER_SLICE, SLICE_TO_CONTEXT * (before + after)))
     window = Window.partitionBy(*keys).orderBy("_at")
-    ranked = places.sample(step / size, seed=0).withColumns(
+    sample = rows.selectExpr(*keys, f"{_place(order)} AS _at").sample(step / size, seed=0)
+    ranked = sample.withColumns(
         {
             "_rank": F.row_number().over(window) - 1,
             "_from": F.lag("_at", before).over(window),
@@ -100,7 +76,40 @@ def _plan(places: DataFrame, keys: Sequence[str], before: int, after: int) -> tu
     pinned = slices.select(F.struct("*").cast(schema).alias("bounds")).select("bounds.*").toArrow()
     if pinned.num_rows == 0:
         return None
-    return spark.createDataFrame(pinned, schema), max(pinned["_number"].to_pylist()) + 1
+    tasks = min(shuffle_partitions(spark), math.ceil(total / size))
+    return Cuts(spark.createDataFrame(pinned, schema), max(pinned["_number"].to_pylist()) + 1, tasks)
+
+
+def assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts) -> DataFrame:
+    """Add `SLICE`, null in a short series; `OWN`, false for a row lent to a neighbouring slice; and `TASK`.
+
+    A series' slices are dealt out to the tasks in turn, where hashing would give some tasks several too many.
+    """
+    place, columns, widths = _place(order), rows.columns, [1]
+    while widths[0] * FAN_OUT < cuts.most_slices:
+        widths.insert(0, widths[0] * FAN_OUT)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for width in widths:
+        ranges = cuts.bounds if width == 1 else _ranges_of(cuts.bounds, keys, width)
+        inside = F.expr(f"{SLICE} = _number DIV {FAN_OUT} AND {_between(place, '_from', '_to')}")
+        own = _between(place, "_own_from", "_own_to") if width == 1 else "true"
+        rows = join_small(rows, ranges, keys, inside).selectExpr(*columns, f"_number AS {SLICE}", f"{own} AS {OWN}")
+    turn = f"BIGINT(hash({', '.join(keys)})) + coalesce({SLICE}, 0)"
+    return rows.withColumn(TASK, F.expr(f"INT(pmod({turn}, {cuts.tasks}))"))
+
+
+def join_small(
+    rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], condition: Column | None = None
+) -> DataFrame:
+    """Left-join a table that has at most a row per slice, and so is small enough to broadcast."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    other = F.broadcast(per_slice.withColumnsRenamed(renamed))
+    return rows.join(other, same if condition is None else same & condition, "left").drop(*renamed.values())
+
+
+def _place(order: Sequence[str]) -> str:
+    return order[0] if len(order) == 1 else f"struct({', '.join(order)})"
 
 
 def _ranges_of(slices: DataFrame, keys: Sequence[str], width: int) -> DataFrame:

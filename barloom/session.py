@@ -51,4 +51,5 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the cluster's owner wants a shuffle to be spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ from barloom.analytics.averages import average_rows
 from barloom.analytics.charts import candle_series
 from barloom.functions.times import within
 from barloom.functions.wire import message_bars
+from barloom.operators.slicing import TASK
 from barloom.plans import market
 from barloom.plans.defaults import CHART_FROM, CHART_TO, INDEX_SYMBOL
 from barloom.sources.market_data import MarketData
@@ -36,7 +37,7 @@ def test_cutting_a_long_series_adds_no_shuffle_of_the_bars(spark, awkward_market
     # The bars are the leftmost input, so all that happens to them is printed above their scan.
     above_the_bars, _ = plan.split("FileScan")
     (shuffle,) = [line for line in above_the_bars.splitlines() if "Exchange" in line]
-    assert "symbol" in shuffle and "_slice" in shuffle
+    assert TASK in shuffle
 
 
 def test_a_panel_pushes_its_symbol_and_range_to_the_scan(spark, awkward_market, plan_of):

@@ -30,6 +30,9 @@ def test_a_series_with_a_third_of_all_rows_is_cut_into_even_slices(spark):
     assert len(sizes) >= 9
     assert max(sizes) < 1_800_000 / 20
     assert 600_000 < sum(sizes) < 600_000 * 1.2
+    tasks = series.shuffle().rows.where("symbol = 'hot'").groupBy(F.spark_partition_id()).agg(F.count_distinct(SLICE))
+    slices_per_task = [count for _, count in tasks.collect()]
+    assert len(slices_per_task) == 8 and max(slices_per_task) - min(slices_per_task) <= 1
 
 
 def test_short_series_are_left_whole(spark):
