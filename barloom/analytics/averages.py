@@ -11,7 +11,7 @@ from barloom.functions.measures import finite, finite_columns
 from barloom.functions.times import SECOND, Moment, instant, micros, utc_month, whole_second, within
 from barloom.operators.moving import moving_means, moving_sums
 from barloom.operators.selection import Symbols, only_symbols
-from barloom.operators.series import Series
+from barloom.operators.series import Series, greatest
 from barloom.schemas import BAR_KEY
 from barloom.sources.scratch import materialize
 
@@ -59,6 +59,22 @@ def average_rows_between(bars: DataFrame, start: Moment, end: Moment) -> DataFra
     return average_rows(needed).where(within(start, end))
 
 
+def blanked_spans(bars: DataFrame) -> DataFrame:
+    """The stretches of bars whose longest average is 0 because its window holds one or more `holes` in the closes."""
+    series = Series.split(bars.select(*BAR_KEY, finite("close").isNull().alias("is_hole")), before=REACH + 1)
+    latest_hole = F.max(F.when(F.col("is_hole"), F.col("_row")))
+    series = series.with_columns(_row=F.row_number().over(series.window))
+    series = series.with_columns(
+        _since=F.col("_row") - latest_hole.over(series.window.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    opens = f"is_hole AND coalesce(_since > {REACH + 1}, true)"
+    blanked = series.where(f"is_hole OR _since <= {REACH}")
+    labelled = blanked.running(span_start=greatest(F.expr(f"IF({opens}, timestamp, NULL)"))).to_frame()
+    return labelled.groupBy("symbol", "span_start").agg(
+        F.max("timestamp").alias("span_end"), F.count("*").alias("bars"), F.count_if("is_hole").alias("holes")
+    )
+
+
 def affected_average_rows(bars: DataFrame, changed: DataFrame) -> DataFrame:
     """The `average_rows` of the changed bars and of the `REACH` bars after each, and no others.
 

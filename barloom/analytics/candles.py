@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.measures import direction, finite_columns, is_positive
 from barloom.functions.times import utc_date
 from barloom.operators.runs import label_runs
-from barloom.operators.series import Series
+from barloom.operators.series import Series, total
 from barloom.schemas import BAR_KEY, PRICES
 
 PATTERNS = {
@@ -41,6 +41,20 @@ def roll_up(bars: DataFrame) -> DataFrame:
     return periods.groupBy("symbol", "grain", "period_start").agg(*candle_aggregates())
 
 
+def equal_volume_candles(bars: DataFrame, candles: int = 20) -> DataFrame:
+    """Each symbol's history as at most `candles` candles that traded about the same volume, numbered from 0.
+
+    A bar is never divided: it belongs to the candle in which its first share was traded. Only bars
+    with a finite volume above zero count.
+    """
+    traded = bars.where(is_positive("volume")).withColumns(finite_columns())
+    volume = total("volume")
+    placed = Series.split(traded).running(before=volume.excluding_current(), rest=volume.from_the_end()).to_frame()
+    number = f"INT(least(floor({candles} * coalesce(before / (before + rest), 0)), {candles - 1})) AS candle"
+    span = F.min("timestamp").alias("first_bar"), F.max("timestamp").alias("last_bar")
+    return placed.groupBy("symbol", F.expr(number)).agg(*span, *candle_aggregates())
+
+
 def find_patterns(bars: DataFrame) -> DataFrame:
     """One row for each of `PATTERNS` that a bar matches, among bars whose four prices are usable."""
     priced = bars.select(*BAR_KEY, *PRICES)

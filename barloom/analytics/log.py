@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import Moment, instant, utc_date
-from barloom.functions.wire import body_text, with_json_object
+from barloom.functions.wire import body_text, has_feed_layout, with_json_object
 from barloom.operators.series import Series, greatest, total
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, MEASURES, MESSAGE_ORDER
 from barloom.sources.scratch import materialize
@@ -27,30 +27,48 @@ _DISTINCT_SKETCH_BITS = 15
 def field_census(messages: DataFrame) -> DataFrame:
     """How many bodies carry each top-level field with each JSON type, and when that was first and last seen.
 
+    Most bodies are in the feeds' layout and hold no null. Their fields are known without parsing,
+    so they are counted under no name at first, and that one count is then given to each field.
+    """
+    is_standard = has_feed_layout() & ~F.col("value").cast("string").contains("null")
+    counted = (
+        _typed_fields(messages.select("timestamp", "value", is_standard.alias("is_standard")))
+        .groupBy("field", "json_type")
+        .agg(F.count("*").alias("messages"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    )
+    standard = ", ".join(f"('{name}', '{'number' if name in MEASURES else 'string'}')" for name in BAR_COLUMNS)
+    fields = f"inline(IF(field IS NULL, array({standard}), array(struct(field AS col1, json_type AS col2))))"
+    census = (
+        counted.selectExpr(f"{fields} AS (field, json_type)", "messages", "first", "last")
+        .groupBy("field", "json_type")
+        .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+    )
+    return census.withColumn("expected", F.col("field").isin(*BAR_COLUMNS))
+
+
+def _typed_fields(messages: DataFrame) -> DataFrame:
+    """A row for each `field` of each body with its `json_type`, but a single nameless one if the body `is_standard`.
+
     Read as text, the string "1" and the number 1 look alike. So every string, names included, gets
     a leading `s` before parsing, and a value's first character then tells its type.
     """
-    marked = F.regexp_replace(body_text(), _JSON_STRING, '"s$1')
+    marked = F.when(~F.col("is_standard"), F.regexp_replace(body_text(), _JSON_STRING, '"s$1'))
     bodies = with_json_object(messages, "body", marked, "MAP<STRING, STRING>").selectExpr(
-        "timestamp", "map_keys(body) AS names", "map_values(body) AS texts"
+        "timestamp", "IF(is_standard, array(NULL), map_keys(body)) AS names", "map_values(body) AS texts"
     )
     # A name given twice counts with its last value only.
     repeated = "IF(size(array_distinct(names)) < size(names), reverse(names), NULL) AS repeated"
     fields = (
         bodies.selectExpr("*", repeated)
-        .selectExpr("timestamp", "repeated", "posexplode(arrays_zip(names, texts)) AS (at, field)")
-        .where("repeated IS NULL OR at + array_position(repeated, field.names) = size(repeated)")
+        .selectExpr("timestamp", "repeated", "texts", "posexplode(names) AS (at, name)")
+        .where("repeated IS NULL OR at + array_position(repeated, name) = size(repeated)")
     )
-    typed = fields.selectExpr(
+    return fields.selectExpr(
         "timestamp",
-        "substr(field.names, 2) AS field",
-        "CASE coalesce(left(field.texts, 1), 'n') WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' "
+        "substr(name, 2) AS field",
+        "CASE coalesce(left(texts[at], 1), 'n') WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' "
         "WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END AS json_type",
     )
-    counted = typed.groupBy("field", "json_type").agg(
-        F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
-    )
-    return counted.withColumn("expected", F.col("field").isin(*BAR_COLUMNS))
 
 
 def delivery_summary(reports: DataFrame) -> DataFrame:

@@ -49,6 +49,11 @@ def body_text() -> Column:
     return F.expr("try_validate_utf8(STRING(value))")
 
 
+def has_feed_layout() -> Column:
+    """Whether the body is laid out just as the feeds write it, which proves that it is one JSON object."""
+    return F.col("value").cast("string").rlike(_FEED_LAYOUT)
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
     """Add `text` parsed as a struct or map, or null unless it is one JSON object and nothing more.
 
@@ -104,11 +109,10 @@ def message_bars(messages: DataFrame) -> DataFrame:
 def _field_texts(messages: DataFrame) -> DataFrame:
     """Each message with the texts of its symbol, its time including a zone, and its measures.
 
-    Nearly all bodies are `usual`, that is, in the feeds' own layout. One pattern proves those to be
-    JSON, and they are simply cut at their quotes, which halves the time. The others go through
-    Spark's JSON parser into `fields`.
+    Nearly all bodies are `usual`, that is, in the feeds' own layout. Those are simply cut at their
+    quotes, which halves the time. The others go through Spark's JSON parser into `fields`.
     """
-    usual = F.col("value").cast("string").rlike(_FEED_LAYOUT).alias("usual")
+    usual = has_feed_layout().alias("usual")
     sorted_out = messages.select(F.col("timestamp").alias("recorded_at"), "partition", "offset", "value", usual)
     parsed = with_json_object(sorted_out, "fields", F.when(~F.col("usual"), body_text()), _TEXT_FIELDS)
     cut = parsed.withColumn("pieces", F.expr("""IF(usual, split(STRING(value), '"'), NULL)"""))

@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.analytics import log, quality
-from barloom.functions.times import Moment
+from barloom.analytics.averages import HISTORY_START, blanked_spans
+from barloom.functions.times import Moment, within
 from barloom.functions.wire import message_bars
 from barloom.jobs.exports import export_version_history
 from barloom.jobs.quarantine import quarantine
+from barloom.operators.selection import only_symbols
 from barloom.plans.defaults import RUN_DATE
 from barloom.sources.market_data import MarketData
 from barloom.sources.scratch import scratch_folder
@@ -100,6 +102,12 @@ def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.frozen_runs(MarketData(spark, data_dir).bars)
 
 
+def blanked_average_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a missing close makes a tracked symbol's 60-bar average drop to 0, and for how long."""
+    data = MarketData(spark, data_dir)
+    return blanked_spans(only_symbols(data.bars.where(within(HISTORY_START, None)), data.tracked_symbols))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes more than half away from the median of their neighbours."""
     return quality.outlying_closes(MarketData(spark, data_dir).bars)

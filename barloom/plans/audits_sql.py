@@ -7,8 +7,10 @@ from barloom.plans.shared_sql import (
     FINITE_BARS,
     MEASURES,
     NEWEST_VENDOR_BARS,
+    TRACKED,
     VALID_MESSAGES,
     WINNING_MESSAGES,
+    last_rows,
 )
 
 _MESSAGE_ORDER = 'ORDER BY recorded_at, "partition", "offset"'
@@ -174,6 +176,17 @@ SELECT symbol, min(timestamp) AS run_start, max(timestamp) AS run_end, close, co
        count(*) FILTER (volume > 0) AS traded_bars
 FROM numbered WHERE close IS NOT NULL GROUP BY symbol, close, run HAVING bars >= 5"""
 
+BLANKED_AVERAGE_SPANS = f"""
+WITH {FINITE_BARS},
+marked AS (
+    SELECT *, bool_or(close IS NULL) OVER {last_rows(60)} AS blanked
+    FROM finite_bars WHERE {TRACKED} AND timestamp >= '2020-01-01'
+),
+numbered AS (SELECT *, count(*) FILTER (NOT blanked) OVER ({BY_TIME}) AS span FROM marked)
+SELECT symbol, min(timestamp) AS span_start, max(timestamp) AS span_end, count(*) AS bars,
+       count(*) FILTER (close IS NULL) AS holes
+FROM numbered WHERE blanked GROUP BY symbol, span"""
+
 PRICE_OUTLIERS = f"""
 SELECT symbol, timestamp, close, median(close) OVER around AS median_close, close / median_close AS ratio
 FROM stored_bars WHERE isfinite(close)

@@ -58,6 +58,11 @@ def candle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_candles(MarketData(spark, data_dir).bars, f"{scratch_folder(spark)}/candles")
 
 
+def equal_volume_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's history as twenty candles of about equal volume, so that busy times get more of the chart."""
+    return candles.equal_volume_candles(MarketData(spark, data_dir).bars)
+
+
 def candle_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dojis, gaps, inside bars and engulfing bars of all symbols."""
     return candles.find_patterns(MarketData(spark, data_dir).bars)

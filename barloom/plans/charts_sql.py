@@ -58,6 +58,15 @@ WITH {FINITE_BARS}
 SELECT symbol, grain, date_trunc(grain, timestamp)::DATE AS period_start, {_CANDLE}
 FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM finite_bars) GROUP BY ALL"""
 
+EQUAL_VOLUME_CANDLES = f"""
+WITH {FINITE_BARS},
+shares AS (
+    SELECT *, (sum(volume) OVER ({BY_TIME}) - volume) / sum(volume) OVER (PARTITION BY symbol) AS share
+    FROM finite_bars WHERE volume > 0
+)
+SELECT symbol, floor(20 * share)::INT AS candle, min(timestamp) AS first_bar, max(timestamp) AS last_bar, {_CANDLE}
+FROM shares GROUP BY ALL"""
+
 CANDLE_PATTERNS = f"""
 WITH {FINITE_BARS},
 paired AS (

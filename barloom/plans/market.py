@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.analytics import correlation, market
 from barloom.analytics.closes import daily_returns
+from barloom.analytics.risk import backtest_value_at_risk
 from barloom.analytics.similarity import similar_symbols
 from barloom.functions.times import within
 from barloom.models import direction, regimes, volatility
@@ -64,6 +65,12 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.return_quantiles(MarketData(spark, data_dir).bars)
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's one-day value at risk from its last 250 returns, and how often that estimate was breached."""
+    data = MarketData(spark, data_dir)
+    return backtest_value_at_risk(daily_returns(data.bars, data.trading_days))
+
+
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the daily returns of every two symbols that share a watchlist."""
     data = MarketData(spark, data_dir)

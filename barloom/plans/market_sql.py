@@ -78,6 +78,18 @@ SELECT CASE grouping(exchange, year, month) WHEN 0 THEN 'month' WHEN 1 THEN 'yea
        sum(close * volume) AS turnover
 FROM traded GROUP BY ROLLUP (exchange, year, month) HAVING bars > 0"""
 
+VALUE_AT_RISK_BACKTEST = f"""
+WITH {DAILY_RETURNS},
+limits AS (
+    SELECT *, list_sort(list(change) OVER (series ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING))[3] AS before,
+           list_sort(list(change) OVER (series ROWS 249 PRECEDING))[3] AS after
+    FROM returns WINDOW series AS (PARTITION BY symbol ORDER BY session) QUALIFY row_number() OVER series > 250
+)
+SELECT symbol, count(*) AS tested, -arg_max(after, session) AS value_at_risk,
+       count(*) FILTER (change < before) AS breaches, tested * 3 / 251 AS expected_breaches,
+       (breaches - expected_breaches) / sqrt(expected_breaches * 248 / 251) AS z_score
+FROM limits GROUP BY symbol"""
+
 _CORRELATIONS = f"""{DAILY_RETURNS},
 pairs AS (
     SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(DISTINCT watchlist_id) AS lists

@@ -23,6 +23,8 @@ RUNTIME_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line of every expression slows down the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No stream may forget its state, so that has to live on disk instead of on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
