@@ -11,6 +11,7 @@ from barloom.functions.measures import direction, finite, finite_columns, is_fin
 from barloom.functions.times import DAY, Moment, micros, utc_date, within
 from barloom.operators.asof import asof_join
 from barloom.operators.ranges import BUCKET_KEY, bucket_aggregates
+from barloom.operators.salting import salted_join
 from barloom.operators.selection import only_symbols
 from barloom.operators.series import Series, greatest, least, total
 from barloom.schemas import BAR_KEY
@@ -119,8 +120,8 @@ def rebased_watchlists(
     closes = daily_closes(bars.where(within(first_day, micros(last_day) + DAY - 1)), trading_days)
     base = F.first("close").over(Window.partitionBy("symbol").orderBy("session"))
     rebased = closes.select("symbol", "session_date", (100 * F.col("close") / base).alias("value"))
-    days = watchlists.distinct().join(rebased, "symbol").groupBy("watchlist_id", "session_date")
-    return days.agg(
+    members = salted_join(watchlists.distinct(), rebased, "symbol", spread_by=["watchlist_id"])
+    return members.groupBy("watchlist_id", "session_date").agg(
         F.count("*").alias("members"),
         F.avg("value").alias("mean_value"),
         F.min("value").alias("min_value"),

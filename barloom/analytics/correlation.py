@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.analytics.closes import return_histories
 from barloom.operators.components import connected_components
+from barloom.operators.salting import salted_join
 from barloom.operators.workers import flat_lists, matrix_rows, ship_with_tasks
 from barloom.sources.scratch import materialize
 
@@ -35,19 +36,20 @@ def list_correlations(
     members = watchlists.where("symbol IS NOT NULL").distinct()
     sizes = members.groupBy("watchlist_id").count().where("count > 1")
     blocks = sizes.selectExpr("watchlist_id", f"(count + {block_members - 1}) DIV {block_members} AS blocks")
-    tiles = (
+    seats = (
         members.join(blocks, "watchlist_id")
         .selectExpr("*", "pmod(xxhash64(symbol), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr(
             "watchlist_id", "symbol", "block", "least(block, other) AS first", "greatest(block, other) AS second"
         )
-        .join(return_histories(returns, min_days).drop("days"), "symbol")
     )
+    tile_key = ["watchlist_id", "first", "second"]
+    tiles = salted_join(seats, return_histories(returns, min_days).drop("days"), "symbol", spread_by=tile_key)
 
     def correlate(tile: pa.Table) -> pa.Table:
         return _correlate_tile(tile, min_days)
 
-    pairs = tiles.groupBy("watchlist_id", "first", "second").applyInArrow(
+    pairs = tiles.groupBy(*tile_key).applyInArrow(
         correlate, "one STRING, another STRING, days BIGINT, correlation DOUBLE"
     )
     in_order = F.least("one", "another").alias("symbol_a"), F.greatest("one", "another").alias("symbol_b")

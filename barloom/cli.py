@@ -60,7 +60,7 @@ class Context:
     def topic(self) -> Topic:
         if self.options.kafka:
             return KafkaTopic(self.spark, self.options.kafka, self.options.topic, dict(self.options.kafka_option))
-        return FolderTopic(self.spark, self.options.topic)
+        return FolderTopic(self.spark, self.options.topic, partitions=self.options.partitions)
 
     @property
     def feed(self) -> Feed:
@@ -246,6 +246,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
 
     topic = group("topic")
     topic.add_argument("--topic", required=True, help="message folder, or topic name with --kafka")
+    topic.add_argument("--partitions", type=int, help="of a message folder (default: Spark's shuffle partitions)")
     topic.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     _add_pairs(topic, "--kafka-option", "an option of Spark's Kafka connector")
 

@@ -51,13 +51,24 @@ def stream_files(spark: SparkSession, location: str, schema: str, files_per_batc
 
 
 class FolderTopic:
-    """A topic kept as Parquet files in one folder, for one publisher at a time."""
-
-    def __init__(self, spark: SparkSession, location: str, name: str = "bars", files_per_batch: int | None = None):
+    """A topic kept as Parquet files in one folder, for one publisher at a time.
+
+    Each publication adds up to one file for each of its `partitions`, by default as many as a shuffle has.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        name: str = "bars",
+        files_per_batch: int | None = None,
+        partitions: int | None = None,
+    ):
         self.spark = spark
         self.location = str(location)
         self.name = name
         self.files_per_batch = files_per_batch
+        self.partitions = partitions
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.MESSAGES).parquet(self.location)
@@ -75,7 +86,7 @@ class FolderTopic:
         All messages of a call share a record timestamp later than any in the log, so (timestamp,
         partition, offset) orders them by `sequence` and after everything sent before.
         """
-        partitions = shuffle_partitions(self.spark)
+        partitions = self.partitions or shuffle_partitions(self.spark)
         next_offsets, record_time = self._log_end(partitions)
         first_offset = F.from_json(F.lit(str(next_offsets)), "ARRAY<BIGINT>")[F.spark_partition_id()]
         delivered = Observation()

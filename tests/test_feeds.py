@@ -116,6 +116,16 @@ def test_a_flood_of_copies_is_spread_over_the_partitions(spark, topic):
     assert sum(sizes) == 4_000 and max(sizes) < 1_000
 
 
+def test_the_number_of_partitions_can_change_between_runs(spark, tmp_path):
+    for partitions, first in ((3, 0), (1, 30), (2, 60)):
+        topic = FolderTopic(spark, str(tmp_path), partitions=partitions)
+        landed = vendor(spark, [(n, at(2024, 8, 16), float(n)) for n in range(first, first + 30)])
+        publish(Feed.recent(AUGUST_16), landed, None, topic)
+    log = message_bars(topic.read()).orderBy(*schemas.MESSAGE_ORDER).collect()
+    assert [row.close for row in log] == list(range(90))
+    assert len({(row.partition, row.offset) for row in log}) == 90 and {row.partition for row in log} == {0, 1, 2}
+
+
 def test_a_failed_write_fails_the_run_and_a_retry_succeeds(spark, topic):
     landed = vendor(spark, [(n, at(2024, 8, 16), 1.0) for n in range(50)])
     broken = landed.withColumn("close", F.expr("IF(fetch_seq = 49, raise_error('made-up failure'), close)"))

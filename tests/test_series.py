@@ -1,6 +1,7 @@
 """Long series are spread over many tasks, and come out as if they had been processed whole."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.asof import asof_join
 from barloom.operators.components import connected_components
+from barloom.operators.salting import salted_join
 from barloom.operators.series import Series, greatest, least, total
 from barloom.operators.slicing import SLICE, SLICE_ROWS_SETTING
 from barloom.operators.trailing import trailing_aggregates
@@ -104,3 +106,14 @@ def test_components_join_long_chains_and_big_stars_across_tasks(spark, settings)
     assert sorted(records(found), key=lambda row: row["node"]) == [
         {"node": node, "root": min(group)} for group in (chain, star, pair) for node in sorted(group)
     ]
+
+
+def test_a_salted_join_is_whole_and_spreads_a_key_that_is_mentioned_everywhere(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    mentions = skewed(spark, 6_000).select("symbol", "timestamp")
+    payloads = mentions.select("symbol").distinct().where("symbol != '7'").selectExpr("*", "explode(array(1, 2)) AS n")
+    joined = salted_join(mentions, payloads, "symbol", spread_by=["timestamp"], rows_per_copy=20)
+    assert_same(joined, mentions.join(payloads, "symbol"))
+    tasks = Counter(row.task for row in joined.select("*", F.spark_partition_id().alias("task")).collect())
+    assert max(tasks.values()) < tasks.total() / 5
