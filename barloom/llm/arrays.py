@@ -34,6 +34,12 @@ def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - bounds_of(lengths)[runs]
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in each range, one range after the other, and the ranges' bounds among them."""
+    bounds = bounds_of(ends - starts)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts), bounds
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Marks the rows that differ from the row before in any column."""
     starts = np.ones(len(columns[0]), bool)
@@ -70,16 +76,32 @@ def flat_binaries(binaries: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarra
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts, and the texts' bounds among them."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return points, bounds_of([len(text) for text in texts])
+
+
+def decoded_texts(texts: pa.Array) -> list[str]:
+    """Python strings, in which a null is empty and each byte that isn't valid UTF-8 is a lone surrogate."""
+    return [(text or b"").decode(errors="surrogateescape") for text in texts.cast(pa.binary()).to_pylist()]
+
+
+def points_in_use(points: np.ndarray) -> list[int]:
+    """All of ASCII and the other code points that occur, in order."""
+    return [*range(128), *np.unique(points[points >= 128]).tolist()]
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
-def blocks(column: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows, each holding about `BLOCK_BYTES` of a text or list column."""
+def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows, each holding about `size` bytes of a text column or elements of a list column."""
     sizes = list_lengths(column) if pa.types.is_list(column.type) else pc.binary_length(column).fill_null(0).to_numpy()
     bounds, start = bounds_of(sizes), 0
     while start < len(column):
-        fitting = np.searchsorted(bounds, bounds[start] + BLOCK_BYTES, "right") - 1
+        fitting = np.searchsorted(bounds, bounds[start] + size, "right") - 1
         end = int(np.clip(fitting, start + 1, start + BLOCK_ROWS))
         yield slice(start, end)
         start = end

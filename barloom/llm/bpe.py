@@ -6,8 +6,8 @@ if each two adjacent tokens are the encoding of theirs: the first merge across a
 in that pair alone. So once a window's outermost tokens come out unchanged, every adjacent pair stems from a
 valid encoding and nothing outside the window can change. Until then the window doubles.
 
-Where a word ends, the split pattern starts afresh and the window is empty. Words are therefore the
-subtrees worth remembering, and each distinct one is encoded once per worker.
+Between two matches of the split pattern nothing merges, so there the window is empty and joining is
+concatenation. A block's trees are reduced level by level, and equal subtrees only once.
 """
 
 from __future__ import annotations
@@ -15,153 +15,171 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
-from barloom.llm.arrays import BLOCK_BYTES, binaries_of, bounds_of, flat_binaries, list_lengths, lists_of
+from barloom.llm.arrays import binaries_of, bounds_of, flat_binaries, list_lengths, lists_of, ranges
 from barloom.llm.frames import block_function, share
+from barloom.llm.pieces import piece_bounds
 
 DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_BYTES = 4
-MAX_VOCABULARY_BYTES = 64 << 20
+MAX_VOCABULARY_BYTES = 16 << 20
+LEAF_BYTES = 8
 
-_REMEMBERED_ENTRIES = 300_000
-_REMEMBERED_BYTES = 64
-_NO_MERGE = 1 << 31
+_BLOCK_BYTES = 2 << 20
+_NODE_PIECES = 1 << 19
+_NODE_TOKENS = 1 << 16
+_NARROW_BYTES = 48
+_NO_TOKEN = (1 << 31) - 1
 
-# The last byte but one of every white-space character beyond ASCII.
-_IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
-
-def read_ranks(spark: SparkSession, path: str | None = None) -> dict[bytes, int]:
-    """A rank file, with a base64 token and its rank on each line. By default the one in `TOKENIZER_DIR`.
-
-    A path with a scheme is read through Spark, and any other from the driver's own disk.
-    """
+def read_ranks(path: str | None = None) -> dict[bytes, int]:
+    """A local rank file, with a base64 token and its rank on each line. By default the one in `TOKENIZER_DIR`."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS_FILE)
-    if "://" in path:
-        content = spark.read.text(path, wholetext=True).first()[0]
-    else:
-        with open(path, encoding="ascii") as file:
-            content = file.read(MAX_VOCABULARY_BYTES + 1)
-    if len(content) > MAX_VOCABULARY_BYTES:
+    if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary")
-    entries = (line.split() for line in content.splitlines() if line)
-    return {base64.b64decode(token): int(rank) for token, rank in entries}
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, file))}
 
 
 def encoded(spark: SparkSession, ranks: Mapping[bytes, int], text: Column, leaf_bytes: int = LEAF_BYTES) -> Column:
     """The token ids of a whole text, with no special tokens. A null or empty text has none.
 
-    Each match of `SPLIT_PATTERN` is encoded separately. Of equal merges the leftmost comes first, and bytes
-    that aren't valid UTF-8 are encoded like symbols, so that decoding always restores the text.
+    Each match of `pieces.SPLIT_PATTERN` is encoded separately. Of equal merges the leftmost comes first, and
+    bytes that aren't valid UTF-8 are encoded like symbols, so that decoding always restores the text.
     """
     shared = share(spark, TreeEncoder(ranks, leaf_bytes))
-    return block_function(spark, lambda texts: shared.value.encode_texts(texts), "array<int>")(text)
+    return block_function(spark, lambda texts: shared.value.encode(texts), "array<int>", _BLOCK_BYTES)(text)
 
 
 def decoded(spark: SparkSession, ranks: Mapping[bytes, int], ids: Column) -> Column:
-    """The bytes that token ids stand for. Null or no ids give no bytes; a null or unknown id gives null."""
-    spellings = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        spellings[rank] = token
-    shared = share(spark, pa.array(spellings, pa.binary()))
+    """The bytes that token ids stand for. A null or empty list gives no bytes; a null or unknown id gives null."""
+    shared = share(spark, _spellings(ranks))
     return block_function(spark, lambda lists: _decode(shared.value, lists), "binary")(ids)
 
 
 class TreeEncoder:
+    """Each method turns an array of byte strings into an array of token lists."""
+
     def __init__(self, ranks: Mapping[bytes, int], leaf_bytes: int = LEAF_BYTES):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self.ranks, self.leaf_bytes = dict(ranks), leaf_bytes
-        self.pattern = regex.compile(SPLIT_PATTERN)
-        self.word_ids: dict[bytes, bytes] = {}
-        self.subtrees: dict[bytes, tuple[bytes, ...]] = {}
-
-    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        self.ranks, self.leaf_bytes, self.spellings = dict(ranks), leaf_bytes, _spellings(ranks)
+        self.token_bytes = pc.binary_length(self.spellings).fill_null(0).to_numpy()
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
+        merges = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self.pairs, self.merged = pd.Index(list(merges), np.int64), np.array([*merges.values(), _NO_TOKEN], np.int64)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_bounds = flat_binaries(texts)
-        word_bounds = _word_bounds(data, text_bounds)
-        ids, id_counts = self._encode_words(binaries_of(data, word_bounds))
-        return lists_of(ids, bounds_of(id_counts)[np.searchsorted(word_bounds, text_bounds)])
-
-    def reduce(self, piece: bytes) -> tuple[bytes, ...]:
-        """The tokens of some bytes, from those of their halves."""
-        tokens = self.subtrees.get(piece)
-        if tokens is None:
-            middle = len(piece) // 2
-            is_leaf = len(piece) <= self.leaf_bytes
-            tokens = self.merge(piece) if is_leaf else self.join(self.reduce(piece[:middle]), self.reduce(piece[middle:]))
-            if len(piece) <= 2 * self.leaf_bytes:
-                _remember(self.subtrees, piece, tokens, _REMEMBERED_ENTRIES // 4)
-        return tokens
-
-    def join(self, left: Sequence[bytes], right: Sequence[bytes]) -> tuple[bytes, ...]:
-        """The monoid's operation: the encoding of two neighbours together."""
-        reach = 1
-        while True:
-            start, end = max(len(left) - reach, 0), min(reach, len(right))
-            window = self.merge(b"".join((*left[start:], *right[:end])))
-            if (start == 0 or window[0] == left[start]) and (end == len(right) or window[-1] == right[end - 1]):
-                return (*left[:start], *window, *right[end:])
-            reach *= 2
-
-    def merge(self, piece: bytes) -> tuple[bytes, ...]:
-        """Plain BPE on a leaf or a window: merge the neighbours of lowest rank while there are any."""
-        if len(piece) > _REMEMBERED_BYTES:
-            return _merge_by_heap(piece, self.ranks)
-        rank_of = self.ranks.get
-        parts = [piece[at : at + 1] for at in range(len(piece))]
-        pairs = [rank_of(piece[at : at + 2], _NO_MERGE) for at in range(len(piece) - 1)]
-        while pairs and (lowest := min(pairs)) != _NO_MERGE:
-            at = pairs.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del pairs[at]
-            if at:
-                pairs[at - 1] = rank_of(parts[at - 1] + parts[at], _NO_MERGE)
-            if at < len(pairs):
-                pairs[at] = rank_of(parts[at] + parts[at + 1], _NO_MERGE)
-        return tuple(parts)
-
-    def _encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of consecutive words, and how many each word has."""
-        if len(words) > BLOCK_BYTES:
-            halves = self._encode_words(words[: len(words) // 2]), self._encode_words(words[len(words) // 2 :])
-            return tuple(np.concatenate(both) for both in zip(*halves))
-        distinct, known = words.dictionary_encode(), self.word_ids.get
-        packed = [known(word) or self._encode_word(word) for word in distinct.dictionary.to_pylist()]
-        ids, bounds = flat_binaries(pa.array(packed, pa.binary()).take(distinct.indices), np.int32)
-        return ids, np.diff(bounds)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        pieces = self.pattern.findall(word.decode(errors="surrogateescape"))
-        if len(pieces) == 1:
-            tokens = (word,) if word in self.ranks else self.reduce(word)
-            packed = array("i", map(self.ranks.get, tokens)).tobytes()
-        else:
-            packed = b"".join(self._encode_piece(piece.encode(errors="surrogateescape")) for piece in pieces)
-        if len(word) <= _REMEMBERED_BYTES:
-            _remember(self.word_ids, word, packed, _REMEMBERED_ENTRIES)
-        return packed
-
-    def _encode_piece(self, piece: bytes) -> bytes:
-        """A match of the pattern, taken alone, is one match again, so it can be remembered like a word."""
-        return self.word_ids.get(piece) or self._encode_word(piece)
-
-
-def _remember(memory: dict, key: bytes, value: object, capacity: int) -> None:
-    if len(memory) >= capacity:
-        memory.clear()
-    memory[key] = value
-
-
-def _merge_by_heap(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[bytes, ...]:
-    """`TreeEncoder.merge` for the wide windows that long runs of one character need."""
+        bounds = piece_bounds(texts)
+        tokens = self._encode_pieces(binaries_of(data, bounds))
+        return lists_of(tokens.flatten(), bounds_of(list_lengths(tokens))[np.searchsorted(bounds, text_bounds)])
+
+    def reduce(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """Encode leaves directly, and anything longer from its halves."""
+        return _by_case(pieces, lambda distinct: _lengths(distinct) <= self.leaf_bytes, self._merge, self._join_halves)
+
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        if len(pieces) > _NODE_PIECES:
+            middle = len(pieces) // 2
+            return pa.concat_arrays([self._encode_pieces(pieces[:middle]), self._encode_pieces(pieces[middle:])])
+
+        def is_token(distinct: pa.BinaryArray) -> np.ndarray:
+            return pc.is_in(distinct, self.spellings).to_numpy(zero_copy_only=False)
+
+        def itself(tokens: pa.BinaryArray) -> pa.ListArray:
+            return lists_of(pc.index_in(tokens, self.spellings), np.arange(len(tokens) + 1))
+
+        return _by_case(pieces, is_token, itself, self.reduce)
+
+    def _join_halves(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The monoid's operation on the two halves of every piece."""
+        data, bounds = flat_binaries(pieces)
+        halves = self.reduce(binaries_of(data, np.sort(np.concatenate([bounds, (bounds[:-1] + bounds[1:]) // 2]))))
+        ids, edges = halves.flatten().to_numpy(), bounds_of(list_lengths(halves))
+        first_byte = bounds_of(self.token_bytes[ids])
+        low, middle, high = edges[0:-1:2], edges[1::2], edges[2::2]
+
+        # Each result is three ranges of the pool: what is left of the window, the window, and what is right of it.
+        pool, parts = [ids], np.zeros((len(pieces), 3, 2), np.int64)
+        unsettled, reach = np.arange(len(pieces)), 1
+        while len(unsettled):
+            left, right = low[unsettled], high[unsettled]
+            start, end = np.maximum(middle[unsettled] - reach, left), np.minimum(middle[unsettled] + reach, right)
+            positions, window_bounds = ranges(first_byte[start], first_byte[end])
+            windows = self._merge(binaries_of(data[positions], window_bounds))
+            tokens, at = windows.flatten().to_numpy(), bounds_of(list_lengths(windows))
+            pooled = at + sum(map(len, pool))
+            parts[unsettled] = np.stack([left, start, pooled[:-1], pooled[1:], end, right], axis=1).reshape(-1, 3, 2)
+            pool.append(tokens)
+            left_holds = (start == left) | (tokens[at[:-1]] == ids[start])
+            right_holds = (end == right) | (tokens[at[1:] - 1] == ids[end - 1])
+            unsettled, reach = unsettled[~(left_holds & right_holds)], 2 * reach
+        positions, part_bounds = ranges(parts[..., 0].ravel(), parts[..., 1].ravel())
+        return lists_of(np.concatenate(pool)[positions], part_bounds[::3])
+
+    def _merge(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """Plain BPE on leaves and windows: merge the neighbours of lowest rank while there are any."""
+
+        def one_by_one(wide: pa.BinaryArray) -> pa.ListArray:
+            return pa.array([_merge_by_heap(piece, self.ranks) for piece in wide.to_pylist()], pa.list_(pa.int32()))
+
+        return _by_case(pieces, lambda distinct: _lengths(distinct) <= _NARROW_BYTES, self._merge_together, one_by_one)
+
+    def _merge_together(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """One merge in every piece per step. Tokens form linked lists that end in one shared blank."""
+        longest_first = np.argsort(-_lengths(pieces), kind="stable")
+        data, bounds = flat_binaries(pieces.take(longest_first))
+        blank, lengths = len(data), np.diff(bounds)
+        ids, after, before = np.append(self.byte_ids[data], _NO_TOKEN), np.arange(1, blank + 2), np.arange(-1, blank)
+        after[bounds[1:] - 1] = before[bounds[:-1]] = after[blank] = blank
+
+        def offers(at: np.ndarray) -> np.ndarray:
+            return self.merged[self.pairs.get_indexer(ids[at] << 32 | ids[after[at]])] << 32 | at
+
+        keys = offers(np.arange(blank + 1))
+        for running in np.searchsorted(-lengths, -np.arange(1, lengths[0])):
+            best = np.minimum.reduceat(keys[: bounds[running]], bounds[:running])
+            best = best[best >> 32 != _NO_TOKEN]
+            if not len(best):
+                break
+            at = best & 0xFFFFFFFF
+            gone = after[at]
+            ids[at], ids[gone], keys[gone], after[at] = best >> 32, _NO_TOKEN, _NO_TOKEN << 32, after[gone]
+            before[after[at]] = at
+            changed = np.concatenate([at, before[at]])
+            keys[changed] = offers(changed)
+        kept = np.flatnonzero(ids != _NO_TOKEN)
+        return lists_of(ids[kept].astype(np.int32), np.searchsorted(kept, bounds)).take(np.argsort(longest_first))
+
+
+def _lengths(pieces: pa.BinaryArray) -> np.ndarray:
+    return pc.binary_length(pieces).to_numpy()
+
+
+def _by_case(pieces: pa.BinaryArray, test: Callable, if_so: Callable, otherwise: Callable) -> pa.ListArray:
+    """Encode each distinct piece once, in one of two ways."""
+    distinct = pieces.dictionary_encode()
+    chosen = test(distinct.dictionary)
+    cases = [(if_so, chosen), (otherwise, ~chosen)]
+    results = [encode(distinct.dictionary.filter(mask)) for encode, mask in cases if mask.any()]
+    place = np.where(chosen, np.cumsum(chosen), chosen.sum() + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *results]).take(place[distinct.indices.to_numpy()])
+
+
+def _merge_by_heap(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """Plain BPE in n log n steps, for the wide windows that long runs of one character need."""
     size = len(piece)
     ends, before = list(range(1, size + 1)), list(range(-1, size))
     heap = [(ranks[pair], at, at + 2) for at in range(size - 1) if (pair := piece[at : at + 2]) in ranks]
@@ -175,33 +193,26 @@ def _merge_by_heap(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[bytes, ...
         for low, high in ((before[start], end), (start, ends[end] if end < size else -1)):
             if 0 <= low < high and (rank := ranks.get(piece[low:high])) is not None:
                 heapq.heappush(heap, (rank, low, high))
-    return tuple(piece[start:end] for start, end in enumerate(ends) if end)
+    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed that surely follows something other than white space."""
-    is_bound = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last = data[spaces - 1]
-    is_bound[spaces[(last > ord(" ")) & ((last < 128) | ~_IN_WIDE_SPACE[data[spaces - 2]])]] = True
-    is_bound[text_bounds] = True
-    return np.flatnonzero(is_bound)
+def _spellings(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
 def _decode(spellings: pa.BinaryArray, id_lists: pa.ListArray) -> pa.BinaryArray:
     ids = id_lists.flatten().fill_null(-1).to_numpy()
     known = (ids >= 0) & (ids < len(spellings))
-    known[known] = spellings.is_valid().to_numpy(zero_copy_only=False)[ids[known]]
-    data, lengths = _spell(spellings, ids * known)
+    known &= spellings.is_valid().to_numpy(zero_copy_only=False).take(ids, mode="clip")
+    data, byte_bounds = flat_binaries(_spell(spellings, ids * known))
     bounds = bounds_of(list_lengths(id_lists))
     whole = np.diff(np.searchsorted(np.flatnonzero(~known), bounds)) == 0
-    return binaries_of(data, bounds_of(lengths)[bounds]).take(pa.array(np.arange(len(whole)), mask=~whole))
+    return binaries_of(data, byte_bounds[bounds]).take(pa.array(np.arange(len(whole)), mask=~whole))
 
 
-def _spell(spellings: pa.BinaryArray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the ids, concatenated from those of their halves, and each token's length."""
-    if len(ids) > BLOCK_BYTES // 8:
-        halves = _spell(spellings, ids[: len(ids) // 2]), _spell(spellings, ids[len(ids) // 2 :])
-        return tuple(np.concatenate(both) for both in zip(*halves))
-    data, bounds = flat_binaries(spellings.take(ids))
-    return data, np.diff(bounds)
+def _spell(spellings: pa.BinaryArray, ids: np.ndarray) -> pa.BinaryArray:
+    """The tokens' bytes, concatenated up the tree from those of the halves."""
+    if len(ids) <= _NODE_TOKENS:
+        return spellings.take(ids)
+    return pa.concat_arrays([_spell(spellings, half) for half in np.array_split(ids, 2)])

@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
-from barloom.llm.arrays import blocks
+from barloom.llm.arrays import BLOCK_BYTES, blocks
 from barloom.session import configure
 from barloom.sources.scratch import materialize
 
@@ -30,6 +29,10 @@ def configure_for_text(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return configure_for_text(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size along with its class. A worker keeps its copy from task to task."""
     return spark.sparkContext.broadcast(_WithCode(value))
@@ -43,15 +46,18 @@ class _WithCode:
         return pickle.loads, (self.pickled,)
 
 
-def block_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def block_function(
+    spark: SparkSession, compute: Callable[..., pa.Array], result_type: str, block_size: int = BLOCK_BYTES
+) -> Callable[..., Column]:
     """A column function that calls `compute` on blocks of rows, sized by the first argument."""
     configure_for_text(spark)
 
-    def over_blocks(*columns):
-        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in blocks(columns[0])])
+    def over_blocks(*columns: pa.Array) -> pa.Array:
+        row_ranges = blocks(columns[0], block_size)
+        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in row_ranges])
 
     # Spark would run a deterministic function again for each filter on its result.
-    return F.arrow_udf(over_blocks, result_type, ArrowUDFType.SCALAR).asNondeterministic()
+    return F.arrow_udf(over_blocks, result_type).asNondeterministic()
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from barloom.llm.frames import block_function, configure_for_text, share, text_b
 from barloom.llm.ngrams import count_ngrams
 
 UNDETERMINED = "und"
-ORDERS = (1, 2, 3, 4)
+ORDERS = (1, 2, 3)
 
 # Languages times buckets. With many languages the buckets get fewer, so the broadcast stays within 32 MB.
 MAX_WEIGHTS = 1 << 23
@@ -33,7 +33,7 @@ class LanguageModel:
         grams = count_ngrams(texts, ORDERS, self.bits)
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            evidence = [grams.row_sums(weights.take(grams.buckets) * grams.counts) for weights in self.log_probabilities]
+            evidence = [grams.row_sums(row.take(grams.buckets) * grams.counts) for row in self.log_probabilities]
             # Each character is counted once per order, which would make the posterior overconfident.
             joint = np.array(evidence) / len(ORDERS) + self.log_priors[:, None]
             best = np.where(grams.has_letter, joint.argmax(axis=0), best)

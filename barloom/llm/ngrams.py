@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from barloom.llm.arrays import BLOCK_BYTES, bounds_of, run_starts
+from barloom.llm.arrays import BLOCK_BYTES, code_points, decoded_texts, points_in_use, run_starts
 
 _SPACE = ord(" ")
 _FACTOR = np.uint32(0x9E3779B1)
@@ -27,8 +27,8 @@ class NgramCounts(NamedTuple):
         return np.bincount(self.rows, values, len(self.has_letter))
 
 
-def count_ngrams(texts: pa.Array, orders: Sequence[int], bits: int) -> NgramCounts:
-    """Count the n-grams of whole texts in 2**bits buckets.
+def count_ngrams(texts: pa.Array, orders: Sequence[int], bits: int, wanted: np.ndarray | None = None) -> NgramCounts:
+    """Count the n-grams of whole texts in 2**bits buckets, or only in those that `wanted` marks.
 
     Letters are lower-cased and keep their marks; every stretch of other characters, and each end
     of a text, is one space. A null text is empty.
@@ -38,7 +38,8 @@ def count_ngrams(texts: pa.Array, orders: Sequence[int], bits: int) -> NgramCoun
     keys, counts = np.zeros(0, key_type), np.zeros(0, np.int64)
     for start in range(0, len(points), 2 * BLOCK_BYTES):
         part = slice(start, start + 2 * BLOCK_BYTES + max(orders) - 1)
-        found = np.sort(_keys(points[part], rows[part].astype(key_type), orders, bits))
+        found = _keys(points[part], rows[part].astype(key_type), orders, bits)
+        found = np.sort(found if wanted is None else found[wanted.take(found & (1 << bits) - 1)])
         firsts = np.flatnonzero(run_starts(found))
         new_keys, new_counts = found[firsts], np.diff(firsts, append=len(found))
         if start:
@@ -61,12 +62,10 @@ def _keys(points: np.ndarray, rows: np.ndarray, orders: Sequence[int], bits: int
 
 
 def _letters_and_spaces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    padded = [f" {(text or b'').decode(errors='replace')} " for text in texts.cast(pa.binary()).to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    bounds = bounds_of([len(text) for text in padded])
-    folded = np.full(points.max() + 1, _SPACE, np.uint32)
-    is_letter = np.zeros(len(folded), bool)
-    for point in [*range(min(128, len(folded))), *np.unique(points[points >= 128]).tolist()]:
+    points, bounds = code_points([f" {text} " for text in decoded_texts(texts)])
+    used = points_in_use(points)
+    folded, is_letter = np.full(used[-1] + 1, _SPACE, np.uint32), np.zeros(used[-1] + 1, bool)
+    for point in used:
         kind = unicodedata.category(chr(point))[0]
         if kind in "LM":
             folded[point], is_letter[point] = ord(chr(point).lower()[0]), kind == "L"
@@ -75,4 +74,4 @@ def _letters_and_spaces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nda
     kept = points != _SPACE
     kept[1:] |= kept[:-1].copy()
     kept[bounds[:-1]] = True
-    return points[kept], np.repeat(np.arange(len(padded), dtype=np.uint32), np.diff(bounds))[kept], has_letter
+    return points[kept], np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(bounds))[kept], has_letter
