@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.workers import record_batches, ship_with_tasks, tuples
-from barloom.sources.scratch import materialize
+from barloom.sources.scratch import materialize, materialize_outcome
 
 # How many edges a task holds in memory at a time while it shortens them.
 _LOCAL_EDGES = 1_000_000
@@ -21,22 +21,31 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     links = edges.where(f"{first} != {second}").selectExpr(
         f"greatest({first}, {second}) AS node", f"least({first}, {second}) AS root"
     )
+    return materialize_outcome(edges.sparkSession, lambda: _contract(links))
+
+
+def _contract(links: DataFrame) -> DataFrame:
     links = materialize(_shorten(links))
     while not _are_stars(links):
         links = materialize(_shorten(_small_star(_large_star(links))))
     return links.unionByName(links.selectExpr("root AS node", "root").distinct())
 
 
+def _least_roots(links: DataFrame) -> DataFrame:
+    """Written out, because Spark splits a join on a hub only if neither side ends in an aggregate."""
+    return materialize(links.groupBy("node").agg(F.min("root").alias("_least")))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node to the least neighbour of each of its smaller neighbours."""
-    least = links.groupBy("node").agg(F.min("root").alias("_least")).withColumnRenamed("node", "root")
-    return links.join(least, "root", "left").selectExpr("node", "coalesce(_least, root) AS root").distinct()
+    least = _least_roots(links).withColumnRenamed("node", "root")
+    return materialize(links.join(least, "root", "left").selectExpr("node", "coalesce(_least, root) AS root").distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("_least"))
-    return links.join(least, "node").selectExpr("IF(root = _least, node, root) AS node", "_least AS root").distinct()
+    joined = links.join(_least_roots(links), "node")
+    return joined.selectExpr("IF(root = _least, node, root) AS node", "_least AS root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

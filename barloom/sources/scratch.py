@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -59,3 +59,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     location = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize` for what `steps` returns, but remove the scratch tables that they wrote on the way."""
+    location = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        rows = steps()
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
