@@ -76,6 +76,17 @@ def flat_binaries(binaries: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarra
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def least_linked(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` nodes, the least node that the given edges connect it to."""
+    roots = np.arange(size)
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while (roots != (above := roots[roots])).any():
+            roots = above
+    return roots
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, and the texts' bounds among them."""
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)

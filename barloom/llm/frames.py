@@ -78,8 +78,12 @@ def findings_table(rows: DataFrame, extra_bytes: Column | None = None) -> DataFr
     It is broadcast if its measured size allows; `extra_bytes` gives the size of a row's lists and strings.
     Otherwise the join shuffles, and because both sides are plain scans Spark can split its hot keys.
     """
-    table = materialize(rows)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return broadcast_if_small(materialize(rows), extra_bytes)
+
+
+def broadcast_if_small(table: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
+    """`findings_table` for rows that are written already."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES) + (0 if extra_bytes is None else extra_bytes)
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(table) if size <= limit else table

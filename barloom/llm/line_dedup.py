@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.frames import findings_table, versioned_texts, with_findings, with_text
-from barloom.sources.scratch import materialize
+from barloom.llm.frames import broadcast_if_small, findings_table, versioned_texts, with_findings, with_text
+from barloom.sources.scratch import materialize, materialize_outcome
 
 MIN_LINES = 3
 
@@ -27,7 +27,11 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     occurrence of every line stays. Texts without such lines, null texts and null ids give no row. Repeated rows
     are one document, and different texts under one id are different documents, in an arbitrary fixed order.
     """
-    prints = materialize(_fingerprints(versioned_texts(docs), min_lines))
+    return materialize_outcome(docs.sparkSession, lambda: _later_copies(versioned_texts(docs), min_lines))
+
+
+def _later_copies(texts: DataFrame, min_lines: int) -> DataFrame:
+    prints = materialize(_fingerprints(texts, min_lines))
     recurring = prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = prints.join(findings_table(recurring), "fingerprint", "left_semi")
     windows = materialize(_extend(matches, min_lines))
@@ -68,7 +72,7 @@ def _lines() -> Column:
 
 
 def _mark(docs: DataFrame, min_lines: int) -> tuple[DataFrame, Column, str]:
-    found = findings_table(repeated_lines(docs, min_lines), 4 * F.size("lines"))
+    found = broadcast_if_small(repeated_lines(docs, min_lines), 4 * F.size("lines"))
     marked, name = with_findings(docs, found, ["lines"])
     return marked, F.col(name)["lines"], name
 

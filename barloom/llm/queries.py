@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from barloom.llm import bpe
 from barloom.llm.decontamination import find_contamination
+from barloom.llm.embedding_dedup import embedding_classes
 from barloom.llm.frames import is_held_out, read_table
 from barloom.llm.known_licenses import known_licenses
 from barloom.llm.language import fit_language_model, predicted_language
 from barloom.llm.licenses import scan_licenses
 from barloom.llm.line_dedup import line_dedup_report
+from barloom.llm.minhash import near_duplicate_classes
+from barloom.llm.suffix_dedup import passage_dedup_report
 from barloom.llm.toxicity import fit_toxicity_model, toxicity_score
 
 
@@ -66,6 +69,21 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates and its class, of which the smallest id is kept."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, of which the smallest id is kept."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the long passages that have occurred before, and how many words repeat."""
+    return passage_dedup_report(read_table(spark, data_dir, "documents"))
+
+
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has seen none of the held-out labels."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
