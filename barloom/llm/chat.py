@@ -134,7 +134,7 @@ def _with_features(rows: DataFrame, name: str, text: Column | None = None) -> Da
         def of_line(line: Column, nth: Column) -> Column:
             marker, bare = markers[nth], F.trim(line)
             style = F.when(marker == "", "none").when(_shape(marker) == first_shape, "usual").otherwise("odd")
-            after = F.when(nth == 0, "start").when(F.trim(lines[nth - 1]) == "", "blank").otherwise("text")
+            after = F.when(F.trim(F.get(lines, nth - 1)) != "", "text").otherwise("blank")
             values = [
                 F.lower(F.regexp_extract(marker, _NAME, 0)),
                 F.concat_ws(" ", style, after, (bare == "").cast("string")),

@@ -37,13 +37,12 @@ def _later_copies(texts: DataFrame, min_lines: int) -> DataFrame:
     windows = materialize(_extend(matches, min_lines))
 
     # A window is a later copy unless it is the first of its kind. Listing the firsts needs no join on hot runs.
-    place = F.struct("doc_id", "version", "first", "last")
-    firsts = windows.groupBy("content").agg(F.min(place).alias("place")).select("place.*", F.lit(True).alias("is_first"))
-    every = windows.select("doc_id", "version", "first", "last", F.lit(False).alias("is_first"))
-    span = F.struct("first", "last")
-    later = F.array_except(F.collect_set(span), F.collect_set(F.when(F.col("is_first"), span)))
-    spans = every.union(firsts).groupBy("doc_id", "version").agg(later.alias("spans")).where("size(spans) > 0")
-    numbers = F.flatten(F.transform("spans", lambda one: F.sequence(one["first"], one["last"])))
+    first = F.min(F.struct("doc_id", "version", "span")).alias("place")
+    firsts = windows.groupBy("content").agg(first).selectExpr("place.*", "true AS is_first")
+    every = windows.selectExpr("doc_id", "version", "span", "false AS is_first")
+    later = F.expr("array_except(collect_set(span), collect_set(IF(is_first, span, NULL))) AS spans")
+    spans = every.union(firsts).groupBy("doc_id", "version").agg(later).where("size(spans) > 0")
+    numbers = F.expr("flatten(transform(spans, span -> sequence(INT(span >> 32), INT(span & 4294967295))))")
     return spans.select("doc_id", "version", F.sort_array(F.array_distinct(numbers)).alias("lines"))
 
 
@@ -108,8 +107,11 @@ def _hashed(line: Column, number: Column) -> Column:
 
 
 def _extend(matches: DataFrame, min_lines: int) -> DataFrame:
-    """Grow each fingerprint upwards and downwards to every window around it that it stands for."""
+    """Grow each fingerprint upwards and downwards to every window around it that it stands for.
+
+    A `span` packs the numbers of a window's first and last line into one, as Spark's set operations hash only those.
+    """
     grown = f"transform(sequence(1, size(context) - {min_lines} + 1), start -> slice(context, start, {min_lines}))"
-    return matches.select("doc_id", "version", F.explode(F.expr(grown)).alias("run")).selectExpr(
-        "run.hash AS content", "doc_id", "version", "run[0].number AS first", f"run[{min_lines - 1}].number AS last"
-    )
+    span = f"(BIGINT(run[0].number) << 32) + run[{min_lines - 1}].number AS span"
+    windows = matches.select("doc_id", "version", F.explode(F.expr(grown)).alias("run"))
+    return windows.selectExpr("run.hash AS content", "doc_id", "version", span)

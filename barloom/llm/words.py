@@ -86,7 +86,7 @@ class Words:
     def spelled(self, words: np.ndarray) -> pa.BinaryArray:
         """The normalised bytes of the given words."""
         edges = np.stack([self.starts, self.starts + self.lengths], axis=1).ravel()
-        return binaries_of(self.data, edges).take(2 * words)
+        return binaries_of(self.data, np.append(edges, len(self.data))).take(2 * words)
 
     def marked(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Marks the words inside any of some ranges."""
