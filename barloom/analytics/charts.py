@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.analytics.averages import SMA_WINDOWS, bar_averages
+from barloom.analytics.averages import HISTORY_START, SMA_WINDOWS, bar_averages
 from barloom.analytics.closes import daily_closes, monthly_closes, usable_closes
 from barloom.functions.measures import direction, finite, finite_columns, is_finite, is_positive
-from barloom.functions.times import DAY, Moment, micros, utc_date, within
+from barloom.functions.times import DAY, Moment, instant, micros, utc_date, within
 from barloom.operators.asof import asof_join
 from barloom.operators.ranges import BUCKET_KEY, bucket_aggregates
 from barloom.operators.salting import salted_join
-from barloom.operators.selection import only_symbols
+from barloom.operators.selection import only_symbols, per_symbol
 from barloom.operators.series import Series, greatest, least, total
 from barloom.schemas import BAR_KEY
 from barloom.sources.scratch import materialize
 
 # A chart is only so wide, so a request is answered with at most this many points.
 CHART_POINTS = 100
+PANELS = ("ma", "candles")
 
 
 def panel_series(table: DataFrame, symbol: str, start: Moment, end: Moment) -> DataFrame:
@@ -57,26 +58,33 @@ def serve_candle_requests(bars: DataFrame, requests: DataFrame, points: int = CH
 def serve_average_requests(bars: DataFrame, requests: DataFrame, points: int = CHART_POINTS) -> DataFrame:
     """For every 'ma' request, the averages at the last bar of each non-empty part of its range."""
     wanted = _for_panel(requests, "ma")
-    shown = wanted.groupBy("symbol").agg(F.min("range_from").alias("first"), F.max("range_to").alias("last"))
-    averages = bar_averages(bars, wanted).join(shown, "symbol").where("timestamp BETWEEN first AND last")
+    shown = per_symbol(wanted, F.min("range_from").alias("first"), F.max("range_to").alias("last"))
+    averages = bar_averages(bars, shown).join(shown, "symbol").where("timestamp BETWEEN first AND last")
     latest = {"point": greatest(F.struct("timestamp", *SMA_WINDOWS))}
     thinned = bucket_aggregates(materialize(averages.drop("first", "last")), wanted, points, latest)
     return thinned.select(*BUCKET_KEY, "point.*")
 
 
-def request_outcomes(bars: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per day, panel and outcome: how many requests were made, and how many bars their ranges held.
+def request_outcomes(bars: DataFrame, requests: DataFrame, averages_start: Moment = HISTORY_START) -> DataFrame:
+    """Per day, panel and outcome: how many requests were made, and how many bars their panels had to show.
 
-    A request is 'served', or left a blank chart for the first of these reasons: 'incomplete' (no
-    symbol or bound), 'reversed', 'unknown_symbol' or 'empty_range'.
+    A request is 'served', or left a blank chart for the first of these reasons: 'unknown_panel',
+    'incomplete' (no symbol or bound), 'reversed', 'unknown_symbol' or 'empty_range'. The 'ma' panel
+    shows nothing from before `averages_start`.
     """
-    asked = requests.distinct()
-    held = bucket_aggregates(bars, asked, 1, {"bars": total(F.lit(1).cast("long"))})
-    known = bars.select("symbol").distinct().withColumn("is_known", F.lit(True))
-    outcome = F.expr(
-        "CASE WHEN symbol IS NULL OR range_from IS NULL OR range_to IS NULL THEN 'incomplete' "
-        "WHEN range_from > range_to THEN 'reversed' WHEN is_known IS NULL THEN 'unknown_symbol' "
-        "WHEN bars IS NULL THEN 'empty_range' ELSE 'served' END"
+    asked, is_panel = requests.distinct(), F.coalesce(F.col("panel").isin(*PANELS), F.lit(False))
+    shown_from = F.when(F.col("panel") == "ma", F.greatest("range_from", instant(averages_start)))
+    ranges = asked.where(is_panel & F.col("range_from").isNotNull()).withColumn(
+        "range_from", shown_from.otherwise(F.col("range_from"))
+    )
+    held = bucket_aggregates(bars, ranges, 1, {"bars": total(F.lit(1).cast("long"))})
+    known = per_symbol(bars).withColumn("is_known", F.lit(True))
+    outcome = F.when(~is_panel, "unknown_panel").otherwise(
+        F.expr(
+            "CASE WHEN symbol IS NULL OR range_from IS NULL OR range_to IS NULL THEN 'incomplete' "
+            "WHEN range_from > range_to THEN 'reversed' WHEN is_known IS NULL THEN 'unknown_symbol' "
+            "WHEN bars IS NULL THEN 'empty_range' ELSE 'served' END"
+        )
     )
     answered = asked.join(known, "symbol", "left").join(held, "request_id", "left")
     return answered.groupBy(utc_date("requested_at").alias("request_date"), "panel", outcome.alias("outcome")).agg(
@@ -95,7 +103,7 @@ def price_at_request(bars: DataFrame, requests: DataFrame) -> DataFrame:
 def volume_profile(bars: DataFrame, bins: int = 20) -> DataFrame:
     """How each symbol's volume spreads over `bins` equal parts of its price range, and which part `is_peak`."""
     traded = usable_closes(bars, "volume").where(is_positive("volume"))
-    extremes = traded.groupBy("symbol").agg(F.min("close").alias("lo"), F.max("close").alias("hi"))
+    extremes = per_symbol(traded, F.min("close").alias("lo"), F.max("close").alias("hi"))
     place = F.expr(f"IF(hi = lo, 0, INT(least(floor(({bins} * (close - lo)) / (hi - lo)), {bins - 1}))) AS bin")
     binned = traded.join(extremes, "symbol").groupBy("symbol", place)
     profile = binned.agg(

@@ -7,12 +7,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.analytics.closes import return_histories
 from barloom.operators.components import connected_components
 from barloom.operators.salting import salted_join
+from barloom.operators.selection import per_symbol
 from barloom.operators.workers import flat_lists, matrix_rows, ship_with_tasks
 from barloom.sources.scratch import materialize
 
@@ -63,7 +66,7 @@ def clusters(returns: DataFrame, watchlists: DataFrame, threshold: float = 0.6,
     strong = list_correlations(returns, watchlists, min_days).where(F.col("correlation") >= threshold)
     links = materialize(strong.select("symbol_a", "symbol_b"))
     members = connected_components(links, "symbol_a", "symbol_b").selectExpr("node AS symbol", "root AS cluster")
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
+    sizes = per_symbol(members, F.count("*").alias("cluster_size"), key="cluster")
     ends = links.selectExpr("explode(array(symbol_a, symbol_b)) AS symbol")
     degrees = ends.groupBy("symbol").agg(F.count("*").alias("links"))
     return members.join(degrees, "symbol").join(sizes, "cluster").select("symbol", "cluster", "cluster_size", "links")
@@ -81,7 +84,8 @@ def factor_loadings(returns: DataFrame, min_days: int = 30) -> DataFrame:
     partial_sums = histories.select("sessions", "returns").mapInArrow(
         partial(_gram, width), "line BIGINT, sums ARRAY<DOUBLE>"
     )
-    summed = partial_sums.groupBy(F.expr("line DIV 64")).applyInArrow(_add_lines, partial_sums.schema).toArrow()
+    line_sum = vector_to_array(Summarizer.sum(array_to_vector("sums")))
+    summed = partial_sums.groupBy("line").agg(line_sum.alias("sums")).toArrow()
     lines = np.zeros((width + 1, width))
     lines[summed["line"].to_numpy()] = flat_lists(summed["sums"])[0].reshape(-1, width)
     gram, column_sums = lines[:width], lines[width]
@@ -154,11 +158,4 @@ def _gram(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield pa.record_batch([pa.array(filled), matrix_rows(lines[filled])], names=["line", "sums"])
 
 
-def _add_lines(partial_sums: pa.Table) -> pa.Table:
-    lines, place = np.unique(partial_sums["line"].to_numpy(), return_inverse=True)
-    values = flat_lists(partial_sums["sums"])[0].reshape(len(place), -1)
-    sums = np.stack([values[place == at].sum(axis=0) for at in range(len(lines))])
-    return pa.table({"line": lines, "sums": matrix_rows(sums)})
-
-
 ship_with_tasks(__name__)

@@ -10,6 +10,7 @@ from barloom.functions.measures import direction, is_non_negative, is_positive
 from barloom.functions.times import DAY
 from barloom.operators.moving import moving_means, moving_sums
 from barloom.operators.recurrence import linear_recurrences
+from barloom.operators.selection import per_symbol
 from barloom.operators.series import Series, greatest, total
 from barloom.operators.trailing import trailing_aggregates
 from barloom.schemas import BAR_KEY
@@ -69,7 +70,7 @@ def breakouts(bars: DataFrame, days: int = 365) -> DataFrame:
     beyond = trailing_aggregates(closes, days * DAY, extremes, includes_current=False).where(
         "close > top.level OR -close > bottom.level"
     )
-    listed = closes.groupBy("symbol").agg(F.min("timestamp").alias("first"))
+    listed = per_symbol(closes, F.min("timestamp").alias("first"))
     return (
         beyond.join(listed, "symbol")
         .where(f"unix_micros(timestamp) - unix_micros(first) >= {days * DAY}L")

@@ -12,6 +12,7 @@ from barloom.analytics.vendor import newest_versions
 from barloom.functions.measures import finite, finite_columns, is_finite, is_positive
 from barloom.functions.times import utc_date
 from barloom.operators.runs import label_runs
+from barloom.operators.selection import per_symbol
 from barloom.operators.series import Series
 from barloom.schemas import BAR_KEY, MEASURES, PRICES
 
@@ -151,7 +152,7 @@ def bars_to_repair(bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
 
 def _disagreements(bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
     """The key and each side's measures, as the structs `stored` and `vendor`, wherever they aren't the same."""
-    spans = vendor_bars.groupBy("symbol").agg(F.min("bar_time").alias("first"), F.max("bar_time").alias("last"))
+    spans = per_symbol(vendor_bars, F.min("bar_time").alias("first"), F.max("bar_time").alias("last"))
     covered = bars.join(spans, "symbol").where("timestamp BETWEEN first AND last").withColumns(finite_columns())
     measures = f"struct({', '.join(MEASURES)})"
     both = covered.selectExpr(*BAR_KEY, f"{measures} AS stored").join(

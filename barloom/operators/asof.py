@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.selection import per_symbol
 from barloom.operators.series import Series, greatest
 from barloom.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def asof_join(
     """
     fields = ", ".join([time, *(name for name in points.columns if name not in (key, time))])
     # Of the history before a key's first probe only the last point matters, so only that is shuffled.
-    asked = probes.groupBy(key).agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+    asked = per_symbol(probes, F.min(at).alias("_first"), F.max(at).alias("_last"), key=key)
     useful = (
         points.join(asked, key)
         .where(f"{time} <= _last")

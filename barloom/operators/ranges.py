@@ -90,7 +90,7 @@ def _block_parts(values: DataFrame, spans: DataFrame, folds: Mapping[str, Fold])
     block = ["symbol", "_level", "_block"]
     asked = probes.select(*block).distinct()
     members = (
-        values.join(asked.select("symbol", "_level").distinct(), "symbol")
+        values.join(materialize(asked.select("symbol", "_level").distinct()), "symbol")
         .selectExpr("*", "shiftright(_at, _level) AS _block", "1 AS _turn")
         .join(asked, block, "left_semi")
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.selection import per_symbol
+
 ROWS_PER_COPY = 500
 
 
@@ -18,7 +20,7 @@ def salted_join(
     Spark judges skew by a join's input, which is small here even for a key that is mentioned
     everywhere. So a popular key's payload is copied, and `spread_by` deals its mentions out to the copies.
     """
-    copies = mentions.groupBy(key).agg(F.expr(f"count(*) DIV {rows_per_copy} + 1 AS _copies"))
+    copies = per_symbol(mentions, F.expr(f"count(*) DIV {rows_per_copy} + 1 AS _copies"), key=key)
     dealt = mentions.join(copies, key).withColumn("_copy", F.pmod(F.xxhash64(*spread_by), "_copies"))
     copied = payloads.join(copies, key).withColumn("_copy", F.expr("explode(sequence(0, _copies - 1))"))
     return dealt.drop("_copies").join(copied.drop("_copies"), [key, "_copy"]).drop("_copy")

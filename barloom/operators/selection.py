@@ -1,20 +1,34 @@
-"""Restricting rows to a list of symbols."""
+"""Restricting rows to a list of symbols, and per-symbol tables to join them with."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.sources.scratch import materialize
+
 # A table with a `symbol` column, a few names, or None for all symbols.
 Symbols = DataFrame | Collection[str] | None
 
 
 def only_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
-    """The rows of the given symbols, matched exactly. Listing a symbol twice adds nothing."""
+    """The rows of the given symbols, matched exactly. Listing a symbol twice adds nothing.
+
+    A table that names symbols very often should be `per_symbol` first.
+    """
     if symbols is None:
         return rows
     if isinstance(symbols, DataFrame):
-        return rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi").select(*rows.columns)
+        return rows.join(symbols.select("symbol"), "symbol", "left_semi").select(*rows.columns)
     return rows.where(F.col("symbol").isin([symbols] if isinstance(symbols, str) else list(symbols)))
+
+
+def per_symbol(rows: DataFrame, *aggregates: Column, key: str = "symbol") -> DataFrame:
+    """One row per symbol with the aggregates, written out so that a join to it can't be held up by a busy symbol.
+
+    Spark broadcasts a written table if its size allows, and otherwise splits the busy symbol's side of the
+    join. It can't do the latter if a side ends in an aggregate by the join key.
+    """
+    return materialize(rows.groupBy(key).agg(*aggregates) if aggregates else rows.select(key).distinct())

@@ -37,11 +37,13 @@ SELECT * FROM points QUALIFY row_number() OVER (PARTITION BY request_id, bucket
 CHART_REQUEST_OUTCOMES = """
 WITH asked AS (
     SELECT *, (SELECT count(*) FROM stored_bars bar
-               WHERE bar.symbol = request.symbol AND timestamp BETWEEN range_from AND range_to) AS held
+               WHERE bar.symbol = request.symbol AND timestamp BETWEEN range_from AND range_to
+                 AND (panel = 'candles' OR panel = 'ma' AND timestamp >= '2020-01-01')) AS held
     FROM (SELECT DISTINCT * FROM chart_requests) request
 )
 SELECT requested_at::DATE AS request_date, panel,
-       CASE WHEN symbol IS NULL OR range_from IS NULL OR range_to IS NULL THEN 'incomplete'
+       CASE WHEN panel IS NULL OR panel NOT IN ('ma', 'candles') THEN 'unknown_panel'
+            WHEN symbol IS NULL OR range_from IS NULL OR range_to IS NULL THEN 'incomplete'
             WHEN range_from > range_to THEN 'reversed'
             WHEN symbol NOT IN (SELECT symbol FROM stored_bars) THEN 'unknown_symbol'
             WHEN held = 0 THEN 'empty_range' ELSE 'served' END AS outcome,

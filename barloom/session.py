@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins to per-symbol tables carry no broadcast hint. Spark broadcasts such a table when it
-    # measures it as small; otherwise it must split the busiest symbol's side of the join, even
-    # where that costs another shuffle.
+    # Joins to per-symbol tables carry no broadcast hint. Where such a table is too large to broadcast,
+    # Spark must split the busiest symbol's side, even at the cost of another shuffle. It does so only
+    # if both sides come straight from a shuffle, which `selection.per_symbol` sees to.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -18,6 +18,12 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, so Spark must not fuse a stage into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # No stream may forget its state, so that has to live on disk instead of on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 STARTUP_SETTINGS = {
@@ -25,12 +31,6 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python line of every expression slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # No stream may forget its state, so that has to live on disk instead of on the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
