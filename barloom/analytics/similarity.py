@@ -1,18 +1,21 @@
 """Each symbol's most similar others in the whole market, without comparing all pairs.
 
-Symbols are filed under the nearest of some centres, and each searches only its nearest few cells
+Symbols are filed under the nearest of about root n centres, and each searches only its nearest few cells
 (an inverted file). How many is not guessed: a sample of symbols is also searched exhaustively, and
 the effort is raised, up to an exact search if need be, until the sample loses little enough.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +26,9 @@ from barloom.sources.scratch import materialize
 # A crowded cell is split into blocks of about this many members, the most that one task compares with.
 BLOCK_MEMBERS = 2_048
 
-# These three bound what is collected, and what is sent to the tasks, for any size of market.
-MAX_CENTRES = 2_048
-SAMPLES_PER_CENTRE = 16
-AUDITED_SYMBOLS = 256
+# The driver and each task hold the centres and the audited symbols. Both grow with the root of the market's size.
+AUDITED_SYMBOLS, AUDITED_PER_CENTRE = 256, 1
 
-_CELLS_PER_BLOCK = 8
 _CENTRE_ITERATIONS = 5
 _SEARCHERS_AT_A_TIME = 1_024
 
@@ -51,10 +51,9 @@ def similar_symbols(
     vectors = ticketed.mapInArrow(
         partial(_unit_vectors, first or 0, last or 0), "symbol STRING, ticket BIGINT, vector ARRAY<DOUBLE>"
     )
-    if count <= block_members:
-        tiles = vectors.selectExpr("symbol", "vector", "0L AS tile", "true AS searches", "true AS is_member")
-    else:
-        tiles = _tiles(materialize(vectors), count, neighbours, shortfall, block_members)
+    if not count:
+        return histories.selectExpr("symbol", "0 AS rank", "symbol AS neighbour", "0D AS similarity")
+    tiles = _tiles(materialize(vectors), count, neighbours, shortfall, block_members)
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, neighbours)
@@ -83,10 +82,8 @@ class _Cells:
 
 def _tiles(vectors: DataFrame, count: int, neighbours: int, shortfall: float, block_members: int) -> DataFrame:
     """Every symbol as a member of its own block, and as a searcher in the blocks that it has to visit."""
-    wanted = min(MAX_CENTRES, _CELLS_PER_BLOCK * count // block_members)
-    sample = vectors.sample(min(1.0, max(SAMPLES_PER_CENTRE * wanted, 2 * AUDITED_SYMBOLS) / count), seed=0).toArrow()
-    sample = sample.sort_by("ticket")
-    centres = _fit_centres(_matrix(sample), wanted)
+    centres = _fit_centres(vectors, math.isqrt(count) + 1)
+    audited = vectors.orderBy("ticket").limit(AUDITED_SYMBOLS + AUDITED_PER_CENTRE * len(centres)).toArrow()
 
     def file_under_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +96,7 @@ def _tiles(vectors: DataFrame, count: int, neighbours: int, shortfall: float, bl
     for cell, size in filed.groupBy("cell").count().collect():
         cells.sizes[cell] = size
 
-    effort = _sufficient_effort(filed, cells, sample.slice(0, AUDITED_SYMBOLS), neighbours, shortfall)
+    effort = _sufficient_effort(filed, cells, audited, neighbours, shortfall)
     visits = filed.mapInArrow(
         partial(_visits, cells, effort, neighbours),
         "symbol STRING, vector ARRAY<DOUBLE>, ticket BIGINT, cell BIGINT, block BIGINT, searches BOOLEAN",
@@ -109,7 +106,7 @@ def _tiles(vectors: DataFrame, count: int, neighbours: int, shortfall: float, bl
     visits = materialize(visits)
     demand = visits.where("searches").groupBy(*block).agg(F.expr(f"count(*) DIV {4 * block_members} + 1 AS shares"))
     shares = "explode(IF(searches, array(pmod(xxhash64(ticket), shares)), sequence(0, shares - 1))) AS share"
-    return visits.join(demand, block).selectExpr("*", shares).selectExpr(
+    return visits.join(materialize(demand), block).selectExpr("*", shares).selectExpr(
         "symbol", "vector", "xxhash64(cell, block, share) AS tile", "searches", "NOT searches AS is_member"
     )
 
@@ -198,15 +195,11 @@ def _unit_vectors(first: int, last: int, batches: Iterator[pa.RecordBatch]) -> I
         yield batch.select(["symbol", "ticket"]).append_column("vector", matrix_rows(vectors))
 
 
-def _fit_centres(sample: np.ndarray, wanted: int) -> np.ndarray:
-    """Spherical k-means on a sample in random order. Rough centres do, as the audit makes up for them."""
-    centres = sample[:wanted]
-    for _ in range(_CENTRE_ITERATIONS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, np.argmax(sample @ centres.T, axis=1), sample)
-        lengths = np.linalg.norm(sums, axis=1)
-        centres = sums[lengths > 0] / lengths[lengths > 0, None]
-    return centres
+def _fit_centres(vectors: DataFrame, wanted: int) -> np.ndarray:
+    """The directions of k-means centres of all vectors. Rough centres do, as the audit makes up for them."""
+    k_means = KMeans(k=wanted, initMode="random", maxIter=_CENTRE_ITERATIONS, seed=0)
+    centres = np.array(k_means.fit(vectors.select(array_to_vector("vector").alias("features"))).clusterCenters())
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
