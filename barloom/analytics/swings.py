@@ -5,6 +5,7 @@ slices of a long series in parallel, each is first boiled down to a digest that
 the slice itself would. Walking the digests gives every slice its true starting state.
 
 A step of the walk is `(time, close, seek)`: an ordinary bar if `seek` is 0, else a state to adopt.
+Bars are never visited one by one: each leg is searched with running extremes over ever longer stretches.
 """
 
 from __future__ import annotations
@@ -14,17 +15,22 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barloom.analytics.closes import usable_closes
 from barloom.operators.series import Series
 from barloom.operators.slicing import SLICE
-from barloom.operators.workers import record_batches, ship_with_tasks, tuples
+from barloom.operators.workers import record_batches, ship_with_tasks
 from barloom.sources.scratch import materialize
 
 PEAK, TROUGH = 1, -1
 
+_FIRST_STRETCH = 128
+
 _STEP = {"symbol": "STRING", "slice": "BIGINT", "time": "BIGINT", "close": "DOUBLE", "seek": "BIGINT"}
 _SWING = {"symbol": "STRING", "time": "BIGINT", "close": "DOUBLE", "kind": "BIGINT", "confirmed": "BIGINT"}
 
@@ -57,18 +63,38 @@ def find_swings(bars: DataFrame, reversal: float = 0.125) -> DataFrame:
     )
 
 
+class _Slice(NamedTuple):
+    symbol: str
+    number: int
+    times: np.ndarray
+    closes: np.ndarray
+    seeks: np.ndarray
+
+
 def _walk(steps: DataFrame, group: list[str], visit: Callable, columns: dict[str, str]) -> DataFrame:
-    """Stream each group's steps through `visit` in time order, never holding a group in memory."""
+    """Hand each group's slices to `visit` in time order, holding one slice in memory at a time."""
     leading = itemgetter(*range(len(group)))
 
     def task(batches):
-        results = (row for _, rows in groupby(tuples(batches), leading) for row in visit(rows))
+        results = (row for _, slices in groupby(_slices(batches), leading) for row in visit(slices))
         return record_batches(results, list(columns))
 
     ordered = steps.repartition(*group).sortWithinPartitions("symbol", "slice", "time")
     return ordered.mapInArrow(task, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[_Slice]:
+    def parts() -> Iterator[_Slice]:
+        for batch in batches:
+            symbols, numbers = batch["symbol"].dictionary_encode().indices.to_numpy(), batch["slice"].to_numpy()
+            starts = np.flatnonzero(np.diff(symbols, prepend=-1) | np.diff(numbers, prepend=0))
+            steps = (np.split(batch[name].to_numpy(), starts[1:]) for name in ("time", "close", "seek"))
+            yield from map(_Slice, batch["symbol"].take(starts).to_pylist(), numbers[starts].tolist(), *steps)
+
+    for key, pieces in groupby(parts(), itemgetter(0, 1)):
+        yield _Slice(*key, *map(np.concatenate, zip(*(piece[2:] for piece in pieces))))
+
+
 @dataclass
 class _Walker:
     reversal: float
@@ -76,59 +102,71 @@ class _Walker:
     close: float = 0.0
     seek: int = PEAK
 
-    def step(self, time: int, close: float, seek: int) -> tuple[int, float, int] | None:
-        """Advance by one step, and return the time, close and kind of the swing that it confirms, if any."""
-        if seek:
-            self.time, self.close, self.seek = time, close, seek
-        elif (close - self.close) * self.seek > 0:
-            self.time, self.close = time, close
-        elif (close - self.close * (1 - self.seek * self.reversal)) * self.seek <= 0:
-            swing = self.time, self.close, self.seek
-            self.time, self.close, self.seek = time, close, -self.seek
-            return swing
-        return None
-
-
-def _swings(reversal: float, steps: Iterable[tuple]) -> Iterator[tuple]:
-    walker = _Walker(reversal)
-    for symbol, _, time, close, seek in steps:
-        if swing := walker.step(time, close, seek):
-            yield symbol, *swing, time
-
-
-def _starting_states(reversal: float, digests: Iterable[tuple]) -> Iterator[tuple]:
+    def take(self, steps: _Slice) -> list[tuple[int, float, int, int]]:
+        """Advance over all steps, and return the time, close, kind and time of confirmation of each swing."""
+        swings, start = [], 0
+        for state in np.flatnonzero(steps.seeks):
+            swings += self.walk(steps.times[start:state], steps.closes[start:state])
+            self.time, self.close, self.seek = steps.times[state], steps.closes[state], int(steps.seeks[state])
+            start = state + 1
+        return swings + self.walk(steps.times[start:], steps.closes[start:])
+
+    def walk(self, times: np.ndarray, closes: np.ndarray) -> list[tuple[int, float, int, int]]:
+        """`take` for ordinary bars. Signed closes make a trough a peak."""
+        swings, at, stretch = [], 0, _FIRST_STRETCH
+        while at < len(closes):
+            signed, candidate = self.seek * closes[at : at + stretch], self.seek * self.close
+            extremes = np.maximum(np.maximum.accumulate(signed), candidate)
+            calm = _leading_false(signed <= extremes * (1 - self.seek * self.reversal))
+            if calm and extremes[calm - 1] > candidate:
+                best = at + signed[:calm].argmax()
+                self.time, self.close = times[best], closes[best]
+            at, stretch = at + calm, 2 * stretch
+            if calm < len(signed):
+                swings.append((self.time, self.close, self.seek, times[at]))
+                self.time, self.close, self.seek = times[at], closes[at], -self.seek
+                at, stretch = at + 1, _FIRST_STRETCH
+        return swings
+
+
+def _leading_false(flags: np.ndarray) -> int:
+    first = int(flags.argmax())
+    return first if flags[first] else len(flags)
+
+
+def _swings(reversal: float, slices: Iterable[_Slice]) -> Iterator[tuple]:
+    return ((steps.symbol, *swing) for steps in slices for swing in _Walker(reversal).take(steps))
+
+
+def _starting_states(reversal: float, digests: Iterable[_Slice]) -> Iterator[tuple]:
     """The state after each slice, as the first step of the next."""
     walker = _Walker(reversal)
-    for (symbol, number), steps in groupby(digests, itemgetter(0, 1)):
-        for _, _, time, close, seek in steps:
-            walker.step(time, close, seek)
-        yield symbol, number + 1, walker.time, walker.close, walker.seek
+    for digest in digests:
+        walker.take(digest)
+        yield digest.symbol, digest.number + 1, walker.time, walker.close, walker.seek
 
 
-def _digest(reversal: float, steps: Iterator[tuple]) -> Iterator[tuple]:
+def _digest(reversal: float, slices: Iterable[_Slice]) -> Iterator[tuple]:
     """A few steps that have the effect of all the slice's bars.
 
-    Within a stretch too narrow to reverse in, only its lowest and highest bar can matter. And a bar
-    from which an earlier one lies a full reversal down becomes the candidate peak whatever the state
-    was. From there on the walk is known, and only its outcome is kept.
+    A bar from which an earlier one lies a full reversal down becomes the candidate peak whatever the state
+    was. From there on the walk is known, and only its outcome is kept. Without such a bar the slice is cut
+    into stretches too narrow to reverse in, of which only the lowest and highest bar can matter.
     """
-    low = high = floor = next(steps)
-    time_of, close_of = itemgetter(2), itemgetter(3)
-    for step in steps:
-        symbol, number, time, close, _ = step
-        if close_of(floor) <= close * (1 - reversal):
-            walker = _Walker(reversal, time, close, PEAK)
-            for _, _, time, close, seek in steps:
-                walker.step(time, close, seek)
+    for symbol, number, times, closes, _ in slices:
+        known = _leading_false(np.minimum.accumulate(closes) <= closes * (1 - reversal))
+        if known < len(closes):
+            walker = _Walker(reversal, times[known], closes[known], PEAK)
+            walker.walk(times[known:], closes[known:])
             yield symbol, number, walker.time, walker.close, walker.seek
-            return
-        floor = min(floor, step, key=close_of)
-        lower, higher = min(low, step, key=close_of), max(high, step, key=close_of)
-        if close_of(higher) >= close_of(lower) * (1 + reversal):
-            yield from sorted({low, high}, key=time_of)
-            lower = higher = step
-        low, high = lower, higher
-    yield from sorted({low, high}, key=time_of)
+            continue
+        start = 0
+        while start < len(closes):
+            rest = closes[start:]
+            narrow = rest[: _leading_false(np.maximum.accumulate(rest) >= np.minimum.accumulate(rest) * (1 + reversal))]
+            for at in sorted({start + narrow.argmin(), start + narrow.argmax()}):
+                yield symbol, number, times[at], closes[at], 0
+            start += len(narrow)
 
 
 ship_with_tasks(__name__)
