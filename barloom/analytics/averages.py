@@ -60,15 +60,18 @@ def average_rows_between(bars: DataFrame, start: Moment, end: Moment) -> DataFra
 
 
 def blanked_spans(bars: DataFrame) -> DataFrame:
-    """The stretches of bars whose longest average is 0 because its window holds one or more `holes` in the closes."""
+    """The stretches of bars whose longest average is 0 because a close in its window is missing.
+
+    The warm-up, where that average is 0 anyway, doesn't count. `holes` are the stretch's own bars without a close.
+    """
     series = Series.split(bars.select(*BAR_KEY, finite("close").isNull().alias("is_hole")), before=REACH + 1)
     latest_hole = F.max(F.when(F.col("is_hole"), F.col("_row")))
     series = series.with_columns(_row=F.row_number().over(series.window))
     series = series.with_columns(
         _since=F.col("_row") - latest_hole.over(series.window.rowsBetween(Window.unboundedPreceding, -1))
     )
-    opens = f"is_hole AND coalesce(_since > {REACH + 1}, true)"
-    blanked = series.where(f"is_hole OR _since <= {REACH}")
+    opens = f"_row = {REACH + 1} OR is_hole AND coalesce(_since > {REACH + 1}, true)"
+    blanked = series.where(f"_row > {REACH} AND (is_hole OR _since <= {REACH})")
     labelled = blanked.running(span_start=greatest(F.expr(f"IF({opens}, timestamp, NULL)"))).to_frame()
     return labelled.groupBy("symbol", "span_start").agg(
         F.max("timestamp").alias("span_end"), F.count("*").alias("bars"), F.count_if("is_hole").alias("holes")

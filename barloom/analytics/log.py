@@ -53,7 +53,7 @@ def _typed_fields(messages: DataFrame) -> DataFrame:
     a leading `s` before parsing, and a value's first character then tells its type.
     """
     marked = F.when(~F.col("is_standard"), F.regexp_replace(body_text(), _JSON_STRING, '"s$1'))
-    bodies = with_json_object(messages, "body", marked, "MAP<STRING, STRING>").selectExpr(
+    bodies = with_json_object(messages, "body", marked, "MAP<STRING, STRING>", non_finite="0").selectExpr(
         "timestamp", "IF(is_standard, array(NULL), map_keys(body)) AS names", "map_values(body) AS texts"
     )
     # A name given twice counts with its last value only.

@@ -3,8 +3,10 @@
 An invalid message has the first of these reasons that applies:
 
 * `malformed`: the body is not exactly one JSON object in UTF-8. Bare NaN and Infinity are allowed.
-* `bad_key`: the symbol is missing or empty, or the timestamp is not a real, full date.
-* `bad_number`: a measure is neither missing, a number nor a string holding just a number.
+* `bad_key`: the symbol is missing, empty or neither a string nor a finite number, or the timestamp is not a
+  real, full date.
+* `bad_number`: a measure is neither missing, a number nor a string holding just a number as JSON writes
+  them, which "+5", ".5" and "007" aren't.
 """
 
 from __future__ import annotations
@@ -22,12 +24,13 @@ REASONS = ("malformed", "bad_key", "bad_number")
 
 # Every field is read as text, so that a quoted number survives and a bad one can be named.
 _TEXT_FIELDS = "STRUCT<" + ", ".join(f"{name}: STRING" for name in BAR_COLUMNS) + ">"
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Up to the next NaN or Infinity outside a string. Spark's own option for them would also let +INF and the like in.
+_BARE_NON_FINITE = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"NI-]++|-(?!I))*+)(?:NaN|-?Infinity)'
 
 _JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _TIMESTAMP = r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?\z"
-# Spark hands over a bare NaN or Infinity with quotes around it.
-_NUMBER = rf'^(?:{_JSON_NUMBER}|("?)(?:NaN|-?Infinity)\1)\z'
+_NUMBER = rf"^(?:{_JSON_NUMBER}|NaN|-?Infinity)\z"
 
 # The layout that the feeds write: the seven fields in order, no escapes, no zone and no quoted numbers.
 # Bytes that aren't UTF-8 reach the pattern as U+FFFD, so it rules those out too.
@@ -54,15 +57,18 @@ def has_feed_layout() -> Column:
     return F.col("value").cast("string").rlike(_FEED_LAYOUT)
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str, non_finite: str = "null") -> DataFrame:
     """Add `text` parsed as a struct or map, or null unless it is one JSON object and nothing more.
 
+    A bare NaN or Infinity is read as the JSON value `non_finite`.
+
     `from_json` stops after the first value and would overlook whatever follows it. The text is
     therefore parsed inside an array that ends with a marker no sender can know: it was a single
     object exactly when the marker comes back as the second and last element.
     """
     marker = uuid.uuid4().hex
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"symbol":"{marker}"}}]'))
+    strict = F.regexp_replace(text, _BARE_NON_FINITE, f"$1 {non_finite} ")
+    wrapped = F.concat(F.lit("["), strict, F.lit(f',{{"symbol":"{marker}"}}]'))
     parsed = _evaluated_once(rows, _parsed=F.from_json(wrapped, f"ARRAY<{object_type}>", _JSON_OPTIONS))
     whole = f"CASE WHEN size(_parsed) = 2 THEN IF(_parsed[1]['symbol'] = '{marker}', _parsed[0], NULL) END"
     return parsed.withColumn(name, F.expr(whole)).drop("_parsed")
@@ -129,7 +135,12 @@ def _field_texts(messages: DataFrame) -> DataFrame:
         f"IF(usual, substring_index(substr(pieces[{open_piece + 2 * at}], 2), '{end}', 1), fields.{name}) AS {name}"
         for at, (name, end) in enumerate(zip(MEASURES, ",,,,}"))
     )
-    symbol = f"IF(usual, pieces[{symbol_piece}], fields.symbol) AS symbol_text"
+    # Read as text, an array, object or boolean looks like a string, so such a symbol's JSON type is looked up.
+    body = f"try_parse_json(regexp_replace(STRING(value), r'{_BARE_NON_FINITE}', '$1null'))"
+    symbol = (
+        f"CASE WHEN usual THEN pieces[{symbol_piece}] WHEN fields.symbol NOT RLIKE r'^([\\[{{]|true$|false$)' "
+        f"OR schema_of_variant(try_variant_get({body}, '$.symbol')) = 'STRING' THEN fields.symbol END AS symbol_text"
+    )
     return cut.selectExpr(*MESSAGE_ORDER, "value", "fields", "usual", symbol, f"{zoned} AS time_text", *numbers)
 
 

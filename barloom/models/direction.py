@@ -29,6 +29,8 @@ FEATURES = {
     },
 }
 
+MAX_ITERATIONS = 25
+
 _MIN_PROBABILITY = 1e-6
 _ROC_STEPS = 10_000
 
@@ -48,21 +50,27 @@ def examples(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     )
 
 
-def fit(training: DataFrame, location: str) -> None:
-    """Fit the model and save it. The penalty fades as examples grow in number, and keeps a tiny market modest."""
-    count = training.count()
-    if not count:
-        raise ValueError("there are no examples to train on")
-    regression = LogisticRegression(family="binomial", regParam=10 / count, maxIter=25, tol=1e-5)
-    model = regression.fit(_assembled(training.withColumn("label", F.col("went_up").cast("double"))))
+def fit(training: DataFrame, location: str, max_iterations: int = MAX_ITERATIONS) -> bool:
+    """Fit and save the model, or without examples the baseline of one half, and return whether the fit converged.
+
+    The penalty fades as examples grow in number, and keeps a tiny market modest.
+    """
+    count, model = training.count(), None
+    if count:
+        regression = LogisticRegression(family="binomial", regParam=10 / count, maxIter=max_iterations, tol=1e-5)
+        model = regression.fit(_assembled(training.withColumn("label", F.col("went_up").cast("double"))))
     save_model(training.sparkSession, location, model)
+    return model is None or model.summary.totalIterations < max_iterations
 
 
 def score(rows: DataFrame, location: str) -> DataFrame:
     """`p_up` for each example, from the saved model."""
-    scored = LogisticRegressionModel.load(model_path(rows.sparkSession, location)).transform(_assembled(rows))
-    p_up = F.least(F.greatest(vector_to_array("probability")[1], F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
-    return scored.select("symbol", "session_date", "went_up", p_up.alias("p_up"))
+    p_up = F.lit(0.5)
+    if path := model_path(rows.sparkSession, location):
+        rows = LogisticRegressionModel.load(path).transform(_assembled(rows))
+        p_up = vector_to_array("probability")[1]
+    p_up = F.least(F.greatest(p_up, F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
+    return rows.select("symbol", "session_date", "went_up", p_up.alias("p_up"))
 
 
 def evaluate(scored: DataFrame) -> dict[str, float | None]:
@@ -83,12 +91,14 @@ def evaluate(scored: DataFrame) -> dict[str, float | None]:
     return metrics.first().asDict()
 
 
-def train_and_test(bars: DataFrame, trading_days: DataFrame, test_from: date, location: str) -> DataFrame:
+def train_and_test(
+    bars: DataFrame, trading_days: DataFrame, test_from: date, location: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Fit on outcomes before `test_from`, save the model and its test metrics, and score the days from then on."""
     rows = materialize(examples(bars, trading_days))
-    fit(rows.where(F.col("next_date") < test_from), location)
+    converged = fit(rows.where(F.col("next_date") < test_from), location, max_iterations)
     scored = score(rows.where(F.col("session_date") >= test_from), location)
-    report_metrics(bars.sparkSession, location, evaluate(scored))
+    report_metrics(bars.sparkSession, location, {**evaluate(scored), "converged": converged})
     return scored
 
 

@@ -8,6 +8,7 @@ the next parameters follow. Labels use a symbol's whole history: they describe a
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -27,6 +28,8 @@ from barloom.sources.editions import Editions
 from barloom.sources.files import Folder
 from barloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 REGIMES = ("calm", "trending", "turbulent")
 
 # Each is relative to the symbol's own history, so that large and small symbols share one model.
@@ -103,6 +106,8 @@ def fit(histories: DataFrame, max_iterations: int = 15, tolerance: float = 2e-3)
         if likelihood - previous < tolerance:
             break
         previous = likelihood
+    else:
+        log.warning("the regimes had not settled after %d iterations", max_iterations)
     # States may have traded places: the most volatile is turbulent, and the straighter of the others trending.
     turbulent = int(model.means[:, 0].argmax())
     order = [*sorted({0, 1, 2} - {turbulent}, key=lambda state: model.means[state, 1]), turbulent]

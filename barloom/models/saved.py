@@ -13,22 +13,30 @@ from barloom.sources.editions import Editions
 from barloom.sources.files import Folder
 
 METRICS_FILE = "metrics.json"
+BASELINE_FILE = "baseline"
 
 log = logging.getLogger(__name__)
 
 
-def save_model(spark: SparkSession, location: str, model: MLWritable) -> None:
+def save_model(spark: SparkSession, location: str, model: MLWritable | None) -> None:
+    """Without a model, the edition says that the job's baseline stands in for one."""
     with Editions(spark, location).new() as edition:
-        model.save(f"{edition}/model")
+        if model is None:
+            log.warning("there are no examples to train on, so %s holds the baseline", edition)
+            Folder(spark, edition).write_text(BASELINE_FILE, "")
+        else:
+            model.save(f"{edition}/model")
 
 
-def model_path(spark: SparkSession, location: str) -> str:
-    """Where to load the newest model from."""
-    return f"{Editions(spark, location).current()}/model"
+def model_path(spark: SparkSession, location: str) -> str | None:
+    """Where to load the newest model from, or None if that is the baseline."""
+    edition = Editions(spark, location).current()
+    return None if Folder(spark, f"{edition}/{BASELINE_FILE}").exists() else f"{edition}/model"
 
 
 def report_metrics(spark: SparkSession, location: str, metrics: Mapping[str, float | None]) -> None:
     edition = Editions(spark, location).current()
+    metrics = {**metrics, "is_baseline": model_path(spark, location) is None}
     log.info("test metrics of the model in %s: %s", edition, dict(metrics))
     Folder(spark, edition).write_text(METRICS_FILE, json.dumps(dict(metrics), indent=2))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from barloom.sources.scratch import materialize
 
 FEATURES = ("mean_return", "volatility", "log_volume")
 
+log = logging.getLogger(__name__)
+
 
 def symbol_features(bars: DataFrame, trading_days: DataFrame, min_days: int = 30) -> DataFrame:
     """The `FEATURES` of each symbol with at least `min_days` daily returns."""
@@ -26,7 +30,9 @@ def symbol_features(bars: DataFrame, trading_days: DataFrame, min_days: int = 30
     return established.join(volumes, "symbol", "left").fillna(0.0, ["log_volume"])
 
 
-def segment_symbols(bars: DataFrame, trading_days: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
+def segment_symbols(
+    bars: DataFrame, trading_days: DataFrame, segments: int = 5, seed: int = 7, max_iterations: int = 30
+) -> DataFrame:
     """Each symbol's features and its `cluster`. Every feature is standardised first, so that all weigh the same."""
     features = materialize(symbol_features(bars, trading_days))
     moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
@@ -35,5 +41,7 @@ def segment_symbols(bars: DataFrame, trading_days: DataFrame, segments: int = 5,
         return features.withColumn("cluster", F.lit(0))
     standardised = [(F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(FEATURES, scales)]
     points = features.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=0.01, predictionCol="cluster").fit(points)
+    if model.summary.numIter >= max_iterations:
+        log.warning("the segments were still moving after %d iterations", max_iterations)
     return model.transform(points).drop("features")

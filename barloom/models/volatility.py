@@ -54,19 +54,20 @@ def examples(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame, location: str) -> None:
-    """Fit the model and save it. The normal equations take one pass; the slight penalty keeps them solvable."""
-    if training.isEmpty():
-        raise ValueError("there are no examples to train on")
+    """Fit and save the model, or without examples the baseline that next week will be like the last.
+
+    The normal equations take one pass; the slight penalty keeps them solvable.
+    """
     regression = LinearRegression(labelCol="realised_rms", solver="normal", regParam=1e-5)
-    save_model(training.sparkSession, location, regression.fit(_assembled(training)))
+    save_model(training.sparkSession, location, None if training.isEmpty() else regression.fit(_assembled(training)))
 
 
 def score(rows: DataFrame, location: str) -> DataFrame:
     """The `forecast` for each example, from the saved model."""
-    scored = LinearRegressionModel.load(model_path(rows.sparkSession, location)).transform(_assembled(rows))
-    return scored.selectExpr(
-        "symbol", "session_date", "past_rms", "realised_rms", "greatest(prediction, 0) AS forecast"
-    )
+    forecast = F.col("past_rms")
+    if path := model_path(rows.sparkSession, location):
+        rows, forecast = LinearRegressionModel.load(path).transform(_assembled(rows)), F.expr("greatest(prediction, 0)")
+    return rows.select("symbol", "session_date", "past_rms", "realised_rms", forecast.alias("forecast"))
 
 
 def evaluate(scored: DataFrame) -> dict[str, float | None]:

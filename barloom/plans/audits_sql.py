@@ -179,7 +179,7 @@ FROM numbered WHERE close IS NOT NULL GROUP BY symbol, close, run HAVING bars >=
 BLANKED_AVERAGE_SPANS = f"""
 WITH {FINITE_BARS},
 marked AS (
-    SELECT *, bool_or(close IS NULL) OVER {last_rows(60)} AS blanked
+    SELECT *, bool_or(close IS NULL) OVER {last_rows(60)} AND row_number() OVER ({BY_TIME}) >= 60 AS blanked
     FROM finite_bars WHERE {TRACKED} AND timestamp >= '2020-01-01'
 ),
 numbered AS (SELECT *, count(*) FILTER (NOT blanked) OVER ({BY_TIME}) AS span FROM marked)

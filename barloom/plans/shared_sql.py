@@ -28,7 +28,8 @@ decoded AS (
     SELECT "partition", "offset", recorded_at, value, symbol, timestamp,
            numbers[1] AS open, numbers[2] AS high, numbers[3] AS low, numbers[4] AS close, numbers[5] AS volume,
            CASE WHEN body IS NULL THEN 'malformed'
-                WHEN symbol IS NULL OR symbol = '' OR timestamp IS NULL THEN 'bad_key'
+                WHEN symbol IS NULL OR symbol = '' OR timestamp IS NULL
+                    OR json_type(body, 'symbol') IN ('ARRAY', 'OBJECT', 'BOOLEAN') THEN 'bad_key'
                 WHEN list_bool_or([NOT regexp_full_match(t, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|NaN|-?Infinity')
                     FOR t IN texts])
                 THEN 'bad_number' END AS reason
