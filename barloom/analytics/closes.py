@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.measures import is_positive
-from barloom.functions.times import utc_date, utc_month
+from barloom.functions.times import day_start, utc_date, utc_month
 from barloom.schemas import BAR_KEY
 
 # A one-day move beyond this is taken for a split or a typing error, not a return.
@@ -65,3 +65,9 @@ def return_histories(returns: DataFrame, min_days: int) -> DataFrame:
     return gathered.where(f"size(path) >= {min_days}").selectExpr(
         "symbol", "BIGINT(size(path)) AS days", "path.session AS sessions", "path.daily_return AS returns"
     )
+
+
+def last_closes_by_day(bars: DataFrame) -> DataFrame:
+    """The `timestamp` and `close` of each symbol's last usable close on each `day`, trading day or not."""
+    days = usable_closes(bars).groupBy("symbol", day_start().alias("day"))
+    return days.agg(F.max("timestamp").alias("timestamp"), F.max_by("close", "timestamp").alias("close"))

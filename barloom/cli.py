@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from barloom.jobs.exports import export_bars, export_candles
 from barloom.jobs.feeds import Feed, land_downloads, publish, publish_repairs
 from barloom.jobs.loads import apply_patches, load_vendor_bars
 from barloom.jobs.pipeline import run_pipeline
-from barloom.jobs.quarantine import Tally, quarantine
+from barloom.jobs.quarantine import quarantine
 from barloom.operators.selection import Symbols
 from barloom.plans.catalog import available_queries
 from barloom.session import build_session
@@ -36,6 +37,8 @@ from barloom.streaming.monitoring import maintain_feed_bursts, maintain_ingest_m
 from barloom.streaming.quotes import maintain_quote_board, raise_price_alerts
 from barloom.streaming.runner import StreamRun
 
+_TABLE = "{table}"
+
 _TOPIC_STREAMS = {
     "archive": archive_messages,
     "distinct-versions": pass_on_new_versions,
@@ -52,9 +55,20 @@ class Context:
         self.spark = spark
         self.options = options
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, self.options.namespace)
+        warehouse = Warehouse(self.spark, self.options.warehouse, self.options.namespace)
+        return warehouse.create().create_views(self.options.namespace) if self.options.register else warehouse
+
+    def writing(self, *tables: str) -> Warehouse:
+        """The warehouse, with the tables that a command writes mirrored if that was asked for."""
+        given = dict(self.options.mirror_option)
+        if self.options.mirror and len(tables) > 1 and not any(_TABLE in value for value in given.values()):
+            raise SystemExit(f"this command writes {' and '.join(tables)}, so a --mirror-option must contain {_TABLE}")
+        for table in tables if self.options.mirror else ():
+            options = {name: value.replace(_TABLE, table) for name, value in given.items()}
+            self.warehouse.mirror(table, ExternalTable(self.options.mirror, options))
+        return self.warehouse
 
     @property
     def topic(self) -> Topic:
@@ -85,10 +99,6 @@ class Context:
         reader = self.spark.read.schema(schema).format(self.options.format)
         return reader.options(header=True, enforceSchema=False, mode="FAILFAST").load(location)
 
-    def mirror(self, written: DataFrame) -> None:
-        if self.options.mirror:
-            ExternalTable(self.options.mirror, dict(self.options.mirror_option)).upsert(written)
-
     def deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
@@ -108,56 +118,54 @@ def _download(job: Context) -> None:
 
 def _publish(job: Context) -> None:
     """Publish a feed of vendor bars to the topic."""
-    print(f"{publish(job.feed, job.vendor_bars, job.symbols, job.topic)} messages delivered")
+    print(f"{publish(job.feed, job.vendor_bars, job.symbols, job.topic, job.options.reports)} messages delivered")
 
 
 def _repair(job: Context) -> None:
     """Publish the vendor's newest version of every bar that the bars table lacks or has otherwise."""
-    print(f"{publish_repairs(job.warehouse.bars.bars(), job.vendor_bars, job.symbols, job.topic)} messages delivered")
+    delivered = publish_repairs(job.warehouse.bars.bars(), job.vendor_bars, job.symbols, job.topic, job.options.reports)
+    print(f"{delivered} messages delivered")
 
 
 def _ingest(job: Context) -> None:
     """Stream the topic into the bars table."""
-    topic, warehouse, run, strict = job.topic, job.warehouse, job.stream_run, job.options.strict
-
-    def mirror(written: DataFrame, _: Tally) -> None:
-        job.mirror(written.select(*schemas.BAR_COLUMNS))
-
-    if job.options.maintain and job.options.mirror:
-        raise SystemExit("--maintain and --mirror can't be combined")
+    topic, run, strict = job.topic, job.stream_run, job.options.strict
+    warehouse = job.writing("bars", "sma") if job.options.maintain == "averages" else job.writing("bars")
     if job.options.maintain == "averages":
         ingest_with_averages(topic, warehouse, job.symbols, run, job.options.start, strict=strict)
     elif job.options.maintain == "weekly-candles":
         ingest_with_weekly_candles(topic, warehouse, run, strict=strict)
     else:
-        ingest(topic, warehouse, run, strict=strict, after_batch=mirror)
+        ingest(topic, warehouse, run, strict=strict)
 
 
 def _averages(job: Context) -> None:
     """Compute the moving averages from the bars table and upsert them."""
-    warehouse, start, end = job.warehouse, job.options.start, job.options.run_time
+    warehouse, start, end = job.writing("sma"), job.options.start, job.options.run_time
     written = refresh_averages(warehouse.bars.bars(start, end), warehouse, job.symbols, start, end)
-    job.mirror(written)
     job.deliver(report_rows_written(written, warehouse))
 
 
 def _pipeline(job: Context) -> None:
     """Run both feeds, the ingest and the averages job in turn."""
-    warehouse, options = job.warehouse, job.options
-    written = run_pipeline(job.vendor_bars, job.symbols, job.topic, warehouse, options.run_date, options.start)
+    warehouse, options = job.writing("bars", "sma"), job.options
+    written = run_pipeline(
+        job.vendor_bars, job.symbols, job.topic, warehouse, options.run_date, options.start, options.reports
+    )
     job.deliver(report_rows_written(written, warehouse))
 
 
 def _load(job: Context) -> None:
     """Load vendor bars straight into the bars table."""
-    print(f"{load_vendor_bars(job.vendor_bars, job.warehouse).count()} bars written")
+    print(f"{load_vendor_bars(job.vendor_bars, job.writing('bars')).count()} bars written")
 
 
 def _patch(job: Context) -> None:
     """Upsert typed corrections into the bars table."""
-    written = apply_patches(job.read(job.options.patches, schemas.PATCHES), job.warehouse)
+    warehouse = job.writing("bars", "sma") if job.options.repair_averages else job.writing("bars")
+    written = apply_patches(job.read(job.options.patches, schemas.PATCHES), warehouse)
     if job.options.repair_averages:
-        repair_averages(written, job.warehouse, job.symbols, job.options.start)
+        repair_averages(written, warehouse, job.symbols, job.options.start)
     print(f"{written.count()} bars written")
 
 
@@ -171,7 +179,7 @@ def _watch(job: Context) -> None:
     """Run one of the streams that derive a table from the topic."""
     topic, warehouse, run = job.topic, job.warehouse, job.stream_run
     if job.options.stream == "alerts":
-        raise_price_alerts(topic, warehouse.bars.bars(), job.symbols, warehouse, run)
+        raise_price_alerts(topic, warehouse.bars.create(), job.symbols, warehouse, run)
     elif job.options.stream == "deliveries":
         if not job.options.reports:
             raise SystemExit("the deliveries stream needs --reports")
@@ -243,6 +251,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     warehouse = group("warehouse")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the tables")
     warehouse.add_argument("--namespace", default="market")
+    warehouse.add_argument("--register", action="store_true", help="keep views <namespace>.bars and .sma in the catalog")
 
     topic = group("topic")
     topic.add_argument("--topic", required=True, help="message folder, or topic name with --kafka")
@@ -263,7 +272,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
 
     mirror = group("mirror")
     mirror.add_argument("--mirror", metavar="FORMAT", help="also write the rows to a store through this connector")
-    _add_pairs(mirror, "--mirror-option", "an option of that connector")
+    _add_pairs(mirror, "--mirror-option", f"an option of that connector; {_TABLE} stands for bars or sma")
 
     output = group("output")
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
@@ -273,6 +282,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     group("run_date").add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today in UTC")
     group("feed").add_argument("feed", choices=["history", "recent"])
     group("vendor").add_argument("--vendor", required=True, help="location of the vendor's downloads")
+    group("reports").add_argument("--reports", help="folder of delivery reports")
     group("strict").add_argument("--strict", action="store_true", help="fail on any invalid message")
     return groups
 
@@ -294,26 +304,25 @@ def build_parser() -> argparse.ArgumentParser:
     download.add_argument("--client", type=pkgutil.resolve_name, default=yahoo_finance, metavar="MODULE:FUNCTION")
     download.add_argument("--connections", type=int, default=8, help="most requests at a time (%(default)s)")
 
-    command(_publish, "feed", "vendor", "symbols", "run_date", "topic")
-    command(_repair, "vendor", "symbols", "warehouse", "topic")
+    command(_publish, "feed", "vendor", "symbols", "run_date", "topic", "reports")
+    command(_repair, "vendor", "symbols", "warehouse", "topic", "reports")
     command(_ingest, "topic", "warehouse", "stream", "symbols", "strict", "mirror").add_argument(
         "--maintain", choices=["averages", "weekly-candles"], help="also update this table after every batch"
     )
     command(_averages, "warehouse", "symbols", "mirror", "output").add_argument(
         "--run-time", type=as_utc, default=now, help="default: now"
     )
-    command(_pipeline, "vendor", "symbols", "run_date", "topic", "warehouse", "output")
-    command(_load, "vendor", "warehouse")
+    command(_pipeline, "vendor", "symbols", "run_date", "topic", "warehouse", "reports", "mirror", "output")
+    command(_load, "vendor", "warehouse", "mirror")
 
-    patch = command(_patch, "warehouse", "symbols")
+    patch = command(_patch, "warehouse", "symbols", "mirror")
     patch.add_argument("patches", help="location of the patches")
     patch.add_argument("--repair-averages", action="store_true", help="also rewrite the averages that they affect")
 
     command(_validate, "topic", "warehouse", "strict")
 
-    watch = command(_watch, "topic", "warehouse", "stream", "symbols")
+    watch = command(_watch, "topic", "warehouse", "stream", "symbols", "reports")
     watch.add_argument("stream", choices=[*_TOPIC_STREAMS, "alerts", "deliveries"])
-    watch.add_argument("--reports", help="folder of delivery reports")
 
     chart = command(_chart, "warehouse", "output")
     chart.add_argument("panel", choices=["ma", "candles"])

@@ -16,8 +16,10 @@ from barloom.analytics.vendor import normalize
 from barloom.functions.measures import has_key
 from barloom.functions.times import Moment, as_utc, instant
 from barloom.operators.selection import Symbols, only_symbols
+from barloom.operators.series import Series
 from barloom.schemas import BAR_KEY, PRICES
 from barloom.sources.files import Folder
+from barloom.sources.scratch import materialize
 from barloom.sources.topic import Topic
 from barloom.sources.vendor_client import Client, download, yahoo_finance
 
@@ -69,26 +71,57 @@ def land_downloads(
 def feed_bars(feed: Feed, vendor_bars: DataFrame, symbols: Symbols) -> DataFrame:
     """Every landed row that the feed covers, versions and copies included, as a bar with its `sequence`."""
     due = vendor_bars.where((F.col("bar_time") >= instant(feed.start)) & (F.col("bar_time") < instant(feed.end)))
+    bars = normalize(due, "fetch_seq")
     # Numbering the rows at the scan tells copies apart, so that a flood of them can be spread over tasks.
+    # No filter can pass that numbering on its way to the scan, so a list of symbols is applied before it.
+    if not isinstance(symbols, DataFrame):
+        bars, symbols = only_symbols(bars, symbols), None
     sequence = F.struct("fetch_seq", F.monotonically_increasing_id().alias("row"))
-    return only_symbols(normalize(due, "fetch_seq").withColumn("sequence", sequence).drop("fetch_seq"), symbols)
+    return only_symbols(bars.withColumn("sequence", sequence).drop("fetch_seq"), symbols)
 
 
-def publish(feed: Feed, vendor_bars: DataFrame, symbols: Symbols, topic: Topic) -> int:
+def publish(feed: Feed, vendor_bars: DataFrame, symbols: Symbols, topic: Topic, reports: str | None = None) -> int:
     """Send one message per row of the feed, the versions of a bar oldest first, and return how many were delivered.
 
-    A failed write raises. Running again is safe, because the ingest keeps one bar per key.
+    The outcome of each is appended to the folder of delivery `reports`, if given. A failed write raises.
+    Running again is safe, because the ingest keeps one bar per key.
     """
-    return _send(feed.name, feed_bars(feed, vendor_bars, symbols), topic)
+    return _send(feed.name, feed_bars(feed, vendor_bars, symbols), topic, reports)
 
 
-def publish_repairs(bars: DataFrame, vendor_bars: DataFrame, symbols: Symbols, topic: Topic) -> int:
+def publish_repairs(
+    bars: DataFrame, vendor_bars: DataFrame, symbols: Symbols, topic: Topic, reports: str | None = None
+) -> int:
     """Send the vendor's newest version of just those bars that the stored `bars` lack or have otherwise."""
     wanted = bars_to_repair(bars, only_symbols(vendor_bars.where(has_key(time="bar_time")), symbols))
-    return _send("repair", wanted.withColumn("sequence", F.struct(*BAR_KEY)), topic)
-
-
-def _send(feed_name: str, bars: DataFrame, topic: Topic) -> int:
-    delivered = topic.publish(bars)
+    return _send("repair", wanted.withColumn("sequence", F.struct(*BAR_KEY)), topic, reports)
+
+
+def _send(feed_name: str, bars: DataFrame, topic: Topic, reports: str | None) -> int:
+    receipts: list[DataFrame] = []
+    try:
+        delivered = topic.publish(bars, receipts.append if reports else None)
+    except Exception as failure:
+        if reports:
+            unplaced = bars.selectExpr("symbol", "BIGINT(NULL) AS partition", "BIGINT(NULL) AS offset")
+            _report(unplaced, feed_name, reports, f"{type(failure).__name__}: {failure}".splitlines()[0])
+        raise
+    for messages in receipts:
+        _report(messages, feed_name, reports)
     log.info("the %s feed delivered %d messages", feed_name, delivered)
     return delivered
+
+
+def _report(messages: DataFrame, feed_name: str, reports: str, error: str | None = None) -> None:
+    """Readers count equal reports once, so a symbol's reports that lack a place are set a microsecond apart."""
+    rows = materialize(messages.withColumn("row", F.monotonically_increasing_id()))
+    placed, unplaced = rows.where("offset IS NOT NULL"), rows.where("offset IS NULL")
+    numbered = Series.split(unplaced, ["symbol"], ["row"]).numbered("turn").to_frame()
+    placed.unionByName(numbered, allowMissingColumns=True).select(
+        F.expr("timestamp_micros(unix_micros(now()) + coalesce(turn, 0)) AS reported_at"),
+        F.lit(feed_name).alias("feed"),
+        "symbol",
+        "partition",
+        "offset",
+        F.lit(error).cast("string").alias("error"),
+    ).write.parquet(reports, mode="append")

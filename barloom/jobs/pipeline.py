@@ -23,6 +23,7 @@ def run_pipeline(
     warehouse: Warehouse,
     run_date: date,
     start: Moment = HISTORY_START,
+    reports: str | None = None,
 ) -> DataFrame:
     """Publish both feeds, ingest the topic, refresh the averages to the end of `run_date`, and return the rows written.
 
@@ -32,7 +33,7 @@ def run_pipeline(
     warehouse.create()
     history, recent = Feed.history(run_date, start), Feed.recent(run_date)
     for feed in (history, recent):
-        publish(feed, vendor_bars, symbols, topic)
+        publish(feed, vendor_bars, symbols, topic, reports)
     ingest(topic, warehouse)
     end = micros(recent.end) - 1
     return refresh_averages(warehouse.bars.bars(start, end), warehouse, symbols, start, end)

@@ -22,11 +22,12 @@ from pyspark.sql.types import StructType
 from barloom.functions.times import Moment, utc_year, within, year_of
 from barloom.operators.latest import latest_per_key
 from barloom.sources.files import Folder
+from barloom.sources.footprint import EVERYWHERE, PAGE_OPTIONS, Footprint
 
 # A base replaces all commits before it, and a merged commit all changes before it.
 BASE, MERGED, CHANGES = "base", "merged", "changes"
 
-DEFINITION = "_definition"
+DEFINITION, FOLLOWED = "_definition", "_followed"
 
 MAX_CHANGE_COMMITS = 32
 MAX_CHANGE_SHARE = 0.25
@@ -53,6 +54,9 @@ class KeyedTable:
         self.key = list(key)
         self.time = time
         self._partition = ["_year"] if time else []
+        # Called after every upsert with the rows written, and after every upsert or compaction.
+        self.mirrors: list[Callable[[DataFrame], object]] = []
+        self.watchers: list[Callable[[], object]] = []
 
     @cached_property
     def schema(self) -> StructType:
@@ -73,34 +77,56 @@ class KeyedTable:
         return not self._committed()
 
     def read(
-        self, start: Moment | None = None, end: Moment | None = None, narrow: KeyFilter = lambda rows: rows
+        self,
+        start: Moment | None = None,
+        end: Moment | None = None,
+        narrow: KeyFilter = lambda rows: rows,
+        near: Footprint = EVERYWHERE,
     ) -> DataFrame:
-        """The current rows. A time range, both ends included, opens only the years that it covers.
+        """The current rows. A time range, both ends included, or a footprint opens only what it covers.
 
         `narrow` picks rows by their key before versions are merged, which Spark won't do for a join.
         """
         live = self._live()
-        base = narrow(self._scan(live[:1], start, end)).drop("commit")
+        base = narrow(self._scan(live[:1], start, end, near)).drop("commit")
         if len(live) <= 1:
             return base
-        changes = narrow(self._scan(live[1:], start, end))
+        changes = narrow(self._scan(live[1:], start, end, near))
         kept = base.join(changes.select(*self.key), self.key, "left_anti")
         return self._newest(changes, len(live) - 1).unionByName(kept)
 
-    def versions(self, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
+    def versions(self, near: Footprint = EVERYWHERE) -> DataFrame:
         """The current rows and those they replaced since the last compaction, by `commit`, as a plain scan."""
-        return self._scan(self._live(), start, end)
+        return self._scan(self._live(), near=near)
+
+    def files(self) -> list[str]:
+        """The folders that hold `versions`, oldest first and without those of empty writes."""
+        parts = "*/part-*" if self.time else "part-*"
+        filled = (commit for commit in self._live() if self.folder.matches(f"{commit.folder}/{parts}"))
+        return [f"{self.folder.location}/{commit.folder}" for commit in filled]
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or wholly replace rows, which must have distinct keys, and return them as written.
 
-        A column that `rows` lacks is stored as null.
+        A column that `rows` lacks is stored as null. If a mirror fails, so does the job, and running
+        it again writes the same rows to both.
         """
         live = self._live()
-        written = self._commit(rows, CHANGES if live else BASE)
+        commit = self._commit(rows, CHANGES if live else BASE)
         if len(live) >= MAX_CHANGE_COMMITS:
-            self._merge_changes([*live, written])
-        return self._scan([written]).drop("commit")
+            self._merge_changes([*live, commit])
+        written = self._scan([commit]).drop("commit")
+        for mirror in self.mirrors:
+            mirror(written)
+        return written
+
+    def follow(self, source: KeyedTable, derive: Callable[[DataFrame], DataFrame]) -> KeyedTable:
+        """Upsert what `derive` makes of the `versions` that `source` has gained since last time, whoever wrote them."""
+        followed = int(self.create().folder.read_text(FOLLOWED) or 0)
+        if gained := [commit for commit in source._live() if commit.number > followed]:
+            self.upsert(derive(source._scan(gained)))
+            self.folder.write_text(FOLLOWED, str(gained[-1].number))
+        return self
 
     def compact(self) -> None:
         """Rewrite the current rows as one base, clustered by key so that a filter on it skips files."""
@@ -132,7 +158,9 @@ class KeyedTable:
             stored = stored.withColumn("_year", utc_year(self.time))
         writer = stored.sortWithinPartitions(*self._partition, *self.key).write.partitionBy(*self._partition)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder.location}/{commit.folder}")
+        writer.options(**PAGE_OPTIONS).parquet(f"{self.folder.location}/{commit.folder}")
+        for watcher in self.watchers:
+            watcher()
         return commit
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -156,7 +184,9 @@ class KeyedTable:
             live = {BASE: [], MERGED: live[:1], CHANGES: live}[commit.kind] + [commit]
         return live
 
-    def _scan(self, commits: list[Commit], start: Moment | None = None, end: Moment | None = None) -> DataFrame:
+    def _scan(
+        self, commits: list[Commit], start: Moment | None = None, end: Moment | None = None, near: Footprint = EVERYWHERE
+    ) -> DataFrame:
         columns = [*self.schema.names, "commit"]
         if not commits:
             if not self.folder.exists():
@@ -176,4 +206,8 @@ class KeyedTable:
             rows = rows.where(F.col("_year") <= year_of(end))
         if start is not None or end is not None:
             rows = rows.where(within(start, end, self.time))
+        if near.months is not None:
+            rows = rows.where(near.has_year("_year") & near.has_time(self.time))
+        if near.symbols is not None:
+            rows = rows.where(near.has_symbol())
         return rows.select(*columns)

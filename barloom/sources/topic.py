@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from typing import Protocol
 
@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from barloom import schemas
-from barloom.functions.times import micros
+from barloom.functions.times import instant, micros
 from barloom.functions.wire import encode_bar
 from barloom.session import shuffle_partitions
 from barloom.sources.files import Folder
 
 # Bounds a micro-batch, so that a long backlog is committed in steps and a failure repeats only one.
 BATCH_BYTES = 64 << 30
+BATCH_MESSAGES = 100_000_000
 
 # The low bits of `monotonically_increasing_id`, which count the rows of one task.
 _ROW_IN_TASK = (1 << 33) - 1
 
+# Gets the `symbol` of each delivered message, and its `partition` and `offset` where the transport tells them.
+Receipts = Callable[[DataFrame], object]
+
 
 class Topic(Protocol):
     """A partitioned log of messages with the columns of `schemas.MESSAGES`."""
@@ -32,7 +36,7 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """Everything retained and everything to come, from the earliest message on."""
 
-    def publish(self, bars: DataFrame) -> int:
+    def publish(self, bars: DataFrame, receipts: Receipts | None = None) -> int:
         """Send a message for each bar, keyed by its symbol, and return how many were delivered.
 
         The versions of one bar keep the order of their column `sequence`. A failed write raises, and
@@ -80,7 +84,7 @@ class FolderTopic:
         """Add messages that already have their place in the log, as when mirroring another topic."""
         messages.write.mode("append").parquet(self.location)
 
-    def publish(self, bars: DataFrame) -> int:
+    def publish(self, bars: DataFrame, receipts: Receipts | None = None) -> int:
         """Give each task one topic partition and an equal range of `sequence`.
 
         All messages of a call share a record timestamp later than any in the log, so (timestamp,
@@ -102,6 +106,9 @@ class FolderTopic:
             )
             .observe(delivered, F.count("*").alias("messages"))
         )
+        if receipts:
+            landed = self.read().where(F.col("timestamp") == instant(record_time))
+            receipts(landed.selectExpr("STRING(key) AS symbol", "partition", "offset"))
         return delivered.get.get("messages", 0)
 
     def _log_end(self, partitions: int) -> tuple[list[int], int]:
@@ -128,14 +135,16 @@ class KafkaTopic:
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", BATCH_MESSAGES))
 
-    def publish(self, bars: DataFrame) -> int:
+    def publish(self, bars: DataFrame, receipts: Receipts | None = None) -> int:
         """Send the versions of one bar from one task, in order. They share a key, and so a partition."""
         delivered = Observation()
         ordered = bars.repartition(*schemas.BAR_KEY).sortWithinPartitions("sequence").select(*_key_and_body())
         writer = ordered.observe(delivered, F.count("*").alias("messages")).write
         writer.format("kafka").options(**self.options, topic=self.name).save()
+        if receipts:
+            receipts(bars.selectExpr("symbol", "BIGINT(NULL) AS partition", "BIGINT(NULL) AS offset"))
         return delivered.get.get("messages", 0)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:

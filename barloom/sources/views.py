@@ -1,0 +1,29 @@
+"""Keyed tables under a name in Spark's catalog, for readers that know only SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from barloom.sources.keyed_table import KeyedTable
+
+
+def define_view(table: KeyedTable, columns: Sequence[str], name: str, database: str | None = None) -> None:
+    """Create or replace a view of the table's current rows: a permanent one in a `database`, else a temporary one."""
+    view = f"VIEW {database}.{name}" if database else f"TEMPORARY VIEW {name}"
+    table.spark.sql(f"CREATE OR REPLACE {view} AS {_current_rows(table, columns)}")
+
+
+def _current_rows(table: KeyedTable, columns: Sequence[str]) -> str:
+    folders, listed, key = table.files(), ", ".join(columns), ", ".join(table.key)
+    if not folders:
+        nulls = (f"CAST(NULL AS {table.schema[name].dataType.simpleString()}) AS {name}" for name in columns)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    base, *later = (f"parquet.`{folder}`" for folder in folders)
+    if not later:
+        return f"SELECT {listed} FROM {base}"
+    changes = " UNION ALL ".join(f"SELECT {listed}, {age} AS age FROM {one}" for age, one in enumerate(reversed(later)))
+    return f"""
+        WITH changes AS ({changes})
+        SELECT {listed} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY age) AS nth FROM changes)
+        WHERE nth = 1
+        UNION ALL SELECT {listed} FROM {base} LEFT ANTI JOIN changes USING ({key})"""

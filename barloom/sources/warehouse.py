@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import schemas
-from barloom.functions.times import Moment, instant, utc_month
+from barloom.analytics.closes import last_closes_by_day
+from barloom.functions.times import Moment, day_start, instant, utc_month, utc_week
 from barloom.operators.latest import latest_per_key
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, MESSAGE_ORDER
 from barloom.session import configure
+from barloom.sources.external import ExternalTable
 from barloom.sources.files import Folder
+from barloom.sources.footprint import EVERYWHERE, Footprint
 from barloom.sources.keyed_table import KeyedTable
-from barloom.sources.scratch import scratch_folder
+from barloom.sources.scratch import materialize, scratch_folder
+from barloom.sources.views import define_view
 
 PLACE = "recorded_at TIMESTAMP, partition BIGINT, offset BIGINT"
 
@@ -33,18 +37,41 @@ class BarsTable(KeyedTable):
     def bars(self, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
         return self.read(start, end).select(*BAR_COLUMNS)
 
-    def monthly_counts(self, start: Moment | None = None) -> DataFrame:
-        """How many `bars` each symbol has at least in each `month`: its most in one commit, which needs no merging."""
-        commits = self.versions(start).groupBy("symbol", utc_month().alias("month"), "commit").count()
-        return commits.groupBy("symbol", "month").agg(F.max("count").alias("bars"))
+    def monthly_counts(self, symbols: DataFrame) -> DataFrame:
+        """How many `bars` each of some symbols has at least in each `month`: its most in one commit.
+
+        The counts are kept in a table that follows this one, so a call reads only the bars written since the last.
+        """
+
+        def count(versions: DataFrame) -> DataFrame:
+            return most(versions.groupBy("symbol", utc_month().alias("month"), "commit").agg(F.count("*").alias("bars")))
+
+        def most(counts: DataFrame) -> DataFrame:
+            return counts.groupBy("symbol", "month").agg(F.max("bars").alias("bars"))
+
+        table = self._beside("months", "symbol STRING, month DATE, bars BIGINT", ["symbol", "month"]).follow(self, count)
+        return most(table.versions(Footprint.of_symbols(symbols)))
+
+    def daily_closes(self, symbols: DataFrame) -> DataFrame:
+        """At least these symbols' last usable close of each day, from a table that follows this one."""
+
+        def recompute(versions: DataFrame) -> DataFrame:
+            days = materialize(versions.select("symbol", day_start().alias("day")).distinct())
+            current = self._bars_in(days, "day", day_start(), Footprint.of(days, utc_month("day")))
+            return days.join(last_closes_by_day(current), ["symbol", "day"], "left")
+
+        schema = "symbol STRING, day TIMESTAMP, timestamp TIMESTAMP, close DOUBLE"
+        table = self._beside("daily_closes", schema, ["symbol", "day"]).follow(self, recompute)
+        return table.read(near=Footprint.of_symbols(symbols)).where("close IS NOT NULL")
 
     def bars_of_months(self, months: DataFrame, start: Moment | None = None) -> DataFrame:
         """The bars from `start` on that lie in one of the given pairs of `symbol` and `month`."""
+        return self._bars_in(months, "month", utc_month(), Footprint.of(months, F.col("month")), start)
 
-        def in_months(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("month", utc_month()).join(months, ["symbol", "month"], "left_semi")
-
-        return self.read(start, narrow=in_months).select(*BAR_COLUMNS)
+    def bars_of_weeks(self, weeks: DataFrame) -> DataFrame:
+        """The bars that lie in one of the given pairs of `symbol` and `week_start`."""
+        months = F.expr("explode(array(trunc(week_start, 'month'), trunc(week_start + 6, 'month')))")
+        return self._bars_in(weeks, "week_start", utc_week(), Footprint.of(weeks, months))
 
     def seed(self, bars: DataFrame) -> BarsTable:
         """Fill a new table from bars with distinct keys. A table that was ever written stays as it is."""
@@ -55,12 +82,12 @@ class BarsTable(KeyedTable):
     def upsert_messages(self, bars: DataFrame, recorded_since: Moment | None = None) -> DataFrame:
         """Write the newest message of each key unless the table knows a newer one, and return those written.
 
-        A message does replace its own earlier copy, so a replay restores what a patch overwrote. If
-        no message predates `recorded_since`, Parquet's statistics skip nearly all of the table.
+        A message does replace its own earlier copy, so a replay restores what a patch overwrote. Parquet's
+        statistics skip the bars outside the messages' footprint, and those recorded before `recorded_since`.
         """
         newest = latest_per_key(bars, BAR_KEY, MESSAGE_ORDER)
         if not self.is_new():
-            known = self._places(recorded_since).selectExpr(
+            known = self._places(recorded_since, Footprint.of(bars)).selectExpr(
                 "symbol AS _symbol", "timestamp AS _timestamp", "struct(recorded_at, partition, offset) AS _place"
             )
             outdated = "symbol = _symbol AND timestamp = _timestamp AND struct(recorded_at, partition, offset) < _place"
@@ -78,9 +105,20 @@ class BarsTable(KeyedTable):
             bars = bars.join(latest_per_key(known, BAR_KEY, MESSAGE_ORDER), list(BAR_KEY), "left")
         return self.upsert(bars)
 
-    def _places(self, since: Moment | None) -> DataFrame:
+    def _places(self, since: Moment | None, near: Footprint = EVERYWHERE) -> DataFrame:
         recorded = F.col("recorded_at").isNotNull() if since is None else F.col("recorded_at") >= instant(since)
-        return self.versions().where(recorded).select(*BAR_KEY, *MESSAGE_ORDER)
+        return self.versions(near).where(recorded).select(*BAR_KEY, *MESSAGE_ORDER)
+
+    def _bars_in(
+        self, periods: DataFrame, name: str, period: Column, near: Footprint, start: Moment | None = None
+    ) -> DataFrame:
+        def in_periods(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, period).join(periods, ["symbol", name], "left_semi")
+
+        return self.read(start, narrow=in_periods, near=near).select(*BAR_COLUMNS)
+
+    def _beside(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder.location}/_derived/{name}", schema, key)
 
 
 class Warehouse:
@@ -123,10 +161,27 @@ class Warehouse:
         self.averages.create()
         return self
 
-    def create_views(self) -> None:
-        """Let Spark SQL read the current rows of the two core tables as `bars` and `sma`."""
-        self.bars.bars().createOrReplaceTempView("bars")
-        self.averages.read().createOrReplaceTempView("sma")
+    def create_views(self, database: str | None = None) -> Warehouse:
+        """Let Spark SQL read the two core tables as `bars` and `sma`, kept current by this object's writes.
+
+        In a `database` the views are permanent, so that every session with the same catalog can use them.
+        """
+        if database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name, (table, columns) in self._core_tables().items():
+            refresh = partial(define_view, table, columns, name, database)
+            refresh()
+            table.watchers.append(refresh)
+        return self
+
+    def mirror(self, name: str, store: ExternalTable) -> Warehouse:
+        """From now on, pass every row that any job writes to `bars` or `sma` on to another store."""
+        table, columns = self._core_tables()[name]
+        table.mirrors.append(lambda written: store.upsert(written.select(*columns)))
+        return self
+
+    def _core_tables(self) -> dict[str, tuple[KeyedTable, Sequence[str]]]:
+        return {"bars": (self.bars, BAR_COLUMNS), "sma": (self.averages, self.averages.schema.names)}
 
     def table(self, name: str, schema: str, key: Sequence[str], time: str | None = None) -> KeyedTable:
         return KeyedTable(self.spark, self.location(name), schema, key, time)

@@ -10,6 +10,7 @@ from barloom.functions.times import utc_date, utc_year
 from barloom.functions.wire import decode_messages, message_bars
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, MEASURES
 from barloom.sources.files import Folder
+from barloom.sources.footprint import PAGE_OPTIONS, Footprint
 from barloom.sources.scratch import materialize
 from barloom.sources.topic import Topic
 from barloom.sources.warehouse import Warehouse
@@ -44,24 +45,27 @@ def pass_on_new_versions(topic: Topic, warehouse: Warehouse, run: StreamRun = St
     """Append each distinct bar version to `distinct_versions` when it is first seen, and return all of them.
 
     Copies can be years apart, so there is no watermark at which a state store could forget. The
-    output serves as the memory instead, which also means that a repeated batch appends nothing.
+    output serves as the memory instead, which also means that a repeated batch appends nothing. It is
+    partitioned by month and sorted by symbol, so a batch looks back only at its own months and symbols.
     """
     output = Folder(warehouse.spark, warehouse.location("distinct_versions"))
     output.create()
 
     def passed() -> DataFrame:
-        return warehouse.spark.read.schema(f"{schemas.BARS}, year INT").parquet(output.location)
+        return warehouse.spark.read.schema(f"{schemas.BARS}, month INT").parquet(output.location)
 
     def append_unseen(arrived: DataFrame) -> None:
-        unseen = arrived.distinct().withColumn("year", utc_year())
-        if output.matches("year=*"):
+        unseen = arrived.distinct().withColumn("month", 100 * utc_year() + F.month(utc_date()))
+        if output.matches("month=*"):
             unseen = materialize(unseen)
-            years = [year for (year,) in unseen.select("year").distinct().collect()]
-            known = passed().where(F.col("year").isin(years)).join(unseen.select(*BAR_KEY), list(BAR_KEY), "left_semi")
+            months = [month for (month,) in unseen.select("month").distinct().collect()]
+            nearby = passed().where(F.col("month").isin(months) & Footprint.of_symbols(unseen).has_symbol())
+            known = nearby.join(unseen.select(*BAR_KEY), list(BAR_KEY), "left_semi")
             same = [f"new.{name} = old.{name}" for name in BAR_KEY]
             same += [f"new.{name} <=> old.{name}" for name in MEASURES]
             unseen = unseen.alias("new").join(known.alias("old"), F.expr(" AND ".join(same)), "left_anti")
-        unseen.sortWithinPartitions("year", *BAR_KEY).write.partitionBy("year").parquet(output.location, mode="append")
+        writer = unseen.hint("rebalance", "month").sortWithinPartitions("month", *BAR_KEY).write.partitionBy("month")
+        writer.options(**PAGE_OPTIONS).parquet(output.location, mode="append")
 
     run_batches(message_bars(topic.stream()).select(*BAR_COLUMNS), append_unseen, "distinct_versions", warehouse, run)
-    return passed().drop("year")
+    return passed().drop("month")

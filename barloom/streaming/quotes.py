@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.analytics.closes import usable_closes
+from barloom.analytics.closes import last_closes_by_day
 from barloom.functions.times import day_start
 from barloom.functions.wire import message_bars
 from barloom.operators.asof import asof_join
 from barloom.operators.latest import latest_per_key
 from barloom.operators.selection import Symbols, only_symbols
 from barloom.schemas import BAR_KEY, MESSAGE_ORDER
+from barloom.sources.footprint import Footprint
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.scratch import materialize
 from barloom.sources.topic import Topic
-from barloom.sources.warehouse import PLACE, Warehouse
+from barloom.sources.warehouse import PLACE, BarsTable, Warehouse
 from barloom.streaming.runner import StreamRun, run_batches
 
 _QUOTE = ("timestamp", *MESSAGE_ORDER, "close", "volume")
@@ -42,7 +45,7 @@ def maintain_quote_board(topic: Topic, warehouse: Warehouse, run: StreamRun = St
         candidates = arrived = _newest_two(arrived)
         if not board.is_new():
             arrived = materialize(arrived)
-            shown = only_symbols(board.read(), arrived).selectExpr("symbol", "inline(quotes)")
+            shown = only_symbols(board.read(near=Footprint.of_symbols(arrived)), arrived).selectExpr("symbol", "inline(quotes)")
             candidates = _newest_two(arrived.unionByName(shown))
         board.upsert(_board_rows(candidates))
 
@@ -52,7 +55,7 @@ def maintain_quote_board(topic: Topic, warehouse: Warehouse, run: StreamRun = St
 
 def raise_price_alerts(
     topic: Topic,
-    stored_bars: DataFrame,
+    stored_bars: DataFrame | BarsTable,
     symbols: Symbols,
     warehouse: Warehouse,
     run: StreamRun = StreamRun(),
@@ -60,16 +63,15 @@ def raise_price_alerts(
 ) -> KeyedTable:
     """Add to `price_alerts` every message that closes over `move` away from the last stored close of an earlier day.
 
-    Alerts are keyed by the message's place, so a repeated batch raises none twice.
+    Alerts are keyed by the message's place, so a repeated batch raises none twice. A table is consulted as it
+    is at each batch, and a DataFrame as it is at the start. Either way a batch reads just its symbols' daily closes.
     """
     alerts = warehouse.table("price_alerts", _ALERTS, ["partition", "offset"]).create()
+    daily_closes = stored_bars.daily_closes if isinstance(stored_bars, BarsTable) else _fixed_closes(stored_bars)
 
     def check(arrived: DataFrame) -> None:
         arrived = materialize(only_symbols(arrived.where("close IS NOT NULL"), symbols))
-        # Only a day's last close can be a reference, which thins a dense series out before any shuffle.
-        days = only_symbols(usable_closes(stored_bars), arrived).groupBy("symbol", day_start())
-        closes = days.agg(F.max("timestamp").alias("timestamp"), F.max_by("close", "timestamp").alias("close"))
-        references = closes.select(*BAR_KEY, "close")
+        references = daily_closes(arrived).select(*BAR_KEY, "close")
         compared = asof_join(arrived, references, at="day", distinct_by=alerts.key, strictly_before=True)
         alerts.upsert(
             compared.where(f"{1 / move}D * abs(close - found.close) > found.close").selectExpr(
@@ -85,6 +87,14 @@ def raise_price_alerts(
     return alerts
 
 
+def _fixed_closes(bars: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Like `BarsTable.daily_closes`, for bars that don't change."""
+    closes = last_closes_by_day(bars)
+    table = Warehouse.scratch(bars.sparkSession).table("daily_closes", closes.schema.toDDL(), ["symbol", "day"])
+    table.create().upsert(closes)
+    return lambda symbols: table.read(near=Footprint.of_symbols(symbols))
+
+
 def _board_rows(newest_two: DataFrame) -> DataFrame:
     pairs = newest_two.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct(*_QUOTE)), asc=False).alias("quotes"))
     return pairs.selectExpr("*", "quotes[0] AS last", "get(quotes, 1) AS before").selectExpr(
