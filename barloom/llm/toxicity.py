@@ -18,13 +18,13 @@ from barloom.llm.arrays import blocks, list_lengths, lists_by_row
 from barloom.llm.frames import block_function, configure_for_text, findings_table, share, text_blocks, unused_name
 from barloom.llm.ngrams import count_ngrams
 
-ORDERS = (3, 4, 5)
+ORDERS = (4, 5, 6)
 BITS = 21
 MAX_EXAMPLES = 50_000
 MAX_FEATURES = 2048
 
-_SMOOTHING = 1.0
-_SPARSITY, _SHRINKAGE = 1.0, 0.1
+_SMOOTHING = 8.0
+_SPARSITY, _SHRINKAGE = 0.3, 1.0
 _STEPS = 400
 
 
