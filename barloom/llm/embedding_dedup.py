@@ -2,8 +2,9 @@
 
 Equal vectors are collapsed. The others are dealt to a few overlapping cluster shards each, every shard builds
 a graph, and a vector's adjacency lists are united. Then every vector searches its shards from their medoids.
-A shard that is too large is cut into parts, all of which its vectors search. Tasks return counts and spanning
-links, never pairs. Last, recall is measured against brute force, and the work repeated more widely if it is low.
+A shard that is too large is cut into parts, all of which its vectors search; only the members of one very
+large, tight group are known to be linked and skip each other. Tasks return counts and spanning links, never
+pairs. Last, recall is measured against brute force, and the work repeated more widely if it is low.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import least_linked, list_lengths, lists_by_row
+from barloom.llm.arrays import least_linked, list_lengths, lists_by_row, struct_of
 from barloom.llm.frames import block_function, broadcast_if_small, configure_for_text, findings_table, share
+from barloom.llm.vector_balls import NO_BALL, Balls
 from barloom.llm.vector_graph import ShardGraph, build_graph, cosines, unit_rows
 from barloom.llm.vector_shards import Sharding
 from barloom.operators.components import connected_components
@@ -48,7 +50,7 @@ class GraphSearch:
         """Links between the two parts of a shard that `key` names: each point's count, and a root to join."""
         shard, asking, answering = (value.as_py() for value in key)
         tile = tile.sort_by("point").combine_chunks()
-        ids, copies, part = (tile[name].to_numpy() for name in ("point", "copies", "part"))
+        ids, copies, part, ball = (tile[name].to_numpy() for name in ("point", "copies", "part", "ball"))
         points = unit_rows(tile["embedding"].combine_chunks())
         queries, vertices = np.flatnonzero(part == asking), np.flatnonzero(part == answering)
         first = second = np.zeros(0, np.int64)
@@ -58,6 +60,8 @@ class GraphSearch:
             found = graph.within(points[queries], own, self.threshold, self.hops)
             nth_query, nth_vertex = np.nonzero(found if own is None else np.triu(found | found.T, 1))
             first, second = queries[nth_query], vertices[nth_vertex]
+            uncounted = (ball[first] != ball[second]) | (ball[first] == NO_BALL)
+            first, second = first[uncounted], second[uncounted]
 
         # A pair that shares several shards belongs to the first of them, so that it counts once.
         shards = tile["shards"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
@@ -114,10 +118,14 @@ def _audited_links(points: DataFrame, settings: GraphSearch) -> tuple[DataFrame,
         return points.selectExpr("point", "copies AS links", "point AS root"), 1.0
     shuffled = points.select("point", "embedding").orderBy(F.xxhash64("point"), "point")
     sample = shuffled.limit(settings.sample_values // longest + 1).toArrow().combine_chunks()
-    exact = _exact_links(points, sample[: settings.audit_rows], settings.threshold)
+    probes = sample[: settings.audit_rows]
+    exact = _exact_links(points, probes, settings.threshold)
+    crowd = settings.shard_rows * len(probes) / count
+    balls = Balls.around_crowds(probes["embedding"].combine_chunks(), settings.threshold, crowd)
     shards = count * settings.overlap // settings.shard_rows + 1
     for _ in range(settings.attempts):
-        found = _links(points, Sharding.fit(sample["embedding"].combine_chunks(), shards, settings.overlap), settings)
+        sharding = Sharding.fit(sample["embedding"].combine_chunks(), shards, settings.overlap, settings.threshold)
+        found = _links(points, sharding, balls, settings)
         recall = _recall(found, exact)
         if recall >= settings.target_recall:
             return found, recall
@@ -126,24 +134,45 @@ def _audited_links(points: DataFrame, settings: GraphSearch) -> tuple[DataFrame,
     return found, recall
 
 
-def _links(points: DataFrame, sharding: Sharding, settings: GraphSearch) -> DataFrame:
-    """`point`, a number of `links` and a linked `root`, once for each tile in which the point has any."""
-    shared = share(points.sparkSession, sharding)
-    assign = block_function(points.sparkSession, lambda vectors: shared.value.assign(vectors), "array<long>")
-    placed = materialize(points.withColumn("shards", assign("embedding"))).withColumn("shard", F.explode("shards"))
-    sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("parts"))
-    dealt = placed.join(findings_table(sizes), "shard").withColumn("part", F.pmod(F.xxhash64("point"), "parts"))
+def _links(points: DataFrame, sharding: Sharding, balls: Balls, settings: GraphSearch) -> DataFrame:
+    """`point`, a number of `links` and a linked `root`, once for each tile or ball in which the point has any."""
+    shared = share(points.sparkSession, {"shards": sharding, "ball": balls})
 
-    lists = dealt.select("shard", "part", "point", "embedding").groupBy("shard", "part").applyInArrow(
-        _adjacency_lists, "point long, neighbours array<long>"
-    )
+    def place(vectors: pa.ListArray) -> pa.StructArray:
+        return struct_of(**{name: model.assign(vectors) for name, model in shared.value.items()})
+
+    places = block_function(points.sparkSession, place, "shards array<long>, ball long")("embedding")
+    placed = materialize(points.withColumn("place", places).select(*points.columns, "place.*"))
+    dealt = _in_parts(placed.withColumn("shard", F.explode("shards")), 2 * settings.shard_rows)
+
+    parts = dealt.select("shard", "part", "point", "embedding").groupBy("shard", "part")
+    lists = parts.applyInArrow(_adjacency_lists, "point long, neighbours array<long>")
     united = lists.groupBy("point").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    met = dealt.join(united, "point").withColumn("partner", F.expr("explode(sequence(0, parts - 1))"))
+    partner = F.expr("explode(sequence(0, loose_parts + IF(part < loose_parts, ball_parts, 0) - 1))")
+    met = dealt.where("loose_parts > 0").join(united, "point").withColumn("partner", partner)
     tiles = met.selectExpr("*", "least(part, partner) AS asking", "greatest(part, partner) AS answering")
     searched = tiles.groupBy("shard", "asking", "answering").applyInArrow(
         lambda key, tile: settings.search(key, tile), "point long, links long, root long"
     )
-    return materialize(searched)
+
+    members = placed.where(F.col("ball") != NO_BALL)
+    totals = members.groupBy("ball").agg(F.sum("copies").alias("total"), F.min("point").alias("root"))
+    within_balls = members.join(F.broadcast(totals), "ball").selectExpr("point", "total - copies AS links", "root")
+    return materialize(searched.union(within_balls))
+
+
+def _in_parts(placed: DataFrame, part_rows: int) -> DataFrame:
+    """Add each row's `part` of its shard. Those of the shard's largest ball come last, and never meet each other."""
+    sizes = placed.groupBy("shard", "ball").agg(F.count("*").alias("rows"))
+    largest = F.max(F.when(F.col("ball") != NO_BALL, F.struct("rows", "ball"))).alias("main")
+    plans = sizes.groupBy("shard").agg(largest, F.sum("rows").alias("rows")).selectExpr(
+        "shard",
+        "main.ball AS main_ball",
+        f"ceil(coalesce(main.rows, 0) / {part_rows}) AS ball_parts",
+        f"ceil((rows - coalesce(main.rows, 0)) / {part_rows}) AS loose_parts",
+    )
+    part = "IF(ball = main_ball, loose_parts + pmod(xxhash64(point), ball_parts), pmod(xxhash64(point), loose_parts))"
+    return placed.join(findings_table(plans), "shard").withColumn("part", F.expr(part))
 
 
 def _adjacency_lists(part: pa.Table) -> pa.Table:

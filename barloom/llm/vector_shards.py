@@ -21,23 +21,24 @@ class Sharding:
     overlap: int
 
     @classmethod
-    def fit(cls, sample: pa.ListArray, shards: int, overlap: int) -> Sharding:
+    def fit(cls, sample: pa.ListArray, shards: int, overlap: int, threshold: float) -> Sharding:
+        """No two centres are left as close as the halves of linked vectors, or they would cut a dense group apart."""
         width = max(2, int(np.median(list_lengths(sample))))
         centres = int(min(np.ceil(np.sqrt(shards)), MAX_CENTRES, len(sample)))
         halves = np.array_split(_directions(sample, width), 2, axis=1)
-        return cls(tuple(_k_means(half, centres) for half in halves), min(overlap, centres**2))
+        first, second = (_spaced(_k_means(half, centres), 1 - threshold) for half in halves)
+        return cls((first, second), min(overlap, len(first) * len(second)))
 
     def assign(self, vectors: pa.ListArray) -> pa.ListArray:
         """The `overlap` nearest shards of each vector. Vectors of different lengths never share one."""
-        centres = len(self.halves[0])
         parts = np.array_split(_directions(vectors, sum(half.shape[1] for half in self.halves)), 2, axis=1)
         closeness = [_closeness(part, half) for part, half in zip(parts, self.halves)]
         nearest = [np.argsort(-scores, axis=1, kind="stable")[:, : self.overlap] for scores in closeness]
         first, second = (np.take_along_axis(scores, best, axis=1) for scores, best in zip(closeness, nearest))
-        cells = (nearest[0][:, :, None] * centres + nearest[1][:, None, :]).reshape(len(vectors), -1)
+        cells = (nearest[0][:, :, None] * MAX_CENTRES + nearest[1][:, None, :]).reshape(len(vectors), -1)
         order = np.argsort(-(first[:, :, None] + second[:, None, :]).reshape(len(vectors), -1), axis=1, kind="stable")
         shards = np.take_along_axis(cells, order[:, : self.overlap], axis=1)
-        shards += centres**2 * list_lengths(vectors).astype(np.int64)[:, None]
+        shards += MAX_CENTRES**2 * list_lengths(vectors).astype(np.int64)[:, None]
         return lists_of(shards.ravel(), self.overlap * np.arange(len(vectors) + 1))
 
 
@@ -64,3 +65,10 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
         sums = np.stack([np.bincount(nearest, column, count) for column in points.T], axis=1)
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
     return centres
+
+
+def _spaced(centres: np.ndarray, least_squared_distance: float) -> np.ndarray:
+    kept = np.zeros(len(centres), bool)
+    for number, centre in enumerate(centres):
+        kept[number] = (((centres[kept] - centre) ** 2).sum(axis=1) > least_squared_distance).all()
+    return centres[kept]

@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barloom.llm.embedding_dedup import GraphSearch, embedding_classes
+from barloom.llm.vector_balls import NO_BALL, Balls
 from tests.llm.corpus import by_id, components
 
 
@@ -45,6 +47,13 @@ def test_recall_near_the_threshold_is_reached_and_nothing_below_it_linked(spark,
     assert result[0]["audited_recall"] == pytest.approx(recall, abs=0.02)
 
 
+def test_a_tight_crowd_is_counted_without_searching_its_pairs():
+    vectors = clumps(np.random.default_rng(3), 0.05)
+    lists = pa.array(vectors.tolist())
+    members = Balls.around_crowds(lists[:500], 0.9, crowd=30).assign(lists).to_numpy() != NO_BALL
+    assert members.sum() > 650 and (exact_links(vectors[members]).sum(axis=1) == members.sum() - 1).all()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [math.inf, 0.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [3e38, 1e37]), (4, [0.0, 1.0]), (None, [1.0, 0.0])]
