@@ -69,16 +69,19 @@ def fit_transcript_model(annotated: DataFrame) -> TranscriptModel:
 
     def states_of(segment: Column) -> Column:
         opening = (2 * (F.array_position(roles, segment["role"]) - 1)).cast("int")
-        return F.transform(_lines(F.coalesce(segment["text"], F.lit(""))), lambda _, nth: opening + (nth > 0).cast("int"))
+        lines = _lines(F.coalesce(segment["text"], F.lit("")))
+        return F.transform(lines, lambda _, nth: opening + (nth > 0).cast("int"))
 
     texts = annotated.where("size(segments) > 0").select(
         F.array_join(F.col("segments.text"), "\n", "").alias("text"),
         F.flatten(F.transform("segments", states_of)).alias("states"),
     )
     described = _with_features(texts, "features")
-    events = f"""transform(states, (state, nth) -> struct(state, concat(
-        slice(features.buckets, nth * {_FEATURES} + 1, {_FEATURES}),
-        array({_FEATURES * _BUCKETS} + IF(nth = 0, {_STATES}, IF(states[nth - 1] >= 0, states[nth - 1], NULL)))) AS cells))"""
+    # A line counts in the cells of its features, and in one after all those that stands for the state before it.
+    previous = f"IF(nth = 0, {_STATES}, IF(states[nth - 1] >= 0, states[nth - 1], NULL))"
+    shown = f"slice(features.buckets, nth * {_FEATURES} + 1, {_FEATURES})"
+    line_cells = f"concat({shown}, array({_FEATURES * _BUCKETS} + {previous}))"
+    events = f"transform(states, (state, nth) -> struct(state, {line_cells} AS cells))"
     cells = described.select(F.inline(F.expr(events))).select("state", F.explode("cells").alias("cell"))
     counts = np.zeros((_FEATURES * _BUCKETS + _STATES + 1, _STATES))
     for state, cell, count in cells.where("state >= 0 AND cell IS NOT NULL").groupBy("state", "cell").count().collect():
@@ -127,8 +130,10 @@ def _with_features(rows: DataFrame, name: str, text: Column | None = None) -> Da
     """Add a struct of the `lines` and their feature `buckets`, `_FEATURES` for each line."""
 
     def described(lines: Column) -> Column:
-        markers = F.transform(lines, lambda line: F.trim(F.regexp_extract(line, _MARKER, 0)))
-        return _let(markers, lambda found: _let(_shape(F.get(F.array_remove(found, ""), 0)), partial(buckets, lines, found)))
+        def with_markers(markers: Column) -> Column:
+            return _let(_shape(F.get(F.array_remove(markers, ""), 0)), partial(buckets, lines, markers))
+
+        return _let(F.transform(lines, lambda line: F.trim(F.regexp_extract(line, _MARKER, 0))), with_markers)
 
     def buckets(lines: Column, markers: Column, first_shape: Column) -> Column:
         def of_line(line: Column, nth: Column) -> Column:
@@ -160,7 +165,8 @@ def _turns(lines: Column, states: Column) -> Column:
     def turns_from(openings: Column) -> Column:
         def turn(start: Column, nth: Column) -> Column:
             end = F.coalesce(F.get(openings, nth + 1), F.size(states))
-            unmarked = F.regexp_replace(F.array_join(F.slice(lines, start + 1, end - start), "\n"), f"(?m)\\A{_MARKER}", "")
+            raw = F.array_join(F.slice(lines, start + 1, end - start), "\n")
+            unmarked = F.regexp_replace(raw, rf"(?m)\A{_MARKER}", "")
             text = F.regexp_replace(F.btrim(unmarked, F.lit(" \t\n")), r"\s?<\|im_end\|>\z", "")
             return F.struct(roles[F.shiftright(states[start], 1)].alias("role"), text.alias("text"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,10 +108,10 @@ _ARTICLES = ("", "a ", "the ", "the terms of the ")
 def known_licenses(spark: SparkSession) -> DataFrame:
     """`license_id` and `text`: each text bare and under its titles, and each name in the usual one-line notices."""
     rows = list(TEXTS.items())
+    openings = ["{}{} under {}".format(*parts) for parts in product(_SUBJECTS, _VERBS, _ARTICLES)]
     for license_id, others in NAMES.items():
         names = [license_id, f"{license_id} License", *others]
         rows.append((license_id, f"SPDX-License-Identifier: {license_id}"))
-        openings = [f"{subject}{verb} under {article}" for subject in _SUBJECTS for verb in _VERBS for article in _ARTICLES]
         rows += [(license_id, opening + name) for opening in openings for name in names]
         if license_id in TEXTS:
             rows += [(license_id, f"{the}{name}\n\n{TEXTS[license_id]}") for the in ("", "The ") for name in names]

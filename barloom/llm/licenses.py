@@ -84,12 +84,13 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def read_license_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one text file per licence, named by its id, as the SPDX licence list is published."""
-    name = F.regexp_extract(F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))), r"([^/]+?)(\.txt)?$", 1)
+    path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(path, r"([^/]+?)(\.txt)?$", 1)
     return spark.read.text(folder, wholetext=True).select(name.alias("license_id"), F.col("value").alias("text"))
 
 
 def _digest(canonical: Column) -> Column:
     """Null for an empty text. "All rights reserved" counts only where it is all there is."""
     joined = F.replace(canonical, F.lit("\n"), F.lit(""))
-    counted = F.coalesce(F.nullif(F.replace(joined, F.lit(_RESERVATION), F.lit("")), F.lit("")), F.nullif(joined, F.lit("")))
-    return F.sha2(counted, 256)
+    unreserved = F.replace(joined, F.lit(_RESERVATION), F.lit(""))
+    return F.sha2(F.coalesce(*(F.nullif(text, F.lit("")) for text in (unreserved, joined))), 256)

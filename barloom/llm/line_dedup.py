@@ -91,12 +91,14 @@ def _fingerprints(texts: DataFrame, min_lines: int) -> DataFrame:
     lines = texts.select("doc_id", "version", F.transform(_lines(), _hashed).alias("lines"))
     filled = lines.select("doc_id", "version", F.expr("filter(lines, line -> line IS NOT NULL)").alias("lines"))
     # `chosen` holds for each window where its leftmost least hash stands, which never decreases.
-    chosen = f"""IF(size(lines) < {min_lines}, array(), transform(sequence(1, size(lines) - {min_lines} + 1), start ->
-        array_min(transform(slice(lines, start, {min_lines}), (line, step) -> struct(line.hash, start + step AS at))).at))"""
+    least = f"array_min(transform(slice(lines, start, {min_lines}), (line, n) -> struct(line.hash, start + n AS at)))"
+    window_starts = f"IF(size(lines) < {min_lines}, array(), sequence(1, size(lines) - {min_lines} + 1))"
+    chosen = f"transform({window_starts}, start -> {least}.at)"
+    # `starts` holds the windows that choose another line than the one before them, each of which opens a stretch.
+    starts = "array_compact(transform(chosen, (at, nth) -> IF(at <=> get(chosen, nth - 1), NULL, nth + 1)))"
     stretches = f"""transform(starts, (start, nth) -> named_struct(
         'fingerprint', lines[chosen[start - 1] - 1].hash,
         'context', slice(lines, start, coalesce(get(starts, nth + 1), size(chosen) + 1) - start + {min_lines} - 1)))"""
-    starts = "filter(transform(chosen, (at, nth) -> IF(at <=> get(chosen, nth - 1), NULL, nth + 1)), s -> s IS NOT NULL)"
     windows = filled.withColumn("chosen", F.expr(chosen)).withColumn("starts", F.expr(starts))
     return windows.select("doc_id", "version", F.inline_outer(F.expr(stretches))).where("fingerprint IS NOT NULL")
 

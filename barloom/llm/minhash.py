@@ -180,7 +180,9 @@ def _straggler_links(members: DataFrame, sets: DataFrame, labels: DataFrame, set
 def _tile_plans(contenders: DataFrame, settings: MinHash) -> DataFrame:
     """For each bucket with several classes, into how many blocks its main class and the others are dealt."""
     classes = contenders.groupBy("bucket", "class").agg(F.sum("load").alias("load"))
-    buckets = classes.groupBy("bucket").agg(F.max(F.struct("load", "class")).alias("main"), F.sum("load").alias("total"))
+    buckets = classes.groupBy("bucket").agg(
+        F.max(F.struct("load", "class")).alias("main"), F.sum("load").alias("total")
+    )
     fits = f"total <= 2 * {settings.tile_shingles}"
     return materialize(
         buckets.where("total > main.load").selectExpr(

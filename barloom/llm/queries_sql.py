@@ -6,7 +6,8 @@ WITH lines AS (
         generate_subscripts(string_split(text, chr(10)), 1) AS number
     FROM documents
 ), filled AS (
-    SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM lines WHERE bare != ''
+    SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare
+    FROM lines WHERE bare != ''
 ), runs AS (
     SELECT doc_id, number, max(number) OVER three AS last, list(bare) OVER three AS run
     FROM filled WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
@@ -23,7 +24,8 @@ GROUP BY doc_id
 """
 
 _WORDS = r"""coalesce(regexp_extract_all(
-    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), [])"""
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), [])"""
 
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
@@ -41,7 +43,8 @@ ahead AS (
     SELECT doc_id, position, array_to_string(next_words[1 : size], ' ') AS phrase
     FROM ahead JOIN (SELECT DISTINCT size FROM windows) ON size <= len(next_words)
 ), hits AS (
-    SELECT doc_id, item_id, unnest(range(position, position + size)) AS position FROM phrases JOIN windows USING (phrase)
+    SELECT doc_id, item_id, unnest(range(position, position + size)) AS position
+    FROM phrases JOIN windows USING (phrase)
 ), found AS (
     SELECT doc_id, count(DISTINCT position) AS n_hit, list_sort(list_distinct(list(item_id))) AS ids
     FROM hits GROUP BY doc_id

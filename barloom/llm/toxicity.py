@@ -61,9 +61,9 @@ def fit_toxicity_model(
         rows, features = _features(texts, buckets)
         return lists_by_row(features.astype(np.int32), rows, len(texts))
 
-    described = examples.select("doc_id", "toxic", block_function(spark, feature_lists, "array<int>")("text").alias("x"))
-    table = described.groupBy("doc_id", "toxic").agg(F.max("x").alias("x")).toArrow().sort_by("doc_id")
-    weights, intercept = _fit_logistic(table["x"].combine_chunks(), table["toxic"].to_numpy(), ratios)
+    described = examples.withColumn("features", block_function(spark, feature_lists, "array<int>")("text"))
+    table = described.groupBy("doc_id", "toxic").agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
+    weights, intercept = _fit_logistic(table["features"].combine_chunks(), table["toxic"].to_numpy(), ratios)
     used = weights != 0
     return ToxicityModel(buckets[used], (weights * ratios)[used], intercept)
 
@@ -118,7 +118,9 @@ def _telling_ngrams(examples: DataFrame, max_features: int) -> tuple[np.ndarray,
 
 def _fit_logistic(features: pa.ListArray, toxic: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
     """Elastic-net logistic regression by accelerated proximal steps. The last coefficient is the intercept."""
-    parts = [(toxic[rows], list_lengths(features[rows]), features[rows].flatten().to_numpy()) for rows in blocks(features)]
+    parts = [
+        (toxic[rows], list_lengths(features[rows]), features[rows].flatten().to_numpy()) for rows in blocks(features)
+    ]
     penalised = np.append(np.ones(len(ratios)), 0)
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:

@@ -14,7 +14,9 @@ from barloom.llm.pieces import SPLIT_PATTERN
 from tests.llm.corpus import by_id, documents
 
 ranks = cache(bpe.read_ranks)
-FRAGMENTS = ["'", "s", "ll", "re", " ", "  ", "\n", "\t", "\xa0", "\x1c", "a", "tion", "é", "7", "٣", "!", "中", "😀", "\0"]
+FRAGMENTS = [
+    "'", "s", "ll", "re", " ", "  ", "\n", "\t", "\xa0", "\x1c", "a", "tion", "é", "7", "٣", "!", "中", "😀", "\0"
+]
 
 
 @cache
@@ -30,7 +32,9 @@ def library():
 @settings(deadline=None, max_examples=60, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1), st.sampled_from([1, 3, 8]))
 def test_the_tree_encodes_like_the_library(texts, leaf_bytes):
-    assert encoder(leaf_bytes).encode(pa.array(texts)).to_pylist() == [library().encode_ordinary(text) for text in texts]
+    assert encoder(leaf_bytes).encode(pa.array(texts)).to_pylist() == [
+        library().encode_ordinary(text) for text in texts
+    ]
 
 
 @pytest.mark.parametrize("text", ["a" * 4001, "x" + "=" * 3000, " " * 2049 + "x", "ab" * 999 + "a", "<|endoftext|>"])
@@ -43,13 +47,17 @@ def test_odd_rows_round_trip(spark):
     docs = documents(spark, texts).select("text").union(spark.sql("SELECT string(X'61FF20E4B8')"))
     tokens = docs.withColumn("ids", bpe.encoded(spark, ranks(), F.col("text")))
     restored = bpe.decoded(spark, ranks(), F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    assert [tuple(row) for row in tokens.select(F.size("ids") > 0, restored).collect()] == [(False, True)] * 2 + [(True, True)] * 4
+    assert [
+        tuple(row) for row in tokens.select(F.size("ids") > 0, restored).collect()
+    ] == [(False, True)] * 2 + [(True, True)] * 4
     assert tokens.limit(0).count() == 0
 
 
 def test_unknown_ids_decode_to_null(spark):
     lists = spark.createDataFrame([([ranks()[b"a"]],), ([10**6],), ([1, None],), ([-1],), (None,)], "ids array<int>")
-    assert [row[0] for row in lists.select(bpe.decoded(spark, ranks(), F.col("ids"))).collect()] == [b"a", None, None, None, b""]
+    assert [
+        row[0] for row in lists.select(bpe.decoded(spark, ranks(), F.col("ids"))).collect()
+    ] == [b"a", None, None, None, b""]
 
 
 def test_the_query_digests_what_the_library_encodes(spark, sample_corpus):

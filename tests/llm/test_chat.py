@@ -21,14 +21,18 @@ def chat(rng):
     style, roles = rng.choice(STYLES), ["system"] * (rng.random() < 0.3) + ["user", "assistant"] * rng.randint(1, 4)
     turns = [(role, "\n".join(" ".join(made_up_words(rng, 6)) for _ in range(rng.randint(1, 3)))) for role in roles]
     turns = [(role, text + "\nUser: as I was saying" * (rng.random() < 0.1)) for role, text in turns]
-    return turns, [(role, style.format(rng.choice(NAMES[role])) * (rng.random() > 0.1) + f"{text}\n") for role, text in turns]
+    return turns, [
+        (role, style.format(rng.choice(NAMES[role])) * (rng.random() > 0.1) + f"{text}\n") for role, text in turns
+    ]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
     odd = [None, [], [(None, "no role"), ("narrator", "Once: x"), ("user", None)]]
-    return fit_transcript_model(spark.createDataFrame([(one,) for one in [*(chat(rng)[1] for _ in range(400)), *odd]], SEGMENTS))
+    return fit_transcript_model(
+        spark.createDataFrame([(one,) for one in [*(chat(rng)[1] for _ in range(400)), *odd]], SEGMENTS)
+    )
 
 
 def parsed(spark, model, texts):
@@ -43,7 +47,9 @@ def test_viterbi_finds_the_likeliest_path():
         emitted = model.log_emissions[lines].sum(axis=1)
 
         def score(states):
-            return sum(model.log_transitions[a, b] + emitted[at, b] for at, (a, b) in enumerate(zip((8, *states), states)))
+            return sum(
+                model.log_transitions[a, b] + emitted[at, b] for at, (a, b) in enumerate(zip((8, *states), states))
+            )
 
         assert tuple(path) == max(product(range(8), repeat=len(lines)), key=score)
 
@@ -57,7 +63,14 @@ def test_held_out_transcripts_are_recovered(spark, model):
 
 def test_unknown_speakers_and_odd_rows(spark, model):
     hello, reply = ("user", "hello there my good friend"), ("assistant", "good day to you as well")
-    texts = [f"\nAlice: {hello[1]}\r\n\r\nBob: {reply[1]}", None, "", " \n", hello[1], f"User: {hello[1]}\n\nAI: {reply[1]}\n\n" * 3000]
+    texts = [
+        f"\nAlice: {hello[1]}\r\n\r\nBob: {reply[1]}",
+        None,
+        "",
+        " \n",
+        hello[1],
+        f"User: {hello[1]}\n\nAI: {reply[1]}\n\n" * 3000,
+    ]
     assert parsed(spark, model, texts) == [[hello, reply], [], [], [], [hello], [hello, reply] * 3000]
     docs = documents(spark, [(None, "User: hi"), (None, "User: hi")])
     assert parse_transcripts(docs, model).drop("turns").collect() == docs.collect()

@@ -26,14 +26,18 @@ def test_ngram_counts_are_those_of_plain_slicing():
 
 def test_languages_of_held_out_documents(spark, sample_corpus):
     result = queries.language_id(spark, sample_corpus).join(read_table(spark, sample_corpus, "documents"), "doc_id")
-    accuracy, low, high = result.where("held_out").selectExpr("avg(int(lang = lang_pred))", "min(score)", "max(score)").first()
+    accuracy, low, high = result.where("held_out").selectExpr(
+        "avg(int(lang = lang_pred))", "min(score)", "max(score)"
+    ).first()
     assert accuracy > 0.98 and 0 < low <= high <= 1
 
 
 def test_languages_of_odd_rows(spark):
     labelled = [("aaa aab", "x"), ("aaa aab", "x"), ("ééz zéé", "y"), ("ééz zéé", "y"), (None, None), ("aaa", None)]
     model = fit_language_model(spark.createDataFrame(labelled, "text string, lang string"))
-    docs = documents(spark, ["AAA", "zéé " * 400_000, None, "", "12 !", "中"]).withColumn("lang", F.lit(None).cast("string"))
+    docs = documents(
+        spark, ["AAA", "zéé " * 400_000, None, "", "12 !", "中"]
+    ).withColumn("lang", F.lit(None).cast("string"))
     guesses = [tuple(row[0]) for row in docs.select(predicted_language(spark, model, F.col("text"))).collect()]
     assert [language for language, _ in guesses] == ["x", "y", "und", "und", "und", "x"]
     assert [round(score, 1) for _, score in guesses] == [1, 1, 0, 0, 0, 0.5]

@@ -6,7 +6,13 @@ import pyarrow as pa
 import pytest
 
 from barloom.llm import queries, queries_sql
-from barloom.llm.decontamination import WORD_PATTERN, _WindowSet, cut_contaminated, drop_contaminated, find_contamination
+from barloom.llm.decontamination import (
+    WORD_PATTERN,
+    _WindowSet,
+    cut_contaminated,
+    drop_contaminated,
+    find_contamination,
+)
 from barloom.llm.words import Words
 from tests.compare import assert_same, run_sql
 from tests.llm.corpus import assert_columns_survive, by_id, documents, lowered
@@ -30,9 +36,15 @@ def test_hits_are_those_of_a_plain_search(spark, max_set_bytes):
     items = [(rng.choice([None, *range(12)]), text(rng.randrange(2, 9))) for _ in range(14)] + [(20, None), (21, "?!")]
     texts = [text(rng.randrange(30)) for _ in range(80)] + [None, "", text(40_000)]
     result = by_id(find_contamination(documents(spark, texts), benchmark(spark, items), 4, max_set_bytes))
-    windows = [(item, words[at : at + 4]) for item, words in ((i, words_of(t)) for i, t in items) for at in range(max(len(words) - 3, 1)) if words]
+    worded = [(item, words) for item, item_text in items if (words := words_of(item_text))]
+    windows = [(item, words[at : at + 4]) for item, words in worded for at in range(max(len(words) - 3, 1))]
     for key, words in enumerate(map(words_of, texts)):
-        found = [(item, at, len(window)) for item, window in windows for at in range(len(words)) if words[at : at + len(window)] == window]
+        found = [
+            (item, at, len(window))
+            for item, window in windows
+            for at in range(len(words))
+            if words[at : at + len(window)] == window
+        ]
         assert result[key]["n_words"] == len(words)
         assert result[key]["n_hit"] == len({at + step for _, at, length in found for step in range(length)})
         assert result[key]["item_ids"] == sorted({str(item) for item, _, _ in found if item is not None})

@@ -30,7 +30,9 @@ def exact_links(vectors):
 def test_tight_groups_are_found_in_full_even_in_split_shards(spark, no_broadcasts):
     vectors = clumps(np.random.default_rng(1), 0.05)
     links = exact_links(vectors)
-    result = by_id(embedding_classes(embeddings(spark, enumerate(vectors.tolist())), GraphSearch(shard_rows=128)), "vec_id")
+    result = by_id(
+        embedding_classes(embeddings(spark, enumerate(vectors.tolist())), GraphSearch(shard_rows=128)), "vec_id"
+    )
     assert [result[key]["n_links"] for key in range(len(vectors))] == links.sum(axis=1).tolist()
     assert {key: row["component_id"] for key, row in result.items()} == components(result, zip(*np.nonzero(links)))
 

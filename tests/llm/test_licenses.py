@@ -10,11 +10,15 @@ from tests.llm.corpus import by_id, documents
 
 def test_entire_texts_match_however_they_are_written(spark):
     wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(known.MIT.upper(), 31))
-    bsd = known.TEXTS["BSD-3-Clause"].replace("1.", "(a)").replace("2.", "*").replace("COPYRIGHT HOLDER ", "COPYRIGHT OWNER ")
+    bsd = known.TEXTS["BSD-3-Clause"].replace("1.", "(a)").replace("2.", "*").replace("HOLDER ", "OWNER ")
     cases = [
         (f"The MIT Licence\r\n\r\nCopyright (c) 2031 Nobody\r\n\r\n{known.MIT}", ["MIT"], True),
         (f"/* © Nobody\n{wrapped}\n */", ["MIT"], True),
-        (f"Copyright 1999, Nobody\nAll rights reserved.\n\n{bsd}", ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"], True),
+        (
+            f"Copyright 1999, Nobody\nAll rights reserved.\n\n{bsd}",
+            ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"],
+            True,
+        ),
         (known.MIT.replace("free of charge", "for a fee"), [], False),
         ("Prose.\nlicenced under CC BY-NC 4.0\nMore.\nReleased under the MIT License.", ["CC-BY-NC-4.0", "MIT"], False),
         (f"Prose.\n\n{known.MPL_HEADER}\n\n" + "More prose. " * 200_000, ["MPL-2.0"], False),
@@ -23,15 +27,20 @@ def test_entire_texts_match_however_they_are_written(spark):
         ("", [], False),
     ]
     result = by_id(scan_licenses(documents(spark, [text for text, _, _ in cases]), known.known_licenses(spark)))
-    assert [(result[key]["licenses"], result[key]["is_license_text"]) for key in range(len(cases))] == [case[1:] for case in cases]
+    assert [
+        (result[key]["licenses"], result[key]["is_license_text"]) for key in range(len(cases))
+    ] == [case[1:] for case in cases]
 
 
 def test_a_folder_as_the_catalogue_and_odd_rows(spark, tmp_path, no_broadcasts):
-    for name, text in {"Example-1.0+.txt": "Do as you\nplease.", "Twin.txt": "do as you please", "Blank.txt": "--"}.items():
+    files = {"Example-1.0+.txt": "Do as you\nplease.", "Twin.txt": "do as you please", "Blank.txt": "--"}
+    for name, text in files.items():
         (tmp_path / name).write_text(text)
     catalog = read_license_catalog(spark, str(tmp_path))
     docs = documents(spark, [(1, "Do as you please!"), (1, "Do as you please!"), (None, "--")])
-    assert {row.doc_id: row.licenses for row in scan_licenses(docs, catalog).collect()} == {1: ["Example-1.0+", "Twin"], None: []}
+    assert {
+        row.doc_id: row.licenses for row in scan_licenses(docs, catalog).collect()
+    } == {1: ["Example-1.0+", "Twin"], None: []}
     assert [row.licenses for row in scan_licenses(docs, catalog.limit(0)).collect()] == [[], []]
     assert scan_licenses(docs.limit(0), catalog).count() == 0
 

@@ -12,7 +12,9 @@ from tests.llm.corpus import assert_columns_survive, by_id, documents, repeated_
 def test_the_same_lines_go_as_by_comparing_every_window(spark, no_broadcasts, min_lines):
     rng = random.Random(min_lines)
     lines = {key: rng.choices("abcde", k=rng.randrange(1, 30)) for key in range(60)} | {60: ["same"] * 20_000}
-    report = by_id(line_dedup_report(documents(spark, [(key, "\n".join(one)) for key, one in lines.items()]), min_lines))
+    report = by_id(
+        line_dedup_report(documents(spark, [(key, "\n".join(one)) for key, one in lines.items()]), min_lines)
+    )
     later = repeated_windows(lines, min_lines)[1]
     for key, one in lines.items():
         assert report[key]["text"] == "\n".join(line for number, line in enumerate(one) if number not in later[key])

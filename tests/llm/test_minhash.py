@@ -38,12 +38,16 @@ def test_classes_are_those_of_comparing_all_pairs(spark, request, tile_shingles)
         request.getfixturevalue("no_broadcasts")
     texts = families(random.Random(tile_shingles))
     sets = [shingles(text) for text in texts]
-    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    links = [
+        (a, b) for a, b in combinations(range(len(sets)), 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    ]
     expected = components(range(len(sets)), links)
     result = by_id(near_duplicate_classes(documents(spark, texts), MinHash(tile_shingles=tile_shingles)))
     assert 20 < len(set(expected.values())) < 250
     assert {key: row["component_id"] for key, row in result.items()} == expected
-    assert all(row["n_shingles"] == len(sets[key]) and row["kept"] == (expected[key] == key) for key, row in result.items())
+    assert all(
+        row["n_shingles"] == len(sets[key]) and row["kept"] == (expected[key] == key) for key, row in result.items()
+    )
 
 
 @pytest.mark.parametrize("size", [1, 4, 40, 4000])
@@ -57,7 +61,9 @@ def test_sketches_fill_up_and_estimate_the_similarity(size):
 
 def test_odd_rows(spark):
     long = " ".join(made_up_words(random.Random(0), 150_000))
-    rows = [(1, "Two words"), (1, "Two words"), (2, "two\tWORDS\n"), (3, "two words more"), (4, None), (5, None), (6, " ")]
+    rows = [
+        (1, "Two words"), (1, "Two words"), (2, "two\tWORDS\n"), (3, "two words more"), (4, None), (5, None), (6, " ")
+    ]
     rows += [(7, " "), (None, "two words"), (8, "É"), (9, "é"), (10, long), (11, f"{long} end")]
     rows += [(12, "a b c d e f g"), (13, "a b c d e f g h"), (14, "p q r s t u"), (15, "p q r s t u v")]
     docs = documents(spark, rows)

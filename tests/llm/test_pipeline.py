@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from barloom.llm.__main__ import main
 from barloom.sources.scratch import materialize
 from tests.llm.corpus import assert_columns_survive, documents, made_up_words
 
@@ -34,3 +35,9 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [], None)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    write_corpus(spark, tmp_path, ["clean text", "a leaked answer"], "Leaked answer")
+    main(["benchmark_contamination", "--data", str(tmp_path), "--output", str(tmp_path / "found")])
+    assert {row.doc_id: row.n_hit for row in spark.read.parquet(str(tmp_path / "found")).collect()} == {0: 0, 1: 2}

@@ -7,7 +7,9 @@ from tests.llm.corpus import assert_columns_survive, by_id, documents, made_up_w
 
 
 def assert_like_brute_force(spark, words, settings):
-    report = by_id(passage_dedup_report(documents(spark, [(key, " ".join(one)) for key, one in words.items()]), settings))
+    report = by_id(
+        passage_dedup_report(documents(spark, [(key, " ".join(one)) for key, one in words.items()]), settings)
+    )
     repeated, later = repeated_windows(words, settings.min_words)
     assert any(later.values())
     for key, one in words.items():
@@ -34,7 +36,9 @@ def test_passages_of_fifty_words_are_found_and_shorter_ones_left(spark):
 
 def test_odd_rows(spark):
     passage = "one two\nthree four"
-    rows = [(1, passage), (1, passage), (2, f"x {passage} y"), (2, "z"), (3, None), (4, ""), (None, passage), (5, passage)]
+    rows = [
+        (1, passage), (1, passage), (2, f"x {passage} y"), (2, "z"), (3, None), (4, ""), (None, passage), (5, passage)
+    ]
     docs, settings = documents(spark, rows), SparseSuffixes(min_words=4)
     result = remove_repeated_passages(docs, settings)
     assert_columns_survive(result, docs)
