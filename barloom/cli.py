@@ -251,7 +251,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     warehouse = group("warehouse")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the tables")
     warehouse.add_argument("--namespace", default="market")
-    warehouse.add_argument("--register", action="store_true", help="keep views <namespace>.bars and .sma in the catalog")
+    warehouse.add_argument("--register", action="store_true", help="keep <namespace>.bars and .sma in the catalog")
 
     topic = group("topic")
     topic.add_argument("--topic", required=True, help="message folder, or topic name with --kafka")

@@ -39,7 +39,8 @@ def _least_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node to the least neighbour of each of its smaller neighbours."""
     least = _least_roots(links).withColumnRenamed("node", "root")
-    return materialize(links.join(least, "root", "left").selectExpr("node", "coalesce(_least, root) AS root").distinct())
+    moved = links.join(least, "root", "left").selectExpr("node", "coalesce(_least, root) AS root")
+    return materialize(moved.distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -185,7 +185,11 @@ class KeyedTable:
         return live
 
     def _scan(
-        self, commits: list[Commit], start: Moment | None = None, end: Moment | None = None, near: Footprint = EVERYWHERE
+        self,
+        commits: list[Commit],
+        start: Moment | None = None,
+        end: Moment | None = None,
+        near: Footprint = EVERYWHERE,
     ) -> DataFrame:
         columns = [*self.schema.names, "commit"]
         if not commits:

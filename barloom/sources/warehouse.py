@@ -44,13 +44,14 @@ class BarsTable(KeyedTable):
         """
 
         def count(versions: DataFrame) -> DataFrame:
-            return most(versions.groupBy("symbol", utc_month().alias("month"), "commit").agg(F.count("*").alias("bars")))
+            commits = versions.groupBy("symbol", utc_month().alias("month"), "commit")
+            return most(commits.agg(F.count("*").alias("bars")))
 
         def most(counts: DataFrame) -> DataFrame:
             return counts.groupBy("symbol", "month").agg(F.max("bars").alias("bars"))
 
-        table = self._beside("months", "symbol STRING, month DATE, bars BIGINT", ["symbol", "month"]).follow(self, count)
-        return most(table.versions(Footprint.of_symbols(symbols)))
+        table = self._beside("months", "symbol STRING, month DATE, bars BIGINT", ["symbol", "month"])
+        return most(table.follow(self, count).versions(Footprint.of_symbols(symbols)))
 
     def daily_closes(self, symbols: DataFrame) -> DataFrame:
         """At least these symbols' last usable close of each day, from a table that follows this one."""

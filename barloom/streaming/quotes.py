@@ -45,7 +45,8 @@ def maintain_quote_board(topic: Topic, warehouse: Warehouse, run: StreamRun = St
         candidates = arrived = _newest_two(arrived)
         if not board.is_new():
             arrived = materialize(arrived)
-            shown = only_symbols(board.read(near=Footprint.of_symbols(arrived)), arrived).selectExpr("symbol", "inline(quotes)")
+            nearby = board.read(near=Footprint.of_symbols(arrived))
+            shown = only_symbols(nearby, arrived).selectExpr("symbol", "inline(quotes)")
             candidates = _newest_two(arrived.unionByName(shown))
         board.upsert(_board_rows(candidates))
 

@@ -32,7 +32,9 @@ def bars(spark, settings):
 @pytest.fixture
 def requests(bars):
     first = bars.groupBy("symbol").agg(F.min("timestamp").alias("range_from"), F.max("timestamp").alias("range_to"))
-    return materialize(first.selectExpr("*", "xxhash64(symbol) AS request_id", "range_to AS requested_at", "'ma' AS panel"))
+    return materialize(
+        first.selectExpr("*", "xxhash64(symbol) AS request_id", "range_to AS requested_at", "'ma' AS panel")
+    )
 
 
 def splits(rows) -> list[bool]:

@@ -57,7 +57,9 @@ def test_a_running_alert_stream_sees_a_patch(spark, tmp_path, warehouse, monkeyp
     warehouse.bars.seed(closes(spark, A=[100.0, 200.0]))
     topic = FolderTopic(spark, str(tmp_path / "topic"), files_per_batch=1)
     for offset in range(2):
-        topic.append(messages(spark, [message(offset, {"symbol": "A", "timestamp": "2024-01-03", "close": 150})]).coalesce(1))
+        topic.append(
+            messages(spark, [message(offset, {"symbol": "A", "timestamp": "2024-01-03", "close": 150})]).coalesce(1)
+        )
     run_batches = quotes.run_batches
 
     def patching_after_each_batch(stream, handle, *rest):

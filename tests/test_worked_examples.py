@@ -28,7 +28,9 @@ REASONS = {
     '"close": ".5"': "bad_number",
     '"close": "007"': "bad_number",
 }
-SYMBOLS = {"[]": None, "{}": None, "true": None, "NaN": None, '"[]"': "[]", '"true"': "true", '"NaN"': "NaN", "7203": "7203"}
+SYMBOLS = {
+    "[]": None, "{}": None, "true": None, "NaN": None, '"[]"': "[]", '"true"': "true", '"NaN"': "NaN", "7203": "7203"
+}
 
 
 def calendar(spark, days: int):
@@ -40,15 +42,23 @@ def test_unusual_numbers_and_symbols(spark):
     sent = [message(at, f'{{{one}, "timestamp": "2024-08-16"}}'.encode()) for at, one in enumerate(fields)]
     decoded = decode_messages(messages(spark, sent)).orderBy("offset").collect()
     assert [row.reason for row in decoded[: len(REASONS)]] == list(REASONS.values())
-    assert [row.reason or row.symbol for row in decoded[len(REASONS) :]] == [one or "bad_key" for one in SYMBOLS.values()]
+    assert [
+        row.reason or row.symbol for row in decoded[len(REASONS) :]
+    ] == [one or "bad_key" for one in SYMBOLS.values()]
 
 
 def test_request_outcomes_depend_on_the_panel(spark):
-    bars = frame(spark, schemas.BARS, [{"symbol": "A", "timestamp": when} for when in (at(2019, 12, 30), at(2020, 1, 2))])
+    bars = frame(
+        spark, schemas.BARS, [{"symbol": "A", "timestamp": when} for when in (at(2019, 12, 30), at(2020, 1, 2))]
+    )
     both, early = (at(2019, 1, 1), at(2021, 1, 1)), (at(2019, 1, 1), at(2019, 12, 31))
     asked = [("candles", both), ("ma", both), ("ma", early), (None, both), ("pie", both)]
-    requests = frame(spark, schemas.CHART_REQUESTS, [(n, day(0), panel, "A", *span) for n, (panel, span) in enumerate(asked)])
-    assert {(row.panel, row.outcome): (row.requests, row.bars) for row in request_outcomes(bars, requests).collect()} == {
+    requests = frame(
+        spark, schemas.CHART_REQUESTS, [(n, day(0), panel, "A", *span) for n, (panel, span) in enumerate(asked)]
+    )
+    assert {
+        (row.panel, row.outcome): (row.requests, row.bars) for row in request_outcomes(bars, requests).collect()
+    } == {
         ("candles", "served"): (1, 2),
         ("ma", "served"): (1, 1),
         ("ma", "empty_range"): (1, 0),
@@ -63,7 +73,9 @@ def test_blanked_spans_leave_out_the_warm_up(spark, request, sliced):
         request.getfixturevalue("tiny_slices")
     holes = [None if number in (10, 150, 155) else 1.0 for number in range(300)]
     spans = blanked_spans(closes(spark, A=holes, SHORT=holes[:40])).orderBy("span_start").toArrow().to_pylist()
-    assert [tuple(span.values()) for span in spans] == [("A", day(59), day(69), 11, 0), ("A", day(150), day(214), 65, 2)]
+    assert [tuple(span.values()) for span in spans] == [
+        ("A", day(59), day(69), 11, 0), ("A", day(150), day(214), 65, 2)
+    ]
 
 
 def test_without_earlier_history_the_baselines_stand_in(spark, tmp_path):
@@ -89,7 +101,9 @@ def test_freshness_counts_trading_days_behind(spark):
 
 def test_a_bar_joins_the_candle_in_which_its_first_share_traded(spark):
     volumes = [10.0, 0.0, 60.0, 5.0, 25.0]
-    rows = [{"symbol": "A", "timestamp": day(n), "close": float(n), "volume": volume} for n, volume in enumerate(volumes)]
+    rows = [
+        {"symbol": "A", "timestamp": day(n), "close": float(n), "volume": volume} for n, volume in enumerate(volumes)
+    ]
     candles = equal_volume_candles(frame(spark, schemas.BARS, rows), candles=4).orderBy("candle").collect()
     assert [(row.candle, row.close, row.volume) for row in candles] == [(0, 2, 70), (2, 3, 5), (3, 4, 25)]
 
