@@ -17,21 +17,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import binaries_of, flat_binaries, list_lengths, lists_by_row, mix, run_starts, struct_of
+from barloom.llm.arrays import binaries_of, flat_binaries, lists_by_row, mix, run_starts
 from barloom.llm.frames import (
     block_function,
     broadcast_if_small,
     findings_table,
     map_text_blocks,
+    share,
     versioned_texts,
     with_findings,
     with_text,
 )
+from barloom.llm.key_filter import KeyFilter
 from barloom.llm.words import VERBATIM, Words, covered_words, without_words
 from barloom.sources.scratch import materialize, materialize_outcome
 
 _TEXT = ["doc_id", "version"]
-_SUFFIXES = "bucket long, slices int, doc_id long, version int, position int, before binary, after binary"
+_SUFFIXES = "bucket long, doc_id long, version int, position int, before binary, after binary"
 _MATCHES = "doc_id long, version int, start int, end int, is_later boolean, digest long"
 
 
@@ -67,17 +69,16 @@ class SparseSuffixes:
     def buckets(self, texts: pa.Array) -> pa.ListArray:
         words = Words(texts, VERBATIM)
         at = self.minimisers(words)[0]
-        position = (at - words.bounds[words.rows[at]]).astype(np.int32)
-        suffixes = struct_of(bucket=words.run_hashes(at, self.opening).view(np.int64), position=position)
-        return lists_by_row(suffixes, words.rows[at], len(texts))
-
-    def suffixes(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """The `wanted` suffixes with the hashes of the words around their opening, nearest first; 0 pads."""
-        words, wanted = Words(block["text"], VERBATIM), block["wanted"].flatten()
-        rows = np.repeat(np.arange(len(block)), list_lengths(block["wanted"]))
-        at = words.bounds[rows] + wanted.field("position").to_numpy()
+        return lists_by_row(words.run_hashes(at, self.opening).view(np.int64), words.rows[at], len(texts))
+
+    def suffixes(self, block: pa.RecordBatch, wanted: KeyFilter) -> pa.RecordBatch:
+        """The suffixes in `wanted` buckets, with hashes of the words around their opening, nearest first; 0 pads."""
+        words = Words(block["text"], VERBATIM)
         retained, words_before, words_after = self.minimisers(words)
-        nth, steps, symbols = np.searchsorted(retained, at), np.arange(self.reach), words.hashes.astype(np.uint32) | 1
+        buckets = words.run_hashes(retained, self.opening).view(np.int64)
+        nth = np.flatnonzero(wanted.passes(buckets))
+        at, rows = retained[nth], words.rows[retained[nth]]
+        steps, symbols = np.arange(self.reach), words.hashes.astype(np.uint32) | 1
 
         def context(positions: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
             padded = symbols.take(positions, mode="clip") * (steps < lengths[nth, None])
@@ -85,10 +86,9 @@ class SparseSuffixes:
 
         return pa.record_batch(
             {
-                "bucket": words.run_hashes(at, self.opening).view(np.int64),
-                "slices": wanted.field("slices"),
+                "bucket": buckets[nth],
                 **{name: block[name].take(rows) for name in _TEXT},
-                "position": wanted.field("position"),
+                "position": (at - words.bounds[rows]).astype(np.int32),
                 "before": context(at[:, None] - 1 - steps, words_before),
                 "after": context(at[:, None] + self.opening + steps, words_after),
             }
@@ -144,7 +144,8 @@ class SparseSuffixes:
             is_later[which, left], recurs[which, left] = rank[which] > first[kind], last[kind] > first[kind]
             contested = which[is_sliced[which] & ~is_later[which, left]]
             if len(contested):
-                start, digest = position[contested] - left, mix(leftwards[left][contested]) + rightwards[right][contested]
+                start = position[contested] - left
+                digest = mix(leftwards[left][contested]) + rightwards[right][contested]
                 yield found(contested, start, start + self.min_words, False, digest)
         for windows, later in ((recurs, False), (is_later, True)):
             which = np.flatnonzero(windows.any(axis=1))
@@ -201,17 +202,18 @@ def _shortened(marked: DataFrame, name: str) -> Column:
 
 
 def _passages(texts: DataFrame, settings: SparseSuffixes) -> DataFrame:
-    buckets = block_function(texts.sparkSession, settings.buckets, "array<struct<bucket:long,position:int>>")
-    retained = materialize(texts.select(*_TEXT, buckets("text").alias("suffixes"))).select(*_TEXT, F.inline("suffixes"))
-    sizes = retained.groupBy("bucket").count().where("count > 1")
-    shared = findings_table(sizes.select("bucket", F.ceil(F.col("count") / settings.slice_rows).cast("int").alias("slices")))
-    wanted = retained.join(shared, "bucket").groupBy(*_TEXT).agg(
-        F.collect_set(F.struct("position", "slices")).alias("wanted")
-    )
-    involved = texts.join(findings_table(wanted, 32 * F.size("wanted")), _TEXT)
+    spark = texts.sparkSession
+    retained = texts.select(F.explode(block_function(spark, settings.buckets, "array<long>")("text")).alias("bucket"))
+    sizes = materialize(retained.groupBy("bucket").count().where("count > 1"))
+    hot = broadcast_if_small(sizes.where(F.col("count") > settings.slice_rows))
+    # The texts are read again instead of being joined. A lone suffix that slips through finds no neighbour.
+    wanted = share(spark, KeyFilter(sizes.select("bucket")))
 
     suffix_array = (
-        map_text_blocks(involved, settings.suffixes, _SUFFIXES)
+        map_text_blocks(texts, lambda block: settings.suffixes(block, wanted.value), _SUFFIXES)
+        .join(hot, "bucket", "left")
+        .withColumn("slices", F.ceil(F.coalesce("count", F.lit(1)) / settings.slice_rows))
+        .drop("count")
         .withColumn("slice", F.pmod(F.xxhash64("doc_id", "position"), "slices"))
         .repartition("bucket", "slice")
         .sortWithinPartitions("bucket", "slice", "after")
@@ -231,7 +233,7 @@ def _across_slices(windows: DataFrame) -> DataFrame:
 
 def _merged(spans: DataFrame) -> DataFrame:
     """One row per text, with overlapping spans joined. Every later span is a repeated one too."""
-    kinds = spans.repartition(*_TEXT).withColumn("is_later", F.explode(F.array_distinct(F.array(F.lit(False), "is_later"))))
+    kinds = spans.repartition(*_TEXT).withColumn("is_later", F.expr("explode(array_distinct(array(false, is_later)))"))
     ordered = Window.partitionBy(*_TEXT, "is_later").orderBy("start", "end")
     reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     opened = kinds.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
