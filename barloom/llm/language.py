@@ -44,7 +44,7 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
     """Learn from every row that has both a `text` and a `lang`; a repeated row counts each time.
 
-    Each task sums its own counts, so the shuffle and the driver see at most `MAX_WEIGHTS` numbers per task.
+    Each task sums its own counts, so it shuffles at most `MAX_WEIGHTS` numbers, and no more are collected.
     Without such rows the model knows no language.
     """
     configure_for_text(docs.sparkSession)

@@ -47,7 +47,7 @@ def fit_toxicity_model(
     """Learn from the texts whose `doc_id` has a `toxic` label of 0 or 1.
 
     At most `max_examples` labels are used, chosen by a hash of the id. The ratios are counted on the cluster
-    over whole texts; the driver fits weights for the `max_features` most telling n-grams, and so never holds
+    over whole texts; one process fits weights for the `max_features` most telling n-grams, and so never holds
     more than the product of the two bounds. Null labels and ids are ignored, the greater of contradicting
     labels counts, and a repeated document counts once. A null text is empty. Without examples every score is 0.5.
     """
