@@ -26,7 +26,7 @@ from barloom.sources.scratch import materialize
 # A crowded cell is split into blocks of about this many members, the most that one task compares with.
 BLOCK_MEMBERS = 2_048
 
-# The driver and each task hold the centres and the audited symbols. Both grow with the root of the market's size.
+# The centres and the audited symbols are collected and sent to every task. Both grow with the root of the market.
 AUDITED_SYMBOLS, AUDITED_PER_CENTRE = 256, 1
 
 _CENTRE_ITERATIONS = 5
