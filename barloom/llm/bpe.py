@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
-from barloom.llm.arrays import binaries_of, bounds_of, flat_binaries, list_lengths, lists_of, ranges
+from barloom.llm.arrays import binaries_of, bounds_of, flat_binaries, list_lengths, lists_of, ranges, struct_of
 from barloom.llm.frames import block_function, share
 from barloom.llm.pieces import piece_bounds
 
@@ -63,6 +63,17 @@ def decoded(spark: SparkSession, ranks: Mapping[bytes, int], ids: Column) -> Col
     return block_function(spark, lambda lists: _decode(shared.value, lists), "binary")(ids)
 
 
+def round_trip(spark: SparkSession, ranks: Mapping[bytes, int], text: Column) -> Column:
+    """A struct of the `ids` that `encoded` gives and the bytes `decoded` from them, at the cost of one worker."""
+    shared = share(spark, TreeEncoder(ranks))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return struct_of(ids=ids, decoded=_decode(shared.value.spellings, ids))
+
+    return block_function(spark, there_and_back, "ids array<int>, decoded binary", _BLOCK_BYTES)(text)
+
+
 class TreeEncoder:
     """Each method turns an array of byte strings into an array of token lists."""
 

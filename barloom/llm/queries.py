@@ -38,14 +38,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that those decode to."""
-    ranks = bpe.read_ranks()
     docs = read_table(spark, data_dir, "documents")
-    tokens = docs.select("doc_id", bpe.encoded(spark, ranks, F.col("text")).alias("ids"))
+    tokens = docs.select("doc_id", bpe.round_trip(spark, bpe.read_ranks(), F.col("text")).alias("tokens"))
     return tokens.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(spark, ranks, F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
