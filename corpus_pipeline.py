@@ -40,14 +40,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, their number, and whether they decode to its text. A null text has none."""
-    ranks = bpe.read_ranks()
-    tokens = docs.select("doc_id", "text", bpe.encoded(spark, ranks, F.col("text")).alias("token_ids"))
-    original = F.coalesce("text", F.lit("")).cast("binary")
+    tokens = docs.select("doc_id", "text", bpe.round_trip(spark, bpe.read_ranks(), F.col("text")).alias("tokens"))
     return tokens.select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (bpe.decoded(spark, ranks, F.col("token_ids")) == original).alias("round_trips"),
+        F.col("tokens.ids").alias("token_ids"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        (F.col("tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
     )
 
 
