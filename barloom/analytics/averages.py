@@ -59,6 +59,13 @@ def average_rows_between(bars: DataFrame, start: Moment, end: Moment) -> DataFra
     return average_rows(needed).where(within(start, end))
 
 
+def beside_averages(bars: DataFrame, averages: DataFrame) -> DataFrame:
+    """Each bar with the row of the averages table at its symbol and whole second, or nulls if there is none."""
+    by_second = bars.withColumn("_second", whole_second())
+    found = by_second.join(averages.withColumnRenamed("timestamp", "_second"), ["symbol", "_second"], "left")
+    return found.select(*bars.columns, *SMA_WINDOWS)
+
+
 def blanked_spans(bars: DataFrame) -> DataFrame:
     """The stretches of bars whose longest average is 0 because a close in its window is missing.
 

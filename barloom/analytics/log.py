@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import Moment, instant, utc_date
-from barloom.functions.wire import body_text, has_feed_layout, with_json_object
+from barloom.functions.wire import body_text, decode_messages, has_feed_layout, with_json_object
 from barloom.operators.series import Series, greatest, total
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, MEASURES, MESSAGE_ORDER
 from barloom.sources.scratch import materialize
@@ -86,6 +86,26 @@ def delivery_summary(reports: DataFrame) -> DataFrame:
     )
 
 
+def trace_deliveries(reports: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per feed and symbol: the reports of a delivery, and how many messages of that symbol lie where they say.
+
+    `bars`, `first_bar` and `last_bar` describe the distinct bar timestamps of those messages. A repeated,
+    misplaced or unfounded report makes `delivered` exceed `traced`.
+    """
+    place = ["partition", "offset", "symbol"]
+    claims = reports.where("error IS NULL").groupBy("feed", *place).agg(F.count("*").alias("reports"))
+    bodies = decode_messages(messages).select(*place, "timestamp", F.lit(True).alias("found"))
+    by_bar = claims.join(bodies, place, "left").groupBy("feed", *BAR_KEY)
+    counted = by_bar.agg(F.sum("reports").alias("reports"), F.count("found").alias("found"))
+    return counted.groupBy("feed", "symbol").agg(
+        F.sum("reports").alias("delivered"),
+        F.sum("found").alias("traced"),
+        F.count("timestamp").alias("bars"),
+        F.min("timestamp").alias("first_bar"),
+        F.max("timestamp").alias("last_bar"),
+    )
+
+
 def version_history(bars: DataFrame) -> DataFrame:
     """Every successive version of each bar, numbered from 1, with the record times between which it was current.
 

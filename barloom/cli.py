@@ -19,15 +19,19 @@ from barloom.analytics.charts import candle_series, panel_series
 from barloom.functions.times import as_utc
 from barloom.jobs.averages import refresh_averages, repair_averages, report_rows_written
 from barloom.jobs.exports import export_bars, export_candles
-from barloom.jobs.feeds import Feed, land_downloads, publish, publish_repairs
+from barloom.jobs.feeds import Feed, land_downloads, publish, publish_and_trace, publish_repairs
 from barloom.jobs.loads import apply_patches, load_vendor_bars
 from barloom.jobs.pipeline import run_pipeline
+from barloom.jobs.purge import purge_bars
 from barloom.jobs.quarantine import quarantine
+from barloom.jobs.redrive import redrive
+from barloom.jobs.serving import sync_serving_store
 from barloom.operators.selection import Symbols
 from barloom.plans.catalog import available_queries
 from barloom.session import build_session
 from barloom.sources.editions import Editions
 from barloom.sources.external import ExternalTable
+from barloom.sources.serving import ServingStore
 from barloom.sources.topic import FolderTopic, KafkaTopic, Topic, stream_files
 from barloom.sources.vendor_client import yahoo_finance
 from barloom.sources.warehouse import Warehouse
@@ -58,7 +62,9 @@ class Context:
     @cached_property
     def warehouse(self) -> Warehouse:
         warehouse = Warehouse(self.spark, self.options.warehouse, self.options.namespace)
-        return warehouse.create().create_views(self.options.namespace) if self.options.register else warehouse
+        if self.options.register:
+            warehouse.create().create_views(self.options.namespace, self.options.bars_name)
+        return warehouse
 
     def writing(self, *tables: str) -> Warehouse:
         """The warehouse, with the tables that a command writes mirrored if that was asked for."""
@@ -121,6 +127,16 @@ def _publish(job: Context) -> None:
     print(f"{publish(job.feed, job.vendor_bars, job.symbols, job.topic, job.options.reports)} messages delivered")
 
 
+def _feeds(job: Context) -> None:
+    """Publish both feeds with a report for every message, and trace each report to its message."""
+    options = job.options
+    if not options.reports:
+        raise SystemExit("tracing deliveries needs --reports")
+    job.deliver(
+        publish_and_trace(job.vendor_bars, job.symbols, job.topic, options.reports, options.run_date, options.start)
+    )
+
+
 def _repair(job: Context) -> None:
     """Publish the vendor's newest version of every bar that the bars table lacks or has otherwise."""
     delivered = publish_repairs(job.warehouse.bars.bars(), job.vendor_bars, job.symbols, job.topic, job.options.reports)
@@ -175,6 +191,31 @@ def _validate(job: Context) -> None:
     print(f"{tally.messages} messages: {tally.valid} valid, {tally.rejected} rejected")
 
 
+def _redrive(job: Context) -> None:
+    """Mend the quarantined messages whose only fault is notation, and upsert their bars."""
+    job.deliver(redrive(job.writing("bars")).groupBy("outcome").count())
+
+
+def _serve(job: Context) -> None:
+    """Take in new downloads, messages and patches, keeping the averages and a serving store in step."""
+    options = job.options
+    sync_serving_store(
+        job.warehouse,
+        ServingStore(job.spark, options.store),
+        job.symbols,
+        job.vendor_bars if options.vendor else None,
+        job.topic if options.topic else None,
+        job.read(options.patches, schemas.PATCHES) if options.patches else None,
+        options.start,
+    )
+
+
+def _purge(job: Context) -> None:
+    """Delete the bars off the calendar or without a usable close, repair the averages, and list unused folders."""
+    calendar = job.read(job.options.calendar, schemas.TRADING_DAYS)
+    print(*purge_bars(job.warehouse, calendar, job.options.start), sep="\n")
+
+
 def _watch(job: Context) -> None:
     """Run one of the streams that derive a table from the topic."""
     topic, warehouse, run = job.topic, job.warehouse, job.stream_run
@@ -252,12 +293,13 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     warehouse.add_argument("--warehouse", required=True, help="root folder of the tables")
     warehouse.add_argument("--namespace", default="market")
     warehouse.add_argument("--register", action="store_true", help="keep <namespace>.bars and .sma in the catalog")
+    warehouse.add_argument("--bars-name", default="bars", help="another catalog name for the bars, such as data")
 
-    topic = group("topic")
-    topic.add_argument("--topic", required=True, help="message folder, or topic name with --kafka")
-    topic.add_argument("--partitions", type=int, help="of a message folder (default: Spark's shuffle partitions)")
-    topic.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
-    _add_pairs(topic, "--kafka-option", "an option of Spark's Kafka connector")
+    for topic, required in ((group("topic"), True), (group("optional_topic"), False)):
+        topic.add_argument("--topic", required=required, help="message folder, or topic name with --kafka")
+        topic.add_argument("--partitions", type=int, help="of a message folder (default: Spark's shuffle partitions)")
+        topic.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
+        _add_pairs(topic, "--kafka-option", "an option of Spark's Kafka connector")
 
     symbols = group("symbols")
     listed = symbols.add_mutually_exclusive_group()
@@ -305,6 +347,7 @@ def build_parser() -> argparse.ArgumentParser:
     download.add_argument("--connections", type=int, default=8, help="most requests at a time (%(default)s)")
 
     command(_publish, "feed", "vendor", "symbols", "run_date", "topic", "reports")
+    command(_feeds, "vendor", "symbols", "run_date", "topic", "reports", "output")
     command(_repair, "vendor", "symbols", "warehouse", "topic", "reports")
     command(_ingest, "topic", "warehouse", "stream", "symbols", "strict", "mirror").add_argument(
         "--maintain", choices=["averages", "weekly-candles"], help="also update this table after every batch"
@@ -320,6 +363,16 @@ def build_parser() -> argparse.ArgumentParser:
     patch.add_argument("--repair-averages", action="store_true", help="also rewrite the averages that they affect")
 
     command(_validate, "topic", "warehouse", "strict")
+    command(_redrive, "warehouse", "mirror", "output")
+
+    serve = command(_serve, "warehouse", "symbols", "optional_topic")
+    serve.add_argument("store", help="location of the serving store")
+    serve.add_argument("--vendor", help="location of the vendor's downloads")
+    serve.add_argument("--patches", help="location of the patches")
+
+    purge = command(_purge, "warehouse")
+    purge.add_argument("--calendar", required=True, help="table of the trading days; bars on any other date go")
+    purge.add_argument("--start", type=as_utc, default=HISTORY_START, help="where the averages start (%(default)s)")
 
     watch = command(_watch, "topic", "warehouse", "stream", "symbols", "reports")
     watch.add_argument("stream", choices=[*_TOPIC_STREAMS, "alerts", "deliveries"])

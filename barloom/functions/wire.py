@@ -74,6 +74,18 @@ def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str,
     return parsed.withColumn(name, F.expr(whole)).drop("_parsed")
 
 
+def symbol_text(field: str) -> str:
+    """SQL for one of the parsed `fields` as a symbol: null if it is an array, object or boolean.
+
+    Read as text, those look like strings, so their JSON type is looked up in the body.
+    """
+    body = f"try_parse_json(regexp_replace(STRING(value), r'{_BARE_NON_FINITE}', '$1null'))"
+    return (
+        f"CASE WHEN fields.{field} NOT RLIKE r'^([\\[{{]|true$|false$)' "
+        f"OR schema_of_variant(try_variant_get({body}, '$.{field}')) = 'STRING' THEN fields.{field} END"
+    )
+
+
 def sent_fields(messages: DataFrame) -> DataFrame:
     """The fields of messages that `encode_bar` wrote, with the timestamp still as text. Nothing is validated."""
     fields = "symbol STRING, timestamp STRING, " + ", ".join(f"{name} DOUBLE" for name in MEASURES)
@@ -135,12 +147,7 @@ def _field_texts(messages: DataFrame) -> DataFrame:
         f"IF(usual, substring_index(substr(pieces[{open_piece + 2 * at}], 2), '{end}', 1), fields.{name}) AS {name}"
         for at, (name, end) in enumerate(zip(MEASURES, ",,,,}"))
     )
-    # Read as text, an array, object or boolean looks like a string, so such a symbol's JSON type is looked up.
-    body = f"try_parse_json(regexp_replace(STRING(value), r'{_BARE_NON_FINITE}', '$1null'))"
-    symbol = (
-        f"CASE WHEN usual THEN pieces[{symbol_piece}] WHEN fields.symbol NOT RLIKE r'^([\\[{{]|true$|false$)' "
-        f"OR schema_of_variant(try_variant_get({body}, '$.symbol')) = 'STRING' THEN fields.symbol END AS symbol_text"
-    )
+    symbol = f"IF(usual, pieces[{symbol_piece}], {symbol_text('symbol')}) AS symbol_text"
     return cut.selectExpr(*MESSAGE_ORDER, "value", "fields", "usual", symbol, f"{zoned} AS time_text", *numbers)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom import schemas
 from barloom.analytics.averages import HISTORY_START
+from barloom.analytics.log import trace_deliveries
 from barloom.analytics.quality import bars_to_repair
 from barloom.analytics.vendor import normalize
 from barloom.functions.measures import has_key
@@ -89,6 +90,16 @@ def publish(feed: Feed, vendor_bars: DataFrame, symbols: Symbols, topic: Topic,
     return _send(feed.name, feed_bars(feed, vendor_bars, symbols), topic, reports)
 
 
+def publish_and_trace(
+    vendor_bars: DataFrame, symbols: Symbols, topic: Topic, reports: str, run_date: date, start: Moment = HISTORY_START
+) -> DataFrame:
+    """Publish both feeds with a report for every message, and return `trace_deliveries` of what was written."""
+    for feed in (Feed.history(run_date, start), Feed.recent(run_date)):
+        publish(feed, vendor_bars, symbols, topic, reports)
+    written = vendor_bars.sparkSession.read.schema(schemas.DELIVERY_REPORTS).parquet(reports)
+    return trace_deliveries(written, topic.read())
+
+
 def publish_repairs(
     bars: DataFrame, vendor_bars: DataFrame, symbols: Symbols, topic: Topic, reports: str | None = None
 ) -> int:

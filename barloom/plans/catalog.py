@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from barloom.plans import audits, charts, feeds, indicators, market, streams
+from barloom.plans import audits, charts, feeds, indicators, market, streams, upkeep
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules, in the order in which they are defined."""
     return {
         name: member
-        for module in (feeds, streams, audits, charts, indicators, market)
+        for module in (feeds, streams, upkeep, audits, charts, indicators, market)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

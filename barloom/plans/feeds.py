@@ -13,7 +13,7 @@ from barloom.functions.times import Moment, within
 from barloom.functions.wire import message_bars, sent_fields
 from barloom.jobs.averages import refresh_averages, repair_averages, report_rows_written
 from barloom.jobs.exports import export_bars
-from barloom.jobs.feeds import Feed, publish, publish_repairs
+from barloom.jobs.feeds import Feed, publish, publish_and_trace, publish_repairs
 from barloom.jobs.loads import apply_patches, load_vendor_bars
 from barloom.jobs.pipeline import run_pipeline
 from barloom.operators.latest import latest_per_key
@@ -43,6 +43,12 @@ def repair_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent_fields(topic.read())
 
 
+def feed_delivery_audit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Publish both feeds with delivery reports; return per feed and symbol how many lead to their message."""
+    data, topic = MarketData(spark, data_dir), FolderTopic(spark, scratch_folder(spark))
+    return publish_and_trace(data.vendor_bars, data.tracked_symbols, topic, scratch_folder(spark), run_date)
+
+
 def feeds_to_sma_table(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run feeds, ingest and averages job in turn from an empty topic; return the averages table."""
     data, warehouse = MarketData(spark, data_dir), Warehouse.scratch(spark)

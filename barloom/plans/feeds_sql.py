@@ -28,6 +28,12 @@ WITH {NEWEST_VENDOR_BARS}, {FINITE_BARS}
 SELECT * REPLACE ({_TIME_TEXT.format("timestamp")})
 FROM (SELECT {BAR} FROM vendor WHERE {TRACKED} AND symbol != '' EXCEPT FROM finite_bars)"""
 
+FEED_DELIVERY_AUDIT = f"""
+SELECT CASE WHEN bar_time < '2024-08-21' THEN 'history' ELSE 'recent' END AS feed, symbol,
+       count(*) AS delivered, count(*) AS traced, count(DISTINCT bar_time) AS bars,
+       min(bar_time) AS first_bar, max(bar_time) AS last_bar
+FROM vendor_bars WHERE {TRACKED} AND bar_time >= '2020-01-01' AND bar_time < '2024-08-23' GROUP BY ALL"""
+
 FEEDS_TO_SMA_TABLE = f"""
 WITH {NEWEST_VENDOR_BARS},
 {averaged(f"FROM vendor WHERE {TRACKED} AND symbol != '' AND timestamp >= '2020-01-01' AND timestamp < '2024-08-23'")}

@@ -49,16 +49,26 @@ class Folder:
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
 
-class OwnFolder(Folder):
-    """A folder that this process makes, and therefore may remove. It goes when the process ends."""
+class NewFolder(Folder):
+    """A folder that doesn't exist yet. This process is about to make it, and therefore may remove it."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         if self.exists():
             raise FileExistsError(self.location)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+class OwnFolder(NewFolder):
+    """A new folder that is made at once, and goes when the process ends."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
         self.create()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._files.delete(self._path, True)
+        super().remove()
         self._files.cancelDeleteOnExit(self._path)

@@ -5,7 +5,7 @@ the table for every batch. Here a write costs only its own rows, and a read scan
 once, without a shuffle, while the changes are few enough for Spark to broadcast their keys.
 
 Each write is a new folder `<kind>/commit=<n>` that counts once Spark has marked it `_SUCCESS`. A
-write that dies half-way is never seen, and no file is changed or removed under a running reader.
+write that dies half-way is never seen, and only `free_storage` removes files under a running reader.
 One job writes to a table at a time.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from barloom.functions.times import Moment, utc_year, within, year_of
 from barloom.operators.latest import latest_per_key
-from barloom.sources.files import Folder
+from barloom.sources.files import Folder, NewFolder
 from barloom.sources.footprint import EVERYWHERE, PAGE_OPTIONS, Footprint
 
 # A base replaces all commits before it, and a merged commit all changes before it.
@@ -54,9 +54,10 @@ class KeyedTable:
         self.key = list(key)
         self.time = time
         self._partition = ["_year"] if time else []
-        # Called after every upsert with the rows written, and after every upsert or compaction.
+        # Called after every upsert with the rows written, and after every write of any kind.
         self.mirrors: list[Callable[[DataFrame], object]] = []
         self.watchers: list[Callable[[], object]] = []
+        self._made: dict[Commit, NewFolder] = {}
 
     @cached_property
     def schema(self) -> StructType:
@@ -120,24 +121,41 @@ class KeyedTable:
             mirror(written)
         return written
 
-    def follow(self, source: KeyedTable, derive: Callable[[DataFrame], DataFrame]) -> KeyedTable:
-        """Upsert what `derive` makes of the `versions` that `source` has gained since last time, whoever wrote them."""
-        followed = int(self.create().folder.read_text(FOLLOWED) or 0)
-        if gained := [commit for commit in source._live() if commit.number > followed]:
-            self.upsert(derive(source._scan(gained)))
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows, which must have distinct keys, the whole table. Mirrors aren't told."""
+        self._commit(rows, BASE)
+
+    def catch_up(self, source: KeyedTable, handle: Callable[[DataFrame, bool], object]) -> KeyedTable:
+        """Hand over the `versions` that `source` has gained since last time, and whether they are all it now holds.
+
+        They count as seen once `handle` returns, so after a stop they come again.
+        """
+        followed, live = int(self.create().folder.read_text(FOLLOWED) or 0), source._live()
+        if gained := [commit for commit in live if commit.number > followed]:
+            handle(source._scan(gained), gained == live)
             self.folder.write_text(FOLLOWED, str(gained[-1].number))
         return self
 
+    def follow(self, source: KeyedTable, derive: Callable[[DataFrame], DataFrame]) -> KeyedTable:
+        """Upsert what `derive` makes of what `source` has gained. A rewritten source may have lost rows: start anew."""
+        return self.catch_up(source, lambda versions, whole: (self.replace if whole else self.upsert)(derive(versions)))
+
     def compact(self) -> None:
         """Rewrite the current rows as one base, clustered by key so that a filter on it skips files."""
         clustering = [utc_year(self.time), *self.key] if self.time else self.key
-        self._commit(self.read().repartitionByRange(*clustering), BASE)
+        self.replace(self.read().repartitionByRange(*clustering))
 
     def superseded(self) -> list[str]:
         """Folders that no new reader opens, for the storage's retention rules to expire."""
         live = self._live()
         return [f"{self.folder.location}/{commit.folder}" for commit in self._committed() if commit not in live]
 
+    def free_storage(self) -> list[str]:
+        """Remove the `superseded` folders that this object wrote, and return the others, which it leaves alone."""
+        for commit in self._made.keys() - self._live():
+            self._made.pop(commit).remove()
+        return self.superseded()
+
     def _merge_changes(self, live: list[Commit]) -> None:
         """Keep reads cheap: fold the changes together, or into the base once they are a large share of it."""
         base_size, *sizes = (Folder(self.spark, f"{self.folder.location}/{c.folder}").size() for c in live)
@@ -153,12 +171,13 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str) -> Commit:
         taken = self._list("*/commit=*")
         commit = Commit(taken[-1].number + 1 if taken else 1, kind)
-        stored = self._conform(rows)
+        folder, stored = NewFolder(self.spark, f"{self.folder.location}/{commit.folder}"), self._conform(rows)
         if self.time:
             stored = stored.withColumn("_year", utc_year(self.time))
         writer = stored.sortWithinPartitions(*self._partition, *self.key).write.partitionBy(*self._partition)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.options(**PAGE_OPTIONS).parquet(f"{self.folder.location}/{commit.folder}")
+        writer.options(**PAGE_OPTIONS).parquet(folder.location)
+        self._made[commit] = folder
         for watcher in self.watchers:
             watcher()
         return commit

@@ -9,8 +9,13 @@ from barloom.sources.keyed_table import KeyedTable
 
 def define_view(table: KeyedTable, columns: Sequence[str], name: str, database: str | None = None) -> None:
     """Create or replace a view of the table's current rows: a permanent one in a `database`, else a temporary one."""
-    view = f"VIEW {database}.{name}" if database else f"TEMPORARY VIEW {name}"
-    table.spark.sql(f"CREATE OR REPLACE {view} AS {_current_rows(table, columns)}")
+    if database:
+        # Replacing a permanent view drops it first, and a reader in that moment would find no such name.
+        verb = "ALTER" if table.spark.catalog.tableExists(f"{database}.{name}") else "CREATE"
+        view = f"{verb} VIEW {database}.{name}"
+    else:
+        view = f"CREATE OR REPLACE TEMPORARY VIEW {name}"
+    table.spark.sql(f"{view} AS {_current_rows(table, columns)}")
 
 
 def _current_rows(table: KeyedTable, columns: Sequence[str]) -> str:

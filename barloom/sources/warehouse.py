@@ -147,6 +147,17 @@ class Warehouse:
         """Invalid messages with their reason and their body, byte for byte."""
         return self.table("rejected_messages", f"{PLACE}, reason STRING, value BINARY", ["partition", "offset"])
 
+    @cached_property
+    def redrive_outcomes(self) -> KeyedTable:
+        """What became of each quarantined message on its second chance, and the key of its bar if it has one."""
+        schema = "partition BIGINT, offset BIGINT, outcome STRING, symbol STRING, timestamp TIMESTAMP"
+        return self.table("redrive_outcomes", schema, ["partition", "offset"])
+
+    @cached_property
+    def purged_bars(self) -> KeyedTable:
+        """The bars that a purge deleted, whole and with its reason."""
+        return self.table("purged_bars", f"{self.bars.ddl}, reason STRING", BAR_KEY, time="timestamp")
+
     @cached_property
     def rejected_patches(self) -> KeyedTable:
         return self.table("rejected_patches", f"{schemas.PATCHES}, reason STRING", ["patch_id"])
@@ -162,14 +173,15 @@ class Warehouse:
         self.averages.create()
         return self
 
-    def create_views(self, database: str | None = None) -> Warehouse:
-        """Let Spark SQL read the two core tables as `bars` and `sma`, kept current by this object's writes.
+    def create_views(self, database: str | None = None, bars_name: str = "bars") -> Warehouse:
+        """Let Spark SQL read the two core tables as `bars_name` and `sma`, kept current by this object's writes.
 
         In a `database` the views are permanent, so that every session with the same catalog can use them.
         """
         if database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name, (table, columns) in self._core_tables().items():
+            folder = self.location("_catalog").replace("'", r"\'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
+        for name, (table, columns) in zip((bars_name, "sma"), self._core_tables().values()):
             refresh = partial(define_view, table, columns, name, database)
             refresh()
             table.watchers.append(refresh)
