@@ -26,7 +26,8 @@ def with_purge_reason(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
         .when(is_positive("close"), F.lit(None))
         .otherwise("bad_close")
     )
-    return bars.join(calendar, utc_date() == F.col("session_date"), "left").select(*bars.columns, reason.alias("reason"))
+    dated = bars.join(calendar, utc_date() == F.col("session_date"), "left")
+    return dated.select(*bars.columns, reason.alias("reason"))
 
 
 def purge_bars(warehouse: Warehouse, trading_days: DataFrame, start: Moment = HISTORY_START) -> list[str]:

@@ -14,8 +14,8 @@ from barloom.plans.shared_sql import (
 _COVERED = f"{TRACKED} AND timestamp >= '2020-01-01'"
 
 _AVERAGES_AT_THE_SECOND = """
-SELECT final.*, sma_7, sma_30, sma_60 FROM final
-LEFT JOIN by_second ON by_second.symbol = final.symbol AND by_second.timestamp = date_trunc('second', final.timestamp)"""
+SELECT final.*, sma_7, sma_30, sma_60 FROM final LEFT JOIN by_second
+    ON by_second.symbol = final.symbol AND by_second.timestamp = date_trunc('second', final.timestamp)"""
 
 BAD_BAR_PURGE = f"""
 WITH final AS (
