@@ -55,6 +55,6 @@ def purge_bars(warehouse: Warehouse, trading_days: DataFrame, start: Moment = HI
 
 def _recompute(averages: KeyedTable, purged: DataFrame, kept: DataFrame) -> None:
     """Replace the rows of the symbols that lose a bar. A symbol without averages gets none."""
-    spoiled = per_symbol(only_symbols(averages.versions(), per_symbol(purged)))
+    spoiled = per_symbol(only_symbols(averages.versions().select("symbol").distinct(), per_symbol(purged)))
     sound = averages.read().join(spoiled, "symbol", "left_anti")
     averages.replace(sound.unionByName(average_rows(kept.select("symbol", "timestamp", "close"), spoiled)))

@@ -44,6 +44,14 @@ class Commit(NamedTuple):
         return f"{self.kind}/commit={self.number}"
 
 
+class Gain(NamedTuple):
+    """Some writes to a table: all their `versions`, the current `rows` among those, and whether that's all it holds."""
+
+    versions: DataFrame
+    rows: DataFrame
+    whole: bool
+
+
 class KeyedTable:
     """A table with one current row per `key`, partitioned by the year of the key column `time` if given."""
 
@@ -125,20 +133,18 @@ class KeyedTable:
         """Make these rows, which must have distinct keys, the whole table. Mirrors aren't told."""
         self._commit(rows, BASE)
 
-    def catch_up(self, source: KeyedTable, handle: Callable[[DataFrame, bool], object]) -> KeyedTable:
-        """Hand over the `versions` that `source` has gained since last time, and whether they are all it now holds.
-
-        They count as seen once `handle` returns, so after a stop they come again.
-        """
+    def catch_up(self, source: KeyedTable, handle: Callable[[Gain], object]) -> KeyedTable:
+        """Hand over what `source` has gained since last time, whoever wrote it. If `handle` fails, it comes again."""
         followed, live = int(self.create().folder.read_text(FOLLOWED) or 0), source._live()
         if gained := [commit for commit in live if commit.number > followed]:
-            handle(source._scan(gained), gained == live)
+            versions, whole = source._scan(gained), gained == live
+            handle(Gain(versions, source.read() if whole else source._newest(versions, len(gained)), whole))
             self.folder.write_text(FOLLOWED, str(gained[-1].number))
         return self
 
-    def follow(self, source: KeyedTable, derive: Callable[[DataFrame], DataFrame]) -> KeyedTable:
+    def follow(self, source: KeyedTable, derive: Callable[[Gain], DataFrame]) -> KeyedTable:
         """Upsert what `derive` makes of what `source` has gained. A rewritten source may have lost rows: start anew."""
-        return self.catch_up(source, lambda versions, whole: (self.replace if whole else self.upsert)(derive(versions)))
+        return self.catch_up(source, lambda gain: (self.replace if gain.whole else self.upsert)(derive(gain)))
 
     def compact(self) -> None:
         """Rewrite the current rows as one base, clustered by key so that a filter on it skips files."""

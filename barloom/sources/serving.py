@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from barloom import schemas
-from barloom.operators.latest import latest_per_key
 from barloom.schemas import BAR_KEY
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.warehouse import Warehouse
@@ -26,12 +23,5 @@ class ServingStore:
 
         Only a warehouse table that was rewritten is copied whole, which also carries its deletions over.
         """
-        for served, source in ((self.bars, warehouse.bars), (self.averages, warehouse.averages)):
-            served.catch_up(source, partial(_copy, served, source))
-
-
-def _copy(served: KeyedTable, source: KeyedTable, versions: DataFrame, whole: bool) -> None:
-    if whole:
-        served.replace(source.read())
-    else:
-        served.upsert(latest_per_key(versions.select(*served.schema.names, "commit"), served.key, ["commit"]))
+        self.bars.follow(warehouse.bars, lambda gain: gain.rows)
+        self.averages.follow(warehouse.averages, lambda gain: gain.rows)

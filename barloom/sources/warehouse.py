@@ -17,7 +17,7 @@ from barloom.session import configure
 from barloom.sources.external import ExternalTable
 from barloom.sources.files import Folder
 from barloom.sources.footprint import EVERYWHERE, Footprint
-from barloom.sources.keyed_table import KeyedTable
+from barloom.sources.keyed_table import Gain, KeyedTable
 from barloom.sources.scratch import materialize, scratch_folder
 from barloom.sources.views import define_view
 
@@ -43,8 +43,8 @@ class BarsTable(KeyedTable):
         The counts are kept in a table that follows this one, so a call reads only the bars written since the last.
         """
 
-        def count(versions: DataFrame) -> DataFrame:
-            commits = versions.groupBy("symbol", utc_month().alias("month"), "commit")
+        def count(gain: Gain) -> DataFrame:
+            commits = gain.versions.groupBy("symbol", utc_month().alias("month"), "commit")
             return most(commits.agg(F.count("*").alias("bars")))
 
         def most(counts: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ class BarsTable(KeyedTable):
     def daily_closes(self, symbols: DataFrame) -> DataFrame:
         """At least these symbols' last usable close of each day, from a table that follows this one."""
 
-        def recompute(versions: DataFrame) -> DataFrame:
-            days = materialize(versions.select("symbol", day_start().alias("day")).distinct())
+        def recompute(gain: Gain) -> DataFrame:
+            days = materialize(gain.versions.select("symbol", day_start().alias("day")).distinct())
             current = self._bars_in(days, "day", day_start(), Footprint.of(days, utc_month("day")))
             return days.join(last_closes_by_day(current), ["symbol", "day"], "left")
 
