@@ -1,8 +1,9 @@
 """Deleting runs of lines that have occurred before, found by winnowing (Schleimer, Wilkerson and Aiken 2003).
 
-Of every `min_lines` consecutive line hashes the least is a fingerprint, so two equal runs of that length
-are sure to share one. Only fingerprints are compared across the corpus. Where one recurs, the match is
-extended up and down over the windows that chose it; overlapping windows chain into runs of any length.
+A window reaches from a line as far as it takes to hold `min_lines` lines or `min_words` words. Its least line
+hash is a fingerprint, so two equal windows are sure to share one. Only fingerprints are compared across the
+corpus. Where one recurs, the match is extended up and down over the windows that chose it; overlapping windows
+chain into runs of any length.
 """
 
 from __future__ import annotations
@@ -14,27 +15,29 @@ from barloom.llm.frames import broadcast_if_small, findings_table, versioned_tex
 from barloom.sources.scratch import materialize, materialize_outcome
 
 MIN_LINES = 3
+MIN_WORDS = 50
 
 # Space, tab, carriage return, vertical tab and form feed.
 _PADDING = " \t\r\x0b\x0c"
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """`doc_id`, `version` and the sorted numbers, from 0, of the `lines` that lie in a later copy of some run.
 
-    A run is `min_lines` lines in a row, compared without the white space around them; blank lines are skipped.
-    It is a later copy if it also begins earlier in the same text or in one with a smaller id, so the first
+    A run is `min_lines` lines in a row, or as few as hold `min_words` words, so a long paragraph counts by itself
+    and a heading doesn't. Lines are compared without the white space around them; blank lines are skipped.
+    A run is a later copy if it also begins earlier in the same text or in one with a smaller id, so the first
     occurrence of every line stays. Texts without such lines, null texts and null ids give no row. Repeated rows
     are one document, and different texts under one id are different documents, in an arbitrary fixed order.
     """
-    return materialize_outcome(docs.sparkSession, lambda: _later_copies(versioned_texts(docs), min_lines))
+    return materialize_outcome(docs.sparkSession, lambda: _later_copies(versioned_texts(docs), min_lines, min_words))
 
 
-def _later_copies(texts: DataFrame, min_lines: int) -> DataFrame:
-    prints = materialize(_fingerprints(texts, min_lines))
+def _later_copies(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    prints = materialize(_fingerprints(texts, min_lines, min_words))
     recurring = prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = prints.join(findings_table(recurring), "fingerprint", "left_semi")
-    windows = materialize(_extend(matches, min_lines))
+    windows = materialize(_extend(matches))
 
     # A window is a later copy unless it is the first of its kind. Listing the firsts needs no join on hot runs.
     first = F.min(F.struct("doc_id", "version", "span")).alias("place")
@@ -46,12 +49,12 @@ def _later_copies(texts: DataFrame, min_lines: int) -> DataFrame:
     return spans.select("doc_id", "version", F.sort_array(F.array_distinct(numbers)).alias("lines"))
 
 
-def line_dedup_report(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def line_dedup_report(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """Per row: `doc_id`, `n_lines`, `n_removed` and the `text` without its `repeated_lines`.
 
     A null text stays null and has no lines; a text that loses all its lines becomes empty.
     """
-    marked, removed, _ = _mark(docs.select("doc_id", "text"), min_lines)
+    marked, removed, _ = _mark(docs.select("doc_id", "text"), min_lines, min_words)
     return marked.select(
         "doc_id",
         F.coalesce(F.array_size(_lines()), F.lit(0)).cast("long").alias("n_lines"),
@@ -60,9 +63,9 @@ def line_dedup_report(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents, with all their columns, without their `repeated_lines`. Those left blank by that go."""
-    marked, removed, name = _mark(docs, min_lines)
+    marked, removed, name = _mark(docs, min_lines, min_words)
     return with_text(marked, _without(removed)).where(removed.isNull() | F.col("text").rlike(r"\S")).drop(name)
 
 
@@ -70,8 +73,8 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _mark(docs: DataFrame, min_lines: int) -> tuple[DataFrame, Column, str]:
-    found = broadcast_if_small(repeated_lines(docs, min_lines), 4 * F.size("lines"))
+def _mark(docs: DataFrame, min_lines: int, min_words: int) -> tuple[DataFrame, Column, str]:
+    found = broadcast_if_small(repeated_lines(docs, min_lines, min_words), 4 * F.size("lines"))
     marked, name = with_findings(docs, found, ["lines"])
     return marked, F.col(name)["lines"], name
 
@@ -86,34 +89,48 @@ def _without(removed: Column) -> Column:
     return F.when(removed.isNull(), F.col("text")).otherwise(F.transform(F.array(_lines()), kept)[0])
 
 
-def _fingerprints(texts: DataFrame, min_lines: int) -> DataFrame:
-    """One row per window minimum, with the hashes and numbers of the lines of all windows that chose it."""
-    lines = texts.select("doc_id", "version", F.transform(_lines(), _hashed).alias("lines"))
-    filled = lines.select("doc_id", "version", F.expr("filter(lines, line -> line IS NOT NULL)").alias("lines"))
+def _fingerprints(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """One row per window minimum, with the `lengths` of all windows that chose it and their lines as `context`."""
+    described = F.transform(_lines(), lambda line, number: _described(line, number, min_words))
+    filled = texts.select("doc_id", "version", F.filter(described, lambda line: line.isNotNull()).alias("lines"))
+    # `lengths` holds for each line how many lines its window has. Only the last few lines can be without one.
+    words = "aggregate(sequence(nth, nth + n - 1), 0, (total, at) -> total + lines[at].words)"
+    enough = f"IF(nth + n > size(lines), false, n = {min_lines} OR {words} >= {min_words})"
+    length = f"INT(array_position(transform(sequence(1, {min_lines}), n -> {enough}), true))"
+    lengths = f"array_remove(transform(lines, (first, nth) -> {length}), 0)"
     # `chosen` holds for each window where its leftmost least hash stands, which never decreases.
-    least = f"array_min(transform(slice(lines, start, {min_lines}), (line, n) -> struct(line.hash, start + n AS at)))"
-    window_starts = f"IF(size(lines) < {min_lines}, array(), sequence(1, size(lines) - {min_lines} + 1))"
-    chosen = f"transform({window_starts}, start -> {least}.at)"
+    least = "array_min(transform(sequence(nth, nth + length - 1), at -> struct(lines[at].hash AS hash, at AS at)))"
+    chosen = f"transform(lengths, (length, nth) -> {least}.at)"
     # `starts` holds the windows that choose another line than the one before them, each of which opens a stretch.
-    starts = "array_compact(transform(chosen, (at, nth) -> IF(at <=> get(chosen, nth - 1), NULL, nth + 1)))"
+    starts = "array_compact(transform(chosen, (at, nth) -> IF(at <=> get(chosen, nth - 1), NULL, nth)))"
+    last = "coalesce(get(starts, nth + 1), size(chosen)) - 1"
     stretches = f"""transform(starts, (start, nth) -> named_struct(
-        'fingerprint', lines[chosen[start - 1] - 1].hash,
-        'context', slice(lines, start, coalesce(get(starts, nth + 1), size(chosen) + 1) - start + {min_lines} - 1)))"""
-    windows = filled.withColumn("chosen", F.expr(chosen)).withColumn("starts", F.expr(starts))
-    return windows.select("doc_id", "version", F.inline_outer(F.expr(stretches))).where("fingerprint IS NOT NULL")
+        'fingerprint', lines[chosen[start]].hash,
+        'lengths', {_part("lengths", "start", last)},
+        'context', {_part("lines", "start", f"{last} + lengths[{last}] - 1")}))"""
+    windows = filled.withColumn("lengths", F.expr(lengths)).withColumn("chosen", F.expr(chosen))
+    stretched = windows.withColumn("starts", F.expr(starts))
+    return stretched.select("doc_id", "version", F.inline_outer(F.expr(stretches))).where("fingerprint IS NOT NULL")
 
 
-def _hashed(line: Column, number: Column) -> Column:
+def _part(array: str, first: str, last: str) -> str:
+    """SQL for the elements from `first` to `last`. Within a lambda, `slice` copies the whole array at each call."""
+    return f"transform(sequence({first}, {last}), at -> {array}[at])"
+
+
+def _described(line: Column, number: Column, min_words: int) -> Column:
+    """Null for a blank line. Its `words` are counted no further than they matter."""
     bare = F.btrim(line, F.lit(_PADDING))
-    return F.when(bare != "", F.struct(F.xxhash64(bare).alias("hash"), number.alias("number")))
+    words = F.size(F.split(bare, f"[{_PADDING}]+", min_words))
+    return F.when(bare != "", F.struct(F.xxhash64(bare).alias("hash"), number.alias("number"), words.alias("words")))
 
 
-def _extend(matches: DataFrame, min_lines: int) -> DataFrame:
+def _extend(matches: DataFrame) -> DataFrame:
     """Grow each fingerprint upwards and downwards to every window around it that it stands for.
 
     A `span` packs the numbers of a window's first and last line into one, as Spark's set operations hash only those.
     """
-    grown = f"transform(sequence(1, size(context) - {min_lines} + 1), start -> slice(context, start, {min_lines}))"
-    span = f"(BIGINT(run[0].number) << 32) + run[{min_lines - 1}].number AS span"
+    grown = f"transform(lengths, (length, nth) -> {_part('context', 'nth', 'nth + length - 1')})"
+    span = "(BIGINT(run[0].number) << 32) + element_at(run, -1).number AS span"
     windows = matches.select("doc_id", "version", F.explode(F.expr(grown)).alias("run"))
     return windows.selectExpr("run.hash AS content", "doc_id", "version", span)

@@ -8,11 +8,17 @@ WITH lines AS (
 ), filled AS (
     SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare
     FROM lines WHERE bare != ''
-), runs AS (
-    SELECT doc_id, number, max(number) OVER three AS last, list(bare) OVER three AS run
+), ahead AS (
+    SELECT doc_id, number, list(number) OVER three AS numbers, list(bare) OVER three AS texts,
+        list(len(regexp_split_to_array(bare, '[ \t\v\f\r]+'))) OVER three AS words
     FROM filled WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, number,
+        CASE WHEN words[1] >= 50 THEN 1 WHEN words[1] + words[2] >= 50 THEN 2 WHEN len(words) = 3 THEN 3 END AS size,
+        numbers[size] AS last, texts[1:size] AS run
+    FROM ahead
 ), later AS (
-    FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+    FROM runs WHERE size IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(number, last + 1)) AS number, true AS gone FROM later
 )

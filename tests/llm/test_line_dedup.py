@@ -5,7 +5,7 @@ import pytest
 from barloom.llm import queries, queries_sql
 from barloom.llm.line_dedup import line_dedup_report, remove_repeated_lines
 from tests.compare import assert_same, run_sql
-from tests.llm.corpus import assert_columns_survive, by_id, documents, repeated_windows
+from tests.llm.corpus import assert_columns_survive, by_id, documents, made_up_words, repeated_windows
 
 
 @pytest.mark.parametrize("min_lines", [1, 3, 5])
@@ -21,6 +21,31 @@ def test_the_same_lines_go_as_by_comparing_every_window(spark, no_broadcasts, mi
         assert (report[key]["n_lines"], report[key]["n_removed"]) == (len(one), len(later[key]))
 
 
+@pytest.mark.parametrize("min_lines, min_words", [(3, 5), (6, 8)])
+def test_long_lines_make_shorter_runs(spark, no_broadcasts, min_lines, min_words):
+    rng = random.Random(min_words)
+    kinds = ["a", "b", "c", "d  e", "f g\th", "i j k l", "m n o p q r s t u"]
+    lines = {key: rng.choices(kinds, k=rng.randrange(1, 12)) for key in range(80)}
+    docs = documents(spark, [(key, "\n".join(one)) for key, one in lines.items()])
+    report, seen = by_id(line_dedup_report(docs, min_lines, min_words)), set()
+    for key, one in lines.items():
+        later = set()
+        for start in range(len(one)):
+            runs = (tuple(one[start:end]) for end in range(start + 1, len(one) + 1))
+            run = next((run for run in runs if len(run) == min_lines or len(" ".join(run).split()) >= min_words), ())
+            later.update(range(start, start + len(run)) if run in seen else ())
+            seen.add(run)
+        assert report[key]["text"] == "\n".join(line for number, line in enumerate(one) if number not in later)
+
+
+def test_a_repeated_paragraph_goes_and_a_shorter_line_stays(spark):
+    rng = random.Random(0)
+    paragraph, shorter, top, bottom = (" ".join(made_up_words(rng, count)) for count in (50, 49, 25, 25))
+    texts = [f"{name}\n{paragraph}\n{name}\n{shorter}\n{name}\n{top}\n{bottom}" for name in ("first", "second")]
+    report = by_id(line_dedup_report(documents(spark, texts)))
+    assert [report[key]["text"] for key in (0, 1)] == [texts[0], f"second\nsecond\n{shorter}\nsecond"]
+
+
 def test_odd_rows(spark):
     run = "a\nb\nc"
     docs = documents(
