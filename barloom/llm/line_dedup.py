@@ -2,8 +2,8 @@
 
 A window reaches from a line as far as it takes to hold `min_lines` lines or `min_words` words. Its least line
 hash is a fingerprint, so two equal windows are sure to share one. Only fingerprints are compared across the
-corpus. Where one recurs, the match is extended up and down over the windows that chose it; overlapping windows
-chain into runs of any length.
+corpus. Where one recurs, the match is extended up and down over the windows that chose it, and each of those
+line by line up to `min_lines`. These pieces overlap, so they cover a repeated run of any length to its last line.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ _PADDING = " \t\r\x0b\x0c"
 def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """`doc_id`, `version` and the sorted numbers, from 0, of the `lines` that lie in a later copy of some run.
 
-    A run is `min_lines` lines in a row, or as few as hold `min_words` words, so a long paragraph counts by itself
-    and a heading doesn't. Lines are compared without the white space around them; blank lines are skipped.
+    A run is `min_lines` or more lines in a row, or fewer that hold `min_words` words, so a long paragraph counts by
+    itself and a heading doesn't. Lines are compared without the white space around them; blank lines are skipped.
     A run is a later copy if it also begins earlier in the same text or in one with a smaller id, so the first
     occurrence of every line stays. Texts without such lines, null texts and null ids give no row. Repeated rows
     are one document, and different texts under one id are different documents, in an arbitrary fixed order.
@@ -37,7 +37,7 @@ def _later_copies(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame
     prints = materialize(_fingerprints(texts, min_lines, min_words))
     recurring = prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = prints.join(findings_table(recurring), "fingerprint", "left_semi")
-    windows = materialize(_extend(matches))
+    windows = materialize(_extend(matches, min_lines))
 
     # A window is a later copy unless it is the first of its kind. Listing the firsts needs no join on hot runs.
     first = F.min(F.struct("doc_id", "version", "span")).alias("place")
@@ -90,7 +90,7 @@ def _without(removed: Column) -> Column:
 
 
 def _fingerprints(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """One row per window minimum, with the `lengths` of all windows that chose it and their lines as `context`."""
+    """One row per window minimum, with the `lengths` of all windows that chose it and, as `context`, their reach."""
     described = F.transform(_lines(), lambda line, number: _described(line, number, min_words))
     filled = texts.select("doc_id", "version", F.filter(described, lambda line: line.isNotNull()).alias("lines"))
     # `lengths` holds for each line how many lines its window has. Only the last few lines can be without one.
@@ -107,7 +107,7 @@ def _fingerprints(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame
     stretches = f"""transform(starts, (start, nth) -> named_struct(
         'fingerprint', lines[chosen[start]].hash,
         'lengths', {_part("lengths", "start", last)},
-        'context', {_part("lines", "start", f"{last} + lengths[{last}] - 1")}))"""
+        'context', {_part("lines", "start", f"least({last} + {min_lines}, size(lines)) - 1")}))"""
     windows = filled.withColumn("lengths", F.expr(lengths)).withColumn("chosen", F.expr(chosen))
     stretched = windows.withColumn("starts", F.expr(starts))
     return stretched.select("doc_id", "version", F.inline_outer(F.expr(stretches))).where("fingerprint IS NOT NULL")
@@ -125,12 +125,15 @@ def _described(line: Column, number: Column, min_words: int) -> Column:
     return F.when(bare != "", F.struct(F.xxhash64(bare).alias("hash"), number.alias("number"), words.alias("words")))
 
 
-def _extend(matches: DataFrame) -> DataFrame:
-    """Grow each fingerprint upwards and downwards to every window around it that it stands for.
+def _extend(matches: DataFrame, min_lines: int) -> DataFrame:
+    """Grow each fingerprint to every window that it stands for, and each window line by line to `min_lines`.
 
+    The short lines that end a run have no window within it, and are reached only by growing one from above.
     A `span` packs the numbers of a window's first and last line into one, as Spark's set operations hash only those.
     """
-    grown = f"transform(lengths, (length, nth) -> {_part('context', 'nth', 'nth + length - 1')})"
+    ends = f"sequence(nth + length - 1, least(nth + {min_lines}, size(context)) - 1)"
+    runs = f"transform({ends}, till -> {_part('context', 'nth', 'till')})"
+    grown = f"flatten(transform(lengths, (length, nth) -> {runs}))"
     span = "(BIGINT(run[0].number) << 32) + element_at(run, -1).number AS span"
     windows = matches.select("doc_id", "version", F.explode(F.expr(grown)).alias("run"))
     return windows.selectExpr("run.hash AS content", "doc_id", "version", span)

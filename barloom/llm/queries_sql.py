@@ -13,12 +13,11 @@ WITH lines AS (
         list(len(regexp_split_to_array(bare, '[ \t\v\f\r]+'))) OVER three AS words
     FROM filled WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), runs AS (
-    SELECT doc_id, number,
-        CASE WHEN words[1] >= 50 THEN 1 WHEN words[1] + words[2] >= 50 THEN 2 WHEN len(words) = 3 THEN 3 END AS size,
-        numbers[size] AS last, texts[1:size] AS run
-    FROM ahead
+    SELECT doc_id, number, numbers[size] AS last, texts[1:size] AS run
+    FROM ahead, range(1, 4) AS sizes(size)
+    WHERE size <= len(words) AND (size = 3 OR list_sum(words[1:size]) >= 50)
 ), later AS (
-    FROM runs WHERE size IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+    FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(number, last + 1)) AS number, true AS gone FROM later
 )

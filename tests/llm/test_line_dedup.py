@@ -1,4 +1,5 @@
 import random
+from itertools import combinations, takewhile
 
 import pytest
 
@@ -8,6 +9,18 @@ from tests.compare import assert_same, run_sql
 from tests.llm.corpus import assert_columns_survive, by_id, documents, made_up_words, repeated_windows
 
 
+def in_maximal_repeated_runs(lines: dict, min_lines: int, min_words: int) -> dict:
+    """Per id, the lines found by following every two places for as long as they agree."""
+    places = [(key, start) for key, one in sorted(lines.items()) for start in range(len(one))]
+    later = {key: set() for key in lines}
+    for (source, origin), (key, start) in combinations(places, 2):
+        pairs = zip(lines[source][origin:], lines[key][start:])
+        run = [line for line, _ in takewhile(lambda pair: pair[0] == pair[1], pairs)]
+        if len(run) >= min_lines or len(" ".join(run).split()) >= min_words:
+            later[key].update(range(start, start + len(run)))
+    return later
+
+
 @pytest.mark.parametrize("min_lines", [1, 3, 5])
 def test_the_same_lines_go_as_by_comparing_every_window(spark, no_broadcasts, min_lines):
     rng = random.Random(min_lines)
@@ -27,15 +40,20 @@ def test_long_lines_make_shorter_runs(spark, no_broadcasts, min_lines, min_words
     kinds = ["a", "b", "c", "d  e", "f g\th", "i j k l", "m n o p q r s t u"]
     lines = {key: rng.choices(kinds, k=rng.randrange(1, 12)) for key in range(80)}
     docs = documents(spark, [(key, "\n".join(one)) for key, one in lines.items()])
-    report, seen = by_id(line_dedup_report(docs, min_lines, min_words)), set()
+    report = by_id(line_dedup_report(docs, min_lines, min_words))
+    later = in_maximal_repeated_runs(lines, min_lines, min_words)
     for key, one in lines.items():
-        later = set()
-        for start in range(len(one)):
-            runs = (tuple(one[start:end]) for end in range(start + 1, len(one) + 1))
-            run = next((run for run in runs if len(run) == min_lines or len(" ".join(run).split()) >= min_words), ())
-            later.update(range(start, start + len(run)) if run in seen else ())
-            seen.add(run)
-        assert report[key]["text"] == "\n".join(line for number, line in enumerate(one) if number not in later)
+        assert report[key]["text"] == "\n".join(line for number, line in enumerate(one) if number not in later[key])
+
+
+def test_a_repeated_run_goes_to_its_last_line_and_no_further(spark):
+    rng = random.Random(0)
+    shapes = [(5, 360, 7), (60, 10), (60, 3, 4), (2, 3, 4, 60, 5), (60, 0, 60, 0, 1)]
+    runs = ["\n".join(" ".join(made_up_words(rng, count)) for count in shape) for shape in shapes]
+    framed = [f"above {nth}\n{run}\nbelow {nth}" for nth, run in enumerate(runs)]
+    report = by_id(line_dedup_report(documents(spark, [*runs, *runs, *framed])))
+    frames = [f"above {nth}\nbelow {nth}" for nth in range(len(runs))]
+    assert [report[key]["text"] for key in sorted(report)] == [*runs, *[""] * len(runs), *frames]
 
 
 def test_a_repeated_paragraph_goes_and_a_shorter_line_stays(spark):
