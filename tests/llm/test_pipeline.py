@@ -32,6 +32,13 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
 
 
+def test_an_exact_copy_that_ends_in_a_short_line_leaves_no_fragment(spark, tmp_path):
+    rng = random.Random(0)
+    texts = ["\n".join(" ".join(made_up_words(rng, count)) for count in shape) for shape in [(5, 360, 7), (60, 10)]]
+    write_corpus(spark, tmp_path, [*texts, *texts], "a passage that no document holds")
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [0, 1]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [], None)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
