@@ -4,7 +4,8 @@ Equal vectors are collapsed. The others are dealt to a few overlapping cluster s
 a graph, and a vector's adjacency lists are united. Then every vector searches its shards from their medoids.
 A shard that is too large is cut into parts, all of which its vectors search; only the members of one very
 large, tight group are known to be linked and skip each other. Tasks return counts and spanning links, never
-pairs. Last, recall is measured against brute force, and the work repeated more widely if it is low.
+pairs. Last, recall is measured against brute force, and the work repeated more widely if it is low. Where
+links are too rare for a sample to meet them, it is measured on partners planted just above the threshold.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import least_linked, list_lengths, lists_by_row, struct_of
+from barloom.llm.arrays import least_linked, list_lengths, lists_by_row, lists_of, struct_of
 from barloom.llm.frames import block_function, broadcast_if_small, configure_for_text, findings_table, share
 from barloom.llm.vector_balls import NO_BALL, Balls
 from barloom.llm.vector_graph import ShardGraph, build_graph, cosines, unit_rows
@@ -31,6 +32,8 @@ log = logging.getLogger(__name__)
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) != double('inf'))"""
 _AUDIT_BLOCK_ROWS = 1024
+_ENOUGH_LINKED_PROBES = 100
+_PARTNER_SCHEMA = "point long, embedding array<float>"
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,8 @@ class GraphSearch:
         confirmed = cosines(points, first, points, second) >= self.threshold
         first, second = first[confirmed], second[confirmed]
         links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
-        roots = ids[least_linked(first, second, len(ids))]
+        real = (copies[first] > 0) & (copies[second] > 0)
+        roots = ids[least_linked(first[real], second[real], len(ids))]
         return pa.table({"point": ids, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
 
 
@@ -119,14 +123,14 @@ def _audited_links(points: DataFrame, settings: GraphSearch) -> tuple[DataFrame,
     shuffled = points.select("point", "embedding").orderBy(F.xxhash64("point"), "point")
     sample = shuffled.limit(settings.sample_values // longest + 1).toArrow().combine_chunks()
     probes = sample[: settings.audit_rows]
-    exact = _exact_links(points, probes, settings.threshold)
     crowd = settings.shard_rows * len(probes) / count
     balls = Balls.around_crowds(probes["embedding"].combine_chunks(), settings.threshold, crowd)
+    searched, audits = _audits(points, count, sample, balls, settings)
     shards = count * settings.overlap // settings.shard_rows + 1
     for _ in range(settings.attempts):
         sharding = Sharding.fit(sample["embedding"].combine_chunks(), shards, settings.overlap, settings.threshold)
-        found = _links(points, sharding, balls, settings)
-        recall = _recall(found, exact)
+        found = _links(searched, sharding, balls, settings)
+        recall = min(_recall(found, exact) for exact in audits)
         if recall >= settings.target_recall:
             return found, recall
         settings = replace(settings, overlap=3 * settings.overlap, hops=2 * settings.hops)
@@ -134,6 +138,48 @@ def _audited_links(points: DataFrame, settings: GraphSearch) -> tuple[DataFrame,
     return found, recall
 
 
+def _audits(
+    points: DataFrame, count: int, sample: pa.Table, balls: Balls, settings: GraphSearch
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The points to search, and the exact links of each kind of probe: in a ball, outside the balls, and planted.
+
+    Partners are planted if few probes outside the balls have links, unless every point there is a probe.
+    """
+    is_loose = _outside(balls, sample)
+    crowded = sample[: settings.audit_rows].filter(~is_loose[: settings.audit_rows])
+    loose = sample.filter(is_loose)[: settings.audit_rows]
+    exact = _exact_links(points, pa.concat_tables([crowded, loose]).combine_chunks(), settings.threshold)
+    in_ball = F.col("point").isin(crowded["point"].to_pylist())
+    audits = [exact.where(~in_ball), *([exact.where(in_ball)] if len(crowded) else [])]
+    all_probed = len(sample) == count and len(loose) == is_loose.sum()
+    if all_probed or not len(loose) or audits[0].count() >= _ENOUGH_LINKED_PROBES:
+        return points, audits
+
+    partners = _partners(loose.combine_chunks(), settings.threshold)
+    drawn = points.sparkSession.createDataFrame(partners.filter(_outside(balls, partners)), _PARTNER_SCHEMA)
+    planted = materialize(drawn.join(points.select("point"), "point", "left_anti"))
+    if len(probes := planted.toArrow().combine_chunks()):
+        audits.append(_exact_links(points, probes, settings.threshold))
+    # With no copies, a planted point finds its links but adds to no count and joins no class.
+    return points.unionByName(planted.withColumn("copies", F.lit(0))), audits
+
+
+def _outside(balls: Balls, rows: pa.Table) -> np.ndarray:
+    return balls.assign(rows["embedding"].combine_chunks()).to_numpy() == NO_BALL
+
+
+def _partners(probes: pa.Table, threshold: float) -> pa.Table:
+    """For each probe a vector in a random direction whose cosine is just above the threshold, under a random id."""
+    rng, cosine, turned = np.random.default_rng(0), threshold + (1 - threshold) / 10, []
+    for length, (_, units) in _by_length(probes.to_batches()[0]).items():
+        aside = rng.normal(size=units.shape)
+        aside -= (aside * units).sum(axis=1, keepdims=True) * units
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-30)
+        values = (cosine * units + np.sqrt(1 - cosine**2) * aside).astype(np.float32)
+        turned.append(lists_of(values.ravel(), length * np.arange(len(units) + 1)))
+    return pa.table({"point": rng.integers(1 << 62, size=len(probes)), "embedding": pa.concat_arrays(turned)})
+
+
 def _links(points: DataFrame, sharding: Sharding, balls: Balls, settings: GraphSearch) -> DataFrame:
     """`point`, a number of `links` and a linked `root`, once for each tile or ball in which the point has any."""
     shared = share(points.sparkSession, {"shards": sharding, "ball": balls})

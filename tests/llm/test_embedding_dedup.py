@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.llm.embedding_dedup import GraphSearch, embedding_classes
 from barloom.llm.vector_balls import NO_BALL, Balls
@@ -49,6 +50,23 @@ def test_recall_near_the_threshold_is_reached_and_nothing_below_it_linked(spark,
     assert result[0]["audited_recall"] == pytest.approx(recall, abs=0.02)
 
 
+def test_links_that_no_probe_meets_are_still_found(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(2000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    unprobed = [row.id for row in spark.range(len(vectors)).orderBy(F.xxhash64("id")).tail(200)]
+    for first, second in zip(unprobed[::2], unprobed[1::2]):
+        aside = vectors[second] - (vectors[second] @ vectors[first]) * vectors[first]
+        vectors[second] = 0.91 * vectors[first] + math.sqrt(1 - 0.91**2) * aside / np.linalg.norm(aside)
+    exact = exact_links(vectors).sum(axis=1)
+    settings = GraphSearch(shard_rows=128, overlap=1, audit_rows=256)
+    result = by_id(embedding_classes(embeddings(spark, enumerate(vectors.tolist())), settings), "vec_id")
+    found = np.array([result[key]["n_links"] for key in range(len(vectors))])
+    assert (found <= exact).all() and found.sum() / exact.sum() >= 0.95
+    assert result[0]["audited_recall"] == pytest.approx(found.sum() / exact.sum(), abs=0.05)
+    assert len(result) == len(vectors) and sum(not row["kept"] for row in result.values()) == found.sum() / 2
+
+
 def test_a_tight_crowd_is_counted_without_searching_its_pairs():
     vectors = clumps(np.random.default_rng(3), 0.05)
     lists = pa.array(vectors.tolist())
