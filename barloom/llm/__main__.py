@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from barloom.llm import queries
+from barloom.llm.frames import stop_stalled_workers
 from barloom.session import build_session
 
 
@@ -21,8 +22,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("query", choices=named, metavar="query")
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="a new Parquet folder for the result")
-    options = parser.parse_args(arguments)
-    named[options.query](build_session(), options.data).write.parquet(options.output)
+    parser.add_argument("--idle-seconds", type=int, help="stop and retry a Python worker that is silent for so long")
+    options, spark = parser.parse_args(arguments), build_session()
+    if options.idle_seconds:
+        stop_stalled_workers(spark, options.idle_seconds)
+    named[options.query](spark, options.data).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -17,12 +17,6 @@ from barloom.sources.scratch import materialize
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 1 << 20
 
-# With much data going both ways, the socket between an executor and its worker can fill up and stall for good.
-# A worker that is silent for this long is stopped, so that Spark runs its task again.
-IDLE_SETTING = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
-STOP_IDLE_SETTING = "spark.sql.execution.pyspark.udf.killOnIdleTimeout"
-IDLE_SECONDS = 45
-
 # A table of findings up to this size is broadcast, which spares the texts a shuffle.
 BROADCAST_SETTING = "spark.barloom.findings.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
@@ -30,14 +24,18 @@ _ROW_OVERHEAD_BYTES = 48
 
 
 def configure_for_text(spark: SparkSession) -> SparkSession:
-    """Limit Arrow batches by size, since a fixed number of documents can be of any size, and end stalled workers.
+    """Limit Arrow batches by size, since a fixed number of documents can be of any size."""
+    configure(spark).conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return spark
 
-    A session's own idle timeout is kept. Set a longer one for single texts of a hundred megabytes.
+
+def stop_stalled_workers(spark: SparkSession, seconds: int) -> SparkSession:
+    """Have this session stop any Python worker that is silent for so long, so that Spark runs its task again.
+
+    With much data going both ways, the socket between an executor and its worker can fill up and stall for good.
     """
-    configure(spark).conf.set(BATCH_SETTING, str(BATCH_BYTES))
-    if spark.conf.get(IDLE_SETTING, None) is None:
-        spark.conf.set(IDLE_SETTING, str(IDLE_SECONDS))
-        spark.conf.set(STOP_IDLE_SETTING, "true")
+    spark.conf.set("spark.sql.execution.pyspark.udf.idleTimeoutSeconds", str(seconds))
+    spark.conf.set("spark.sql.execution.pyspark.udf.killOnIdleTimeout", "true")
     return spark
 
 
