@@ -14,6 +14,7 @@ from barloom.llm.language import fit_language_model, predicted_language
 from barloom.llm.licenses import scan_licenses
 from barloom.llm.line_dedup import line_dedup_report
 from barloom.llm.minhash import near_duplicate_classes
+from barloom.llm.sharding import assign_shards, same_text, stored_size, text_bytes
 from barloom.llm.suffix_dedup import passage_dedup_report
 from barloom.llm.toxicity import fit_toxicity_model, toxicity_score
 
@@ -89,3 +90,14 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity_score(spark, fit_toxicity_model(docs, labels.where(~is_held_out())), F.col("text"))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size, checksum and place in one of 16 shards of nearly equal bytes; equal texts share a shard."""
+    entries = read_table(spark, data_dir, "documents").select(
+        "doc_id", stored_size().alias("size"), F.crc32(text_bytes()).alias("text_crc32"), same_text().alias("copies")
+    )
+    placed = assign_shards(entries, group=F.col("copies"), size=F.col("size"))
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "INT(NULL) AS grown_shard"
+    )
