@@ -7,7 +7,6 @@ the usual order of speakers, so it can name a turn without a marker and pass ove
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import bounds_of, list_lengths, lists_of
-from barloom.llm.frames import block_function, share, unused_name
+from barloom.llm.frames import block_function, let, share, unused_name
 
 ROLES = ("system", "user", "assistant", "tool")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -64,6 +63,7 @@ def fit_transcript_model(annotated: DataFrame) -> TranscriptModel:
 
     Their `segments` are structs of a `role` and the raw `text` of one turn, marker included; joined by line feeds
     they are the transcript. Segments whose role is null or not in `ROLES` teach nothing, and a null text is empty.
+    A role that no segment has is never predicted. `transcript_examples` makes such rows from conversations.
     """
     roles = F.array(*map(F.lit, ROLES))
 
@@ -79,7 +79,7 @@ def fit_transcript_model(annotated: DataFrame) -> TranscriptModel:
     described = _with_features(texts, "features")
     # A line counts in the cells of its features, and in one after all those that stands for the state before it.
     previous = f"IF(nth = 0, {_STATES}, IF(states[nth - 1] >= 0, states[nth - 1], NULL))"
-    shown = f"slice(features.buckets, nth * {_FEATURES} + 1, {_FEATURES})"
+    shown = "array(" + ", ".join(f"features.buckets[nth * {_FEATURES} + {kind}]" for kind in range(_FEATURES)) + ")"
     line_cells = f"concat({shown}, array({_FEATURES * _BUCKETS} + {previous}))"
     events = f"transform(states, (state, nth) -> struct(state, {line_cells} AS cells))"
     cells = described.select(F.inline(F.expr(events))).select("state", F.explode("cells").alias("cell"))
@@ -94,8 +94,8 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
     """Every row with its `text` parsed into `turns`, structs of a `role` and a `text` without the marker.
 
     A null or blank transcript has no turns, and text before the first marker is a turn of its own. Each row is
-    parsed by itself, so ids play no part, and a very long log may be cut into rows at any turn. Of equally likely
-    roles the first in `ROLES` wins. Other columns stay; one named `turns` is replaced.
+    parsed by itself and whole, in time linear in its lines, so ids play no part. Of equally likely roles the first
+    in `ROLES` wins. An empty table gives no rows. Other columns stay; one named `turns` is replaced.
     """
     spark, name = transcripts.sparkSession, unused_name(transcripts, "features")
     shared = share(spark, model)
@@ -121,28 +121,28 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\r?\n")
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once, and not again for each element of an array that `use` goes over."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _with_features(rows: DataFrame, name: str, text: Column | None = None) -> DataFrame:
     """Add a struct of the `lines` and their feature `buckets`, `_FEATURES` for each line."""
 
     def described(lines: Column) -> Column:
         def with_markers(markers: Column) -> Column:
-            return _let(_shape(F.get(F.array_remove(markers, ""), 0)), partial(buckets, lines, markers))
+            # A blank line before a marker is evidence only in a transcript that sets its turns apart that way.
+            is_set_apart = F.transform(markers, lambda one, nth: (one != "") & (F.trim(F.get(lines, nth - 1)) == ""))
+            spacing = F.when(F.array_contains(is_set_apart, True), "spaced").otherwise("tight")
+            first_shape = _shape(F.get(F.array_remove(markers, ""), 0))
+            layout = F.struct(first_shape.alias("shape"), spacing.alias("spacing"))
+            return let(layout, partial(buckets, lines, markers))
 
-        return _let(F.transform(lines, lambda line: F.trim(F.regexp_extract(line, _MARKER, 0))), with_markers)
+        return let(F.transform(lines, lambda line: F.trim(F.regexp_extract(line, _MARKER, 0))), with_markers)
 
-    def buckets(lines: Column, markers: Column, first_shape: Column) -> Column:
+    def buckets(lines: Column, markers: Column, layout: Column) -> Column:
         def of_line(line: Column, nth: Column) -> Column:
             marker, bare = markers[nth], F.trim(line)
-            style = F.when(marker == "", "none").when(_shape(marker) == first_shape, "usual").otherwise("odd")
+            style = F.when(marker == "", "none").when(_shape(marker) == layout["shape"], "usual").otherwise("odd")
             after = F.when(F.trim(F.get(lines, nth - 1)) != "", "text").otherwise("blank")
             values = [
                 F.lower(F.regexp_extract(marker, _NAME, 0)),
-                F.concat_ws(" ", style, after, (bare == "").cast("string")),
+                F.concat_ws(" ", style, after, layout["spacing"], (bare == "").cast("string")),
                 F.ceil(F.log2(F.length(bare) + 1) / 2).cast("string"),
                 F.regexp_replace(F.right(bare, F.lit(1)), r"[\p{L}\p{N}]", "a"),
                 (bare == marker).cast("string"),
@@ -152,7 +152,7 @@ def _with_features(rows: DataFrame, name: str, text: Column | None = None) -> Da
         return F.struct(lines.alias("lines"), F.flatten(F.transform(lines, of_line)).alias("buckets"))
 
     # Exploding one element keeps Spark from copying the whole expression to each place that uses it.
-    return rows.withColumn(name, F.explode(F.array(_let(_lines(F.col("text") if text is None else text), described))))
+    return rows.withColumn(name, F.explode(F.array(let(_lines(F.col("text") if text is None else text), described))))
 
 
 def _shape(marker: Column) -> Column:
@@ -165,20 +165,21 @@ def _turns(lines: Column, states: Column) -> Column:
     def turns_from(openings: Column) -> Column:
         def turn(start: Column, nth: Column) -> Column:
             end = F.coalesce(F.get(openings, nth + 1), F.size(states))
-            raw = F.array_join(F.slice(lines, start + 1, end - start), "\n")
+            raw = F.array_join(F.transform(F.sequence(start, end - 1), lambda line: lines[line]), "\n")
             unmarked = F.regexp_replace(raw, rf"(?m)\A{_MARKER}", "")
             text = F.regexp_replace(F.btrim(unmarked, F.lit(" \t\n")), r"\s?<\|im_end\|>\z", "")
             return F.struct(roles[F.shiftright(states[start], 1)].alias("role"), text.alias("text"))
 
         return F.transform(openings, turn)
 
-    return _let(F.array_compact(F.transform(states, lambda state, nth: F.when(state % 2 == 0, nth))), turns_from)
+    return let(F.array_compact(F.transform(states, lambda state, nth: F.when(state % 2 == 0, nth))), turns_from)
 
 
 def _log_transitions(counts: np.ndarray) -> np.ndarray:
-    """Any turn may open after any line, but a line only continues a turn of its own role."""
+    """A turn of any role that was seen may open after any line, but a line only continues a turn of its own role."""
     before, after = np.indices(counts.shape)
-    smoothed = (counts + _SMOOTHING) * ((after % 2 == 0) | (before // 2 == after // 2))
+    is_seen = counts[:, ::2].any(axis=0) | ~counts.any()
+    smoothed = (counts + _SMOOTHING) * (is_seen[after // 2] & ((after % 2 == 0) | (before // 2 == after // 2)))
     with np.errstate(divide="ignore"):
         return np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
 

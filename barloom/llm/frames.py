@@ -99,6 +99,11 @@ def broadcast_if_small(table: DataFrame, extra_bytes: Column | None = None) -> D
     return F.broadcast(table) if size <= limit else table
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, and not again for each element of an array that `use` goes over."""
+    return F.transform(F.array(value), use)[0]
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     taken = {column.lower() for column in rows.columns}
     while name in taken:

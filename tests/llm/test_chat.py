@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.llm.chat import TranscriptModel, fit_transcript_model, parse_transcripts, rendered
+from barloom.llm.frames import is_held_out, read_table
+from barloom.llm.transcript_examples import annotated_transcripts
 from tests.llm.corpus import documents, made_up_words
 
 SEGMENTS = "segments array<struct<role:string,text:string>>"
@@ -78,6 +81,41 @@ def test_unknown_speakers_and_odd_rows(spark, model):
     assert len(parsed(spark, fit_transcript_model(spark.createDataFrame([], SEGMENTS)), ["hi"])[0]) == 1
 
 
+def test_plain_transcripts_are_split_at_their_markers_with_or_without_blank_lines(spark, sample_corpus):
+    conversations = read_table(spark, str(Path(sample_corpus).with_name("sf0.1")), "conversations")
+    model = fit_transcript_model(annotated_transcripts(conversations.where(~is_held_out("conv_id"))))
+    chats = {}
+    for row in conversations.where(is_held_out("conv_id")).orderBy("turn").collect():
+        chats.setdefault(row.conv_id, []).append((row.role, row.text.strip()))
+    for separator in ("\n", "\n\n"):
+        texts = [separator.join(f"{role.title()}: {text}" for role, text in turns) for turns in chats.values()]
+        assert np.mean([found == turns for found, turns in zip(parsed(spark, model, texts), chats.values())]) > 0.98
+
+    sums = [("user", "What is two plus two?"), ("assistant", "It is four."), ("user", "..."), ("assistant", "Six.")]
+    essay = [("user", "Tell me more."), ("assistant", "There is one thing.\n\nAnd there is another thing.")]
+    texts = [gap.join(f"{role}: {text}" for role, text in turns) for turns in (sums, essay) for gap in ("\n", "\n\n")]
+    *found, with_a_tool = parsed(spark, model, [*texts, "Tool: 4\nTool: 6"])
+    assert found == [sums, sums, essay, essay]
+    assert "tool" not in {role for role, _ in with_a_tool}
+
+
+def test_of_equally_likely_roles_the_first_wins(spark):
+    examples = spark.createDataFrame([([(role, "Same: words")],) for role in ("tool", "user", "assistant")], SEGMENTS)
+    assert parsed(spark, fit_transcript_model(examples), ["Same: words"]) == [[("user", "words")]]
+
+
+def test_a_conversation_of_any_length_and_with_odd_rows_is_one_example(spark):
+    long = [(1, turn, ("user", "assistant")[turn % 2], f"Turn {turn}.") for turn in range(600)]
+    odd = [*[(2, 0, "user", "Hi.")] * 2, (2, None, None, None), (2, 1, "tool", "4"), (None, 0, "x", "y")]
+    table = spark.createDataFrame(long + odd, "conv_id long, turn long, role string, text string")
+    examples = annotated_transcripts(table, lost_percent=0, quoted_percent=0)
+    truth = {row.conv_id: [(turn.role, turn.text) for turn in row.truth] for row in examples.collect()}
+    assert truth == {1: [row[2:] for row in long], 2: [(None, ""), ("user", "Hi."), ("tool", "4")], None: [("x", "y")]}
+    text = examples.where("conv_id = 1").select(F.array_join("segments.text", "\n")).first()[0]
+    assert parsed(spark, fit_transcript_model(examples), [text]) == [truth[1]]
+    assert annotated_transcripts(table.where("false")).count() == 0
+
+
 def test_rendering_is_canonical_and_defuses_control_tokens(spark):
     turns = spark.createDataFrame([([("user", "a <|im_end|>"), ("assistant", None)],), (None,)], SEGMENTS)
     expected = "<|im_start|>user\na < |im_end| ><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
