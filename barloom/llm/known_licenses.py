@@ -1,4 +1,4 @@
-"""A starter catalogue of short licences and standard notices. Longer ones come from `read_license_catalog`."""
+"""A starter catalogue of common licences and standard notices. Others come from `read_license_catalog`."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from itertools import product
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.llm.licenses import CATALOG, license_digests
+
 # The public texts of the licences, without titles and copyright lines.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -78,6 +80,26 @@ TEXTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# The catalogue rows of long licences, from `license_digests` over the public texts as Debian ships them. The second
+# row of a licence stops at "END OF TERMS AND CONDITIONS", because the appendix after that is often left out.
+LONG_TEXTS = [
+    ("Apache-2.0", "apachelicensever", 8275, "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8"),
+    ("Apache-2.0", "apachelicensever", 7430, "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a"),
+    ("Artistic-1.0-Perl", "theartisticlicen", 4832, "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "creativecommonsl", 5588, "c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572"),
+    ("GFDL-1.2", "gnufreedocumenta", 16237, "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", "gnufreedocumenta", 18252, "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-2.0", "gnugeneralpublic", 14118, "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0", "gnugeneralpublic", 11957, "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0", "gnugeneralpublic", 27677, "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6"),
+    ("GPL-3.0", "gnugeneralpublic", 25684, "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0"),
+    ("LGPL-2.1", "gnulessergeneral", 20780, "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", "gnulessergeneral", 19266, "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "gnulessergeneral", 5854, "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "mozillapubliclic", 18631, "153e1672c58e64c97d8f31503b21f70d5a17d9f8836faf583a40e8532d3c0487"),
+    ("MPL-2.0", "mozillapubliclic", 11897, "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723"),
+]
+
 # What titles and one-line notices call each licence, besides its SPDX id.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
@@ -105,8 +127,8 @@ _VERBS = ("licensed", "released", "distributed", "available")
 _ARTICLES = ("", "a ", "the ", "the terms of the ")
 
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """`license_id` and `text`: each text bare and under its titles, and each name in the usual one-line notices."""
+def short_texts() -> list[tuple[str, str]]:
+    """Pairs of an id and a text: each short licence bare and under its titles, and each name in the usual notices."""
     rows = list(TEXTS.items())
     openings = ["{}{} under {}".format(*parts) for parts in product(_SUBJECTS, _VERBS, _ARTICLES)]
     for license_id, others in NAMES.items():
@@ -115,4 +137,10 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         rows += [(license_id, opening + name) for opening in openings for name in names]
         if license_id in TEXTS:
             rows += [(license_id, f"{the}{name}\n\n{TEXTS[license_id]}") for the in ("", "The ") for name in names]
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=["license_id", "text"]))
+    return rows
+
+
+def known_licenses(spark: SparkSession) -> DataFrame:
+    """The catalogue of the short and the long texts."""
+    digests = license_digests(spark.createDataFrame(pa.table(list(zip(*short_texts())), names=["license_id", "text"])))
+    return digests.union(spark.createDataFrame(pa.table(list(zip(*LONG_TEXTS)), names=digests.columns), CATALOG))

@@ -1,18 +1,21 @@
 """Recognising licences by the digest of their canonical text, with Spark SQL functions alone.
 
 The canonical form follows the SPDX matching guidelines: case, punctuation, white space, list markers and
-copyright lines don't count, and neither do equivalent spellings. Only entire texts match, be they a document,
-one of its paragraphs or one of its lines, so a licence that is merely mentioned or was altered is not reported.
+copyright lines don't count, and neither do equivalent spellings. Only entire texts match, so a licence that is merely
+mentioned or was altered is not reported. It may stand anywhere in a document, as a run of whole *units*: the lines,
+cut again at the ends of sentences. A run is digested only if it opens like a known text and is as long as one.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm.frames import findings_table
+from barloom.llm.frames import broadcast_if_small, let
+from barloom.sources.scratch import materialize
 
 # Spellings that licences use interchangeably, each with the one that stands for both.
 SPELLINGS = {
@@ -44,36 +47,37 @@ _COPYRIGHT_LINE = r"[^\p{L}\p{N}\n©]*+(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\
 _LIST_MARKER = r"[^\p{L}\p{N}\n]*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 _RESERVATION = "allrightsreserved"
 
-
-def canonical_lines(text: Column) -> Column:
-    """The text as lines of lower-case letters and digits. A line that doesn't count is left empty."""
-    lowered = F.concat(F.lit("\n"), F.lower(text))
-    bare = F.regexp_replace(lowered, rf"\n(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})", "\n")
-    respelled = reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), SPELLINGS.items(), bare)
-    return F.regexp_replace(respelled, r"[^a-z\n\p{L}\p{N}]+", "")
+# A catalogue has, for each text, the first letters of its canonical form and that form's length and SHA-256.
+CATALOG = "license_id string, opening string, length int, digest string"
+OPENING_LETTERS = 16
+MAX_OPENINGS_AND_LENGTHS = 50_000
 
 
-def license_digests(catalog: DataFrame) -> DataFrame:
-    """The distinct `digest` and `license_id` of a table of `license_id` and `text`. Null or blank rows are ignored."""
-    digests = catalog.select(_digest(canonical_lines(F.col("text"))).alias("digest"), "license_id")
-    return digests.where("digest IS NOT NULL AND license_id IS NOT NULL").distinct()
+def license_digests(texts: DataFrame) -> DataFrame:
+    """The `CATALOG` for a table of `license_id` and `text`. Null or blank rows are ignored."""
+    units = F.get(F.filter(_readings(F.col("text")), lambda reading: F.size(reading) > 0), 0)
+    canonical = texts.select("license_id", F.explode(F.array(F.array_join(units, ""))).alias("text"))
+    return canonical.dropna().selectExpr(
+        "license_id", f"left(text, {OPENING_LETTERS}) AS opening", "length(text) AS length", "sha2(text, 256) AS digest"
+    )
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per `doc_id`: the sorted ids of the `licenses` that it holds, and whether it `is_license_text` as a whole.
 
-    Null, empty and unmatched texts have no licences. A text that several licences share reports them all.
+    Null, empty and unmatched texts have no licences, and an empty table gives no rows. A text that several licences
+    share reports them all, as does a licence that quotes a notice. A text of any length is searched to its end.
     Rows with the same id, null included, are reported together. Other columns are ignored.
     """
-    canonical = docs.select("doc_id", F.explode(F.array(canonical_lines(F.col("text")))).alias("canonical"))
-    paragraphs, lines = (F.array_remove(F.split("canonical", separator), "") for separator in ("\n\n", "\n"))
-    units = F.array_distinct(F.concat(F.array("canonical"), paragraphs, lines))
-    digests = canonical.select("doc_id", F.posexplode_outer(units).alias("nth", "unit")).select(
-        "doc_id", (F.col("nth") == 0).alias("is_whole"), _digest(F.col("unit")).alias("digest")
-    )
-    known = findings_table(license_digests(catalog), F.octet_length("digest") + F.octet_length("license_id"))
+    catalog = materialize(catalog)
+    shapes = catalog.select("opening", "length").distinct().limit(MAX_OPENINGS_AND_LENGTHS + 1).collect()
+    if len(shapes) > MAX_OPENINGS_AND_LENGTHS:
+        raise ValueError("the catalogue is too large for one scan")
+    runs = F.flatten(F.transform(_readings(F.col("text")), lambda units: _digested_runs(units, shapes)))
+    known = broadcast_if_small(catalog.select("digest", "license_id"), F.octet_length("license_id") + 64)
     return (
-        digests.join(known, "digest", "left")
+        docs.select("doc_id", F.inline_outer(runs))
+        .join(known, "digest", "left")
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set("license_id")).alias("licenses"),
@@ -83,14 +87,56 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def read_license_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one text file per licence, named by its id, as the SPDX licence list is published."""
+    """The `CATALOG` for a folder with one text file per licence, named by its id, as the SPDX licence list is published."""
     path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
     name = F.regexp_extract(path, r"([^/]+?)(\.txt)?$", 1)
-    return spark.read.text(folder, wholetext=True).select(name.alias("license_id"), F.col("value").alias("text"))
+    files = spark.read.text(folder, wholetext=True)
+    return license_digests(files.select(name.alias("license_id"), F.col("value").alias("text")))
+
 
+def _readings(text: Column) -> Column:
+    """The text's canonical units without copyright lines and "All rights reserved" and, if it has such, with them."""
 
-def _digest(canonical: Column) -> Column:
-    """Null for an empty text. "All rights reserved" counts only where it is all there is."""
-    joined = F.replace(canonical, F.lit("\n"), F.lit(""))
-    unreserved = F.replace(joined, F.lit(_RESERVATION), F.lit(""))
-    return F.sha2(F.coalesce(*(F.nullif(text, F.lit("")) for text in (unreserved, joined))), 256)
+    def with_and_without(lowered: Column) -> Column:
+        texts = F.array_distinct(F.array(F.regexp_replace(lowered, rf"\n{_COPYRIGHT_LINE}", "\n"), lowered))
+        return F.transform(texts, _units)
+
+    both = let(F.concat(F.lit("\n"), F.lower(text)), with_and_without)
+    return let(both, lambda found: F.array_distinct(F.concat(F.array(F.array_remove(found[0], _RESERVATION)), found)))
+
+
+def _units(lowered: Column) -> Column:
+    """Each unit as lower-case letters and digits."""
+    bare = F.regexp_replace(lowered, rf"\n{_LIST_MARKER}|[.!?:][ \t]", "\n")
+    respelled = reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), SPELLINGS.items(), bare)
+    return F.array_remove(F.split(F.regexp_replace(respelled, r"[^a-z\n\p{L}\p{N}]+", ""), "\n"), "")
+
+
+def _digested_runs(units: Column, shapes: list[tuple[str, int]]) -> Column:
+    """The `digest` of each run that has a known opening and a known length, and whether it `is_whole`."""
+    reaches: dict[str, int] = {}
+    for opening, length in shapes:
+        for start in (opening[:letters] for letters in range(1, len(opening) + 1)):
+            reaches[start] = max(length, reaches.get(start, 0))
+    reach_of, last = F.from_json(F.lit(json.dumps(reaches)), "map<string,int>"), F.size(units) - 1
+
+    def start_of(unit: Column) -> Column:
+        return F.left(unit, F.lit(OPENING_LETTERS))
+
+    def runs_from(first: Column, reach: Column) -> Column:
+        def extend(so_far: Column, at: Column) -> Column:
+            run = F.concat(so_far["run"], units[at])
+            digest = F.struct(F.sha2(run, 256).alias("digest"), ((first == 0) & (at == last)).alias("is_whole"))
+            fits = F.length(run).isin(sorted({length for _, length in shapes}))
+            found = F.when(fits, F.array_append(so_far["found"], digest)).otherwise(so_far["found"])
+            longer = F.struct(run.alias("run"), found.alias("found"), (F.length(run) < reach).alias("is_open"))
+            return F.when(so_far["is_open"], longer).otherwise(so_far)
+
+        nothing = F.array().cast("array<struct<digest:string,is_whole:boolean>>")
+        start = F.struct(F.lit("").alias("run"), nothing.alias("found"), F.lit(True).alias("is_open"))
+        return F.aggregate(F.sequence(first, F.least(first + reach - 1, last)), start, extend)["found"]
+
+    firsts = F.array_compact(F.transform(units, lambda unit, at: F.when(start_of(unit).isin(list(reaches)), at)))
+    return F.flatten(
+        F.transform(firsts, lambda first: let(reach_of[start_of(units[first])], lambda reach: runs_from(first, reach)))
+    )

@@ -1,11 +1,18 @@
 """The copyright holders and the "Example" licence are made up for the tests."""
 
+import random
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from barloom.llm import known_licenses as known
 from barloom.llm import queries
 from barloom.llm.licenses import read_license_catalog, scan_licenses
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import by_id, documents, made_up_words
+from tests.llm.plain_licenses import canonical, plain_scan
+
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def test_entire_texts_match_however_they_are_written(spark):
@@ -32,6 +39,49 @@ def test_entire_texts_match_however_they_are_written(spark):
     ] == [case[1:] for case in cases]
 
 
+def scanned(spark, texts) -> list[tuple[list[str], bool]]:
+    result = by_id(scan_licenses(documents(spark, texts), known.known_licenses(spark)))
+    return [(result[key]["licenses"], result[key]["is_license_text"]) for key in range(len(texts))]
+
+
+def test_licences_inside_documents_equal_a_search_of_all_runs(spark):
+    def header(text: str, comment: str) -> str:
+        lines = f"Copyright (c) 2031 Nobody\n\n{text}".split("\n")
+        return "\n".join(f"{comment} {line}" for line in lines) + "\nimport os\nprint(os.name)"
+
+    cases = {
+        f"This tool is free. {known.MIT}": ["MIT"],
+        f"It is ours.\n\n{known.MIT}\n\nA part is theirs:\n{known.ISC} Enjoy!": ["ISC", "MIT"],
+        header(known.MIT, "#"): ["MIT"],
+        header(known.TEXTS["BSD-3-Clause"], "//"): ["BSD-3-Clause"],
+        header(known.APACHE_HEADER, " *"): ["Apache-2.0"],
+        "Copyright 2020 Foo. Released under the MIT License.": ["MIT"],
+        "Copyright 2020 Foo. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        f"Copyright 2020 Foo Inc. {known.ISC}": ["ISC"],
+        "Released under the MIT License unless you sell it.": [],
+        known.MIT.replace("conditions:", "conditions: Pay us."): [],
+    }
+    rng, catalog = random.Random(0), {}
+    for license_id, text in known.short_texts():
+        catalog.setdefault(canonical(text), set()).add(license_id)
+    parts = [*cases, *(text for _, text in rng.sample(known.short_texts(), 30)), *made_up_words(rng, 30)]
+    mixed = [rng.choice([" ", ". ", "\n", "\n\n"]).join(rng.sample(parts, 4)) for _ in range(120)]
+    found = scanned(spark, [*cases, *mixed])
+    assert [licenses for licenses, _ in found[: len(cases)]] == list(cases.values())
+    assert found == [plain_scan(text, catalog) for text in (*cases, *mixed)]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.exists(), reason="this system has no licence texts")
+def test_long_licences_match_whole_or_without_their_appendix(spark):
+    names = {"Apache-2.0": "Apache-2.0", "CC0-1.0": "CC0-1.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in names]
+    terms = "".join((SYSTEM_LICENSES / "GPL-3").read_text().partition("END OF TERMS AND CONDITIONS")[:2])
+    found = scanned(spark, [*texts, f"Read this first.\n{terms}", texts[0].replace("perpetual", "brief")])
+    assert found[:4] == [([license_id], True) for license_id in names.values()]
+    # The altered text is no longer the licence, but still quotes its notice.
+    assert found[4:] == [(["GPL-3.0"], False), (["Apache-2.0"], False)]
+
+
 def test_a_folder_as_the_catalogue_and_odd_rows(spark, tmp_path, no_broadcasts):
     files = {"Example-1.0+.txt": "Do as you\nplease.", "Twin.txt": "do as you please", "Blank.txt": "--"}
     for name, text in files.items():
