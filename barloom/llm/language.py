@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,27 +14,46 @@ from pyspark.sql import functions as F
 from barloom.llm.arrays import struct_of
 from barloom.llm.frames import block_function, configure_for_text, share, text_blocks, unused_name
 from barloom.llm.ngrams import count_ngrams
+from barloom.sources.scratch import materialize
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
+BITS = 18
 
-# Languages times buckets. With many languages the buckets get fewer, so the broadcast stays within 32 MB.
-MAX_WEIGHTS = 1 << 23
-MAX_BITS, MIN_BITS = 18, 12
+# The model is broadcast with 8 bytes for each pair of a language and a bucket that it has shown.
+MAX_CELLS = 1 << 25
+
+# How many languages a task sums up at a time. When it meets another, it sends one of the sums on.
+_OPEN_LANGUAGES = 32
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """The matrix of log-probabilities, by language and bucket, in sparse form.
+
+    A language's row is its `floor` in all the buckets that are `seen` in any language, plus `boosts` in its own
+    `buckets`. An n-gram that no language has shown is no evidence for any.
+    """
+
     languages: tuple[str, ...]
     bits: int
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    seen: np.ndarray
+    floors: np.ndarray
+    buckets: list[np.ndarray]
+    boosts: list[np.ndarray]
+
+    def log_probabilities(self) -> Iterator[np.ndarray]:
+        for floor, buckets, boosts in zip(self.floors, self.buckets, self.boosts):
+            row = self.seen * np.float32(floor)
+            row[buckets] += boosts
+            yield row
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         grams = count_ngrams(texts, ORDERS, self.bits)
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            evidence = [grams.row_sums(row.take(grams.buckets) * grams.counts) for row in self.log_probabilities]
+            evidence = [grams.row_sums(row.take(grams.buckets) * grams.counts) for row in self.log_probabilities()]
             # Each character is counted once per order, which would make the posterior overconfident.
             joint = np.array(evidence) / len(ORDERS) + self.log_priors[:, None]
             best = np.where(grams.has_letter, joint.argmax(axis=0), best)
@@ -41,41 +61,55 @@ class LanguageModel:
         return struct_of(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
 
 
-def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
+def fit_language_model(docs: DataFrame, smoothing: float = 0.1, bits: int = BITS) -> LanguageModel:
     """Learn from every row that has both a `text` and a `lang`; a repeated row counts each time.
 
-    Each task sums its own counts, so it shuffles at most `MAX_WEIGHTS` numbers, and no more are collected.
-    Without such rows the model knows no language.
+    N-grams fall into 2**`bits` buckets, however many languages there are. Only the counts that aren't zero are
+    shuffled and collected, and more than `MAX_CELLS` of those raise. Without such rows the model knows no language.
     """
     configure_for_text(docs.sparkSession)
-    labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text")
-    most = MAX_WEIGHTS >> MIN_BITS
-    sizes = sorted(labelled.groupBy("lang").count().limit(most + 1).collect())
-    if len(sizes) > most:
-        raise ValueError(f"`lang` has more than {most} different values")
-    if not sizes:
-        return LanguageModel((), MIN_BITS, np.zeros(0), np.zeros((0, 1 << MIN_BITS), np.float32))
-    languages, documents = zip(*sizes)
-    bits = min(MAX_BITS, (MAX_WEIGHTS // len(languages)).bit_length() - 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(languages) << bits, np.int64)
+        totals: dict[str, np.ndarray] = {}
         for block in text_blocks(batches):
-            grams = count_ngrams(block["text"], ORDERS, bits)
-            language = np.searchsorted(languages, block["lang"].to_pylist())
-            np.add.at(totals, (language << bits)[grams.rows] + grams.buckets, grams.counts)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "total": totals[cells]})
-
-    summed = labelled.where("text IS NOT NULL").mapInArrow(count, "cell long, total long").groupBy("cell").sum("total")
-    cells, totals = (column.to_numpy() for column in summed.toArrow().columns)
-    counts = np.zeros((len(languages), 1 << bits))
-    counts.flat[cells] = totals
-    seen = counts.any(axis=0)
-    smoothed = (counts + smoothing) / (counts.sum(axis=1, keepdims=True) + smoothing * max(seen.sum(), 1))
-    # An n-gram that no language has shown is no evidence for any.
-    log_probabilities = np.where(seen, np.log(smoothed), 0).astype(np.float32)
-    return LanguageModel(languages, bits, np.log(np.array(documents) / sum(documents)), log_probabilities)
+            grams, labels = count_ngrams(block["text"], ORDERS, bits), block["lang"].dictionary_encode()
+            label_of_row = labels.indices.to_numpy()
+            label_of_count = label_of_row[grams.rows]
+            for label, language in enumerate(labels.dictionary.to_pylist()):
+                if language not in totals:
+                    if len(totals) == _OPEN_LANGUAGES:
+                        yield _cells(*totals.popitem())
+                    totals[language] = np.zeros((1 << bits) + 1, np.int64)
+                own = label_of_count == label
+                np.add.at(totals[language], grams.buckets[own], grams.counts[own])
+                totals[language][-1] += (label_of_row == label).sum()
+        yield from (_cells(language, counts) for language, counts in totals.items())
+
+    # The cell after the last bucket counts a language's documents.
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("lang").cast("string"), "text")
+    counted = labelled.mapInArrow(count, "lang string, bucket int, total long")
+    cells = materialize(counted.groupBy("lang", "bucket").agg(F.sum("total").alias("total")))
+    if cells.count() > MAX_CELLS:
+        raise ValueError(f"the model has over {MAX_CELLS} counts and is too large to broadcast; use fewer bits")
+    cells = cells.toArrow().sort_by([("lang", "ascending"), ("bucket", "ascending")])
+    buckets, totals = cells["bucket"].to_numpy(), cells["total"].to_numpy()
+    ends = np.flatnonzero(buckets == 1 << bits)
+    rows = [slice(start + 1, end) for start, end in pairwise([-1, *ends])]
+    seen = np.bincount(buckets, minlength=(1 << bits) + 1)[:-1] > 0
+    return LanguageModel(
+        tuple(cells["lang"].take(ends).to_pylist()),
+        bits,
+        np.log(totals[ends] / totals[ends].sum()),
+        seen,
+        np.log([smoothing / (totals[row].sum() + smoothing * seen.sum()) for row in rows]),
+        [buckets[row] for row in rows],
+        [np.log1p(totals[row] / smoothing).astype(np.float32) for row in rows],
+    )
+
+
+def _cells(language: str, totals: np.ndarray) -> pa.RecordBatch:
+    buckets = np.flatnonzero(totals).astype(np.int32)
+    return pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "total": totals[buckets]})
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:

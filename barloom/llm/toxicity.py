@@ -2,11 +2,15 @@
 
 Scaling by the ratio (Wang and Manning 2012) makes weight cheap for n-grams that tell the classes apart
 and dear for all others, which matters when one insult decides the label of a long text.
+
+The model is the elastic-net logistic regression over all the buckets. Few of its weights are not zero, so it is found
+with a working set: fit some buckets, take the gradient of every bucket on the cluster, let in those whose weight
+should not be zero, and repeat until there are none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,21 +20,23 @@ from pyspark.sql import functions as F
 
 from barloom.llm.arrays import blocks, list_lengths, lists_by_row
 from barloom.llm.frames import block_function, configure_for_text, findings_table, share, text_blocks, unused_name
-from barloom.llm.ngrams import count_ngrams
+from barloom.llm.ngrams import NgramCounts, count_ngrams
+from barloom.sources.scratch import materialize, scratch_scope
 
 ORDERS = (4, 5, 6)
 BITS = 21
 MAX_EXAMPLES = 50_000
-MAX_FEATURES = 2048
+BUCKETS_PER_ROUND = 2048
 
 _SMOOTHING = 8.0
 _SPARSITY, _SHRINKAGE = 0.3, 1.0
-_STEPS = 400
+# The fit has converged when no gradient exceeds what the penalty allows by more than this.
+_TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chosen buckets in order, each one's weight with its ratio folded in, and the intercept."""
+    """The buckets with a weight in order, each one's weight with its ratio folded in, and the intercept."""
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -42,30 +48,38 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_features: int = MAX_FEATURES
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, buckets_per_round: int = BUCKETS_PER_ROUND
 ) -> ToxicityModel:
-    """Learn from the texts whose `doc_id` has a `toxic` label of 0 or 1.
+    """Learn from the whole texts whose `doc_id` has a `toxic` label of 0 or 1.
 
-    At most `max_examples` labels are used, chosen by a hash of the id. The ratios are counted on the cluster
-    over whole texts; one process fits weights for the `max_features` most telling n-grams, and so never holds
-    more than the product of the two bounds. Null labels and ids are ignored, the greater of contradicting
-    labels counts, and a repeated document counts once. A null text is empty. Without examples every score is 0.5.
+    At most `max_examples` labels are used, chosen by a hash of the id. `buckets_per_round` trades passes over those
+    for memory, and doesn't change the model. Null labels and ids are ignored. An id is one example, however often it
+    occurs, with its greatest label and text. A null text is empty. Without examples every score is 0.5.
     """
-    spark = configure_for_text(docs.sparkSession)
+    configure_for_text(docs.sparkSession)
     known = labels.where("doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     sample = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    examples = docs.select("doc_id", "text").join(findings_table(sample.limit(max_examples)), "doc_id")
-    buckets, ratios = _telling_ngrams(examples, max_features)
-
-    def feature_lists(texts: pa.Array) -> pa.ListArray:
-        rows, features = _features(texts, buckets)
-        return lists_by_row(features.astype(np.int32), rows, len(texts))
-
-    described = examples.withColumn("features", block_function(spark, feature_lists, "array<int>")("text"))
-    table = described.groupBy("doc_id", "toxic").agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
-    weights, intercept = _fit_logistic(table["features"].combine_chunks(), table["toxic"].to_numpy(), ratios)
-    used = weights != 0
-    return ToxicityModel(buckets[used], (weights * ratios)[used], intercept)
+    with scratch_scope():
+        labelled = docs.select("doc_id", "text").join(findings_table(sample.limit(max_examples)), "doc_id")
+        examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+        return _fit(examples, buckets_per_round)
+
+
+def _fit(examples: DataFrame, buckets_per_round: int) -> ToxicityModel:
+    ratios, promise = _log_count_ratios(examples)
+    weights, intercept = np.zeros(1 << BITS), 0.0
+    while True:
+        hopeful = np.flatnonzero(promise > 0)
+        working = np.union1d(np.flatnonzero(weights), hopeful[np.argsort(-promise[hopeful])[:buckets_per_round]])
+        start = np.append(weights[working], intercept)
+        weights[working], intercept = _fit_logistic(*_working_matrix(examples, working), ratios[working], start)
+        used = np.flatnonzero(weights)
+        model = ToxicityModel(used, weights[used] * ratios[used], intercept)
+        pull = np.abs(ratios * _summed_errors(examples, model))
+        if np.delete(pull, working).max() <= _SPARSITY + _TOLERANCE:
+            return model
+        # Buckets that are nearly wanted come along, which saves rounds.
+        promise = np.where(weights == 0, pull - _SPARSITY / 2, 0)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
@@ -89,34 +103,67 @@ def _features(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return grams.rows, np.searchsorted(buckets, grams.buckets)
 
 
-def _telling_ngrams(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence says most about the label, and their log-count ratios."""
+def _working_matrix(examples: DataFrame, buckets: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+    """Which of the buckets each example holds, and its label."""
+
+    def feature_lists(texts: pa.Array) -> pa.ListArray:
+        rows, features = _features(texts, buckets)
+        return lists_by_row(features.astype(np.int32), rows, len(texts))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts_with = np.zeros(2 << BITS, np.int64)
+    features = block_function(examples.sparkSession, feature_lists, "array<int>")("text")
+    table = examples.select("doc_id", "toxic", features.alias("features")).toArrow().sort_by("doc_id")
+    return table["features"].combine_chunks(), table["toxic"].to_numpy()
+
+
+def _bucket_sums(
+    examples: DataFrame, values_of: Callable[[NgramCounts, np.ndarray], list[np.ndarray]], kinds: int
+) -> np.ndarray:
+    """For each of some kinds of whole number that an example has, its sum over the examples that hold each bucket."""
+    names = [f"sum_{kind}" for kind in range(kinds)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((kinds, 1 << BITS), np.int64)
         for block in text_blocks(batches):
             grams = count_ngrams(block["text"], ORDERS, BITS)
-            np.add.at(texts_with, 2 * grams.buckets + block["toxic"].to_numpy()[grams.rows], 1)
-        seen = np.flatnonzero(texts_with[0::2] + texts_with[1::2])
-        yield pa.record_batch({"bucket": seen, "clean": texts_with[2 * seen], "toxic": texts_with[2 * seen + 1]})
+            for total, values in zip(sums, values_of(grams, block["toxic"].to_numpy().astype(np.int64))):
+                np.add.at(total, grams.buckets, values[grams.rows])
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen, *sums[:, seen]], names=["bucket", *names])
+
+    partial_sums = examples.mapInArrow(add_up, ", ".join(f"{name} long" for name in ("bucket", *names)))
+    buckets, *found = (column.to_numpy() for column in partial_sums.groupBy("bucket").sum(*names).toArrow().columns)
+    sums = np.zeros((kinds, 1 << BITS))
+    sums[:, buckets] = found
+    return sums
+
+
+def _summed_errors(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """For every bucket, by how much the model overrates the examples that hold it, summed in millionths."""
+
+    def errors(grams: NgramCounts, toxic: np.ndarray) -> list[np.ndarray]:
+        weights = np.zeros(1 << BITS, np.float32)
+        weights[model.buckets] = model.weights
+        scores = _sigmoid(grams.row_sums(weights.take(grams.buckets)) + model.intercept)
+        return [np.rint(1e6 * (scores - toxic)).astype(np.int64)]
+
+    return _bucket_sums(examples, errors, 1)[0] / 1e6
+
 
-    counted = examples.select("text", "toxic").mapInArrow(count, "bucket long, clean long, toxic long")
-    summed = counted.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
-    buckets, clean, toxic = (column.to_numpy() for column in summed.columns)
+def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For every bucket its ratio, and how much its presence says about the label."""
+    clean, toxic = _bucket_sums(examples, lambda _, labels: [1 - labels, labels], 2)
     if not clean.any() or not toxic.any():
-        return np.zeros(0, np.int64), np.zeros(0)
+        return np.zeros(1 << BITS), np.zeros(1 << BITS)
     share_toxic = toxic.sum() / (toxic.sum() + clean.sum())
     # Smoothing in proportion to the classes draws the ratio of a rare n-gram towards 0.
-    toxic_rate = (toxic + _SMOOTHING * share_toxic) / share_toxic
-    clean_rate = (clean + _SMOOTHING * (1 - share_toxic)) / (1 - share_toxic)
+    toxic_rate, clean_rate = toxic / share_toxic + _SMOOTHING, clean / (1 - share_toxic) + _SMOOTHING
     overall = toxic + clean + _SMOOTHING
-    evidence = toxic * np.log(toxic_rate / overall) + clean * np.log(clean_rate / overall)
-    best = np.lexsort((buckets, -evidence))[:max_features]
-    best = best[np.argsort(buckets[best])]
-    return buckets[best], np.log(toxic_rate / clean_rate)[best]
+    return np.log(toxic_rate / clean_rate), toxic * np.log(toxic_rate / overall) + clean * np.log(clean_rate / overall)
 
 
-def _fit_logistic(features: pa.ListArray, toxic: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_logistic(
+    features: pa.ListArray, toxic: np.ndarray, ratios: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Elastic-net logistic regression by accelerated proximal steps. The last coefficient is the intercept."""
     parts = [
         (toxic[rows], list_lengths(features[rows]), features[rows].flatten().to_numpy()) for rows in blocks(features)
@@ -138,9 +185,9 @@ def _fit_logistic(features: pa.ListArray, toxic: np.ndarray, ratios: np.ndarray)
     # Each coefficient steps in inverse proportion to how much it moves the margins.
     usage = sum((np.bincount(columns, minlength=len(ratios)) for _, _, columns in parts), np.zeros(len(ratios)))
     scales = np.append(usage * ratios**2, len(toxic)) + 1
-    best = ahead = np.zeros(len(scales))
-    curvature, momentum = 1.0, 0
-    for _ in range(_STEPS):
+    best = ahead = start
+    curvature, momentum, unbalanced = 1.0, 0, np.inf
+    while unbalanced > _TOLERANCE:
         loss, gradient = loss_and_gradient(ahead)
         while True:
             sizes = 1 / (curvature * scales)
@@ -150,6 +197,7 @@ def _fit_logistic(features: pa.ListArray, toxic: np.ndarray, ratios: np.ndarray)
             if loss_and_gradient(moved)[0] <= loss + gradient @ step + (step**2 / sizes).sum() / 2 + 1e-9:
                 break
             curvature *= 2
+        unbalanced = np.abs(step / sizes).max()
         momentum = 0 if (step * scales) @ (moved - best) < 0 else momentum + 1
         best, ahead, curvature = moved, moved + momentum / (momentum + 3) * (moved - best), max(0.9 * curvature, 1e-6)
     return best[:-1], float(best[-1])

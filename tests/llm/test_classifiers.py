@@ -1,17 +1,21 @@
 """Language ID and toxicity. The "languages" and the "insult" are made up for the tests."""
 
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from barloom.llm import queries
-from barloom.llm.frames import read_table
+from barloom.llm import language, queries, toxicity
+from barloom.llm.frames import is_held_out, read_table
 from barloom.llm.language import fit_language_model, keep_languages, predicted_language
 from barloom.llm.ngrams import count_ngrams
 from barloom.llm.toxicity import drop_toxic, fit_toxicity_model, toxicity_score
+from tests.compare import assert_same
 from tests.llm.corpus import assert_columns_survive, documents, made_up_words
 
 
@@ -32,6 +36,78 @@ def test_languages_of_held_out_documents(spark, sample_corpus):
     assert accuracy > 0.98 and 0 < low <= high <= 1
 
 
+def test_language_scores_equal_plain_naive_bayes(spark):
+    def ngrams(text: str) -> Counter:
+        folded = re.sub(r"[\W\d]+", " ", f" {text.lower()} ")
+        return Counter(folded[at : at + size] for size in (1, 2, 3) for at in range(len(folded) - size + 1))
+
+    rng = random.Random(1)
+    letters = {"x": "aaabé", "y": "abbéé", "z": "aabbé"}
+    labelled = [(" ".join(made_up_words(rng, 9, letters[lang])), lang) for lang in "xxxyyz" * 3]
+    counts = {lang: sum((ngrams(text) for text, own in labelled if own == lang), Counter()) for lang in letters}
+    seen = set(sum(counts.values(), Counter()))
+
+    def likelihood(text: str, lang: str) -> float:
+        total = counts[lang].total() + 0.1 * len(seen)
+        logs = (n * math.log((counts[lang][gram] + 0.1) / total) for gram, n in ngrams(text).items() if gram in seen)
+        return math.exp(sum(logs) / 3) * sum(own == lang for _, own in labelled)
+
+    model = fit_language_model(spark.createDataFrame(labelled, "text string, lang string"))
+    texts = [", ".join(made_up_words(rng, 2, "Aabéq")) for _ in range(30)]
+    for text, guess in documents(spark, texts).select("text", predicted_language(spark, model, "text")).collect():
+        joint = {lang: likelihood(text, lang) for lang in letters}
+        assert guess == (max(joint, key=joint.get), pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-4))
+
+
+def test_a_hundred_languages_get_as_many_buckets_as_two(spark):
+    rng = random.Random(2)
+
+    def text_in(number: int) -> str:
+        return " ".join(made_up_words(rng, 20, "".join(chr(0x4E00 + 3 * number + at) for at in range(5))))
+
+    labelled = [(text_in(number), f"l{number:02}") for number in range(100)] * 2
+    model = fit_language_model(spark.createDataFrame(labelled, "text string, lang string").coalesce(1))
+    assert model.bits == language.BITS and np.allclose(model.log_priors, math.log(0.01))
+    guesses = model.predict(pa.array([text_in(number) for number in range(100)]))
+    assert guesses.field("lang_pred").to_pylist() == [lang for _, lang in labelled[:100]]
+
+
+@pytest.mark.parametrize("query", [queries.language_id, queries.toxicity])
+def test_held_out_labels_change_no_prediction(spark, tmp_path, query):
+    rng = random.Random(3)
+    docs = documents(spark, [" ".join(made_up_words(rng, 9, "abc" if key % 2 else "bcd")) for key in range(60)])
+    results = []
+    for name, label in (("true", F.col("doc_id") % 2), ("flipped", (F.col("doc_id") + is_held_out().cast("int")) % 2)):
+        docs.withColumn("lang", label.cast("string")).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        docs.select("doc_id", label.alias("toxic")).write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        results.append(query(spark, f"{tmp_path}/{name}"))
+    assert_same(*results)
+
+
+def test_the_toxicity_model_is_the_best_over_all_buckets_and_ignores_repeated_rows(spark):
+    rng, insults = random.Random(4), ["zonkwit", "blarghead", "snerf"]
+    toxic = np.array([rng.random() < 0.3 for _ in range(120)], int)
+    texts = [" ".join(made_up_words(rng, 8, "abcd") + rng.sample(insults, int(flag))) for flag in toxic]
+    toxic[:4] = 1 - toxic[:4]
+    docs = documents(spark, [*enumerate(texts), *enumerate(texts[:50])])
+    labels = spark.createDataFrame(enumerate(toxic.tolist()), "doc_id long, toxic int")
+    model = fit_toxicity_model(docs, labels, buckets_per_round=40)
+
+    grams = count_ngrams(pa.array(texts), toxicity.ORDERS, toxicity.BITS)
+    buckets, columns = np.unique(grams.buckets, return_inverse=True)
+    holds = np.zeros((len(texts), len(buckets)))
+    holds[grams.rows, columns] = 1
+    rates = [holds[toxic == label].sum(axis=0) * holds.sum() / holds[toxic == label].sum() + 8 for label in (0, 1)]
+    scaled, weights, intercept = holds * np.log(rates[1] / rates[0]), np.zeros(len(buckets)), 0.0
+    for _ in range(6000):
+        scores = 1 / (1 + np.exp(-scaled @ weights - intercept))
+        weights -= 0.002 * (scaled.T @ (scores - toxic) + weights)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - 0.002 * 0.3, 0)
+        intercept -= 0.002 * ((scores - toxic).sum() + np.tanh(intercept / 2))
+    assert len(model.buckets) > 40
+    assert model.score(pa.array(texts)).to_numpy() == pytest.approx(scores, abs=0.005)
+
+
 def test_languages_of_odd_rows(spark):
     labelled = [("aaa aab", "x"), ("aaa aab", "x"), ("ééz zéé", "y"), ("ééz zéé", "y"), (None, None), ("aaa", None)]
     model = fit_language_model(spark.createDataFrame(labelled, "text string, lang string"))
