@@ -35,6 +35,9 @@ _BLOCK_BYTES = 2 << 20
 _NODE_PIECES = 1 << 19
 _NODE_TOKENS = 1 << 16
 _NARROW_BYTES = 48
+_SWEEP_BYTES = 512
+# Sweeps give way to the heap once they have passed over a piece this many times.
+_SWEEP_PASSES = 200
 _NO_TOKEN = (1 << 31) - 1
 
 
@@ -51,7 +54,8 @@ def encoded(spark: SparkSession, ranks: Mapping[bytes, int], text: Column, leaf_
     """The token ids of a whole text, with no special tokens. A null or empty text has none.
 
     Each match of `pieces.SPLIT_PATTERN` is encoded separately. Of equal merges the leftmost comes first, and
-    bytes that aren't valid UTF-8 are encoded like symbols, so that decoding always restores the text.
+    bytes that aren't valid UTF-8 are encoded like symbols, so that decoding always restores the text. The time
+    is about linear in its length, even if it is one long run of a character. An empty table gives no rows.
     """
     shared = share(spark, TreeEncoder(ranks, leaf_bytes))
     return block_function(spark, lambda texts: shared.value.encode(texts), "array<int>", _BLOCK_BYTES)(text)
@@ -144,10 +148,36 @@ class TreeEncoder:
         """Plain BPE on leaves and windows: merge the neighbours of lowest rank while there are any."""
 
         def one_by_one(wide: pa.BinaryArray) -> pa.ListArray:
-            return pa.array([_merge_by_heap(piece, self.ranks) for piece in wide.to_pylist()], pa.list_(pa.int32()))
+            return pa.array([self._merge_wide(piece) for piece in wide.to_pylist()], pa.list_(pa.int32()))
 
         return _by_case(pieces, lambda distinct: _lengths(distinct) <= _NARROW_BYTES, self._merge_together, one_by_one)
 
+    def _merge_wide(self, piece: bytes) -> np.ndarray | list[int]:
+        """Windows grow wide only in repetitive text, where one sweep can make all the merges of the lowest rank.
+
+        That equals making them one by one from the left, unless a merged token offers a merge of still lower rank.
+        """
+        ids, effort = self.byte_ids[np.frombuffer(piece, np.uint8)], 0
+        offers = self._offers(ids[:-1], ids[1:])
+        while len(piece) > _SWEEP_BYTES and effort < _SWEEP_PASSES * len(piece):
+            if (rank := offers.min(initial=_NO_TOKEN)) == _NO_TOKEN:
+                return ids.astype(np.int32)
+            at = np.flatnonzero(offers == rank)
+            run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
+            at = at[(at - run_start) & 1 == 0]
+            in_passing = self._offers(rank, ids[at[at + 2 < len(ids)] + 2])
+            ids[at], effort = rank, effort + len(ids)
+            ids, offers, at = np.delete(ids, at + 1), np.delete(offers, at), at - np.arange(len(at))
+            for pairs in (at[at > 0] - 1, at[at < len(offers)]):
+                offers[pairs] = self._offers(ids[pairs], ids[pairs + 1])
+            if min(offers.min(initial=rank), in_passing.min(initial=rank)) < rank:
+                break
+        return _merge_by_heap(piece, self.ranks)
+
+    def _offers(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the token that each pair would merge into."""
+        return self.merged[self.pairs.get_indexer(left << 32 | right)]
+
     def _merge_together(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """One merge in every piece per step. Tokens form linked lists that end in one shared blank."""
         longest_first = np.argsort(-_lengths(pieces), kind="stable")
@@ -157,7 +187,7 @@ class TreeEncoder:
         after[bounds[1:] - 1] = before[bounds[:-1]] = after[blank] = blank
 
         def offers(at: np.ndarray) -> np.ndarray:
-            return self.merged[self.pairs.get_indexer(ids[at] << 32 | ids[after[at]])] << 32 | at
+            return self._offers(ids[at], ids[after[at]]) << 32 | at
 
         keys = offers(np.arange(blank + 1))
         for running in np.searchsorted(-lengths, -np.arange(1, lengths[0])):
@@ -190,7 +220,7 @@ def _by_case(pieces: pa.BinaryArray, test: Callable, if_so: Callable, otherwise:
 
 
 def _merge_by_heap(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Plain BPE in n log n steps, for the wide windows that long runs of one character need."""
+    """Plain BPE in n log n steps, for any window and any vocabulary."""
     size = len(piece)
     ends, before = list(range(1, size + 1)), list(range(-1, size))
     heap = [(ranks[pair], at, at + 2) for at in range(size - 1) if (pair := piece[at : at + 2]) in ranks]

@@ -1,5 +1,9 @@
 import hashlib
+import os
+import random
 from functools import cache
+from itertools import product
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -42,6 +46,30 @@ def test_windows_grow_where_a_change_runs_far(text):
     assert encoder(8).encode(pa.array([text])).to_pylist() == [library().encode_ordinary(text)]
 
 
+@pytest.mark.parametrize("character", ["a", " ", "=", "."])
+def test_megabytes_of_one_character_never_reach_the_heap(monkeypatch, character):
+    widths, by_heap = [0], bpe._merge_by_heap
+    monkeypatch.setattr(bpe, "_merge_by_heap", lambda piece, ranks: widths.append(len(piece)) or by_heap(piece, ranks))
+    long, short = encoder(8).encode(pa.array([character * 5_000_003, character * 20_035])).to_pylist()
+    assert short == library().encode_ordinary(character * 20_035)
+    assert long[:99] + long[-99:] == short[:99] + short[-99:] and library().decode(long) == character * 5_000_003
+    assert max(widths) <= 512
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_sweeps_equal_single_merges_whatever_the_order_of_the_ranks(seed):
+    rng = random.Random(seed)
+    longer = [bytes(letters) for size in (2, 3, 4, 5) for letters in product(b"ab", repeat=size)]
+    made_up = {token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), *rng.sample(longer, 45)])}
+    plain = tiktoken.Encoding("made-up", pat_str=SPLIT_PATTERN, mergeable_ranks=made_up, special_tokens={})
+    for text in ("a" * 1001, "ab" * 500, "aab" * 300 + "b" * 333, "".join(rng.choices("ab", k=700))):
+        assert list(bpe.TreeEncoder(made_up)._merge_wide(text.encode())) == plain.encode_ordinary(text)
+
+
+def test_the_split_pattern_is_that_of_the_tokenizer():
+    assert f'r"""{SPLIT_PATTERN}"""' in Path(os.environ["TOKENIZER_DIR"], "README.md").read_text()
+
+
 def test_odd_rows_round_trip(spark):
     texts = [None, "", "same", "same", "naïve 中文 text's end\n" * 120_000]
     docs = documents(spark, texts).select("text").union(spark.sql("SELECT string(X'61FF20E4B8')"))
@@ -50,7 +78,7 @@ def test_odd_rows_round_trip(spark):
     assert [
         tuple(row) for row in tokens.select(F.size("ids") > 0, restored).collect()
     ] == [(False, True)] * 2 + [(True, True)] * 4
-    assert tokens.limit(0).count() == 0
+    assert documents(spark, []).select(bpe.round_trip(spark, ranks(), F.col("text"))).collect() == []
 
 
 def test_unknown_ids_decode_to_null(spark):
