@@ -29,6 +29,7 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
     A run is a later copy if it also begins earlier in the same text or in one with a smaller id, so the first
     occurrence of every line stays. Texts without such lines, null texts and null ids give no row. Repeated rows
     are one document, and different texts under one id are different documents, in an arbitrary fixed order.
+    A text of any length is compared whole, in time linear in its lines. An empty table gives no rows.
     """
     return materialize_outcome(docs.sparkSession, lambda: _later_copies(versioned_texts(docs), min_lines, min_words))
 
@@ -63,10 +64,21 @@ def line_dedup_report(docs: DataFrame, min_lines: int = MIN_LINES, min_words: in
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents, with all their columns, without their `repeated_lines`. Those left blank by that go."""
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_share_left: float = 0.0
+) -> DataFrame:
+    """The documents, with all their columns, without their `repeated_lines`.
+
+    Those that this leaves blank go, and so do those left with less than `min_share_left` of their words.
+    """
+
+    def words(text: Column) -> Column:
+        return F.regexp_count(text, F.lit(r"\S+"))
+
     marked, removed, name = _mark(docs, min_lines, min_words)
-    return with_text(marked, _without(removed)).where(removed.isNull() | F.col("text").rlike(r"\S")).drop(name)
+    needed = F.greatest(min_share_left * words(F.col("text")), F.lit(1))
+    kept = marked.where(removed.isNull() | (words(_without(removed)) >= needed))
+    return with_text(kept, _without(removed)).drop(name)
 
 
 def _lines() -> Column:

@@ -167,6 +167,7 @@ def repeated_passages(docs: DataFrame, settings: SparseSuffixes = SparseSuffixes
     `min_words` words that also occur elsewhere, and later if they occur earlier in the same text or in one with
     a smaller id. Spans count from 0 and exclude their end. Texts without repeats, null texts and null ids give no
     row. Repeated rows are one document, and different texts under one id are different documents.
+    A text of any length is compared whole, and an empty table gives no rows.
     """
     return materialize_outcome(docs.sparkSession, lambda: _passages(versioned_texts(docs), settings))
 

@@ -15,17 +15,26 @@ from barloom.llm.frames import read_table
 from barloom.llm.language import fit_language_model, keep_languages
 from barloom.llm.line_dedup import remove_repeated_lines
 from barloom.llm.minhash import drop_near_duplicates
-from barloom.sources.scratch import materialize, materialize_outcome
+from barloom.sources.scratch import materialize_outcome
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or aren't confidently in one of the labelled languages."""
-    return keep_languages(docs, fit_language_model(docs))
+    """Drop the texts that are null, have no letter, or aren't confidently in one of the labelled languages.
+
+    If there are texts and none of them has a `lang` to learn from, this raises rather than drop them all.
+    """
+    model = fit_language_model(docs)
+    if not model.languages and not docs.where("text IS NOT NULL").isEmpty():
+        raise ValueError("no document has both a text and a `lang`, so no language can be learned")
+    return keep_languages(docs, model)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that have occurred before, and the documents that consist of nothing else."""
-    return remove_repeated_lines(docs)
+    """Delete runs of lines that have occurred before, and the documents that lose most of their words by that.
+
+    Such a document is a near copy, and what is left of it would no longer resemble its original in the next stage.
+    """
+    return remove_repeated_lines(docs, min_share_left=0.5)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +70,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` table. Each result is written as Parquet and read again by the next."""
 
-    def all_stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        for _, stage in STAGES[:-1]:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return STAGES[-1][1](spark, docs, sf_dir)
+    def result_of(stages: list) -> DataFrame:
+        """A stage's input is among its own scratch tables, and so is removed as soon as its result is written."""
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_outcome(spark, lambda: stage(spark, result_of(earlier), sf_dir))
 
-    return materialize_outcome(spark, all_stages)
+    return result_of(STAGES)

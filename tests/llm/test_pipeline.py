@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -39,6 +40,22 @@ def test_an_exact_copy_that_ends_in_a_short_line_leaves_no_fragment(spark, tmp_p
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [0, 1]
 
 
+def test_a_copy_with_one_edited_word_leaves_no_fragment(spark, tmp_path):
+    rng = random.Random(1)
+    lines = [" ".join(made_up_words(rng, 60)) for _ in range(8)]
+    edited = [*lines[:2], f"edited {lines[2].partition(' ')[2]}", *lines[3:5]]
+    texts = ["\n".join(some) for some in (lines[:5], edited, lines[4:])]
+    docs = write_corpus(spark, tmp_path, texts, "a passage that no document holds")
+    kept = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
+    assert dict(kept.select("doc_id", "text").collect()) == {0: texts[0], 2: "\n".join(lines[5:])}
+
+
+def test_a_corpus_without_any_language_label_raises(spark):
+    docs = documents(spark, ["some words"]).withColumn("lang", F.lit(None).cast("string"))
+    with pytest.raises(ValueError, match="no language can be learned"):
+        corpus_pipeline.identify_languages(spark, docs, "unused")
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [], None)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
