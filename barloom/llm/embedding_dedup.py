@@ -6,6 +6,7 @@ A shard that is too large is cut into parts, all of which its vectors search; on
 large, tight group are known to be linked and skip each other. Tasks return counts and spanning links, never
 pairs. Last, recall is measured against brute force, and the work repeated more widely if it is low. Where
 links are too rare for a sample to meet them, it is measured on partners planted just above the threshold.
+If no attempt reaches the target, all vectors are compared exactly, tile by tile.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from barloom.llm.arrays import least_linked, list_lengths, lists_by_row, lists_of, struct_of
 from barloom.llm.frames import block_function, broadcast_if_small, configure_for_text, findings_table, share
 from barloom.llm.vector_balls import NO_BALL, Balls
-from barloom.llm.vector_graph import ShardGraph, build_graph, cosines, unit_rows
+from barloom.llm.vector_graph import ShardGraph, build_graph, cosines, scaled_rows, unit_rows
 from barloom.llm.vector_shards import Sharding
 from barloom.operators.components import connected_components
 from barloom.sources.scratch import materialize, materialize_outcome
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) != double('inf'))"""
+_ROUNDING = 1e-9
 _AUDIT_BLOCK_ROWS = 1024
 _ENOUGH_LINKED_PROBES = 100
 _PARTNER_SCHEMA = "point long, embedding array<float>"
@@ -38,7 +40,10 @@ _PARTNER_SCHEMA = "point long, embedding array<float>"
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """The shards' centres are fitted on at most `sample_values` numbers, and recall audited on `audit_rows` vectors."""
+    """The shards' centres are fitted on at most `sample_values` numbers, and recall audited on `audit_rows` vectors.
+
+    After `attempts` graph searches below the target comes the exact one, which takes time quadratic in the vectors.
+    """
 
     threshold: float = 0.9
     shard_rows: int = 768
@@ -49,18 +54,23 @@ class GraphSearch:
     target_recall: float = 0.95
     attempts: int = 3
 
-    def search(self, key: tuple, tile: pa.Table) -> pa.Table:
+    def search(self, key: tuple, tile: pa.Table, is_exact: bool) -> pa.Table:
         """Links between the two parts of a shard that `key` names: each point's count, and a root to join."""
         shard, asking, answering = (value.as_py() for value in key)
         tile = tile.sort_by("point").combine_chunks()
         ids, copies, part, ball = (tile[name].to_numpy() for name in ("point", "copies", "part", "ball"))
-        points = unit_rows(tile["embedding"].combine_chunks())
+        vectors = scaled_rows(tile["embedding"].combine_chunks())
+        norms = np.linalg.norm(vectors, axis=1)
+        points = vectors / norms[:, None]
         queries, vertices = np.flatnonzero(part == asking), np.flatnonzero(part == answering)
         first = second = np.zeros(0, np.int64)
         if len(queries) and len(vertices):
-            graph = _graph_of(ids[vertices], points[vertices], tile["neighbours"].combine_chunks().take(vertices))
             own = np.arange(len(queries)) if asking == answering else None
-            found = graph.within(points[queries], own, self.threshold, self.hops)
+            if is_exact:
+                found = points[queries] @ points[vertices].T >= self.threshold - _ROUNDING
+            else:
+                graph = _graph_of(ids[vertices], points[vertices], tile["neighbours"].combine_chunks().take(vertices))
+                found = graph.within(points[queries], own, self.threshold, self.hops)
             nth_query, nth_vertex = np.nonzero(found if own is None else np.triu(found | found.T, 1))
             first, second = queries[nth_query], vertices[nth_vertex]
             uncounted = (ball[first] != ball[second]) | (ball[first] == NO_BALL)
@@ -73,7 +83,7 @@ class GraphSearch:
             for theirs in earlier:
                 ours_alone = ours[first] != theirs[second]
                 first, second = first[ours_alone], second[ours_alone]
-        confirmed = cosines(points, first, points, second) >= self.threshold
+        confirmed = cosines(vectors, first, vectors, second) / (norms[first] * norms[second]) >= self.threshold
         first, second = first[confirmed], second[confirmed]
         links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
         real = (copies[first] > 0) & (copies[second] > 0)
@@ -87,7 +97,7 @@ def embedding_classes(embeddings: DataFrame, settings: GraphSearch = GraphSearch
     Vectors link if their cosine is at least the threshold; the component is the smallest id that links lead to.
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and vectors
     of different lengths never link. A row without an id is kept and has a null component. Rows with the same id
-    are one vector, the greatest usable one among them. Other columns are ignored.
+    are one vector, the greatest usable one among them. Other columns are ignored, and an empty table gives no rows.
     """
     spark = configure_for_text(embeddings.sparkSession)
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
@@ -134,8 +144,8 @@ def _audited_links(points: DataFrame, settings: GraphSearch) -> tuple[DataFrame,
         if recall >= settings.target_recall:
             return found, recall
         settings = replace(settings, overlap=3 * settings.overlap, hops=2 * settings.hops)
-    log.warning("the audited recall is only %.3f after %d attempts", recall, settings.attempts)
-    return found, recall
+    log.warning("%d graph searches missed the target recall, so all vectors are compared", settings.attempts)
+    return _links(points, Sharding.single(), balls, settings, is_exact=True), 1.0
 
 
 def _audits(
@@ -180,7 +190,9 @@ def _partners(probes: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"point": rng.integers(1 << 62, size=len(probes)), "embedding": pa.concat_arrays(turned)})
 
 
-def _links(points: DataFrame, sharding: Sharding, balls: Balls, settings: GraphSearch) -> DataFrame:
+def _links(
+    points: DataFrame, sharding: Sharding, balls: Balls, settings: GraphSearch, is_exact: bool = False
+) -> DataFrame:
     """`point`, a number of `links` and a linked `root`, once for each tile or ball in which the point has any."""
     shared = share(points.sparkSession, {"shards": sharding, "ball": balls})
 
@@ -191,14 +203,17 @@ def _links(points: DataFrame, sharding: Sharding, balls: Balls, settings: GraphS
     placed = materialize(points.withColumn("place", places).select(*points.columns, "place.*"))
     dealt = _in_parts(placed.withColumn("shard", F.explode("shards")), 2 * settings.shard_rows)
 
-    parts = dealt.select("shard", "part", "point", "embedding").groupBy("shard", "part")
-    lists = parts.applyInArrow(_adjacency_lists, "point long, neighbours array<long>")
-    united = lists.groupBy("point").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    met = dealt.where("loose_parts > 0")
+    if not is_exact:
+        parts = dealt.select("shard", "part", "point", "embedding").groupBy("shard", "part")
+        lists = parts.applyInArrow(_adjacency_lists, "point long, neighbours array<long>")
+        united = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
+        met = met.join(lists.groupBy("point").agg(united), "point")
     partner = F.expr("explode(sequence(0, loose_parts + IF(part < loose_parts, ball_parts, 0) - 1))")
-    met = dealt.where("loose_parts > 0").join(united, "point").withColumn("partner", partner)
+    met = met.withColumn("partner", partner)
     tiles = met.selectExpr("*", "least(part, partner) AS asking", "greatest(part, partner) AS answering")
     searched = tiles.groupBy("shard", "asking", "answering").applyInArrow(
-        lambda key, tile: settings.search(key, tile), "point long, links long, root long"
+        lambda key, tile: settings.search(key, tile, is_exact), "point long, links long, root long"
     )
 
     members = placed.where(F.col("ball") != NO_BALL)

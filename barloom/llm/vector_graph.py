@@ -17,10 +17,14 @@ _QUERY_ROWS = 256
 _PAIR_CELLS = 1 << 18
 
 
-def unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as rows of doubles with norm 1. Scaling them first keeps the squares finite."""
+def scaled_rows(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as rows of doubles. A power of two keeps their squares finite, and rounds nothing."""
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
+def unit_rows(vectors: pa.ListArray) -> np.ndarray:
+    rows = scaled_rows(vectors)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 

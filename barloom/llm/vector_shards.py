@@ -9,10 +9,9 @@ import pyarrow as pa
 
 from barloom.llm.arrays import expand, list_lengths, lists_of
 
-MAX_CENTRES = 2048
-
 _STEPS = 8
-_ROWS = 4096
+# How many pairs of a vector and a centre are compared at a time.
+_PAIRS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -24,21 +23,31 @@ class Sharding:
     def fit(cls, sample: pa.ListArray, shards: int, overlap: int, threshold: float) -> Sharding:
         """No two centres are left as close as the halves of linked vectors, or they would cut a dense group apart."""
         width = max(2, int(np.median(list_lengths(sample))))
-        centres = int(min(np.ceil(np.sqrt(shards)), MAX_CENTRES, len(sample)))
+        centres = int(min(np.ceil(np.sqrt(shards)), len(sample)))
         halves = np.array_split(_directions(sample, width), 2, axis=1)
         first, second = (_spaced(_k_means(half, centres), 1 - threshold) for half in halves)
         return cls((first, second), min(overlap, len(first) * len(second)))
 
+    @classmethod
+    def single(cls) -> Sharding:
+        """All vectors of one length in one shard."""
+        return cls((np.zeros((1, 1)), np.zeros((1, 1))), 1)
+
     def assign(self, vectors: pa.ListArray) -> pa.ListArray:
         """The `overlap` nearest shards of each vector. Vectors of different lengths never share one."""
+        rows = _PAIRS // max(map(len, self.halves)) + 1
+        return pa.concat_arrays([self._nearest(vectors[at : at + rows]) for at in range(0, len(vectors), rows)])
+
+    def _nearest(self, vectors: pa.ListArray) -> pa.ListArray:
+        firsts, seconds = map(len, self.halves)
         parts = np.array_split(_directions(vectors, sum(half.shape[1] for half in self.halves)), 2, axis=1)
         closeness = [_closeness(part, half) for part, half in zip(parts, self.halves)]
         nearest = [np.argsort(-scores, axis=1, kind="stable")[:, : self.overlap] for scores in closeness]
         first, second = (np.take_along_axis(scores, best, axis=1) for scores, best in zip(closeness, nearest))
-        cells = (nearest[0][:, :, None] * MAX_CENTRES + nearest[1][:, None, :]).reshape(len(vectors), -1)
+        cells = (nearest[0][:, :, None] * seconds + nearest[1][:, None, :]).reshape(len(vectors), -1)
         order = np.argsort(-(first[:, :, None] + second[:, None, :]).reshape(len(vectors), -1), axis=1, kind="stable")
         shards = np.take_along_axis(cells, order[:, : self.overlap], axis=1)
-        shards += MAX_CENTRES**2 * list_lengths(vectors).astype(np.int64)[:, None]
+        shards += firsts * seconds * list_lengths(vectors).astype(np.int64)[:, None]
         return lists_of(shards.ravel(), self.overlap * np.arange(len(vectors) + 1))
 
 
@@ -59,7 +68,7 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     """Lloyd's steps from the first points, which are in random order."""
     centres = points[:count].copy()
     for _ in range(_STEPS):
-        parts = (points[start : start + _ROWS] for start in range(0, len(points), _ROWS))
+        parts = np.array_split(points, len(points) * count // _PAIRS + 1)
         nearest = np.concatenate([_closeness(part, centres).argmax(axis=1) for part in parts])
         sizes = np.bincount(nearest, minlength=count)
         sums = np.stack([np.bincount(nearest, column, count) for column in points.T], axis=1)

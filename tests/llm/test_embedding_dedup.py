@@ -50,7 +50,8 @@ def test_recall_near_the_threshold_is_reached_and_nothing_below_it_linked(spark,
     assert result[0]["audited_recall"] == pytest.approx(recall, abs=0.02)
 
 
-def test_links_that_no_probe_meets_are_still_found(spark):
+def rare_pairs(spark):
+    """Lone vectors, and a hundred pairs just above the threshold that are the last to be drawn as probes."""
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(2000, 24))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -58,6 +59,11 @@ def test_links_that_no_probe_meets_are_still_found(spark):
     for first, second in zip(unprobed[::2], unprobed[1::2]):
         aside = vectors[second] - (vectors[second] @ vectors[first]) * vectors[first]
         vectors[second] = 0.91 * vectors[first] + math.sqrt(1 - 0.91**2) * aside / np.linalg.norm(aside)
+    return vectors
+
+
+def test_links_that_no_probe_meets_are_still_found(spark):
+    vectors = rare_pairs(spark)
     exact = exact_links(vectors).sum(axis=1)
     settings = GraphSearch(shard_rows=128, overlap=1, audit_rows=256)
     result = by_id(embedding_classes(embeddings(spark, enumerate(vectors.tolist())), settings), "vec_id")
@@ -67,6 +73,21 @@ def test_links_that_no_probe_meets_are_still_found(spark):
     assert len(result) == len(vectors) and sum(not row["kept"] for row in result.values()) == found.sum() / 2
 
 
+def test_a_search_that_misses_its_target_is_followed_by_an_exact_one(spark, caplog):
+    vectors = rare_pairs(spark)
+    links, settings = exact_links(vectors), GraphSearch(shard_rows=128, overlap=1, attempts=1)
+    result = by_id(embedding_classes(embeddings(spark, enumerate(vectors.tolist())), settings), "vec_id")
+    assert "all vectors are compared" in caplog.text
+    assert [result[key]["n_links"] for key in range(len(vectors))] == links.sum(axis=1).tolist()
+    assert {key: row["component_id"] for key, row in result.items()} == components(result, zip(*np.nonzero(links)))
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [9.0, -3.0, -3.0, -1.000001])]
+    result = by_id(embedding_classes(embeddings(spark, rows)), "vec_id")
+    assert [result[key]["component_id"] for key in (1, 2, 3)] == [1, 1, 3]
+
+
 def test_a_tight_crowd_is_counted_without_searching_its_pairs():
     vectors = clumps(np.random.default_rng(3), 0.05)
     lists = pa.array(vectors.tolist())
