@@ -4,6 +4,8 @@ No bucket is capped and none is expanded into pairs. Texts with equal sets are c
 member of a bucket is compared with its smallest one, which settles a group of near copies of any size in
 linear time. Only where a bucket still spans several classes are its stragglers compared with the other
 members, in tiles of bounded size that return just enough links to connect what they find.
+
+Before any full set is shuffled, sizes and `parities` rule out, exactly, nearly all the pairs that would fail.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.arrays import binaries_of, bounds_of, least_linked, list_lengths, lists_of, mix, struct_of
 from barloom.llm.frames import block_function, broadcast_if_small, findings_table, with_findings
+from barloom.llm.parities import folded, most_in_common, parities_of, word_counts
 from barloom.llm.sketches import band_keys, fast_sketches, shingle_sets
 from barloom.operators.components import connected_components
 from barloom.sources.scratch import materialize, materialize_outcome
@@ -51,9 +54,40 @@ class MinHash:
             bands=lists_of(keys.ravel().view(np.int64), self.bands * each),
         )
 
-    def full_sets(self, texts: pa.Array) -> pa.ListArray:
+    def full_sets(self, texts: pa.Array) -> pa.StructArray:
         shingles, bounds = shingle_sets(texts, self.shingle_words)
-        return lists_of(shingles.view(np.int64), bounds)
+        return struct_of(
+            shingles=lists_of(shingles.view(np.int64), bounds),
+            set_size=np.diff(bounds),
+            parities=parities_of(shingles, bounds),
+        )
+
+    def may_link(self, first: pa.Array, second: pa.Array, first_sizes: pa.Array, second_sizes: pa.Array) -> pa.Array:
+        """For pairs of parities with their sets' sizes, False if the sets can't reach the threshold."""
+        words, possible = np.minimum(word_counts(first), word_counts(second)), np.zeros(len(first), bool)
+        for length in np.unique(words):
+            pairs = np.flatnonzero(words == length)
+            sizes = first_sizes.to_numpy()[pairs], second_sizes.to_numpy()[pairs]
+            common = most_in_common(folded(first.take(pairs), length), folded(second.take(pairs), length), *sizes)
+            possible[pairs] = self.links(common, *sizes)
+        return pa.array(possible)
+
+    def shortlist(self, tile: pa.Table) -> pa.Table:
+        """The members of a tile whose parities leave room for a link to a member of another class."""
+        member_class = np.unique(tile["class"].to_numpy(), return_inverse=True)[1]
+        is_straggler = member_class != np.bincount(member_class).argmax()
+        parities, sizes = tile["parities"].combine_chunks(), tile["set_size"].to_numpy()
+        words, listed = word_counts(parities), np.zeros(len(tile), bool)
+        for length in np.unique(words):
+            largest = sizes[words == length].max()
+            group = np.flatnonzero((words >= length) & (self.threshold_percent * sizes <= 100 * largest))
+            rows, size, is_shorter = folded(parities.take(group), length), sizes[group], words[group] == length
+            for at in np.flatnonzero(is_straggler[group]):
+                partners = self.links(most_in_common(rows[at], rows, size[at], size), size[at], size)
+                partners &= (member_class[group] != member_class[group[at]]) & (is_shorter | is_shorter[at])
+                listed[group[partners]] = True
+                listed[group[at]] |= partners.any()
+        return tile.select(["doc_id", "class", "tile"]).filter(listed)
 
     def connect(self, tile: pa.Table) -> pa.Table:
         """Links that join the classes of a tile's members as all similar pairs of them would."""
@@ -85,7 +119,7 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> Da
     Words are split at ASCII white space, with A to Z lower-cased. A pair exactly at the threshold is linked.
     A null or wordless text is linked with nothing, and so is a row without an id, which is kept and has a null
     component. Repeated rows get the same answer; different texts under one id are each compared, and count as
-    one node. Other columns are ignored.
+    one node. A text of any length is compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     return _classes(docs, settings).drop("version")
 
@@ -116,8 +150,9 @@ def _assign_classes(texts: DataFrame, settings: MinHash) -> DataFrame:
 
     members = materialize(_bucket_members(distinct_sets))
     candidates = texts.join(findings_table(members.select("doc_id").distinct()), "doc_id", "left_semi")
-    full_sets = block_function(spark, settings.full_sets, "array<long>")
-    sets = materialize(candidates.select("doc_id", full_sets("text").alias("shingles")).where("size(shingles) > 0"))
+    full_sets = block_function(spark, settings.full_sets, "shingles array<long>, set_size long, parities binary")
+    described = candidates.select("doc_id", full_sets("text").alias("set"))
+    sets = materialize(described.select("doc_id", "set.*").where("set_size > 0"))
     labels = connected_components(_pivot_links(members, sets, settings), "doc_id", "pivot")
     further = materialize(_straggler_links(members, sets, labels, settings))
     if not further.isEmpty():
@@ -145,12 +180,24 @@ def _bucket_members(distinct_sets: DataFrame) -> DataFrame:
 def _pivot_links(members: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
     """The pivot's set is joined last, when the rows are heavy enough for Spark to see and split a hot pivot."""
     pairs = members.where("doc_id != pivot").select("doc_id", "pivot").distinct()
-    both = pairs.join(sets, "doc_id").join(sets.toDF("pivot", "pivot_shingles"), "pivot")
+    light = sets.select("doc_id", "parities", "set_size")
+    sized = pairs.join(light, "doc_id").join(light.toDF("pivot", "pivot_parities", "pivot_size"), "pivot")
+    may_link = block_function(sets.sparkSession, settings.may_link, "boolean")
+    hopeful = sized.where(may_link("parities", "pivot_parities", "set_size", "pivot_size"))
+    pairs = materialize(hopeful.select("doc_id", "pivot"))
+    pivot_sets = _sets_of(pairs.selectExpr("pivot AS doc_id"), sets).toDF("pivot", "pivot_shingles")
+    both = pairs.join(_sets_of(pairs, sets), "doc_id").join(pivot_sets, "pivot")
     common = F.array_intersect("shingles", "pivot_shingles")
     sizes = (F.size(shingles).cast("long") for shingles in (common, "shingles", "pivot_shingles"))
     return both.where(settings.links(*sizes)).select("doc_id", "pivot")
 
 
+def _sets_of(wanted: DataFrame, sets: DataFrame) -> DataFrame:
+    """The full sets of the documents that `wanted` names, picked out before they are shuffled."""
+    ids = findings_table(wanted.select("doc_id").distinct())
+    return sets.select("doc_id", "shingles").join(ids, "doc_id", "left_semi")
+
+
 def _straggler_links(members: DataFrame, sets: DataFrame, labels: DataFrame, settings: MinHash) -> DataFrame:
     """Links between classes that meet in a bucket. A bucket of two is settled by its pivot."""
     labelled = members.where("size > 2").join(broadcast_if_small(labels), F.col("doc_id") == F.col("node"), "left")
@@ -173,7 +220,14 @@ def _straggler_links(members: DataFrame, sets: DataFrame, labels: DataFrame, set
     dealt = contenders.join(broadcast_if_small(plans), "bucket").withColumn("block", F.expr(block))
     tile = "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile"
     met = dealt.selectExpr("*", partners).where("partner != block OR main_blocks = 0")
-    tiles = met.selectExpr("doc_id", "class", tile).join(sets, "doc_id").groupBy("tile")
+    light = met.selectExpr("doc_id", "class", tile).join(sets.drop("shingles"), "doc_id").groupBy("tile")
+    listed = light.applyInArrow(lambda members: settings.shortlist(members), "doc_id long, class long, tile long")
+    listed = materialize(listed)
+
+    # The same stragglers meet in many buckets. Of tiles with the same shortlist, one is enough.
+    rosters = listed.groupBy("tile").agg(F.sort_array(F.collect_set(F.struct("doc_id", "class"))).alias("roster"))
+    different = rosters.groupBy("roster").agg(F.min("tile").alias("tile")).select("tile", F.inline("roster"))
+    tiles = different.join(_sets_of(listed, sets), "doc_id").groupBy("tile")
     return tiles.applyInArrow(lambda members: settings.connect(members), "node long, root long")
 
 

@@ -3,6 +3,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barloom.llm.arrays import mix
@@ -59,6 +60,19 @@ def test_sketches_fill_up_and_estimate_the_similarity(size):
     assert abs(agreement.mean() - 0.5) < 0.015 and agreement.std() < 0.055
 
 
+def test_parities_rule_out_no_link_and_most_other_pairs():
+    rng = random.Random(5)
+    texts = families(rng)[:150] + [" ".join(map(str, range(count))) for count in (1, 5, 17, 20, 21, 25, 130, 135, 170)]
+    sets, described = [shingles(text) for text in texts], MinHash().full_sets(pa.array(texts))
+    pairs = np.array(list(combinations(range(len(texts)), 2)))
+    first, second = described.take(pairs[:, 0]), described.take(pairs[:, 1])
+    columns = (side.field(name) for name in ("parities", "set_size") for side in (first, second))
+    possible = MinHash().may_link(*columns).to_numpy(zero_copy_only=False)
+    similarity = np.array([len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs])
+    assert (similarity >= 0.75).sum() > 50 and possible[similarity >= 0.75].all()
+    assert not possible[similarity < 0.6].any()
+
+
 def test_odd_rows(spark):
     long = " ".join(made_up_words(random.Random(0), 150_000))
     rows = [
