@@ -14,6 +14,7 @@ from barloom.analytics.similarity import similar_symbols
 from barloom.functions.times import within
 from barloom.models import direction, regimes, volatility
 from barloom.models.garch import fit_garch
+from barloom.models.portfolios import min_risk_weights
 from barloom.models.segments import segment_symbols
 from barloom.plans.defaults import INDEX_SYMBOL, TEST_FROM
 from barloom.sources.market_data import MarketData
@@ -77,6 +78,12 @@ def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.list_correlations(daily_returns(data.bars, data.trading_days), data.watchlists)
 
 
+def watchlist_min_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist as the portfolio, without short selling, whose daily return varies least."""
+    data = MarketData(spark, data_dir)
+    return min_risk_weights(daily_returns(data.bars, data.trading_days), data.watchlists)
+
+
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols linked by strongly correlated watchlist neighbours, the index left out."""
     data = MarketData(spark, data_dir)
