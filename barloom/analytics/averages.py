@@ -50,6 +50,11 @@ def average_rows(bars: DataFrame, symbols: Symbols = None) -> DataFrame:
     return _by_second(_with_averages(_close_series(bars, symbols)))
 
 
+def average_rows_of(series: Series) -> DataFrame:
+    """The `average_rows` of bars that are split already, for `REACH` bars before and one after."""
+    return _by_second(_with_averages(series.with_columns(close=finite("close"))))
+
+
 def average_rows_between(bars: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """The `average_rows` of one symbol's bars from `start` to `end`, reading only the history that they need."""
     first = micros(start) - micros(start) % SECOND
@@ -66,6 +71,20 @@ def beside_averages(bars: DataFrame, averages: DataFrame) -> DataFrame:
     return found.select(*bars.columns, *SMA_WINDOWS)
 
 
+def symbol_totals(bars: DataFrame, averages: DataFrame) -> DataFrame:
+    """Per symbol, how many `bars` and `averages` it has, and the sums of its finite closes and of each average."""
+    closes = bars.select("symbol", F.lit(True).alias("is_bar"), finite("close").alias("close"))
+    return (
+        closes.unionByName(averages.drop("timestamp"), allowMissingColumns=True)
+        .groupBy("symbol")
+        .agg(
+            F.count("is_bar").alias("bars"),
+            F.expr("count_if(is_bar IS NULL) AS averages"),
+            *(F.sum(name).alias(f"{name}_sum") for name in ("close", *SMA_WINDOWS)),
+        )
+    )
+
+
 def blanked_spans(bars: DataFrame) -> DataFrame:
     """The stretches of bars whose longest average is 0 because a close in its window is missing.
 
@@ -98,8 +117,16 @@ def affected_average_rows(bars: DataFrame, changed: DataFrame) -> DataFrame:
     return _by_second(series, "_affected")
 
 
-def months_in_reach(counts: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each symbol's months that hold a changed bar, or a bar within `REACH` bars of such a month.
+def bars_beside(bars: DataFrame, gone: DataFrame) -> DataFrame:
+    """The keys of the bars just before and just after a bar that is `gone` from among them."""
+    keys = bars.selectExpr(*BAR_KEY, "false AS _gone").unionByName(gone.selectExpr(*BAR_KEY, "true AS _gone"))
+    series = Series.split(keys, before=1, after=1)
+    series = series.with_columns(_beside=F.lag("_gone").over(series.window) | F.lead("_gone").over(series.window))
+    return series.to_frame().where("_beside AND NOT _gone").select(*BAR_KEY)
+
+
+def months_in_reach(counts: DataFrame, changed: DataFrame, reach: int = REACH) -> DataFrame:
+    """Each symbol's months that hold a changed bar, or a bar within `reach` bars of such a month.
 
     `counts` has the `bars` of each `symbol` and `month`. Too low a count only adds needless months.
     """
@@ -113,7 +140,7 @@ def months_in_reach(counts: DataFrame, changed: DataFrame) -> DataFrame:
             "before_change": F.min(F.expr("IF(touched, last - bars, NULL)")).over(backwards) - F.col("last"),
         }
     )
-    return distances.where(f"least(after_change, before_change) < {REACH}").select("symbol", "month")
+    return distances.where(f"least(after_change, before_change) < {reach}").select("symbol", "month")
 
 
 def _close_series(bars: DataFrame, symbols: Symbols = None) -> Series:

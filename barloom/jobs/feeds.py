@@ -6,7 +6,7 @@ import logging
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barloom import schemas
@@ -16,11 +16,10 @@ from barloom.analytics.quality import bars_to_repair
 from barloom.analytics.vendor import normalize
 from barloom.functions.measures import has_key
 from barloom.functions.times import Moment, as_utc, instant
+from barloom.jobs.reports import report_deliveries, report_failures
 from barloom.operators.selection import Symbols, only_symbols
-from barloom.operators.series import Series
 from barloom.schemas import BAR_KEY, PRICES
 from barloom.sources.files import Folder
-from barloom.sources.scratch import materialize
 from barloom.sources.topic import Topic
 from barloom.sources.vendor_client import Client, download, yahoo_finance
 
@@ -44,6 +43,23 @@ class Feed(NamedTuple):
         """Yesterday and today, including bars that aren't finished yet."""
         return cls("recent", run_date - timedelta(days=1), run_date + timedelta(days=1))
 
+    def covers(self) -> Column:
+        """Whether a vendor row is one of the feed's."""
+        return (F.col("bar_time") >= instant(self.start)) & (F.col("bar_time") < instant(self.end))
+
+
+def downloaded(feed: Feed, symbols: DataFrame, client: Client, connections: int = 8, last_seq: int = 0) -> DataFrame:
+    """The feed's dates for all symbols as rows of the vendor table, numbered after `last_seq`. Each use asks again."""
+    return download(symbols, as_utc(feed.start).date(), as_utc(feed.end).date(), client, connections).select(
+        (F.monotonically_increasing_id() + last_seq + 1).alias("fetch_seq"),
+        F.current_timestamp().alias("fetched_at"),
+        "symbol",
+        "bar_time",
+        *PRICES,
+        "adj_close",
+        F.col("volume").try_cast("long").alias("volume"),
+    )
+
 
 def land_downloads(
     feed: Feed, symbols: DataFrame, location: str, client: Client = yahoo_finance, connections: int = 8
@@ -55,24 +71,14 @@ def land_downloads(
     spark, last_seq = symbols.sparkSession, None
     if Folder(spark, location).exists():
         last_seq = spark.read.schema(schemas.VENDOR_BARS).parquet(location).agg(F.max("fetch_seq")).first()[0]
-    rows = download(symbols, as_utc(feed.start).date(), as_utc(feed.end).date(), client, connections).select(
-        (F.monotonically_increasing_id() + (last_seq or 0) + 1).alias("fetch_seq"),
-        F.current_timestamp().alias("fetched_at"),
-        "symbol",
-        "bar_time",
-        *PRICES,
-        "adj_close",
-        F.col("volume").try_cast("long").alias("volume"),
-    )
-    landed = Observation()
+    rows, landed = downloaded(feed, symbols, client, connections, last_seq or 0), Observation()
     rows.observe(landed, F.count("*").alias("rows")).write.parquet(location, mode="append")
     return landed.get.get("rows", 0)
 
 
 def feed_bars(feed: Feed, vendor_bars: DataFrame, symbols: Symbols) -> DataFrame:
     """Every landed row that the feed covers, versions and copies included, as a bar with its `sequence`."""
-    due = vendor_bars.where((F.col("bar_time") >= instant(feed.start)) & (F.col("bar_time") < instant(feed.end)))
-    bars = normalize(due, "fetch_seq")
+    bars = normalize(vendor_bars.where(feed.covers()), "fetch_seq")
     # Numbering the rows at the scan tells copies apart, so that a flood of them can be spread over tasks.
     # No filter can pass that numbering on its way to the scan, so a list of symbols is applied before it.
     if not isinstance(symbols, DataFrame):
@@ -84,8 +90,8 @@ def feed_bars(feed: Feed, vendor_bars: DataFrame, symbols: Symbols) -> DataFrame
 def publish(feed: Feed, vendor_bars: DataFrame, symbols: Symbols, topic: Topic, reports: str | None = None) -> int:
     """Send one message per row of the feed, the versions of a bar oldest first, and return how many were delivered.
 
-    The outcome of each is appended to the folder of delivery `reports`, if given. A failed write raises.
-    Running again is safe, because the ingest keeps one bar per key.
+    The outcome of each is appended to the folder of delivery `reports`, if given, along with any reports that a
+    stopped run still owes. A failed write raises. Running again is safe, because the ingest keeps one bar per key.
     """
     return _send(feed.name, feed_bars(feed, vendor_bars, symbols), topic, reports)
 
@@ -109,30 +115,13 @@ def publish_repairs(
 
 
 def _send(feed_name: str, bars: DataFrame, topic: Topic, reports: str | None) -> int:
-    receipts: list[DataFrame] = []
     try:
-        delivered = topic.publish(bars, receipts.append if reports else None)
+        delivered = topic.publish(bars, feed_name if reports else None)
     except Exception as failure:
         if reports:
-            unplaced = bars.selectExpr("symbol", "BIGINT(NULL) AS partition", "BIGINT(NULL) AS offset")
-            _report(unplaced, feed_name, reports, f"{type(failure).__name__}: {failure}".splitlines()[0])
+            report_failures(bars, feed_name, failure, reports)
         raise
-    for messages in receipts:
-        _report(messages, feed_name, reports)
+    if reports:
+        report_deliveries(topic, reports)
     log.info("the %s feed delivered %d messages", feed_name, delivered)
     return delivered
-
-
-def _report(messages: DataFrame, feed_name: str, reports: str, error: str | None = None) -> None:
-    """Readers count equal reports once, so a symbol's reports that lack a place are set a microsecond apart."""
-    rows = materialize(messages.withColumn("row", F.monotonically_increasing_id()))
-    placed, unplaced = rows.where("offset IS NOT NULL"), rows.where("offset IS NULL")
-    numbered = Series.split(unplaced, ["symbol"], ["row"]).numbered("turn").to_frame()
-    placed.unionByName(numbered, allowMissingColumns=True).select(
-        F.expr("timestamp_micros(unix_micros(now()) + coalesce(turn, 0)) AS reported_at"),
-        F.lit(feed_name).alias("feed"),
-        "symbol",
-        "partition",
-        "offset",
-        F.lit(error).cast("string").alias("error"),
-    ).write.parquet(reports, mode="append")

@@ -7,11 +7,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.analytics.averages import HISTORY_START, average_rows
+from barloom.analytics.averages import HISTORY_START
 from barloom.functions.measures import is_positive
-from barloom.functions.times import Moment, utc_date, within
-from barloom.operators.selection import only_symbols, per_symbol
-from barloom.sources.keyed_table import KeyedTable
+from barloom.functions.times import Moment, utc_date
+from barloom.jobs.averages import withdraw_from_averages
+from barloom.operators.selection import per_symbol
+from barloom.sources.files import remove_if_own
+from barloom.sources.footprint import Footprint
 from barloom.sources.scratch import scratch_scope
 from barloom.sources.warehouse import Warehouse
 
@@ -33,28 +35,22 @@ def with_purge_reason(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
 def purge_bars(warehouse: Warehouse, trading_days: DataFrame, start: Moment = HISTORY_START) -> list[str]:
     """Move the unusable bars to `purged_bars`, repair the averages, and leave both tables without dead rows.
 
-    The bars are deleted last, so after a stop at any stage the next run finds them again and ends the same.
+    Only the years with a deleted or replaced row are rewritten. A symbol without averages gets none. The bars are
+    deleted after the repair, so after a stop at any stage the next run finds them again and ends the same.
     Folders that this run wrote and no longer needs are removed. Those of earlier runs are returned, for the
     storage's retention rules to expire.
     """
     bars, averages = warehouse.create().bars, warehouse.averages
-    judged = with_purge_reason(bars.read(), trading_days)
-    unusable, kept = judged.where("reason IS NOT NULL"), judged.where("reason IS NULL")
+    unusable = with_purge_reason(bars.read(), trading_days).where("reason IS NOT NULL")
     warehouse.purged_bars.create()
     if not unusable.isEmpty():
         purged = warehouse.purged_bars.upsert(unusable)
         with scratch_scope():
-            _recompute(averages, purged.where(within(start, None)), kept.where(within(start, None)))
-        bars.replace(kept)
+            averaged = per_symbol(averages.versions(Footprint.of_symbols(purged)))
+            withdraw_from_averages(purged, warehouse, averaged, start)
+        bars.delete(purged)
         log.info("purged %d bars into %s", purged.count(), warehouse.purged_bars.folder.location)
     for table in (bars, averages):
-        if len(table.files()) > 1:
-            table.compact()
-    return [*bars.free_storage(), *averages.free_storage()]
-
-
-def _recompute(averages: KeyedTable, purged: DataFrame, kept: DataFrame) -> None:
-    """Replace the rows of the symbols that lose a bar. A symbol without averages gets none."""
-    spoiled = per_symbol(only_symbols(averages.versions().select("symbol").distinct(), per_symbol(purged)))
-    sound = averages.read().join(spoiled, "symbol", "left_anti")
-    averages.replace(sound.unionByName(average_rows(kept.select("symbol", "timestamp", "close"), spoiled)))
+        table.compact()
+    unused = [*bars.superseded(), *averages.superseded()]
+    return [location for location in unused if not remove_if_own(warehouse.spark, location)]

@@ -1,7 +1,15 @@
-"""Writing to the warehouse while keeping its averages and a serving store in step."""
+"""Writing to the warehouse while keeping its averages and a serving store in step.
+
+    downloads ─┐          ┌──────────────────► served bars
+    topic ─────┼─► bars ──┤
+    patches ───┘          └─► averages ──────► served averages
+
+Every arrow is a stream with a checkpoint of its own, so the job can stop anywhere and is simply run again.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,52 +20,71 @@ from barloom.functions.times import Moment
 from barloom.jobs.averages import catch_up_averages
 from barloom.jobs.loads import apply_patches, load_vendor_bars
 from barloom.operators.selection import Symbols
-from barloom.sources.scratch import scratch_scope
+from barloom.sources.changes import UnfinishedWrite
+from barloom.sources.landed import LandedFiles, drain
+from barloom.sources.scratch import materialize
 from barloom.sources.serving import ServingStore
 from barloom.sources.topic import Topic
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming.ingest import ingest
 
+log = logging.getLogger(__name__)
+
+
+def serve(warehouse: Warehouse, store: ServingStore, symbols: Symbols, start: Moment = HISTORY_START) -> None:
+    """Bring the symbols' averages and the store up to date with whatever has been written to the bars."""
+    try:
+        catch_up_averages(warehouse.create(), symbols, start)
+        store.catch_up(warehouse)
+    except UnfinishedWrite as table:
+        log.warning("%s has an unfinished write; it is served once that has ended or was repeated", table)
+
 
 def sync_serving_store(
     warehouse: Warehouse,
     store: ServingStore,
     symbols: Symbols,
-    vendor_bars: DataFrame | None = None,
+    downloads: LandedFiles | None = None,
     topic: Topic | None = None,
-    patches: DataFrame | None = None,
+    patches: LandedFiles | None = None,
     start: Moment = HISTORY_START,
 ) -> None:
-    """Load the downloads, stream the topic and apply the patches, serving the bars and averages after each write.
+    """Load the new downloads, stream the topic and apply the new patches, and `serve` first and after each write.
 
-    Every source is taken up where the last run left it: the topic at its saved progress, the others after the
-    greatest `fetch_seq` or `patch_id` so far. A rerun thus can't put old downloads over newer messages, and it
-    begins by serving whatever a stopped run left unserved.
+    A rerun reads no file again that it has dealt with, so it can't put old downloads over newer messages.
     """
 
-    def serve(*_: object) -> None:
-        with scratch_scope():
-            catch_up_averages(warehouse, symbols, start)
-        store.catch_up(warehouse)
+    def served(*_: object) -> None:
+        serve(warehouse, store, symbols, start)
 
-    warehouse.create()
-    serve()
-    if vendor_bars is not None:
-        _write_new(vendor_bars, "fetch_seq", load_vendor_bars, warehouse)
-        serve()
+    served()
+    if downloads is not None:
+        _write_new(downloads, "downloads", "bar_time", "fetch_seq", load_vendor_bars, warehouse)
+        served()
     if topic is not None:
-        ingest(topic, warehouse, after_batch=serve)
+        ingest(topic, warehouse, after_batch=served)
     if patches is not None:
-        _write_new(patches, "patch_id", apply_patches, warehouse)
-        serve()
+        _write_new(patches, "patches", "timestamp", "patch_id", apply_patches, warehouse)
+        served()
 
 
 def _write_new(
-    rows: DataFrame, order: str, write: Callable[[DataFrame, Warehouse], object], warehouse: Warehouse
+    files: LandedFiles,
+    name: str,
+    time: str,
+    order: str,
+    write: Callable[[DataFrame, Warehouse], object],
+    warehouse: Warehouse,
 ) -> None:
-    mark = f"_progress/last_{order}"
-    if last := warehouse.namespace.read_text(mark):
-        rows = rows.where(F.col(order) > int(last))
-    if (newest := rows.agg(F.max(order)).first()[0]) is not None:
-        write(rows.where(F.col(order) <= newest), warehouse)
-        warehouse.namespace.write_text(mark, str(newest))
+    """Files may land in any order: a row is left out if one of the same key that is greater in `order` has landed."""
+
+    def each_batch(arrived: DataFrame, number: int) -> None:
+        if number > 0:
+            recent = files.read().where(F.col(order) >= arrived.agg(F.min(order)).first()[0])
+            keys = recent.groupBy(F.col("symbol").alias("_symbol"), F.col(time).alias("_time"))
+            newest = materialize(keys.agg(F.max(order).alias("_newest")))
+            is_outdated = F.expr(f"symbol = _symbol AND {time} = _time AND {order} < _newest")
+            arrived = arrived.join(newest, is_outdated, "left_anti")
+        write(arrived, warehouse)
+
+    drain(files.stream(), warehouse.progress(name), each_batch)

@@ -20,6 +20,21 @@ STREAM_INGEST_RESUME = f"WITH {WINNING_MESSAGES} {upserted('winners', 'stored_ba
 
 STREAM_INGEST_REPLAY = f"WITH {WINNING_MESSAGES}, {WINNING_PATCHES} {upserted('winners', 'patches')}"
 
+_VALIDATED = "count(*) AS messages, count(*) - count(reason) AS accepted, count(reason) AS rejected"
+
+STREAM_INGEST_LEDGER = f"""
+WITH {DECODED},
+steps AS (
+    SELECT *, coalesce(lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") - "offset" - 1, 0) AS skipped
+    FROM decoded
+)
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, {_VALIDATED},
+       sum(skipped)::BIGINT AS lost, count(*) FILTER (skipped > 0) AS gaps,
+       min("offset" + 1) FILTER (skipped > 0) AS first_lost
+FROM steps GROUP BY ALL"""
+
+STREAM_BATCH_COUNTS = f"WITH {DECODED} SELECT {_VALIDATED} FROM decoded"
+
 STREAM_SMA_REFRESH = f"""
 WITH {WINNING_MESSAGES},
 final_bars AS ({upserted("winners", "stored_bars")}),

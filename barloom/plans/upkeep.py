@@ -7,15 +7,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.analytics.averages import beside_averages
+from barloom.analytics.averages import SMA_WINDOWS, beside_averages, symbol_totals
 from barloom.jobs.averages import catch_up_averages, refresh_averages
 from barloom.jobs.loads import apply_patches
 from barloom.jobs.purge import purge_bars
 from barloom.jobs.redrive import redrive, with_final_bars
-from barloom.jobs.serving import sync_serving_store
+from barloom.jobs.serving import serve, sync_serving_store
+from barloom.jobs.symbol_list import apply_symbol_list
 from barloom.schemas import BAR_KEY
 from barloom.sources.market_data import MarketData
-from barloom.sources.scratch import scratch_folder
+from barloom.sources.scratch import materialize, scratch_folder
 from barloom.sources.serving import ServingStore
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming.ingest import ingest
@@ -57,18 +58,35 @@ def serving_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = MarketData(spark, data_dir), Warehouse.scratch(spark)
     store = ServingStore(spark, scratch_folder(spark))
     warehouse.bars.seed(data.bars)
-    sync_serving_store(warehouse, store, data.tracked_symbols, data.vendor_bars, data.topic, data.patches)
+    sync_serving_store(warehouse, store, data.tracked_symbols, data.vendor_files, data.topic, data.patch_files)
     return beside_averages(store.bars.read(), store.averages.read())
 
 
+def symbol_list_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the symbol list to a served copy of the stored bars; return each symbol's served rows before and after."""
+    data, warehouse = MarketData(spark, data_dir), Warehouse.scratch(spark)
+    store = ServingStore(spark, scratch_folder(spark))
+
+    def served(moment: str) -> DataFrame:
+        totals = symbol_totals(store.bars.read(), store.averages.read())
+        return totals.withColumnsRenamed({table: f"{table}_{moment}" for table in ("bars", "averages")})
+
+    warehouse.bars.seed(data.bars)
+    serve(warehouse, store, None)
+    before = materialize(served("before").select("symbol", "bars_before", "averages_before"))
+    statuses = apply_symbol_list(warehouse, store, data.tracked_symbols, data.vendor_bars)
+    counts = ["bars_before", "bars_after", "averages_before", "averages_after"]
+    both = statuses.join(before, "symbol", "left").join(served("after"), "symbol", "left").fillna(0, counts)
+    return both.select("symbol", "status", *counts, *(f"{name}_sum" for name in ("close", *SMA_WINDOWS)))
+
+
 def named_tables_publish(
     spark: SparkSession, data_dir: str, namespace: str | None = None, location: str | None = None
 ) -> DataFrame:
     """Load and patch the named tables `data` and `sma`; return what another session saw of each symbol after each."""
     data, reader, seen = MarketData(spark, data_dir), spark.newSession(), scratch_folder(spark)
     namespace = namespace or f"market_{uuid.uuid4().hex}"
-    warehouse = Warehouse(spark, location or scratch_folder(spark), namespace).create()
-    warehouse.create_views(namespace, bars_name="data")
+    warehouse = Warehouse(spark, location or scratch_folder(spark), namespace).register(bars_name="data")
     stages = {
         "loaded": lambda: warehouse.bars.upsert_bars(data.bars),
         "patched": lambda: apply_patches(data.patches, warehouse),

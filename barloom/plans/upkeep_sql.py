@@ -11,7 +11,8 @@ from barloom.plans.shared_sql import (
     upserted,
 )
 
-_COVERED = f"{TRACKED} AND timestamp >= '2020-01-01'"
+_SINCE_2020 = "timestamp >= '2020-01-01'"
+_COVERED = f"{TRACKED} AND {_SINCE_2020}"
 
 _AVERAGES_AT_THE_SECOND = """
 SELECT final.*, sma_7, sma_30, sma_60 FROM final LEFT JOIN by_second
@@ -65,9 +66,9 @@ final AS ({upserted("patches", "streamed")}),
 {_AVERAGES_AT_THE_SECOND}"""
 
 
-def _totals(stage: str, bars: str) -> str:
+def _totals(stage: str, bars: str, covered: str = _COVERED) -> str:
     return f"""
-WITH {averaged(f"FROM {bars} WHERE {_COVERED}")}
+WITH {averaged(f"FROM {bars} WHERE {covered}")}
 SELECT '{stage}' AS stage, symbol, bars, coalesce(averages, 0) AS averages, last_bar, close_sum,
        sma_7_sum, sma_30_sum, sma_60_sum
 FROM (
@@ -82,3 +83,20 @@ FROM (
 NAMED_TABLES_PUBLISH = f"""
 WITH {WINNING_PATCHES}, patched AS ({upserted("patches", "stored_bars")})
 ({_totals("loaded", "stored_bars")}) UNION ALL ({_totals("patched", "patched")})"""
+
+SYMBOL_LIST_SYNC = f"""
+WITH {NEWEST_VENDOR_BARS},
+statuses AS (
+    SELECT symbol, CASE WHEN NOT {TRACKED} THEN 'retired'
+                        WHEN symbol IN (SELECT symbol FROM stored_bars) THEN 'kept' ELSE 'added' END AS status
+    FROM (SELECT symbol FROM stored_bars UNION SELECT symbol FROM tracked_symbols)
+),
+synced AS (
+    SELECT {BAR} FROM stored_bars WHERE {TRACKED} UNION ALL
+    SELECT {BAR} FROM vendor JOIN statuses USING (symbol) WHERE status = 'added' AND symbol != '' AND {_SINCE_2020}
+)
+SELECT symbol, status, coalesce(old.bars, 0) AS bars_before, coalesce(new.bars, 0) AS bars_after,
+       coalesce(old.averages, 0) AS averages_before, coalesce(new.averages, 0) AS averages_after,
+       new.close_sum, new.sma_7_sum, new.sma_30_sum, new.sma_60_sum
+FROM statuses LEFT JOIN ({_totals("before", "stored_bars", _SINCE_2020)}) old USING (symbol)
+    LEFT JOIN ({_totals("after", "synced", _SINCE_2020)}) new USING (symbol)"""

@@ -1,4 +1,4 @@
-"""Passing written rows on to a serving store, such as the database behind the dashboards."""
+"""Passing changes on to another store, such as the database behind the dashboards."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from barloom.sources.changes import Changes
+from barloom.sources.files import short_name
 
 
 class ExternalTable(NamedTuple):
@@ -18,5 +22,15 @@ class ExternalTable(NamedTuple):
     format: str
     options: Mapping[str, str]
 
+    @property
+    def identity(self) -> str:
+        return short_name(repr((self.format, sorted(self.options.items()))))
+
     def upsert(self, rows: DataFrame) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()
+
+    def apply(self, changes: Changes, schema: StructType) -> None:
+        """Connectors have no common way to delete, so a deleted row is overwritten with nulls, which no chart draws."""
+        for rows in (changes.rows, changes.gone):
+            if rows is not None:
+                self.upsert(rows.to(schema))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made, which are the only ones that it may remove.
+_made: set[str] = set()
+
 
 class Folder:
     """A folder, or a single file, on the cluster's storage."""
@@ -17,6 +21,10 @@ class Folder:
         self._path = self._path_type(self.location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The location in full, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -56,9 +64,10 @@ class NewFolder(Folder):
         super().__init__(spark, location)
         if self.exists():
             raise FileExistsError(self.location)
+        _made.add(self.location)
 
     def remove(self) -> None:
-        self._files.delete(self._path, True)
+        remove_if_own(self.spark, self.location)
 
 
 class OwnFolder(NewFolder):
@@ -72,3 +81,17 @@ class OwnFolder(NewFolder):
     def remove(self) -> None:
         super().remove()
         self._files.cancelDeleteOnExit(self._path)
+
+
+def remove_if_own(spark: SparkSession, location: str) -> bool:
+    """Remove a `NewFolder` of this process, or a folder directly inside one, and say whether it was such."""
+    if is_own := not _made.isdisjoint((location, location.rpartition("/")[0])):
+        folder = Folder(spark, location)
+        folder._files.delete(folder._path, True)
+        _made.discard(location)
+    return is_own
+
+
+def short_name(text: str) -> str:
+    """A digest that can stand for any text in the name of a folder or a table."""
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

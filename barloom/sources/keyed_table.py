@@ -1,18 +1,17 @@
-"""Upserts on plain Parquet: append the changed rows, and let the later row of a key win on reading.
+"""Upserts on partitioned Parquet: append the changed rows, and let the later row of a key win on reading.
 
 Late bars reach back years, so rewriting the partitions that a batch touches would rewrite most of
 the table for every batch. Here a write costs only its own rows, and a read scans the large base
 once, without a shuffle, while the changes are few enough for Spark to broadcast their keys.
 
-Each write is a new folder `<kind>/commit=<n>` that counts once Spark has marked it `_SUCCESS`. A
-write that dies half-way is never seen, and only `free_storage` removes files under a running reader.
-One job writes to a table at a time.
+Each write adds the partitions `kind=<kind>/commit=<n>/_year=<year>`, which count once Spark has marked
+the write `_SUCCESS`. Nothing is ever changed or removed. One job writes to a table at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cached_property, reduce
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +20,14 @@ from pyspark.sql.types import StructType
 
 from barloom.functions.times import Moment, utc_year, within, year_of
 from barloom.operators.latest import latest_per_key
+from barloom.sources import catalog
 from barloom.sources.files import Folder, NewFolder
 from barloom.sources.footprint import EVERYWHERE, PAGE_OPTIONS, Footprint
 
-# A base replaces all commits before it, and a merged commit all changes before it.
-BASE, MERGED, CHANGES = "base", "merged", "changes"
+# Within its years, a base replaces all commits before it, and a merged commit all but the base.
+BASE, MERGED, CHANGES, DELETIONS = "base", "merged", "changes", "deletions"
 
-DEFINITION, FOLLOWED = "_definition", "_followed"
+DEFINITION = "_definition"
 
 MAX_CHANGE_COMMITS = 32
 MAX_CHANGE_SHARE = 0.25
@@ -35,21 +35,20 @@ MAX_CHANGE_SHARE = 0.25
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 
-class Commit(NamedTuple):
-    number: int
+class Part(NamedTuple):
+    """What one write stored, in all or for one year."""
+
+    commit: int
     kind: str
+    year: int | None = None
 
     @property
-    def folder(self) -> str:
-        return f"{self.kind}/commit={self.number}"
-
-
-class Gain(NamedTuple):
-    """Some writes to a table: all their `versions`, the current `rows` among those, and whether that's all it holds."""
+    def whole(self) -> Part:
+        return Part(self.commit, self.kind)
 
-    versions: DataFrame
-    rows: DataFrame
-    whole: bool
+    @property
+    def folder(self) -> str:
+        return f"kind={self.kind}/commit={self.commit}" + ("" if self.year is None else f"/_year={self.year}")
 
 
 class KeyedTable:
@@ -61,11 +60,7 @@ class KeyedTable:
         self.ddl = schema
         self.key = list(key)
         self.time = time
-        self._partition = ["_year"] if time else []
-        # Called after every upsert with the rows written, and after every write of any kind.
-        self.mirrors: list[Callable[[DataFrame], object]] = []
-        self.watchers: list[Callable[[], object]] = []
-        self._made: dict[Commit, NewFolder] = {}
+        self.stored_ddl = f"{schema}, _deleted BOOLEAN, kind STRING, commit BIGINT" + (", _year INT" if time else "")
 
     @cached_property
     def schema(self) -> StructType:
@@ -73,7 +68,7 @@ class KeyedTable:
 
     def create(self) -> KeyedTable:
         """Create the table if absent. An existing one keeps its rows, and must have the same definition."""
-        definition = f"{self.schema.simpleString()} keyed by {', '.join(self.key)}"
+        definition = f"{StructType.fromDDL(self.stored_ddl).simpleString()} keyed by {', '.join(self.key)}"
         existing = self.folder.read_text(DEFINITION)
         if not existing:
             self.folder.write_text(DEFINITION, definition)
@@ -81,9 +76,27 @@ class KeyedTable:
             raise ValueError(f"{self.folder.location} holds {existing}, not {definition}")
         return self
 
+    def register(self, name: str, columns: Sequence[str]) -> None:
+        """Enter a table with a `time` in Spark's catalog as `<name>_versions`, and its current rows as `name`."""
+        versions = f"{name}_versions"
+        catalog.create_table(self.create().folder, versions, f"{self.ddl}, _deleted BOOLEAN")
+        self._update_catalog()
+        base, changes = (f"(SELECT * FROM {versions} WHERE commit {sign} 0)" for sign in "=>")
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {self._current_rows(columns, base, changes)}")
+
     def is_new(self) -> bool:
         """Whether nothing was ever written."""
-        return not self._committed()
+        return not self.commits()
+
+    def commits(self) -> list[Part]:
+        """The finished writes, oldest first."""
+        return self._list("_SUCCESS")
+
+    def is_being_written(self) -> bool:
+        """Whether the newest write has put files in place without being finished."""
+        newest = self._list()[-1:]
+        files = "*/part-*" if self.time else "part-*"
+        return newest != self.commits()[-1:] and bool(self.folder.matches(f"{newest[0].folder}/{files}"))
 
     def read(
         self,
@@ -96,139 +109,131 @@ class KeyedTable:
 
         `narrow` picks rows by their key before versions are merged, which Spark won't do for a join.
         """
-        live = self._live()
-        base = narrow(self._scan(live[:1], start, end, near)).drop("commit")
-        if len(live) <= 1:
-            return base
-        changes = narrow(self._scan(live[1:], start, end, near))
-        kept = base.join(changes.select(*self.key), self.key, "left_anti")
-        return self._newest(changes, len(live) - 1).unionByName(kept)
+        return self._current(self._live(), lambda rows: narrow(self._pruned(rows, start, end, near)))
 
     def versions(self, near: Footprint = EVERYWHERE) -> DataFrame:
-        """The current rows and those they replaced since the last compaction, by `commit`, as a plain scan."""
-        return self._scan(self._live(), near=near)
-
-    def files(self) -> list[str]:
-        """The folders that hold `versions`, oldest first and without those of empty writes."""
-        parts = "*/part-*" if self.time else "part-*"
-        filled = (commit for commit in self._live() if self.folder.matches(f"{commit.folder}/{parts}"))
-        return [f"{self.folder.location}/{commit.folder}" for commit in filled]
+        """The current rows and those replaced or deleted since the last compaction, as a plain scan."""
+        return self._pruned(self._scan(self._live()), near=near).where("_deleted IS NULL").select(*self.schema.names)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or wholly replace rows, which must have distinct keys, and return them as written.
 
-        A column that `rows` lacks is stored as null. If a mirror fails, so does the job, and running
-        it again writes the same rows to both.
+        A column that `rows` lacks is stored as null.
         """
-        live = self._live()
-        commit = self._commit(rows, CHANGES if live else BASE)
-        if len(live) >= MAX_CHANGE_COMMITS:
-            self._merge_changes([*live, commit])
-        written = self._scan([commit]).drop("commit")
-        for mirror in self.mirrors:
-            mirror(written)
-        return written
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows, which must have distinct keys, the whole table. Mirrors aren't told."""
-        self._commit(rows, BASE)
-
-    def catch_up(self, source: KeyedTable, handle: Callable[[Gain], object]) -> KeyedTable:
-        """Hand over what `source` has gained since last time, whoever wrote it. If `handle` fails, it comes again."""
-        followed, live = int(self.create().folder.read_text(FOLLOWED) or 0), source._live()
-        if gained := [commit for commit in live if commit.number > followed]:
-            versions, whole = source._scan(gained), gained == live
-            handle(Gain(versions, source.read() if whole else source._newest(versions, len(gained)), whole))
-            self.folder.write_text(FOLLOWED, str(gained[-1].number))
-        return self
+        return self._scan([self._change(rows.drop("_deleted"), CHANGES)]).select(*self.schema.names)
 
-    def follow(self, source: KeyedTable, derive: Callable[[Gain], DataFrame]) -> KeyedTable:
-        """Upsert what `derive` makes of what `source` has gained. A rewritten source may have lost rows: start anew."""
-        return self.catch_up(source, lambda gain: (self.replace if gain.whole else self.upsert)(derive(gain)))
+    def delete(self, keys: DataFrame) -> None:
+        """Delete the rows, if any, with these distinct keys. They leave the files at the next compaction."""
+        if self._live():
+            self._change(keys.select(*self.key, F.lit(True).alias("_deleted")), DELETIONS)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one base, clustered by key so that a filter on it skips files."""
-        clustering = [utc_year(self.time), *self.key] if self.time else self.key
-        self.replace(self.read().repartitionByRange(*clustering))
+        """Rewrite the years that have changes, and no others, clustered by key so that a filter on it skips files."""
+        live = self._live()
+        if years := {part.year for part in live if part.kind != BASE}:
+            rows = self._current([part for part in live if part.year in years])
+            clustering = [utc_year(self.time), *self.key] if self.time else self.key
+            self._write(rows.repartitionByRange(*clustering), BASE, years)
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader opens, for the storage's retention rules to expire."""
+        """Folders that no new reader opens, for the storage's retention rules to expire.
+
+        The keys of deletions aren't among them, since a stream that lags behind could learn those nowhere else.
+        """
+        live = set(self._live())
+        in_use = {part.whole for part in live}
+        unused = [commit for commit in self.commits() if commit not in in_use and commit.kind != DELETIONS]
+        unused += [part for part in self._parts() if part.whole in in_use and part not in live]
+        return [self._location(part) for part in unused]
+
+    def _change(self, rows: DataFrame, kind: str) -> Part:
+        """To keep reads cheap, many changes are folded together, or into the base once they are a large share of it."""
         live = self._live()
-        return [f"{self.folder.location}/{commit.folder}" for commit in self._committed() if commit not in live]
-
-    def free_storage(self) -> list[str]:
-        """Remove the `superseded` folders that this object wrote, and return the others, which it leaves alone."""
-        for commit in self._made.keys() - self._live():
-            self._made.pop(commit).remove()
-        return self.superseded()
-
-    def _merge_changes(self, live: list[Commit]) -> None:
-        """Keep reads cheap: fold the changes together, or into the base once they are a large share of it."""
-        base_size, *sizes = (Folder(self.spark, f"{self.folder.location}/{c.folder}").size() for c in live)
-        if sum(sizes) > MAX_CHANGE_SHARE * base_size:
-            self.compact()
-        else:
-            self._commit(self._newest(self._scan(live[1:]), len(sizes)), MERGED)
-
-    def _newest(self, changes: DataFrame, commits: int) -> DataFrame:
-        newest = changes if commits == 1 else latest_per_key(changes, self.key, ["commit"])
-        return newest.drop("commit")
-
-    def _commit(self, rows: DataFrame, kind: str) -> Commit:
-        taken = self._list("*/commit=*")
-        commit = Commit(taken[-1].number + 1 if taken else 1, kind)
-        folder, stored = NewFolder(self.spark, f"{self.folder.location}/{commit.folder}"), self._conform(rows)
+        written = self._write(rows, kind if live else BASE)
+        changes = {written, *(part.whole for part in live if part.kind != BASE)}
+        if len(changes) >= MAX_CHANGE_COMMITS:
+            if self._size(changes) > MAX_CHANGE_SHARE * self._size([part for part in live if part.kind == BASE]):
+                self.compact()
+            else:
+                self._write(latest_per_key(self._scan(changes), self.key, ["commit"]), MERGED)
+        return written
+
+    def _write(self, rows: DataFrame, kind: str, years: Collection[int | None] = ()) -> Part:
+        """`years` get a partition even if they have no rows left."""
+        written = Part(max((taken.commit for taken in self._list()), default=0) + 1, kind)
+        folder, stored, partition = NewFolder(self.spark, self._location(written)), self._conform(rows), []
+        for year in years:
+            Folder(self.spark, self._location(written._replace(year=year))).create()
         if self.time:
-            stored = stored.withColumn("_year", utc_year(self.time))
-        writer = stored.sortWithinPartitions(*self._partition, *self.key).write.partitionBy(*self._partition)
+            stored, partition = stored.withColumn("_year", utc_year(self.time)), ["_year"]
+        writer = stored.sortWithinPartitions(*partition, *self.key).write.partitionBy(*partition)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.options(**PAGE_OPTIONS).parquet(folder.location)
-        self._made[commit] = folder
-        for watcher in self.watchers:
-            watcher()
-        return commit
+        writer.options(**PAGE_OPTIONS).parquet(folder.location, mode="append")
+        self._update_catalog()
+        return written
+
+    def _update_catalog(self) -> None:
+        """There a year's base is always commit 0, so one statement swaps it for the next."""
+        for name in catalog.tables_at(self.folder):
+            live = {(0 if part.kind == BASE else part.commit, part.year): self._location(part) for part in self._live()}
+            catalog.set_partitions(self.spark, name, live)
+
+    def _current(self, parts: list[Part], narrow: KeyFilter = lambda rows: rows) -> DataFrame:
+        base = narrow(self._scan([part for part in parts if part.kind == BASE]))
+        if not (changes := {part.whole for part in parts if part.kind != BASE}):
+            return base.select(*self.schema.names)
+        statement = self._current_rows(self.schema.names, "{base}", "{changes}", may_repeat=len(changes) > 1)
+        return self.spark.sql(statement, base=base, changes=narrow(self._scan(changes)))
+
+    def _current_rows(self, columns: Sequence[str], base: str, changes: str, may_repeat: bool = True) -> str:
+        listed, key = ", ".join(columns), ", ".join(self.key)
+        age = f"row_number() OVER (PARTITION BY {key} ORDER BY commit DESC)" if may_repeat else "1"
+        return f"""
+            SELECT {listed} FROM (SELECT *, {age} AS _age FROM {changes}) WHERE _age = 1 AND _deleted IS NULL
+            UNION ALL SELECT {listed} FROM {base} LEFT ANTI JOIN {changes} USING ({key})"""
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
-        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        types = {field.name: field.dataType.simpleString() for field in self.schema} | {"_deleted": "boolean"}
         return rows.selectExpr(
             *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
         )
 
-    def _list(self, pattern: str) -> list[Commit]:
-        folders = (path.split("/") for path in self.folder.matches(pattern))
-        return sorted(Commit(int(name.removeprefix("commit=")), kind) for kind, name, *_ in folders)
-
-    def _committed(self) -> list[Commit]:
-        return self._list("*/commit=*/_SUCCESS")
-
-    def _live(self) -> list[Commit]:
-        """The base, followed by the commits that change it."""
-        live: list[Commit] = []
-        for commit in self._committed():
-            live = {BASE: [], MERGED: live[:1], CHANGES: live}[commit.kind] + [commit]
-        return live
-
-    def _scan(
-        self,
-        commits: list[Commit],
-        start: Moment | None = None,
-        end: Moment | None = None,
-        near: Footprint = EVERYWHERE,
+    def _list(self, inside: str = "") -> list[Part]:
+        parts = []
+        for path in self.folder.matches(f"kind=*/commit=*/{inside}".rstrip("/")):
+            kind, commit, *year = (name.split("=")[1] for name in path.split("/") if "=" in name)
+            parts.append(Part(int(commit), kind, *map(int, year)))
+        return sorted(parts)
+
+    def _parts(self) -> list[Part]:
+        finished = set(self.commits())
+        return [part for part in self._list("_year=*") if part.whole in finished] if self.time else sorted(finished)
+
+    def _live(self) -> list[Part]:
+        """Of each year the base and the parts that change it."""
+        years: dict[int | None, list[Part]] = {}
+        for part in self._parts():
+            before = years.get(part.year, [])
+            kept = {BASE: [], MERGED: [old for old in before if old.kind == BASE]}.get(part.kind, before)
+            years[part.year] = [*kept, part]
+        return [part for parts in years.values() for part in parts]
+
+    def _location(self, part: Part) -> str:
+        return f"{self.folder.location}/{part.folder}"
+
+    def _size(self, parts: Collection[Part]) -> int:
+        return sum(Folder(self.spark, self._location(part)).size() for part in parts)
+
+    def _scan(self, parts: Collection[Part]) -> DataFrame:
+        if not parts and not self.folder.exists():
+            raise FileNotFoundError(f"no table at {self.folder.location}")
+        reader = self.spark.read.schema(self.stored_ddl).option("basePath", self.folder.location)
+        return reader.parquet(*map(self._location, parts))
+
+    def _pruned(
+        self, rows: DataFrame, start: Moment | None = None, end: Moment | None = None, near: Footprint = EVERYWHERE
     ) -> DataFrame:
-        columns = [*self.schema.names, "commit"]
-        if not commits:
-            if not self.folder.exists():
-                raise FileNotFoundError(f"no table at {self.folder.location}")
-            return self._conform(self.spark.range(0)).withColumn("commit", F.lit(0))
-        schema = f"{self.ddl}, commit BIGINT" + (", _year INT" if self.time else "")
-        scans = [
-            self.spark.read.schema(schema)
-            .option("basePath", f"{self.folder.location}/{kind}")
-            .parquet(*(f"{self.folder.location}/{commit.folder}" for commit in commits if commit.kind == kind))
-            for kind in dict.fromkeys(commit.kind for commit in commits)
-        ]
-        rows = reduce(DataFrame.unionByName, scans)
         if start is not None:
             rows = rows.where(F.col("_year") >= year_of(start))
         if end is not None:
@@ -237,6 +242,4 @@ class KeyedTable:
             rows = rows.where(within(start, end, self.time))
         if near.months is not None:
             rows = rows.where(near.has_year("_year") & near.has_time(self.time))
-        if near.symbols is not None:
-            rows = rows.where(near.has_symbol())
-        return rows.select(*columns)
+        return rows if near.symbols is None else rows.where(near.has_symbol())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom import schemas
 from barloom.session import configure
+from barloom.sources.landed import LandedFiles
 from barloom.sources.topic import FolderTopic, stream_files
 
 
@@ -33,12 +34,20 @@ class MarketData:
     @property
     def vendor_bars(self) -> DataFrame:
         """The vendor's downloads as landed, with every version of a bar."""
-        return self._read("vendor_bars", schemas.VENDOR_BARS)
+        return self.vendor_files.read()
+
+    @property
+    def vendor_files(self) -> LandedFiles:
+        return LandedFiles(self.spark, self._location("vendor_bars"), schemas.VENDOR_BARS)
 
     @property
     def patches(self) -> DataFrame:
         """Typed corrections that bypass the topic."""
-        return self._read("bar_patches", schemas.PATCHES)
+        return self.patch_files.read()
+
+    @property
+    def patch_files(self) -> LandedFiles:
+        return LandedFiles(self.spark, self._location("bar_patches"), schemas.PATCHES)
 
     @property
     def delivery_reports(self) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import SparkSession
 
 from barloom import schemas
 from barloom.schemas import BAR_KEY
+from barloom.sources.changes import feed_from
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.warehouse import Warehouse
 
 
 class ServingStore:
-    """Two keyed tables below `location` that remember how far they have copied one warehouse."""
+    """Two keyed tables below `location`, each fed by a stream from its counterpart in one warehouse."""
 
     def __init__(self, spark: SparkSession, location: str):
         root = str(location).rstrip("/")
@@ -19,9 +20,6 @@ class ServingStore:
         self.averages = KeyedTable(spark, f"{root}/sma", schemas.AVERAGES, BAR_KEY, time="timestamp")
 
     def catch_up(self, warehouse: Warehouse) -> None:
-        """Create the tables if absent, and copy what the warehouse has gained since last time, whoever wrote it.
-
-        Only a warehouse table that was rewritten is copied whole, which also carries its deletions over.
-        """
-        self.bars.follow(warehouse.bars, lambda gain: gain.rows)
-        self.averages.follow(warehouse.averages, lambda gain: gain.rows)
+        """Create and fill the tables if absent, and apply the upserts and deletions that any job has made since."""
+        feed_from(warehouse.bars, self.bars, lambda changes: changes.apply_to(self.bars))
+        feed_from(warehouse.averages, self.averages, lambda changes: changes.apply_to(self.averages))

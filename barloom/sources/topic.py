@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import Protocol
 
@@ -15,6 +15,7 @@ from barloom.functions.times import instant, micros
 from barloom.functions.wire import encode_bar
 from barloom.session import shuffle_partitions
 from barloom.sources.files import Folder
+from barloom.sources.landed import LandedFiles
 
 # Bounds a micro-batch, so that a long backlog is committed in steps and a failure repeats only one.
 BATCH_BYTES = 64 << 30
@@ -23,41 +24,40 @@ BATCH_MESSAGES = 100_000_000
 # The low bits of `monotonically_increasing_id`, which count the rows of one task.
 _ROW_IN_TASK = (1 << 33) - 1
 
-# Gets the `symbol` of each delivered message, and its `partition` and `offset` where the transport tells them.
-Receipts = Callable[[DataFrame], object]
-
 
 class Topic(Protocol):
     """A partitioned log of messages with the columns of `schemas.MESSAGES`."""
 
+    address: str
+
     def read(self) -> DataFrame:
         """Everything retained, as a batch."""
 
     def stream(self) -> DataFrame:
         """Everything retained and everything to come, from the earliest message on."""
 
-    def publish(self, bars: DataFrame, receipts: Receipts | None = None) -> int:
-        """Send a message for each bar, keyed by its symbol, and return how many were delivered.
+    def publish(self, bars: DataFrame, feed: str | None = None) -> int:
+        """Send a message for each bar, keyed by its symbol and signed by `feed` if given; return how many.
 
         The versions of one bar keep the order of their column `sequence`. A failed write raises, and
         sending again is safe: readers treat a second copy as the same version.
         """
 
+    def receipts(self) -> DataFrame:
+        """A stream of the signed messages' `feed`, `symbol`, `partition`, `offset` and record `timestamp`."""
+
 
 def stream_files(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files, or read a single file, as a stream."""
-    if Folder(spark, location).is_file():
-        # The file source insists on a folder unless it is given a pattern.
-        parent, separator, name = location.rpartition("/")
-        location = f"{parent}{separator}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
-    return spark.readStream.schema(schema).options(**limit).parquet(location)
+    return LandedFiles(spark, location, schema).stream(**limit)
 
 
 class FolderTopic:
     """A topic kept as Parquet files in one folder, for one publisher at a time.
 
     Each publication adds up to one file for each of its `partitions`, by default as many as a shuffle has.
+    A signature is one more column, `feed`, which readers of the messages don't see.
     """
 
     def __init__(
@@ -70,6 +70,7 @@ class FolderTopic:
     ):
         self.spark = spark
         self.location = str(location)
+        self.address = Folder(spark, self.location).qualified()
         self.name = name
         self.files_per_batch = files_per_batch
         self.partitions = partitions
@@ -80,11 +81,15 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         return stream_files(self.spark, self.location, schemas.MESSAGES, self.files_per_batch)
 
+    def receipts(self) -> DataFrame:
+        schema = "feed STRING, key BINARY, partition BIGINT, offset BIGINT, timestamp TIMESTAMP"
+        return _receipts(stream_files(self.spark, self.location, schema))
+
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their place in the log, as when mirroring another topic."""
         messages.write.mode("append").parquet(self.location)
 
-    def publish(self, bars: DataFrame, receipts: Receipts | None = None) -> int:
+    def publish(self, bars: DataFrame, feed: str | None = None) -> int:
         """Give each task one topic partition and an equal range of `sequence`.
 
         All messages of a call share a record timestamp later than any in the log, so (timestamp,
@@ -103,12 +108,10 @@ class FolderTopic:
                 F.timestamp_micros(F.lit(record_time)).alias("timestamp"),
                 F.lit(self.name).alias("topic"),
                 *_key_and_body(),
+                *([F.lit(feed).alias("feed")] if feed else []),
             )
             .observe(delivered, F.count("*").alias("messages"))
         )
-        if receipts:
-            landed = self.read().where(F.col("timestamp") == instant(record_time))
-            receipts(landed.selectExpr("STRING(key) AS symbol", "partition", "offset"))
         return delivered.get.get("messages", 0)
 
     def _log_end(self, partitions: int) -> tuple[list[int], int]:
@@ -124,11 +127,15 @@ class FolderTopic:
 
 
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's `spark-sql-kafka` package; `options` go to it unchanged."""
+    """A Kafka topic. Needs Spark's `spark-sql-kafka` package; `options` go to it unchanged.
+
+    A signature is the header `feed`.
+    """
 
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.name = name
+        self.address = f"{servers}/{name}"
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read(self) -> DataFrame:
@@ -137,21 +144,32 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", BATCH_MESSAGES))
 
-    def publish(self, bars: DataFrame, receipts: Receipts | None = None) -> int:
+    def receipts(self) -> DataFrame:
+        reader = self.spark.readStream.options(maxOffsetsPerTrigger=BATCH_MESSAGES, includeHeaders=True)
+        return _receipts(self._load(reader, "STRING(get(filter(headers, one -> one.key = 'feed'), 0).value) AS feed"))
+
+    def publish(self, bars: DataFrame, feed: str | None = None) -> int:
         """Send the versions of one bar from one task, in order. They share a key, and so a partition."""
         delivered = Observation()
         ordered = bars.repartition(*schemas.BAR_KEY).sortWithinPartitions("sequence").select(*_key_and_body())
+        if feed:
+            header = F.struct(F.lit("feed").alias("key"), F.lit(feed).cast("binary").alias("value"))
+            ordered = ordered.withColumn("headers", F.array(header))
         writer = ordered.observe(delivered, F.count("*").alias("messages")).write
         writer.format("kafka").options(**self.options, topic=self.name).save()
-        if receipts:
-            receipts(bars.selectExpr("symbol", "BIGINT(NULL) AS partition", "BIGINT(NULL) AS offset"))
         return delivered.get.get("messages", 0)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, *also: str) -> DataFrame:
         # Offsets that expired unread are skipped; the offset gap audit reports them.
         options = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false", **self.options}
         records = reader.format("kafka").options(**options).load()
-        return records.selectExpr("BIGINT(partition) AS partition", "offset", "timestamp", "topic", "key", "value")
+        columns = "BIGINT(partition) AS partition", "offset", "timestamp", "topic", "key", "value"
+        return records.selectExpr(*columns, *also)
+
+
+def _receipts(messages: DataFrame) -> DataFrame:
+    signed = messages.where("feed IS NOT NULL")
+    return signed.selectExpr("feed", "STRING(key) AS symbol", "partition", "offset", "timestamp")
 
 
 def _key_and_body() -> list[Column]:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property, partial
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom import schemas
 from barloom.analytics.closes import last_closes_by_day
@@ -14,12 +15,13 @@ from barloom.functions.times import Moment, day_start, instant, utc_month, utc_w
 from barloom.operators.latest import latest_per_key
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, MESSAGE_ORDER
 from barloom.session import configure
+from barloom.sources import catalog
+from barloom.sources.changes import Changes, feed_from, follow
 from barloom.sources.external import ExternalTable
 from barloom.sources.files import Folder
 from barloom.sources.footprint import EVERYWHERE, Footprint
-from barloom.sources.keyed_table import Gain, KeyedTable
+from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.scratch import materialize, scratch_folder
-from barloom.sources.views import define_view
 
 PLACE = "recorded_at TIMESTAMP, partition BIGINT, offset BIGINT"
 
@@ -38,31 +40,21 @@ class BarsTable(KeyedTable):
         return self.read(start, end).select(*BAR_COLUMNS)
 
     def monthly_counts(self, symbols: DataFrame) -> DataFrame:
-        """How many `bars` each of some symbols has at least in each `month`: its most in one commit.
+        """How many `bars` at least these symbols have in each `month`.
 
-        The counts are kept in a table that follows this one, so a call reads only the bars written since the last.
+        The counts are kept in a table that a stream feeds from this one, so a call reads only the months that changed.
         """
 
-        def count(gain: Gain) -> DataFrame:
-            commits = gain.versions.groupBy("symbol", utc_month().alias("month"), "commit")
-            return most(commits.agg(F.count("*").alias("bars")))
+        def count(bars: DataFrame) -> DataFrame:
+            return bars.groupBy("symbol", utc_month().alias("month")).agg(F.count("*").alias("bars"))
 
-        def most(counts: DataFrame) -> DataFrame:
-            return counts.groupBy("symbol", "month").agg(F.max("bars").alias("bars"))
-
-        table = self._beside("months", "symbol STRING, month DATE, bars BIGINT", ["symbol", "month"])
-        return most(table.follow(self, count).versions(Footprint.of_symbols(symbols)))
+        table = self._summary("months", "month DATE, bars BIGINT", utc_month(), count)
+        return table.read(near=Footprint.of_symbols(symbols)).fillna({"bars": 0})
 
     def daily_closes(self, symbols: DataFrame) -> DataFrame:
-        """At least these symbols' last usable close of each day, from a table that follows this one."""
-
-        def recompute(gain: Gain) -> DataFrame:
-            days = materialize(gain.versions.select("symbol", day_start().alias("day")).distinct())
-            current = self._bars_in(days, "day", day_start(), Footprint.of(days, utc_month("day")))
-            return days.join(last_closes_by_day(current), ["symbol", "day"], "left")
-
-        schema = "symbol STRING, day TIMESTAMP, timestamp TIMESTAMP, close DOUBLE"
-        table = self._beside("daily_closes", schema, ["symbol", "day"]).follow(self, recompute)
+        """At least these symbols' last usable close of each day, kept like the `monthly_counts`."""
+        columns = "day TIMESTAMP, timestamp TIMESTAMP, close DOUBLE"
+        table = self._summary("daily_closes", columns, day_start(), last_closes_by_day)
         return table.read(near=Footprint.of_symbols(symbols)).where("close IS NOT NULL")
 
     def bars_of_months(self, months: DataFrame, start: Moment | None = None) -> DataFrame:
@@ -118,8 +110,23 @@ class BarsTable(KeyedTable):
 
         return self.read(start, narrow=in_periods, near=near).select(*BAR_COLUMNS)
 
-    def _beside(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder.location}/_derived/{name}", schema, key)
+    def _summary(
+        self, name: str, columns: str, period: Column, summarise: Callable[[DataFrame], DataFrame]
+    ) -> KeyedTable:
+        """A table with a row per symbol and period, the first of `columns`, brought up to date with this one."""
+        key = ["symbol", columns.split()[0]]
+        table = KeyedTable(self.spark, f"{self.folder.location}/_derived/{name}", f"symbol STRING, {columns}", key)
+
+        def update(changes: Changes) -> None:
+            if changes.is_snapshot:
+                table.upsert(summarise(changes.rows))
+                return
+            touched = changes.keys(*BAR_KEY).select("symbol", period.alias(key[1]), utc_month().alias("_month"))
+            touched = materialize(touched.distinct())
+            bars = self._bars_in(touched, key[1], period, Footprint.of(touched, F.col("_month")))
+            table.upsert(touched.join(summarise(bars), key, "left"))
+
+        return feed_from(self, table, update)
 
 
 class Warehouse:
@@ -127,6 +134,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "market"):
         self.spark = configure(spark)
+        self.name = namespace
         self.namespace = Folder(spark, f"{str(root).rstrip('/')}/{namespace}")
 
     @classmethod
@@ -158,6 +166,11 @@ class Warehouse:
         """The bars that a purge deleted, whole and with its reason."""
         return self.table("purged_bars", f"{self.bars.ddl}, reason STRING", BAR_KEY, time="timestamp")
 
+    @cached_property
+    def retired_bars(self) -> KeyedTable:
+        """The bars of the symbols that were taken off the list, whole."""
+        return self.table("retired_bars", self.bars.ddl, BAR_KEY, time="timestamp")
+
     @cached_property
     def rejected_patches(self) -> KeyedTable:
         return self.table("rejected_patches", f"{schemas.PATCHES}, reason STRING", ["patch_id"])
@@ -173,28 +186,26 @@ class Warehouse:
         self.averages.create()
         return self
 
-    def create_views(self, database: str | None = None, bars_name: str = "bars") -> Warehouse:
-        """Let Spark SQL read the two core tables as `bars_name` and `sma`, kept current by this object's writes.
+    def register(self, database: str | None = None, bars_name: str = "bars") -> Warehouse:
+        """Enter the two core tables in Spark's catalog, if absent, as `<database>.<bars_name>` and `<database>.sma`.
 
-        In a `database` the views are permanent, so that every session with the same catalog can use them.
+        The database is named after the namespace by default. From then on, every session that shares the catalog
+        finds under these names what any writer that shares it has written.
         """
-        if database:
-            folder = self.location("_catalog").replace("'", r"\'")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
-        for name, (table, columns) in zip((bars_name, "sma"), self._core_tables().values()):
-            refresh = partial(define_view, table, columns, name, database)
-            refresh()
-            table.watchers.append(refresh)
+        database = database or self.name
+        catalog.create_database(Folder(self.spark, self.location("_catalog")), database)
+        for name, (table, shown) in zip((bars_name, "sma"), self._core_tables().values()):
+            table.register(f"{database}.{name}", shown.names)
         return self
 
-    def mirror(self, name: str, store: ExternalTable) -> Warehouse:
-        """From now on, pass every row that any job writes to `bars` or `sma` on to another store."""
-        table, columns = self._core_tables()[name]
-        table.mirrors.append(lambda written: store.upsert(written.select(*columns)))
-        return self
+    def mirror(self, name: str, store: ExternalTable) -> None:
+        """Copy `bars` or `sma` to another store: whole the first time, and after that what any job has changed."""
+        table, shown = self._core_tables()[name]
+        checkpoint = self.progress(f"mirror-{name}-{store.identity}")
+        follow(table.create(), checkpoint, lambda changes: store.apply(changes, shown))
 
-    def _core_tables(self) -> dict[str, tuple[KeyedTable, Sequence[str]]]:
-        return {"bars": (self.bars, BAR_COLUMNS), "sma": (self.averages, self.averages.schema.names)}
+    def _core_tables(self) -> dict[str, tuple[KeyedTable, StructType]]:
+        return {"bars": (self.bars, StructType.fromDDL(schemas.BARS)), "sma": (self.averages, self.averages.schema)}
 
     def table(self, name: str, schema: str, key: Sequence[str], time: str | None = None) -> KeyedTable:
         return KeyedTable(self.spark, self.location(name), schema, key, time)

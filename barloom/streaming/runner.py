@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from barloom.sources.files import Folder
 from barloom.sources.scratch import scratch_scope
 from barloom.sources.warehouse import Warehouse
+from barloom.streaming.batch_counts import BatchCounter
 
 
 @dataclass(frozen=True)
@@ -18,29 +22,45 @@ class StreamRun:
     """How to run a stream.
 
     By default it resumes from the progress saved in the warehouse, reads what is there and stops.
-    `follow`, such as "30 seconds", keeps it running at that interval. `replay` starts again from
+    `follow`, such as "30 seconds", keeps it running at that interval. `replay` starts a new pass from
     the earliest retained message; the old progress is left where it is, and later runs resume the new.
+    Each batch's size and duration are stored in the folder `counts`, if given.
     """
 
     progress: str | None = None
     follow: str | None = None
     replay: bool = False
+    counts: str | None = None
 
-    def checkpoint(self, spark: SparkSession, default: str) -> str:
-        progress = Folder(spark, self.progress or default)
-        latest = max((int(name.removeprefix("pass=")) for name in progress.matches("pass=*")), default=0)
-        return f"{progress.location}/pass={latest + 1 if self.replay else max(latest, 1)}"
+    def progress_folder(self, warehouse: Warehouse, name: str) -> Folder:
+        return Folder(warehouse.spark, self.progress or warehouse.progress(name))
+
+    def pass_number(self, warehouse: Warehouse, name: str) -> int:
+        passes = self.progress_folder(warehouse, name).matches("pass=*")
+        latest = max((int(folder.removeprefix("pass=")) for folder in passes), default=0)
+        return latest + 1 if self.replay else max(latest, 1)
+
+
+class Batch(NamedTuple):
+    """A micro-batch's number, from 0, within one pass over the source. A repeated batch has the same."""
+
+    pass_number: int
+    number: int
 
 
 def run_stream(writer: DataStreamWriter, name: str, warehouse: Warehouse, run: StreamRun) -> None:
     """Run a query until it has caught up or, when following, until it is stopped. A failure raises."""
-    writer = writer.option("checkpointLocation", run.checkpoint(warehouse.spark, warehouse.progress(name)))
+    pass_number, query_name = run.pass_number(warehouse, name), f"{name}-{uuid.uuid4().hex}"
+    checkpoint = f"{run.progress_folder(warehouse, name).location}/pass={pass_number}"
+    writer = writer.queryName(query_name).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=run.follow) if run.follow else writer.trigger(availableNow=True)
-    query = writer.start()
-    try:
+    with ExitStack() as running:
+        if run.counts:
+            counter = BatchCounter(Folder(warehouse.spark, run.counts), query_name, name, pass_number)
+            running.enter_context(counter.listening())
+        query = writer.start()
+        running.callback(query.stop)
         query.awaitTermination()
-    finally:
-        query.stop()
 
 
 def run_batches(
@@ -51,9 +71,17 @@ def run_batches(
     Spark saves progress after `handle` returns, so after a crash the last batch comes again.
     Handlers are written so that this changes nothing.
     """
+    run_numbered_batches(stream, lambda rows, _: handle(rows), name, warehouse, run)
+
+
+def run_numbered_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, Batch], object], name: str, warehouse: Warehouse, run: StreamRun
+) -> None:
+    """`run_batches` for a handler that also wants to know which batch it has."""
+    pass_number = run.pass_number(warehouse, name)
 
-    def each_batch(batch: DataFrame, _: int) -> None:
+    def each_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle(batch)
+            handle(rows, Batch(pass_number, number))
 
     run_stream(stream.writeStream.outputMode("update").foreachBatch(each_batch), name, warehouse, run)

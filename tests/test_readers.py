@@ -1,19 +1,24 @@
-"""What other readers see: mirrors, views, delivery reports and a running alert stream. All rows are made up."""
+"""What other readers see: mirrors, named tables, delivery reports and a running alert stream. All rows are made up."""
 
 from datetime import date
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from barloom import cli, schemas
 from barloom.analytics.log import delivery_summary
+from barloom.jobs import feeds
 from barloom.jobs.feeds import Feed, feed_bars, publish
 from barloom.jobs.loads import apply_patches
 from barloom.session import configure
+from barloom.sources.external import ExternalTable
 from barloom.sources.market_data import MarketData
 from barloom.sources.topic import FolderTopic, KafkaTopic
+from barloom.sources.warehouse import Warehouse
 from barloom.streaming import quotes
 from tests.build import closes, day, frame, message, messages
+from tests.stops import crash_after_next_batch, stop_once
 
 FEED = Feed.history(date(2024, 8, 22))
 
@@ -33,13 +38,11 @@ def test_a_patch_and_its_averages_reach_the_mirror(spark, tmp_path):
 
 
 @pytest.mark.parametrize("database", [None, "shop"])
-def test_views_follow_patches_and_compaction(spark, tmp_path, warehouse, database):
-    if database:
-        spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/catalog'")
-    warehouse.create().create_views(database)
+def test_a_name_shows_the_writes_of_any_writer_to_an_older_session(spark, tmp_path, warehouse, database):
+    reader, name = spark.newSession(), f"{database or 'market'}.bars"
+    Warehouse(spark, str(tmp_path / "warehouse")).register(database)
 
     def seen() -> list[float]:
-        reader, name = (spark.newSession(), f"{database}.bars") if database else (spark, "bars")
         return [row.close for row in reader.sql(f"SELECT close FROM {name} ORDER BY timestamp").collect()]
 
     assert seen() == []
@@ -51,6 +54,42 @@ def test_views_follow_patches_and_compaction(spark, tmp_path, warehouse, databas
     assert seen() == [4.0, 2.0]
     warehouse.bars.compact()
     assert seen() == [4.0, 2.0]
+    warehouse.bars.delete(closes(spark, A=[None]))
+    assert seen() == [2.0]
+
+
+def test_registering_again_finds_what_was_written_outside_the_catalog(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path / "it's a folder"), "elsewhere").register()
+    warehouse.bars.seed(closes(spark, A=[1.0, 2.0]))
+    with monkeypatch.context() as other_catalog:
+        other_catalog.setattr(type(spark.catalog), "tableExists", lambda *_: False)
+        apply_patches(patch(spark, 3.0), warehouse)
+        warehouse.bars.compact()
+    warehouse.register()
+    assert sorted(row.close for row in spark.table("elsewhere.bars").collect()) == [2.0, 3.0]
+    assert spark.catalog.getTable("elsewhere.bars_versions").tableType == "EXTERNAL"
+    with pytest.raises(ValueError, match="another table"):
+        Warehouse(spark, str(tmp_path / "other"), "elsewhere").register()
+
+
+def test_a_filter_on_a_name_reaches_the_files(spark, warehouse, settings, capsys):
+    settings("spark.sql.maxMetadataStringLength", 10_000)
+    warehouse.register("filtered").bars.seed(closes(spark, A=[1.0], B=[2.0]))
+    apply_patches(patch(spark, 3.0), warehouse)
+    spark.sql("SELECT close FROM filtered.bars WHERE symbol = 'B'").explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert len(scans) == 3 and all("EqualTo(symbol,B)" in scan and "volume" not in scan for scan in scans)
+
+
+def test_a_mirror_catches_up_with_other_writers_and_with_a_purge(spark, tmp_path, warehouse):
+    warehouse.bars.seed(closes(spark, A=[1.0, -2.0]))
+    frame(spark, schemas.TRADING_DAYS, [(day(0).date(),), (day(1).date(),)]).write.parquet(str(tmp_path / "days"))
+    warehouse.mirror("bars", ExternalTable("orc", {"path": f"{tmp_path}/served_bars"}))
+    apply_patches(patch(spark, 3.0), warehouse)
+    mirror = ["--mirror", "orc", "--mirror-option", f"path={tmp_path}/served_{{table}}"]
+    cli.main(["purge", "--warehouse", str(tmp_path / "warehouse"), "--calendar", str(tmp_path / "days"), *mirror])
+    sent = {(row.timestamp.day, row.close) for row in spark.read.orc(str(tmp_path / "served_bars")).collect()}
+    assert sent == {(1, 1.0), (2, -2.0), (1, 3.0), (2, None)}
 
 
 def test_a_running_alert_stream_sees_a_patch(spark, tmp_path, warehouse, monkeypatch):
@@ -83,6 +122,37 @@ def test_a_feed_reports_its_deliveries_and_its_failures(spark, tmp_path, awkward
     assert reports.join(topic.read(), ["partition", "offset"]).where("symbol = STRING(key)").count() == delivered > 0
 
 
+def test_each_message_has_one_report_wherever_the_feed_stopped(spark, tmp_path, awkward_market, monkeypatch):
+    vendor_bars, folder = MarketData(spark, awkward_market).vendor_bars, str(tmp_path / "reports")
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    stop_once(monkeypatch, feeds, "report_deliveries")
+    with pytest.raises(InterruptedError):
+        publish(FEED, vendor_bars, None, topic, folder)
+    with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
+        crash_after_next_batch(crashing)
+        publish(FEED._replace(name="second"), vendor_bars, None, topic, folder)
+    sent = publish(FEED._replace(name="third"), vendor_bars, None, topic, folder)
+
+    reports = spark.read.parquet(folder)
+    assert reports.dtypes == spark.createDataFrame([], schemas.DELIVERY_REPORTS).dtypes
+    assert dict(reports.where("error IS NULL").groupBy("feed").count().collect()) == dict.fromkeys(
+        ("history", "second", "third"), sent
+    )
+    places = topic.read().selectExpr("STRING(key) AS symbol", "partition", "offset")
+    assert sorted(reports.select(*places.columns).collect()) == sorted(places.collect())
+
+
+def test_kafka_receipts_come_from_the_headers_of_the_landed_messages(spark):
+    columns = "partition INT, offset BIGINT, timestamp TIMESTAMP, topic STRING, key BINARY, value BINARY"
+    headers = [[{"key": "trace", "value": b"1"}, {"key": "feed", "value": b"recent"}], [], None]
+    landed = [{"partition": 2, "offset": n, "key": b"A", "headers": given} for n, given in enumerate(headers, 7)]
+    session = MagicMock()
+    session.readStream.options().format().options().load.return_value = frame(
+        spark, f"{columns}, headers ARRAY<STRUCT<key STRING, value BINARY>>", landed
+    )
+    assert KafkaTopic(session, "broker.invalid:9092", "bars").receipts().collect() == [("recent", "A", 2, 7, None)]
+
+
 def test_a_feed_pushes_its_symbols_to_the_scan(spark, awkward_market, settings, capsys):
     settings("spark.sql.maxMetadataStringLength", 10_000)
     feed_bars(FEED, MarketData(spark, awkward_market).vendor_bars, ["BBB.XZ"]).explain()

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from barloom import schemas
 from barloom.functions.wire import decode_messages, rejected_only
@@ -12,10 +11,13 @@ from barloom.plans import streams_sql
 from barloom.sources.market_data import MarketData
 from barloom.sources.topic import FolderTopic, stream_files
 from barloom.streaming import archive, ingest, monitoring, quotes
+from barloom.streaming.batch_counts import read_batch_counts
+from barloom.streaming.ledger import Ledger
 from barloom.streaming.runner import StreamRun
 from tests.awkward_market import at
 from tests.build import frame, message, messages
 from tests.compare import assert_same, records, run_sql
+from tests.stops import crash_after_next_batch
 
 
 def _ingested(topic, warehouse, data, reports):
@@ -35,7 +37,22 @@ def _archived(topic, warehouse, data, reports):
     return rows.select("partition", "offset", "recorded_at", *schemas.BAR_COLUMNS)
 
 
+def _accounted(topic, warehouse, *_):
+    ledger = Ledger(warehouse.spark, warehouse.location("ledger"))
+    ingest.ingest(topic, warehouse, ledger=ledger)
+    return ledger.totals()
+
+
+def _counted(topic, warehouse, *_):
+    ingest.ingest(topic, warehouse, StreamRun(counts=warehouse.location("counts")))
+    counts = read_batch_counts(warehouse.spark, warehouse.location("counts"))
+    assert sorted(row.batch for row in counts.collect()) == list(range(len(topic.read().inputFiles())))
+    return counts.selectExpr(*(f"sum({name}) AS {name}" for name in ("messages", "accepted", "rejected")))
+
+
 JOBS = {
+    "STREAM_INGEST_LEDGER": _accounted,
+    "STREAM_BATCH_COUNTS": _counted,
     "STREAM_INGEST_RESUME": _ingested,
     "STREAM_SMA_REFRESH": _averaged,
     "STREAM_MESSAGE_ARCHIVE": _archived,
@@ -58,20 +75,6 @@ def topic(spark, tmp_path) -> FolderTopic:
     return FolderTopic(spark, str(tmp_path / "topic"), files_per_batch=1)
 
 
-def crash_after_next_batch(monkeypatch) -> None:
-    """Lets the next batch write everything, and then fail before its progress is saved."""
-    register = DataStreamWriter.foreachBatch
-
-    def register_failing(writer, handle):
-        def handle_and_fail(batch, number):
-            handle(batch, number)
-            raise RuntimeError("made-up crash")
-
-        return register(writer, handle_and_fail)
-
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_failing)
-
-
 @pytest.mark.parametrize("statement", JOBS)
 def test_scattered_batches_a_stop_and_a_crash_change_nothing(
     spark, warehouse, topic, tmp_path, awkward_market, monkeypatch, statement

@@ -66,7 +66,7 @@ def test_a_failed_write_changes_nothing_and_can_be_retried(spark, table):
 def test_files_of_a_write_that_died_before_its_marker_are_ignored(spark, table):
     table.upsert(numbers(spark, {1: 10}))
     unmarked = numbers(spark, {1: -1}).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{table.folder.location}/changes/commit=2")
+    unmarked.parquet(f"{table.folder.location}/kind=changes/commit=2")
     table.upsert(numbers(spark, {2: 20}))
     assert contents(table) == {1: 10, 2: 20}
 
@@ -81,11 +81,39 @@ def test_many_small_writes_are_folded_together(spark, table, monkeypatch, base_r
         expected |= {step % 2: -step}
         table.upsert(numbers(spark, {step % 2: -step}))
         assert contents(table) == expected
-    assert len(table.folder.matches(f"{kind}/commit=*")) > 1
+    assert len(table.folder.matches(f"kind={kind}/commit=*")) > 1
     assert len(table.folder.matches("*/commit=*")) - len(table.superseded()) <= 3
     assert earlier_reader.count() == base_rows
 
 
+@pytest.mark.parametrize("base_rows", [3, 50_000])
+def test_a_deleted_row_stays_deleted_when_changes_are_folded_and_can_return(spark, table, monkeypatch, base_rows):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_COMMITS", 2)
+    table.delete(numbers(spark, {0: None}))
+    expected = {n: n * 7919 % 65_521 for n in range(base_rows)}
+    table.upsert(numbers(spark, expected))
+    for key in (0, 1):
+        table.delete(numbers(spark, {key: None, -1: None}))
+        del expected[key]
+        assert contents(table) == expected
+    table.upsert(numbers(spark, {1: 5}))
+    assert contents(table) == expected | {1: 5}
+
+
+def test_compaction_rewrites_only_the_years_with_changes_even_if_one_is_emptied(spark, warehouse):
+    bars = warehouse.bars.seed(closes(spark, A=[1.0] * 800))
+    bars.upsert_bars(closes(spark, A=[2.0]))
+    bars.delete(bars.bars().where("year(timestamp) = 2026"))
+    before = records(bars.bars())
+    bars.compact()
+    assert_same(bars.bars(), before)
+    assert len(before) == 731
+    opened = {"/".join(Path(file).parts[-4:-1]) for file in bars.bars().inputFiles()}
+    assert opened == {"kind=base/commit=4/_year=2024", "kind=base/commit=1/_year=2025"}
+    unused = [folder.removeprefix(f"{bars.folder.location}/kind=") for folder in bars.superseded()]
+    assert unused == ["changes/commit=2", "base/commit=1/_year=2024", "base/commit=1/_year=2026"]
+
+
 def test_a_time_range_opens_only_its_years(spark, warehouse):
     bars = warehouse.bars.seed(closes(spark, A=[1.0] * 800))
     ranged = bars.bars(day(366), day(370))

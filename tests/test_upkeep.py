@@ -1,8 +1,10 @@
-"""Purging, redriving, serving and tracing: worked examples, stops and reruns. All rows and messages are made up."""
+"""Purging, redriving, retiring and tracing: worked examples, stops and reruns. All rows and messages are made up."""
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from barloom import cli, schemas
 from barloom.analytics.averages import average_rows
@@ -11,14 +13,15 @@ from barloom.jobs.averages import refresh_averages
 from barloom.jobs.purge import purge_bars
 from barloom.jobs.quarantine import quarantine
 from barloom.jobs.redrive import redrive, with_final_bars
-from barloom.jobs.serving import sync_serving_store
-from barloom.sources.keyed_table import KeyedTable
+from barloom.jobs.symbol_list import apply_symbol_list
+from barloom.sources import files
 from barloom.sources.serving import ServingStore
 from barloom.sources.topic import FolderTopic
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming.ingest import ingest
 from tests.build import closes, day, frame, message, messages
 from tests.compare import assert_same
+from tests.stops import stop_once
 
 SPOILED = {"A": [1.0, 2.0, 3.0, 99.0, 4.0, 0.0, 5.0, 6.0, 7.0], "B": [float("nan"), None], "C": [8.0]}
 
@@ -32,20 +35,13 @@ def commits(folder: str) -> list[str]:
     return sorted(str(path.relative_to(folder)) for path in Path(folder).glob("*/*/commit=*"))
 
 
-def stop_once(monkeypatch, table: KeyedTable, method: str) -> None:
-    def stop(*_):
-        monkeypatch.undo()
-        raise InterruptedError
-
-    monkeypatch.setattr(table, method, stop)
-
-
-@pytest.mark.parametrize("stopping", [None, "averages", "bars"])
+@pytest.mark.parametrize("stopping", [None, "averages.upsert", "averages.delete", "bars.delete", "averages.compact"])
 def test_a_purge_ends_the_same_wherever_it_stopped(spark, warehouse, monkeypatch, stopping):
     warehouse.bars.seed(closes(spark, **SPOILED))
     refresh_averages(warehouse.bars.bars(), warehouse, ["A", "B"])
     if stopping:
-        stop_once(monkeypatch, getattr(warehouse, stopping), "replace")
+        table, step = stopping.split(".")
+        stop_once(monkeypatch, getattr(warehouse, table), step)
         with pytest.raises(InterruptedError):
             purge_bars(warehouse, calendar(spark))
     assert purge_bars(warehouse, calendar(spark)) == []
@@ -55,20 +51,38 @@ def test_a_purge_ends_the_same_wherever_it_stopped(spark, warehouse, monkeypatch
     assert sorted(row.close for row in warehouse.bars.bars().collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
     assert [row.sma_7 for row in warehouse.averages.read().orderBy("timestamp").collect()] == [0] * 6 + [4]
     left = commits(warehouse.namespace.location)
-    assert [name.split("/")[0] for name in left if not name.startswith("purged")] == ["bars", "sma"]
+    holding_rows = [name for name in left if not name.startswith("purged") and "deletions" not in name]
+    assert [name.rpartition("/")[0] for name in holding_rows] == ["bars/kind=base", "sma/kind=base"]
+    assert spark.read.parquet(warehouse.bars.folder.location).where("close IS NOT NULL").count() == 8
     purge_bars(warehouse, calendar(spark))
     assert commits(warehouse.namespace.location) == left
 
 
-def test_a_purge_lists_the_folders_of_earlier_runs_and_leaves_them(spark, tmp_path, warehouse, capsys):
+def test_a_purge_lists_the_folders_of_earlier_runs_and_leaves_them(spark, tmp_path, warehouse, capsys, monkeypatch):
     warehouse.bars.seed(closes(spark, **SPOILED))
+    monkeypatch.setattr(files, "_made", set())
     calendar(spark).write.parquet(str(tmp_path / "calendar"))
     cli.main(["purge", "--warehouse", str(tmp_path / "warehouse"), "--calendar", str(tmp_path / "calendar")])
     [unused] = capsys.readouterr().out.split()
-    assert unused.endswith("bars/base/commit=1") and spark.read.parquet(unused).count() == 12
+    assert unused.endswith("bars/kind=base/commit=1") and spark.read.parquet(unused).count() == 12
     assert warehouse.bars.bars().count() == 8
 
 
+def test_a_purge_rewrites_only_the_years_that_it_touches(spark, warehouse):
+    prices = [0.0 if n == 720 else 1.0 + n % 9 for n in range(1300)]
+    refresh_averages(warehouse.bars.seed(closes(spark, A=prices, B=prices[:700])).bars(), warehouse, None)
+    before = {file for table in (warehouse.bars, warehouse.averages) for file in table.read().inputFiles()}
+    purge_bars(warehouse, frame(spark, schemas.TRADING_DAYS, [(day(n).date(),) for n in range(1300)]))
+
+    def rewritten(table) -> set[str]:
+        return {Path(file).parent.name for file in table.read().inputFiles() if file not in before}
+
+    assert rewritten(warehouse.bars) == {"_year=2025"}
+    assert rewritten(warehouse.averages) == {"_year=2025", "_year=2026"}
+    assert_same(warehouse.averages.read(), average_rows(warehouse.bars.bars()))
+    assert warehouse.bars.bars().count() == 1999 and warehouse.bars.superseded() == []
+
+
 def test_the_tables_that_follow_the_bars_forget_what_a_purge_deleted(spark, tmp_path, warehouse):
     bars, store = warehouse.bars.seed(closes(spark, **SPOILED)), ServingStore(spark, str(tmp_path / "store"))
 
@@ -123,36 +137,52 @@ def test_a_redrive_copes_with_nothing_to_mend_and_with_a_stop(spark, warehouse,
     assert [row.outcome for row in redrive(warehouse).orderBy("offset").collect()] == ["rejected", "applied"]
 
 
-def test_a_stopped_sync_catches_up_without_loading_old_downloads_over_messages(spark, tmp_path, warehouse, monkeypatch):
-    vendor, topic, served = (str(tmp_path / name) for name in ("vendor", "topic", "served"))
-    downloads = [{"fetch_seq": n, "symbol": "A", "bar_time": day(n), "close": 10.0} for n in (5, 6)]
+@pytest.mark.parametrize("stopping", ["retired_bars.upsert", "bars.delete", "averages.delete", "served.delete"])
+def test_a_symbol_list_ends_the_same_wherever_it_stopped(spark, tmp_path, warehouse, monkeypatch, stopping):
+    vendor, store = str(tmp_path / "vendor"), ServingStore(spark, str(tmp_path / "store"))
+    offered = [("NEW", n, 3.0) for n in range(-2, 8)] + [("NEW", 7, 10.0), ("KEPT", 0, 9.0), ("", 0, 9.0)]
+    downloads = [
+        {"fetch_seq": seq, "symbol": symbol, "bar_time": day(n), "close": close}
+        for seq, (symbol, n, close) in enumerate(offered)
+    ]
     frame(spark, schemas.VENDOR_BARS, downloads).write.parquet(vendor)
-    FolderTopic(spark, topic).append(
-        messages(spark, [message(0, {"symbol": "A", "timestamp": "2024-01-07", "close": 20})])
-    )
-    warehouse.bars.seed(closes(spark, A=[1.0] * 5, B=[2.0]))
-    store = ServingStore(spark, served)
-    sync_serving_store(warehouse, store, ["A"], spark.read.parquet(vendor))
-    ingest(FolderTopic(spark, topic), warehouse)
-    stop_once(monkeypatch, store.averages, "upsert")
-    with pytest.raises(InterruptedError):
-        sync_serving_store(warehouse, store, ["A"])
-
-    root = str(tmp_path / "warehouse")
-    cli.main(["serve", served, "--warehouse", root, "--symbols", "A", "--vendor", vendor, "--topic", topic])
-    assert_same(store.bars.read(), closes(spark, A=[1.0] * 5 + [10.0, 20.0], B=[2.0]))
-    assert_same(store.averages.read(), average_rows(Warehouse(spark, root).bars.bars(), ["A"]))
-    assert store.averages.read().where("sma_7 = 5").count() == 1
-    assert spark.read.parquet(store.bars.files()[-1]).count() == 1
+    warehouse.bars.seed(closes(spark, KEPT=[1.0] * 7, OLD=[2.0, float("nan")]))
+    names = ["KEPT", "NEW", "NEW", "UNKNOWN", ""]
+    table, step = stopping.split(".")
+    stop_once(monkeypatch, store.averages if table == "served" else getattr(warehouse, table), step)
+    with pytest.raises((InterruptedError, StreamingQueryException), match="made-up stop"):
+        listed = frame(spark, "symbol STRING", zip(names))
+        apply_symbol_list(warehouse, store, listed, spark.read.parquet(vendor), day(0))
+
+    places = [str(tmp_path / "store"), "--warehouse", str(tmp_path / "warehouse"), "--vendor", vendor]
+    cli.main(["track", *places, "--start", "2024-01-01", "--symbols", *names])
+    expected = closes(spark, KEPT=[1.0] * 7, NEW=[3.0] * 7 + [10.0])
+    for bars, averages in ((warehouse.bars.bars(), warehouse.averages), (store.bars.read(), store.averages)):
+        assert_same(bars, expected)
+        assert_same(averages.read(), average_rows(expected))
+    assert_same(warehouse.retired_bars.read().select(*schemas.BAR_COLUMNS), closes(spark, OLD=[2.0, float("nan")]))
+
+
+def test_a_live_vendor_is_asked_only_for_the_added_symbols(spark, tmp_path, warehouse):
+    def client(symbol, start, end):
+        if (symbol, start.isoformat()) != ("NEW", "2024-01-01"):
+            raise ValueError(f"asked for {symbol} from {start}")
+        return pd.DataFrame({"Close": 3.0}, pd.date_range(start, periods=2))
+
+    store, listed = ServingStore(spark, str(tmp_path / "store")), frame(spark, "symbol STRING", [("KEPT",), ("NEW",)])
+    warehouse.bars.seed(closes(spark, KEPT=[1.0]))
+    statuses = apply_symbol_list(warehouse, store, listed, client, day(0))
+    assert dict(statuses.collect()) == {"KEPT": "kept", "NEW": "added"}
+    assert_same(store.bars.read(), closes(spark, KEPT=[1.0], NEW=[3.0, 3.0]))
 
 
 def test_a_reader_by_name_sees_every_write_and_a_purge(spark, tmp_path, warehouse):
     reader = spark.newSession()
-    warehouse.create().create_views("desk", bars_name="data")
+    warehouse.register("desk", bars_name="data")
     assert reader.sql("SELECT * FROM desk.data").columns == list(schemas.BAR_COLUMNS)
     assert reader.sql("SELECT * FROM desk.sma").columns == ["timestamp", "symbol", "sma_7", "sma_30", "sma_60"]
     warehouse.bars.seed(closes(spark, **SPOILED))
-    Warehouse(spark, str(tmp_path / "warehouse")).create().create_views("desk", bars_name="data")
+    Warehouse(spark, str(tmp_path / "warehouse")).register("desk", bars_name="data")
     assert reader.sql("SELECT * FROM desk.data").count() == 12
     purge_bars(warehouse, calendar(spark))
     assert reader.sql("SELECT * FROM desk.data").count() == 8
