@@ -67,6 +67,7 @@ class Series:
     order: tuple[str, ...]
     cuts: Cuts | None
     shuffled: bool = False
+    presliced: bool = False
 
     @classmethod
     def split(
@@ -93,9 +94,16 @@ class Series:
         """Series that are known to be short, such as those with one row per trading day."""
         return cls(rows, tuple(keys), tuple(order), cuts=None, shuffled=True)
 
+    @classmethod
+    def stored(
+        cls, rows: DataFrame, keys: Sequence[str] = ("symbol",), order: Sequence[str] = ("timestamp",)
+    ) -> Series:
+        """The rows of an earlier `split`, read from a table that is bucketed by series and slice."""
+        return cls(rows, tuple(keys), tuple(order), cuts=None, shuffled=True, presliced=True)
+
     @property
     def sliced(self) -> bool:
-        return self.cuts is not None
+        return self.presliced or self.cuts is not None
 
     @property
     def groups(self) -> tuple[str, ...]:
