@@ -19,24 +19,30 @@ from barloom.analytics.charts import candle_series, panel_series
 from barloom.functions.times import as_utc
 from barloom.jobs.averages import refresh_averages, repair_averages, report_rows_written
 from barloom.jobs.exports import export_bars, export_candles
-from barloom.jobs.feeds import Feed, land_downloads, publish, publish_and_trace, publish_repairs
+from barloom.jobs.feeds import Feed, downloaded, land_downloads, publish, publish_and_trace, publish_repairs
 from barloom.jobs.loads import apply_patches, load_vendor_bars
 from barloom.jobs.pipeline import run_pipeline
 from barloom.jobs.purge import purge_bars
 from barloom.jobs.quarantine import quarantine
 from barloom.jobs.redrive import redrive
 from barloom.jobs.serving import sync_serving_store
+from barloom.jobs.symbol_list import apply_symbol_list
 from barloom.operators.selection import Symbols
 from barloom.plans.catalog import available_queries
 from barloom.session import build_session
 from barloom.sources.editions import Editions
 from barloom.sources.external import ExternalTable
+from barloom.sources.landed import LandedFiles
+from barloom.sources.scratch import materialize
+from barloom.sources.series_table import SeriesTable
 from barloom.sources.serving import ServingStore
 from barloom.sources.topic import FolderTopic, KafkaTopic, Topic, stream_files
-from barloom.sources.vendor_client import yahoo_finance
+from barloom.sources.vendor_client import Client, yahoo_finance
+from barloom.sources.vendor_source import live_vendor, register_vendor_source
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming.archive import archive_messages, pass_on_new_versions
 from barloom.streaming.ingest import ingest, ingest_with_averages, ingest_with_weekly_candles
+from barloom.streaming.ledger import Ledger
 from barloom.streaming.monitoring import maintain_feed_bursts, maintain_ingest_metrics, match_deliveries
 from barloom.streaming.quotes import maintain_quote_board, raise_price_alerts
 from barloom.streaming.runner import StreamRun
@@ -58,24 +64,29 @@ class Context:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
         self.options = options
+        self.mirrors: dict[str, ExternalTable] = {}
 
     @cached_property
     def warehouse(self) -> Warehouse:
         warehouse = Warehouse(self.spark, self.options.warehouse, self.options.namespace)
         if self.options.register:
-            warehouse.create().create_views(self.options.namespace, self.options.bars_name)
+            warehouse.register(bars_name=self.options.bars_name)
         return warehouse
 
     def writing(self, *tables: str) -> Warehouse:
-        """The warehouse, with the tables that a command writes mirrored if that was asked for."""
+        """The warehouse, after noting the mirrors, if asked for, of the tables that a command writes."""
         given = dict(self.options.mirror_option)
         if self.options.mirror and len(tables) > 1 and not any(_TABLE in value for value in given.values()):
             raise SystemExit(f"this command writes {' and '.join(tables)}, so a --mirror-option must contain {_TABLE}")
         for table in tables if self.options.mirror else ():
             options = {name: value.replace(_TABLE, table) for name, value in given.items()}
-            self.warehouse.mirror(table, ExternalTable(self.options.mirror, options))
+            self.mirrors[table] = ExternalTable(self.options.mirror, options)
         return self.warehouse
 
+    def update_mirrors(self, *_: object) -> None:
+        for table, store in self.mirrors.items():
+            self.warehouse.mirror(table, store)
+
     @property
     def topic(self) -> Topic:
         if self.options.kafka:
@@ -97,13 +108,25 @@ class Context:
             return self.read(self.options.symbol_table, schemas.TRACKED_SYMBOLS)
         return self.options.symbols
 
+    @property
+    def symbol_table(self) -> DataFrame:
+        if (symbols := self.symbols) is None:
+            raise SystemExit("this needs --symbols or --symbol-table")
+        return symbols if isinstance(symbols, DataFrame) else self.spark.createDataFrame(zip(symbols), "symbol STRING")
+
+    @property
+    def client(self) -> Client:
+        return pkgutil.resolve_name(self.options.client) if self.options.client else yahoo_finance
+
     @property
     def stream_run(self) -> StreamRun:
-        return StreamRun(self.options.progress, self.options.follow, self.options.replay)
+        return StreamRun(self.options.progress, self.options.follow, self.options.replay, self.options.counts)
+
+    def files(self, location: str, schema: str) -> LandedFiles:
+        return LandedFiles(self.spark, location, schema, self.options.format)
 
     def read(self, location: str, schema: str) -> DataFrame:
-        reader = self.spark.read.schema(schema).format(self.options.format)
-        return reader.options(header=True, enforceSchema=False, mode="FAILFAST").load(location)
+        return self.files(location, schema).read()
 
     def deliver(self, result: DataFrame) -> None:
         if self.options.output:
@@ -114,17 +137,21 @@ class Context:
 
 def _download(job: Context) -> None:
     """Download a feed's dates from the vendor and append them to the vendor table."""
-    symbols, options = job.symbols, job.options
-    if symbols is None:
-        raise SystemExit("a download needs --symbols or --symbol-table")
-    if not isinstance(symbols, DataFrame):
-        symbols = job.spark.createDataFrame([(name,) for name in symbols], "symbol STRING")
-    print(f"{land_downloads(job.feed, symbols, options.vendor, options.client, options.connections)} rows landed")
+    landed = land_downloads(job.feed, job.symbol_table, job.options.vendor, job.client, job.options.connections)
+    print(f"{landed} rows landed")
 
 
 def _publish(job: Context) -> None:
-    """Publish a feed of vendor bars to the topic."""
-    print(f"{publish(job.feed, job.vendor_bars, job.symbols, job.topic, job.options.reports)} messages delivered")
+    """Publish a feed to the topic, from the landed downloads or, without --vendor, straight from the vendor."""
+    feed, options = job.feed, job.options
+    if options.vendor:
+        rows = job.vendor_bars
+    elif options.symbols:
+        vendor = live_vendor(job.spark, options.symbols, options.client, options.connections)
+        rows = materialize(vendor.where(feed.covers()))
+    else:
+        rows = materialize(downloaded(feed, job.symbol_table, job.client, options.connections))
+    print(f"{publish(feed, rows, job.symbols, job.topic, options.reports)} messages delivered")
 
 
 def _feeds(job: Context) -> None:
@@ -145,14 +172,17 @@ def _repair(job: Context) -> None:
 
 def _ingest(job: Context) -> None:
     """Stream the topic into the bars table."""
-    topic, run, strict = job.topic, job.stream_run, job.options.strict
-    warehouse = job.writing("bars", "sma") if job.options.maintain == "averages" else job.writing("bars")
-    if job.options.maintain == "averages":
-        ingest_with_averages(topic, warehouse, job.symbols, run, job.options.start, strict=strict)
-    elif job.options.maintain == "weekly-candles":
-        ingest_with_weekly_candles(topic, warehouse, run, strict=strict)
+    topic, run, options = job.topic, job.stream_run, job.options
+    warehouse = job.writing("bars", "sma") if options.maintain == "averages" else job.writing("bars")
+    shared = {"strict": options.strict, "after_batch": job.update_mirrors}
+    if options.ledger or options.fail_on_gap:
+        shared["ledger"] = Ledger(job.spark, options.ledger or warehouse.location("ledger"), options.fail_on_gap)
+    if options.maintain == "averages":
+        ingest_with_averages(topic, warehouse, job.symbols, run, options.start, **shared)
+    elif options.maintain == "weekly-candles":
+        ingest_with_weekly_candles(topic, warehouse, run, **shared)
     else:
-        ingest(topic, warehouse, run, strict=strict)
+        ingest(topic, warehouse, run, **shared)
 
 
 def _averages(job: Context) -> None:
@@ -203,17 +233,25 @@ def _serve(job: Context) -> None:
         job.warehouse,
         ServingStore(job.spark, options.store),
         job.symbols,
-        job.vendor_bars if options.vendor else None,
+        job.files(options.vendor, schemas.VENDOR_BARS) if options.vendor else None,
         job.topic if options.topic else None,
-        job.read(options.patches, schemas.PATCHES) if options.patches else None,
+        job.files(options.patches, schemas.PATCHES) if options.patches else None,
         options.start,
     )
 
 
+def _track(job: Context) -> None:
+    """Apply a symbol list: load the history of new symbols, and archive and delete the bars of unlisted ones."""
+    warehouse, store = job.writing("bars", "sma"), ServingStore(job.spark, job.options.store)
+    vendor = job.vendor_bars if job.options.vendor else job.client
+    statuses = apply_symbol_list(warehouse, store, job.symbol_table, vendor, job.options.start)
+    job.deliver(statuses.groupBy("status").count())
+
+
 def _purge(job: Context) -> None:
     """Delete the bars off the calendar or without a usable close, repair the averages, and list unused folders."""
     calendar = job.read(job.options.calendar, schemas.TRADING_DAYS)
-    print(*purge_bars(job.warehouse, calendar, job.options.start), sep="\n")
+    print(*purge_bars(job.writing("bars", "sma"), calendar, job.options.start), sep="\n")
 
 
 def _watch(job: Context) -> None:
@@ -239,20 +277,26 @@ def _chart(job: Context) -> None:
 
 
 def _sql(job: Context) -> None:
-    """Run a Spark SQL query over the views `bars` and `sma`."""
-    job.warehouse.create().create_views()
+    """Run a Spark SQL query over the views `bars` and `sma`, and `vendor`, which asks the vendor for what it needs."""
+    job.warehouse.create().bars.bars().createOrReplaceTempView("bars")
+    job.warehouse.averages.read().createOrReplaceTempView("sma")
+    vendor = register_vendor_source(job.spark).read.load(format="vendor", client=job.options.client or "")
+    vendor.createOrReplaceTempView("vendor")
     job.deliver(job.spark.sql(job.options.statement))
 
 
 def _export(job: Context) -> None:
-    """Export the bars in series order, or as daily, weekly and monthly candles, replacing an earlier export."""
-    export = export_bars if job.options.what == "bars" else export_candles
-    export(job.warehouse.bars.bars(), job.options.destination)
-    print(Editions(job.spark, job.options.destination).current())
+    """Export the bars in series order, as a bucketed series table or as longer candles, replacing an earlier export."""
+    bars, destination = job.warehouse.bars.bars(), job.options.destination
+    if job.options.what == "series":
+        SeriesTable(job.spark, destination).write(bars)
+    else:
+        (export_bars if job.options.what == "bars" else export_candles)(bars, destination)
+    print(Editions(job.spark, destination).current())
 
 
 def _compact(job: Context) -> None:
-    """Compact the bars and averages tables, and list the folders that this leaves unused."""
+    """Rewrite the years of the bars and averages that have changes, and list the folders that this leaves unused."""
     for table in (job.warehouse.bars, job.warehouse.averages):
         if not table.is_new():
             table.compact()
@@ -292,7 +336,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     warehouse = group("warehouse")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the tables")
     warehouse.add_argument("--namespace", default="market")
-    warehouse.add_argument("--register", action="store_true", help="keep <namespace>.bars and .sma in the catalog")
+    warehouse.add_argument("--register", action="store_true", help="enter <namespace>.bars and .sma in the catalog")
     warehouse.add_argument("--bars-name", default="bars", help="another catalog name for the bars, such as data")
 
     for topic, required in ((group("topic"), True), (group("optional_topic"), False)):
@@ -311,6 +355,11 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     stream.add_argument("--progress", help="where to save progress (default: inside the warehouse)")
     stream.add_argument("--follow", metavar="INTERVAL", help="keep running, e.g. '30 seconds' (default: catch up)")
     stream.add_argument("--replay", action="store_true", help="start again from the earliest retained message")
+    stream.add_argument("--counts", help="store each batch's size and duration in this folder")
+
+    client = group("client")
+    client.add_argument("--client", metavar="MODULE:FUNCTION", help="how to ask the vendor (default: yfinance)")
+    client.add_argument("--connections", type=int, default=8, help="tasks to deal the symbols to (%(default)s)")
 
     mirror = group("mirror")
     mirror.add_argument("--mirror", metavar="FORMAT", help="also write the rows to a store through this connector")
@@ -324,6 +373,8 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     group("run_date").add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today in UTC")
     group("feed").add_argument("feed", choices=["history", "recent"])
     group("vendor").add_argument("--vendor", required=True, help="location of the vendor's downloads")
+    group("optional_vendor").add_argument("--vendor", help="location of the vendor's downloads")
+    group("store").add_argument("store", help="location of the serving store")
     group("reports").add_argument("--reports", help="folder of delivery reports")
     group("strict").add_argument("--strict", action="store_true", help="fail on any invalid message")
     return groups
@@ -342,16 +393,16 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    download = command(_download, "feed", "vendor", "symbols", "run_date")
-    download.add_argument("--client", type=pkgutil.resolve_name, default=yahoo_finance, metavar="MODULE:FUNCTION")
-    download.add_argument("--connections", type=int, default=8, help="most requests at a time (%(default)s)")
-
-    command(_publish, "feed", "vendor", "symbols", "run_date", "topic", "reports")
+    command(_download, "feed", "vendor", "client", "symbols", "run_date")
+    command(_publish, "feed", "optional_vendor", "client", "symbols", "run_date", "topic", "reports")
     command(_feeds, "vendor", "symbols", "run_date", "topic", "reports", "output")
     command(_repair, "vendor", "symbols", "warehouse", "topic", "reports")
-    command(_ingest, "topic", "warehouse", "stream", "symbols", "strict", "mirror").add_argument(
-        "--maintain", choices=["averages", "weekly-candles"], help="also update this table after every batch"
-    )
+
+    streamed = command(_ingest, "topic", "warehouse", "stream", "symbols", "strict", "mirror")
+    streamed.add_argument("--maintain", choices=["averages", "weekly-candles"], help="update this after every batch")
+    streamed.add_argument("--ledger", help="record each batch's offsets and losses in this folder")
+    streamed.add_argument("--fail-on-gap", action="store_true", help="fail at the first missing offset")
+
     command(_averages, "warehouse", "symbols", "mirror", "output").add_argument(
         "--run-time", type=as_utc, default=now, help="default: now"
     )
@@ -364,13 +415,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_validate, "topic", "warehouse", "strict")
     command(_redrive, "warehouse", "mirror", "output")
+    command(_serve, "store", "warehouse", "symbols", "optional_topic", "optional_vendor").add_argument(
+        "--patches", help="location of the patches"
+    )
+    command(_track, "store", "warehouse", "symbols", "optional_vendor", "client", "mirror", "output")
 
-    serve = command(_serve, "warehouse", "symbols", "optional_topic")
-    serve.add_argument("store", help="location of the serving store")
-    serve.add_argument("--vendor", help="location of the vendor's downloads")
-    serve.add_argument("--patches", help="location of the patches")
-
-    purge = command(_purge, "warehouse")
+    purge = command(_purge, "warehouse", "mirror")
     purge.add_argument("--calendar", required=True, help="table of the trading days; bars on any other date go")
     purge.add_argument("--start", type=as_utc, default=HISTORY_START, help="where the averages start (%(default)s)")
 
@@ -383,10 +433,10 @@ def build_parser() -> argparse.ArgumentParser:
     chart.add_argument("--since", type=as_utc, required=True)
     chart.add_argument("--until", type=as_utc, default=now)
 
-    command(_sql, "warehouse", "output").add_argument("statement")
+    command(_sql, "warehouse", "client", "output").add_argument("statement")
 
     export = command(_export, "warehouse")
-    export.add_argument("what", choices=["bars", "candles"])
+    export.add_argument("what", choices=["bars", "series", "candles"])
     export.add_argument("destination")
 
     command(_compact, "warehouse")
@@ -404,4 +454,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("barloom").setLevel(logging.INFO)
-    options.handler(Context(build_session(master=options.master), options))
+    job = Context(build_session(master=options.master), options)
+    options.handler(job)
+    job.update_mirrors()

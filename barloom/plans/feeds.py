@@ -6,9 +6,10 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barloom.analytics.averages import HISTORY_START, average_rows, moving_averages
-from barloom.analytics.vendor import adjust_for_splits, adjustment_steps
+from barloom.analytics.averages import HISTORY_START, REACH, average_rows, average_rows_of, moving_averages
+from barloom.analytics.vendor import adjust_for_splits, adjustment_steps, normalize
 from barloom.functions.times import Moment, within
 from barloom.functions.wire import message_bars, sent_fields
 from barloom.jobs.averages import refresh_averages, repair_averages, report_rows_written
@@ -22,10 +23,23 @@ from barloom.plans.defaults import RUN_DATE
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, MESSAGE_ORDER
 from barloom.sources.market_data import MarketData
 from barloom.sources.scratch import materialize, scratch_folder
+from barloom.sources.series_table import SeriesTable
 from barloom.sources.topic import FolderTopic
+from barloom.sources.vendor_source import vendor_archive
 from barloom.sources.warehouse import Warehouse
 
 
+def vendor_feed_scan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The tracked symbols' bars that each feed gets from the vendor source, which is asked only for its dates."""
+    data = MarketData(spark, data_dir)
+
+    def scan(feed: Feed) -> DataFrame:
+        due = vendor_archive(spark, data.vendor_files.location).where(feed.covers())
+        return normalize(due, "fetch_seq").select(F.lit(feed.name).alias("feed"), "*")
+
+    return only_symbols(scan(Feed.history(run_date)).unionByName(scan(Feed.recent(run_date))), data.tracked_symbols)
+
+
 def history_feed_publish(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Publish the tracked symbols' vendor bars from 2020 until the day before yesterday; return the messages sent."""
     return _published(MarketData(spark, data_dir), Feed.history(run_date))
@@ -94,6 +108,12 @@ def sma_table_refresh(spark: SparkSession, data_dir: str, run_time: Moment = RUN
     return warehouse.averages.read()
 
 
+def series_table_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bars bucketed and sorted; return all symbols' averages, taken from there without a shuffle."""
+    table = SeriesTable(spark, scratch_folder(spark)).write(MarketData(spark, data_dir).bars)
+    return average_rows_of(table.series(before=REACH, after=1).where(within(HISTORY_START, None)))
+
+
 def sma_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch the bars beneath a filled averages table and repair it; return only the rows that were rewritten."""
     data, warehouse = MarketData(spark, data_dir), Warehouse.scratch(spark)

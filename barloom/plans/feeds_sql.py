@@ -19,6 +19,11 @@ _TIME_TEXT = "replace(strftime({}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '') AS ti
 
 _PUBLISHED = f"SELECT symbol, {_TIME_TEXT.format('bar_time')}, {FINITE_MEASURES} FROM vendor_bars WHERE {TRACKED}"
 
+VENDOR_FEED_SCAN = f"""
+SELECT CASE WHEN bar_time < '2024-08-21' THEN 'history' ELSE 'recent' END AS feed, symbol, bar_time AS timestamp,
+       {FINITE_MEASURES}, fetch_seq
+FROM vendor_bars WHERE {TRACKED} AND bar_time >= '2020-01-01' AND bar_time < '2024-08-23'"""
+
 HISTORY_FEED_PUBLISH = f"{_PUBLISHED} AND bar_time >= '2020-01-01' AND bar_time < '2024-08-21'"
 
 RECENT_FEED_PUBLISH = f"{_PUBLISHED} AND bar_time::DATE IN ('2024-08-21', '2024-08-22')"
@@ -70,6 +75,8 @@ SMA_TABLE_REFRESH = f"""
 WITH {averaged(f"FROM stored_bars WHERE {TRACKED} AND timestamp BETWEEN '2020-01-01' AND '2024-08-22'")}
 {AVERAGE_ROWS}"""
 
+SERIES_TABLE_AVERAGES = f"""WITH {averaged("FROM stored_bars WHERE timestamp >= '2020-01-01'")} {AVERAGE_ROWS}"""
+
 SMA_INCREMENTAL_REFRESH = f"""
 WITH {WINNING_PATCHES},
 patched AS ({upserted("patches", "stored_bars")}),

@@ -35,6 +35,12 @@ def yahoo_finance(symbol: str, start: date, end: date) -> pd.DataFrame:
     return yfinance.download(symbol, start=start, end=end, auto_adjust=False, multi_level_index=False, progress=False)
 
 
+def as_vendor_rows(symbol: str, bars: pd.DataFrame) -> pd.DataFrame:
+    """A client's answer under our column names."""
+    measures = bars.reindex(columns=list(VENDOR_COLUMNS)).rename(columns=VENDOR_COLUMNS).astype(float)
+    return measures.assign(symbol=symbol, bar_time=pd.to_datetime(bars.index, utc=True))
+
+
 def download(symbols: DataFrame, start: date, end: date, client: Client, connections: int) -> DataFrame:
     """Ask `client` once for each distinct symbol, from at most `connections` tasks at a time.
 
@@ -44,10 +50,7 @@ def download(symbols: DataFrame, start: date, end: date, client: Client, connect
 
     def request_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for symbol in batch["symbol"]:
-                bars = client(symbol, start, end)
-                measures = bars.reindex(columns=list(VENDOR_COLUMNS)).rename(columns=VENDOR_COLUMNS).astype(float)
-                yield measures.assign(symbol=symbol, bar_time=pd.to_datetime(bars.index, utc=True))
+            yield from (as_vendor_rows(symbol, client(symbol, start, end)) for symbol in batch["symbol"])
 
     wanted = symbols.select("symbol").where("symbol != ''").repartition(connections, "symbol").distinct()
     return wanted.mapInPandas(request_each, _DOWNLOADED)
