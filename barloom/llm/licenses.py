@@ -87,7 +87,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def read_license_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The `CATALOG` for a folder with one text file per licence, named by its id, as the SPDX licence list is published."""
+    """The `CATALOG` for a folder with one text file per licence, named by its id, like the SPDX licence list."""
     path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
     name = F.regexp_extract(path, r"([^/]+?)(\.txt)?$", 1)
     files = spark.read.text(folder, wholetext=True)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import bpe
+from barloom.llm.chat import fit_transcript_model, parse_transcripts, rendered
+from barloom.llm.conversation_repair import repair_conversations
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.embedding_dedup import embedding_classes
 from barloom.llm.frames import is_held_out, read_table
@@ -15,8 +17,10 @@ from barloom.llm.licenses import scan_licenses
 from barloom.llm.line_dedup import line_dedup_report
 from barloom.llm.minhash import near_duplicate_classes
 from barloom.llm.sharding import assign_shards, same_text, stored_size, text_bytes
+from barloom.llm.spelling import group_variants, word_counts
 from barloom.llm.suffix_dedup import passage_dedup_report
 from barloom.llm.toxicity import fit_toxicity_model, toxicity_score
+from barloom.llm.transcript_examples import annotated_transcripts
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +105,20 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "INT(NULL) AS grown_shard"
     )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents with the much commoner spelling, if any, that it is a variant of."""
+    return group_variants(word_counts(read_table(spark, data_dir, "documents")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations with their faults, the cheapest edits that mend them, and the turns that result."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def formatted_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `transcripts` with each text as turns and in ChatML, by a parser trained on `conversations`."""
+    model = fit_transcript_model(annotated_transcripts(read_table(spark, data_dir, "conversations")))
+    parsed = parse_transcripts(read_table(spark, data_dir, "transcripts"), model)
+    return parsed.withColumn("text", rendered(F.col("turns")))

@@ -56,7 +56,7 @@ def test_a_long_chain_of_forms_ends_at_its_root(spark):
 
 
 def test_odd_documents(spark):
-    texts = [None, "", "Necessary, " * 20, "NECESARY-necesary neccessary", "Überraschung überraschung " * 2, "short " * 9]
+    texts = [None, "", "Necessary, " * 20, "NECESARY-necesary neccessary", "Überraschung überraschung short " * 2]
     docs = documents(spark, [*enumerate(texts), (3, texts[3]), (None, "necessery7necessery necessity")])
     runs = Counter(run for row in docs.collect() for run in re.findall("[a-zÀ-ÿ]{7,}", lowered(row.text)))
     found = group_variants(word_counts(docs))
