@@ -162,10 +162,11 @@ class KeyedTable:
         """`years` get a partition even if they have no rows left."""
         written = Part(max((taken.commit for taken in self._list()), default=0) + 1, kind)
         folder, stored, partition = NewFolder(self.spark, self._location(written)), self._conform(rows), []
-        for year in years:
-            Folder(self.spark, self._location(written._replace(year=year))).create()
+        for covered in years:
+            Folder(self.spark, self._location(written._replace(year=covered))).create()
         if self.time:
-            stored, partition = stored.withColumn("_year", utc_year(self.time)), ["_year"]
+            year = F.coalesce(utc_year(self.time), F.raise_error(f"a row's {self.time} must not be null"))
+            stored, partition = stored.withColumn("_year", year), ["_year"]
         writer = stored.sortWithinPartitions(*partition, *self.key).write.partitionBy(*partition)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.options(**PAGE_OPTIONS).parquet(folder.location, mode="append")
