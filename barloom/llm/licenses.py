@@ -114,29 +114,37 @@ def _units(lowered: Column) -> Column:
 
 def _digested_runs(units: Column, shapes: list[tuple[str, int]]) -> Column:
     """The `digest` of each run that has a known opening and a known length, and whether it `is_whole`."""
-    reaches: dict[str, int] = {}
+    lengths: dict[str, list[int]] = {}
     for opening, length in shapes:
-        for start in (opening[:letters] for letters in range(1, len(opening) + 1)):
-            reaches[start] = max(length, reaches.get(start, 0))
-    reach_of, last = F.from_json(F.lit(json.dumps(reaches)), "map<string,int>"), F.size(units) - 1
+        lengths.setdefault(opening, []).append(length)
+    lengths_of, last = F.from_json(F.lit(json.dumps(lengths)), "map<string,array<int>>"), F.size(units) - 1
+    beginnings = sorted({opening[:letters] for opening in lengths for letters in range(1, len(opening) + 1)})
 
-    def start_of(unit: Column) -> Column:
-        return F.left(unit, F.lit(OPENING_LETTERS))
+    def run(first: Column, end: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(first, F.least(end, last)), lambda at: units[at]), "")
 
-    def runs_from(first: Column, reach: Column) -> Column:
+    def known_lengths(head: Column) -> Column:
+        """Of the texts that open like `head`. A very short text is its own opening."""
+        openings = (F.left(head, F.lit(letters)) for letters in sorted({OPENING_LETTERS, *map(len, lengths)}))
+        found = (F.when(opening.isin(list(lengths)), lengths_of[opening]) for opening in openings)
+        return F.flatten(F.array_compact(F.array(*found)))
+
+    def runs_from(first: Column, wanted: Column) -> Column:
         def extend(so_far: Column, at: Column) -> Column:
-            run = F.concat(so_far["run"], units[at])
-            digest = F.struct(F.sha2(run, 256).alias("digest"), ((first == 0) & (at == last)).alias("is_whole"))
-            fits = F.length(run).isin(sorted({length for _, length in shapes}))
-            found = F.when(fits, F.array_append(so_far["found"], digest)).otherwise(so_far["found"])
-            longer = F.struct(run.alias("run"), found.alias("found"), (F.length(run) < reach).alias("is_open"))
-            return F.when(so_far["is_open"], longer).otherwise(so_far)
-
-        nothing = F.array().cast("array<struct<digest:string,is_whole:boolean>>")
-        start = F.struct(F.lit("").alias("run"), nothing.alias("found"), F.lit(True).alias("is_open"))
-        return F.aggregate(F.sequence(first, F.least(first + reach - 1, last)), start, extend)["found"]
-
-    firsts = F.array_compact(F.transform(units, lambda unit, at: F.when(start_of(unit).isin(list(reaches)), at)))
-    return F.flatten(
-        F.transform(firsts, lambda first: let(reach_of[start_of(units[first])], lambda reach: runs_from(first, reach)))
-    )
+            length = so_far["length"] + F.length(units[at])
+            ends = F.when(F.array_contains(wanted, length), F.array_append(so_far["ends"], at))
+            return F.struct(length.alias("length"), ends.otherwise(so_far["ends"]).alias("ends"))
+
+        def digested(end: Column) -> Column:
+            is_whole = (first == 0) & (end == last)
+            return F.struct(F.sha2(run(first, end), 256).alias("digest"), is_whole.alias("is_whole"))
+
+        start = F.struct(F.lit(0).alias("length"), F.array().cast("array<int>").alias("ends"))
+        within_reach = F.sequence(first, F.least(first + F.coalesce(F.array_max(wanted), F.lit(0)), last))
+        return F.transform(F.aggregate(within_reach, start, extend)["ends"], digested)
+
+    def runs_at(first: Column) -> Column:
+        return let(let(run(first, first + OPENING_LETTERS - 1), known_lengths), lambda wanted: runs_from(first, wanted))
+
+    firsts = F.transform(units, lambda unit, at: F.when(F.left(unit, F.lit(OPENING_LETTERS)).isin(beginnings), at))
+    return F.flatten(F.transform(F.array_compact(firsts), runs_at))
