@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
 
 
 def _contract(links: DataFrame) -> DataFrame:
-    links = materialize(_shorten(links))
+    links = _shorten(links)
     while not _are_stars(links):
-        links = materialize(_shorten(_small_star(_large_star(links))))
+        links = _shorten(_small_star(_large_star(links)))
     return links.unionByName(links.selectExpr("root AS node", "root").distinct())
 
 
@@ -57,14 +57,18 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _shorten(links: DataFrame) -> DataFrame:
-    """Replace the edges within each task by a star per component that they form. Saves whole rounds."""
+    """Replace the edges within each task by a star per component that they form.
+
+    That saves whole rounds, and the more the fuller the tasks are, so each is given as many edges as it can hold.
+    """
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = tuples(batches)
         while chunk := list(islice(pairs, _LOCAL_EDGES)):
             yield from record_batches(_union_find(chunk), ["node", "root"])
 
-    return links.mapInArrow(stars, links.schema)
+    links = materialize(links)
+    return materialize(links.coalesce(links.count() // _LOCAL_EDGES + 1).mapInArrow(stars, links.schema))
 
 
 def _union_find(pairs: Iterable[tuple]) -> list[tuple]:

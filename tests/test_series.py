@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from barloom.operators import components
 from barloom.operators.asof import asof_join
 from barloom.operators.components import connected_components
 from barloom.operators.salting import salted_join
@@ -89,7 +90,8 @@ def test_asof_join_finds_the_latest_earlier_point(spark, tiny_slices, strictly_b
     assert found.where("NOT found.value <=> expected").isEmpty()
 
 
-def test_components_join_long_chains_and_big_stars_across_tasks(spark, settings):
+def test_components_join_long_chains_and_big_stars_across_tasks(spark, settings, monkeypatch):
+    monkeypatch.setattr(components, "_LOCAL_EDGES", 100)
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(1)
     chain, star, pair = (
