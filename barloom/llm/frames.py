@@ -93,10 +93,19 @@ def findings_table(rows: DataFrame, extra_bytes: Column | None = None) -> DataFr
 
 def broadcast_if_small(table: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
     """`findings_table` for rows that are written already."""
+    return F.broadcast(table) if _is_small(table, extra_bytes) else table
+
+
+def key_table(table: DataFrame, key: str) -> DataFrame:
+    """A column of a written table as the lookup side of a semi join. Only a large one is rid of its repeats."""
+    keys = table.select(key)
+    return F.broadcast(keys) if _is_small(keys) else findings_table(keys.distinct())
+
+
+def _is_small(table: DataFrame, extra_bytes: Column | None = None) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES) + (0 if extra_bytes is None else extra_bytes)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import binaries_of, bounds_of, least_linked, list_lengths, lists_of, mix, struct_of
-from barloom.llm.frames import block_function, broadcast_if_small, findings_table, with_findings
+from barloom.llm.frames import block_function, broadcast_if_small, findings_table, key_table, with_findings
 from barloom.llm.parities import folded, most_in_common, parities_of, word_counts
 from barloom.llm.sketches import band_keys, fast_sketches, shingle_sets
 from barloom.operators.components import connected_components
@@ -149,7 +149,7 @@ def _assign_classes(texts: DataFrame, settings: MinHash) -> DataFrame:
     )
 
     members = materialize(_bucket_members(distinct_sets))
-    candidates = texts.join(findings_table(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    candidates = texts.join(key_table(members, "doc_id"), "doc_id", "left_semi")
     full_sets = block_function(spark, settings.full_sets, "shingles array<long>, set_size long, parities binary")
     described = candidates.select("doc_id", full_sets("text").alias("set"))
     sets = materialize(described.select("doc_id", "set.*").where("set_size > 0"))
@@ -180,7 +180,7 @@ def _bucket_members(distinct_sets: DataFrame) -> DataFrame:
 def _pivot_links(members: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
     """The pivot's set is joined last, when the rows are heavy enough for Spark to see and split a hot pivot."""
     pairs = members.where("doc_id != pivot").select("doc_id", "pivot").distinct()
-    light = sets.select("doc_id", "parities", "set_size")
+    light = _parities_in(sets)
     sized = pairs.join(light, "doc_id").join(light.toDF("pivot", "pivot_parities", "pivot_size"), "pivot")
     may_link = block_function(sets.sparkSession, settings.may_link, "boolean")
     hopeful = sized.where(may_link("parities", "pivot_parities", "set_size", "pivot_size"))
@@ -192,10 +192,14 @@ def _pivot_links(members: DataFrame, sets: DataFrame, settings: MinHash) -> Data
     return both.where(settings.links(*sizes)).select("doc_id", "pivot")
 
 
+def _parities_in(sets: DataFrame) -> DataFrame:
+    return broadcast_if_small(sets.select("doc_id", "parities", "set_size"), F.octet_length("parities"))
+
+
 def _sets_of(wanted: DataFrame, sets: DataFrame) -> DataFrame:
-    """The full sets of the documents that `wanted` names, picked out before they are shuffled."""
-    ids = findings_table(wanted.select("doc_id").distinct())
-    return sets.select("doc_id", "shingles").join(ids, "doc_id", "left_semi")
+    """The full sets of the documents that a written table names, picked out before they are shuffled."""
+    picked = sets.select("doc_id", "shingles").join(key_table(wanted, "doc_id"), "doc_id", "left_semi")
+    return broadcast_if_small(picked, 8 * F.size("shingles"))
 
 
 def _straggler_links(members: DataFrame, sets: DataFrame, labels: DataFrame, settings: MinHash) -> DataFrame:
@@ -220,7 +224,7 @@ def _straggler_links(members: DataFrame, sets: DataFrame, labels: DataFrame, set
     dealt = contenders.join(broadcast_if_small(plans), "bucket").withColumn("block", F.expr(block))
     tile = "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile"
     met = dealt.selectExpr("*", partners).where("partner != block OR main_blocks = 0")
-    light = met.selectExpr("doc_id", "class", tile).join(sets.drop("shingles"), "doc_id").groupBy("tile")
+    light = met.selectExpr("doc_id", "class", tile).join(_parities_in(sets), "doc_id").groupBy("tile")
     listed = light.applyInArrow(lambda members: settings.shortlist(members), "doc_id long, class long, tile long")
     listed = materialize(listed)
 
@@ -255,7 +259,7 @@ def _without_loners(contenders: DataFrame, crowded: DataFrame, sets: DataFrame,
     """
     crowded = broadcast_if_small(crowded)
     inside = contenders.join(crowded, "bucket", "left_semi")
-    their_sets = sets.join(inside.select("doc_id").distinct(), "doc_id", "left_semi")
+    their_sets = sets.join(key_table(inside, "doc_id"), "doc_id", "left_semi")
     sized = their_sets.withColumn("n_shingles", F.size("shingles").cast("long"))
     shingles = sized.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(
