@@ -198,8 +198,7 @@ def _parities_in(sets: DataFrame) -> DataFrame:
 
 def _sets_of(wanted: DataFrame, sets: DataFrame) -> DataFrame:
     """The full sets of the documents that a written table names, picked out before they are shuffled."""
-    picked = sets.select("doc_id", "shingles").join(key_table(wanted, "doc_id"), "doc_id", "left_semi")
-    return broadcast_if_small(picked, 8 * F.size("shingles"))
+    return sets.select("doc_id", "shingles").join(key_table(wanted, "doc_id"), "doc_id", "left_semi")
 
 
 def _straggler_links(members: DataFrame, sets: DataFrame, labels: DataFrame, settings: MinHash) -> DataFrame:
