@@ -49,7 +49,7 @@ def test_pieces_give_the_same_result_as_whole_conversations(spark, tiny_slices,
 
 def test_a_worked_example(spark):
     long = "Why? " * 1_000_000
-    said = [("system", "Be brief."), ("assistant", "Hi"), ("assistant", "Hi"), ("user", long), ("assistant", " ")]
+    said = [("system", "Be brief"), ("assistant", "Hi."), ("assistant", "Hi."), ("user", long), ("assistant", " ")]
     rows = [(7, turn, role, text) for turn, (role, text) in zip((0, 2, 2, 3, 6), said)]
     [piece] = repair_conversations(table(spark, rows)).collect()
     assert (piece.gaps, piece.blank, piece.duplicate, piece.truncated, piece.illegal) == (3, 1, 1, 1, 2)
