@@ -38,7 +38,7 @@ from barloom.sources.series_table import SeriesTable
 from barloom.sources.serving import ServingStore
 from barloom.sources.topic import FolderTopic, KafkaTopic, Topic, stream_files
 from barloom.sources.vendor_client import Client, yahoo_finance
-from barloom.sources.vendor_source import live_vendor, register_vendor_source
+from barloom.sources.vendor_source import live_vendor, register_vendor_source, vendor_scans
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming.archive import archive_messages, pass_on_new_versions
 from barloom.streaming.ingest import ingest, ingest_with_averages, ingest_with_weekly_candles
@@ -147,8 +147,7 @@ def _publish(job: Context) -> None:
     if options.vendor:
         rows = job.vendor_bars
     elif options.symbols:
-        vendor = live_vendor(job.spark, options.symbols, options.client, options.connections)
-        rows = materialize(vendor.where(feed.covers()))
+        rows = materialize(live_vendor(job.spark, options.symbols, feed.covers(), options.client, options.connections))
     else:
         rows = materialize(downloaded(feed, job.symbol_table, job.client, options.connections))
     print(f"{publish(feed, rows, job.symbols, job.topic, options.reports)} messages delivered")
@@ -282,7 +281,10 @@ def _sql(job: Context) -> None:
     job.warehouse.averages.read().createOrReplaceTempView("sma")
     vendor = register_vendor_source(job.spark).read.load(format="vendor", client=job.options.client or "")
     vendor.createOrReplaceTempView("vendor")
-    job.deliver(job.spark.sql(job.options.statement))
+    result = job.spark.sql(job.options.statement)
+    if vendor_scans(result) > 1:
+        raise SystemExit("a statement can read `vendor` only once, since Spark would use one filter for all its scans")
+    job.deliver(result)
 
 
 def _export(job: Context) -> None:

@@ -34,7 +34,7 @@ def vendor_feed_scan(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     data = MarketData(spark, data_dir)
 
     def scan(feed: Feed) -> DataFrame:
-        due = vendor_archive(spark, data.vendor_files.location).where(feed.covers())
+        due = vendor_archive(spark, data.vendor_files.location, feed.covers())
         return normalize(due, "fetch_seq").select(F.lit(feed.name).alias("feed"), "*")
 
     return only_symbols(scan(Feed.history(run_date)).unionByName(scan(Feed.recent(run_date))), data.tracked_symbols)

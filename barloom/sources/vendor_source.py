@@ -10,7 +10,8 @@ The rows are those of `schemas.VENDOR_BARS`. Comparisons on `symbol` and `bar_ti
   used where the query has no such bound) and `connections` (into how many groups the symbols are dealt).
 * With a path, it is the vendor's bulk archive: Parquet files that PyArrow can open, with a partition per row group.
 
-Spark keeps the partitions of the last query with the loaded DataFrame, so load it anew for every query.
+Spark keeps the partitions of its last plan with the loaded DataFrame, so using one `load()` with different filters
+gives wrong rows. `live_vendor` and `vendor_archive` fix the filters once, and their results can be used freely.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.dataset as ds
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,15 +44,26 @@ def register_vendor_source(spark: SparkSession) -> SparkSession:
 
 
 def live_vendor(
-    spark: SparkSession, symbols: Collection[str], client: str | None = None, connections: int = 8
+    spark: SparkSession, symbols: Collection[str], where: Column | str, client: str | None = None, connections: int = 8
 ) -> DataFrame:
-    """All that the vendor has on these symbols. Every evaluation asks it again."""
-    reader = register_vendor_source(spark).read.format(VendorSource.name())
-    return reader.options(symbols=json.dumps(list(symbols)), client=client or "", connections=connections).load()
+    """The vendor's rows on these symbols that meet a condition. Every evaluation asks it again."""
+    return _scan(spark, where, symbols=json.dumps(list(symbols)), client=client or "", connections=connections)
 
 
-def vendor_archive(spark: SparkSession, location: str) -> DataFrame:
-    return register_vendor_source(spark).read.format(VendorSource.name()).load(location)
+def vendor_archive(spark: SparkSession, location: str, where: Column | str) -> DataFrame:
+    """The rows of an archive that meet a condition."""
+    return _scan(spark, where, path=location)
+
+
+def vendor_scans(query: DataFrame) -> int:
+    """How often a query reads from the vendor."""
+    return query._jdf.queryExecution().optimizedPlan().toString().count("RelationV2[fetch_seq")
+
+
+def _scan(spark: SparkSession, where: Column | str, **options: object) -> DataFrame:
+    rows = register_vendor_source(spark).read.load(format=VendorSource.name(), **options).where(where)
+    # Always true, but Spark moves no later filter past it.
+    return rows.where(F.monotonically_increasing_id() >= 0)
 
 
 class VendorSource(source.DataSource):

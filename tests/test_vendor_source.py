@@ -59,7 +59,7 @@ def test_symbol_and_date_filters_prune_the_partitions_of_the_archive(spark, arch
     of_symbol = F.col("symbol") == plain.agg(F.min("symbol")).first()[0]
     recent, counts = Feed.recent(date(2024, 8, 22)).covers(), []
     for condition in (F.lit(True), recent, recent & of_symbol, F.col("bar_time") < "1999-01-01"):
-        rows = vendor_archive(spark, archive).where(condition)
+        rows = vendor_archive(spark, archive, condition)
         assert_same(rows, plain.where(condition))
         counts.append(partitions(rows))
     assert len(plain.inputFiles()) == counts[0] > counts[1] > counts[2] >= counts[3]
@@ -77,13 +77,21 @@ def test_symbol_and_date_filters_prune_the_partitions_of_the_archive(spark, arch
 def test_pushed_and_other_filters_give_the_rows_of_a_plain_scan(spark, archive, condition):
     expected = spark.read.parquet(archive).where(condition)
     assert not expected.isEmpty()
-    assert_same(vendor_archive(spark, archive).where(condition), expected)
+    assert_same(vendor_archive(spark, archive, condition), expected)
+
+
+def test_a_scan_can_be_used_again_with_other_filters(spark, archive):
+    def counts(rows) -> tuple[int, ...]:
+        index = rows.where("symbol = 'ZMAIN.XQ'")
+        return index.count(), rows.count(), index.union(rows.where("bar_time >= '2024-01-01'")).count()
+
+    wanted = "bar_time >= '2023-01-01'"
+    assert counts(vendor_archive(spark, archive, wanted)) == counts(spark.read.parquet(archive).where(wanted))
 
 
 def test_a_live_vendor_gets_one_request_per_wanted_symbol_and_year(spark, requests):
-    vendor = live_vendor(spark, ["A", "B", "C", "NONE", ""], "made_up_vendor:client", connections=2)
     wanted = "symbol IN ('A', 'NONE', 'unlisted') AND bar_time >= '2023-12-30' AND bar_time < '2024-01-02'"
-    rows = vendor.where(wanted).collect()
+    rows = live_vendor(spark, ["A", "B", "C", "NONE", ""], wanted, "made_up_vendor:client", connections=2).collect()
     assert sorted((row.symbol, row.close, row.volume) for row in rows) == [("A", day, None) for day in (1, 2, 31)]
     assert len({row.fetch_seq for row in rows}) == 3
     spans = "2023-12-29 2024-01-01", "2024-01-01 2024-01-03"
@@ -91,7 +99,7 @@ def test_a_live_vendor_gets_one_request_per_wanted_symbol_and_year(spark, reques
 
 
 def test_a_live_vendor_is_not_asked_for_nothing_or_for_everything(spark, requests):
-    assert live_vendor(spark, ["A"], "made_up_vendor:client").where("symbol = 'B'").count() == 0
+    assert live_vendor(spark, ["A"], "symbol = 'B'", "made_up_vendor:client").count() == 0
     with pytest.raises(PySparkException, match="name the symbols"):
         register_vendor_source(spark).read.format("vendor").load().count()
     assert requests() == []
@@ -105,4 +113,6 @@ def test_commands_publish_and_query_straight_from_the_vendor(spark, tmp_path, re
     statement = "SELECT close FROM vendor WHERE symbol = 'B' AND bar_time = '2024-03-04 17:00:00'"
     cli.main(["sql", statement, "--warehouse", str(tmp_path), "--output", str(tmp_path / "answer"), *client])
     assert spark.read.parquet(str(tmp_path / "answer")).collect() == [(5.0,)]
+    with pytest.raises(SystemExit, match="only once"):
+        cli.main(["sql", f"{statement} UNION ALL {statement}", "--warehouse", str(tmp_path), *client])
     assert requests() == ["A 2024-08-20 2024-08-24", "B 2024-03-03 2024-03-06"]
