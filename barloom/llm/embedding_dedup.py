@@ -1,11 +1,8 @@
 """Classes of near-duplicate vectors, found on a robust-pruned flat graph and confirmed in double precision.
 
-Equal vectors are collapsed. The others are dealt to a few overlapping cluster shards each, every shard builds
-a graph, and a vector's adjacency lists are united. Then every vector searches its shards from their medoids.
-A shard that is too large is cut into parts, all of which its vectors search; only the members of one very
-large, tight group are known to be linked and skip each other. Tasks return counts and spanning links, never
-pairs. Last, recall is measured against brute force, and the work repeated more widely if it is low. Where
-links are too rare for a sample to meet them, it is measured on partners planted just above the threshold.
+Equal vectors are collapsed. The others are entered in a `GraphIndex`, where each searches its shards from their
+medoids. Then recall is measured against brute force. While it is low, the links are kept and further shards searched.
+Where links are too rare for a sample to meet them, it is measured on partners planted just above the threshold.
 If no attempt reaches the target, all vectors are compared exactly, tile by tile.
 """
 
@@ -13,17 +10,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import least_linked, list_lengths, lists_by_row, lists_of, struct_of
-from barloom.llm.frames import block_function, broadcast_if_small, configure_for_text, findings_table, share
+from barloom.llm.arrays import list_lengths, lists_of
+from barloom.llm.frames import broadcast_if_small, configure_for_text, findings_table, share
 from barloom.llm.vector_balls import NO_BALL, Balls
-from barloom.llm.vector_graph import ShardGraph, build_graph, cosines, scaled_rows, unit_rows
+from barloom.llm.vector_graph import unit_rows
+from barloom.llm.vector_index import GraphIndex
 from barloom.llm.vector_shards import Sharding
 from barloom.operators.components import connected_components
 from barloom.sources.scratch import materialize, materialize_outcome
@@ -32,7 +31,6 @@ log = logging.getLogger(__name__)
 
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) != double('inf'))"""
-_ROUNDING = 1e-9
 _AUDIT_BLOCK_ROWS = 1024
 _ENOUGH_LINKED_PROBES = 100
 _PARTNER_SCHEMA = "point long, embedding array<float>"
@@ -54,42 +52,6 @@ class GraphSearch:
     target_recall: float = 0.95
     attempts: int = 3
 
-    def search(self, key: tuple, tile: pa.Table, is_exact: bool) -> pa.Table:
-        """Links between the two parts of a shard that `key` names: each point's count, and a root to join."""
-        shard, asking, answering = (value.as_py() for value in key)
-        tile = tile.sort_by("point").combine_chunks()
-        ids, copies, part, ball = (tile[name].to_numpy() for name in ("point", "copies", "part", "ball"))
-        vectors = scaled_rows(tile["embedding"].combine_chunks())
-        norms = np.linalg.norm(vectors, axis=1)
-        points = vectors / norms[:, None]
-        queries, vertices = np.flatnonzero(part == asking), np.flatnonzero(part == answering)
-        first = second = np.zeros(0, np.int64)
-        if len(queries) and len(vertices):
-            own = np.arange(len(queries)) if asking == answering else None
-            if is_exact:
-                found = points[queries] @ points[vertices].T >= self.threshold - _ROUNDING
-            else:
-                graph = _graph_of(ids[vertices], points[vertices], tile["neighbours"].combine_chunks().take(vertices))
-                found = graph.within(points[queries], own, self.threshold, self.hops)
-            nth_query, nth_vertex = np.nonzero(found if own is None else np.triu(found | found.T, 1))
-            first, second = queries[nth_query], vertices[nth_vertex]
-            uncounted = (ball[first] != ball[second]) | (ball[first] == NO_BALL)
-            first, second = first[uncounted], second[uncounted]
-
-        # A pair that shares several shards belongs to the first of them, so that it counts once.
-        shards = tile["shards"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        earlier = np.where(shards < shard, shards, -1 - np.arange(len(ids))[:, None]).T
-        for ours in earlier:
-            for theirs in earlier:
-                ours_alone = ours[first] != theirs[second]
-                first, second = first[ours_alone], second[ours_alone]
-        confirmed = cosines(vectors, first, vectors, second) / (norms[first] * norms[second]) >= self.threshold
-        first, second = first[confirmed], second[confirmed]
-        links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
-        real = (copies[first] > 0) & (copies[second] > 0)
-        roots = ids[least_linked(first[real], second[real], len(ids))]
-        return pa.table({"point": ids, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
-
 
 def embedding_classes(embeddings: DataFrame, settings: GraphSearch = GraphSearch()) -> DataFrame:
     """Per row: `vec_id`, `n_links`, `component_id`, whether it is `kept`, and the `audited_recall` of the whole run.
@@ -105,7 +67,9 @@ def embedding_classes(embeddings: DataFrame, settings: GraphSearch = GraphSearch
 
 
 def _assign_classes(rows: DataFrame, settings: GraphSearch) -> DataFrame:
-    vectors = materialize(rows.where(_USABLE).groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
+    vectors = materialize(rows.where(_USABLE))
+    if not vectors.groupBy("vec_id").count().where("count > 1").isEmpty():
+        vectors = materialize(vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
     points = materialize(vectors.groupBy("embedding").agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
     found, recall = _audited_links(points, settings)
 
@@ -137,15 +101,14 @@ def _audited_links(points: DataFrame, settings: GraphSearch) -> tuple[DataFrame,
     balls = Balls.around_crowds(probes["embedding"].combine_chunks(), settings.threshold, crowd)
     searched, audits = _audits(points, count, sample, balls, settings)
     shards = count * settings.overlap // settings.shard_rows + 1
-    for _ in range(settings.attempts):
-        sharding = Sharding.fit(sample["embedding"].combine_chunks(), shards, settings.overlap, settings.threshold)
-        found = _links(searched, sharding, balls, settings)
+    sharding = Sharding.fit(sample["embedding"].combine_chunks(), shards, settings.overlap, settings.threshold)
+    index = GraphIndex(searched, balls, settings.threshold, 2 * settings.shard_rows)
+    for found in islice(index.widening_links(sharding, settings.hops), settings.attempts):
         recall = min(_recall(found, exact) for exact in audits)
         if recall >= settings.target_recall:
             return found, recall
-        settings = replace(settings, overlap=3 * settings.overlap, hops=2 * settings.hops)
-    log.warning("%d graph searches missed the target recall, so all vectors are compared", settings.attempts)
-    return _links(points, Sharding.single(), balls, settings, is_exact=True), 1.0
+    log.warning("the graph searches missed the target recall, so all vectors are compared")
+    return index.exact_links(), 1.0
 
 
 def _audits(
@@ -190,67 +153,6 @@ def _partners(probes: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"point": rng.integers(1 << 62, size=len(probes)), "embedding": pa.concat_arrays(turned)})
 
 
-def _links(
-    points: DataFrame, sharding: Sharding, balls: Balls, settings: GraphSearch, is_exact: bool = False
-) -> DataFrame:
-    """`point`, a number of `links` and a linked `root`, once for each tile or ball in which the point has any."""
-    shared = share(points.sparkSession, {"shards": sharding, "ball": balls})
-
-    def place(vectors: pa.ListArray) -> pa.StructArray:
-        return struct_of(**{name: model.assign(vectors) for name, model in shared.value.items()})
-
-    places = block_function(points.sparkSession, place, "shards array<long>, ball long")("embedding")
-    placed = materialize(points.withColumn("place", places).select(*points.columns, "place.*"))
-    dealt = _in_parts(placed.withColumn("shard", F.explode("shards")), 2 * settings.shard_rows)
-
-    met = dealt.where("loose_parts > 0")
-    if not is_exact:
-        parts = dealt.select("shard", "part", "point", "embedding").groupBy("shard", "part")
-        lists = parts.applyInArrow(_adjacency_lists, "point long, neighbours array<long>")
-        united = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
-        met = met.join(lists.groupBy("point").agg(united), "point")
-    partner = F.expr("explode(sequence(0, loose_parts + IF(part < loose_parts, ball_parts, 0) - 1))")
-    met = met.withColumn("partner", partner)
-    tiles = met.selectExpr("*", "least(part, partner) AS asking", "greatest(part, partner) AS answering")
-    searched = tiles.groupBy("shard", "asking", "answering").applyInArrow(
-        lambda key, tile: settings.search(key, tile, is_exact), "point long, links long, root long"
-    )
-
-    members = placed.where(F.col("ball") != NO_BALL)
-    totals = members.groupBy("ball").agg(F.sum("copies").alias("total"), F.min("point").alias("root"))
-    within_balls = members.join(F.broadcast(totals), "ball").selectExpr("point", "total - copies AS links", "root")
-    return materialize(searched.union(within_balls))
-
-
-def _in_parts(placed: DataFrame, part_rows: int) -> DataFrame:
-    """Add each row's `part` of its shard. Those of the shard's largest ball come last, and never meet each other."""
-    sizes = placed.groupBy("shard", "ball").agg(F.count("*").alias("rows"))
-    largest = F.max(F.when(F.col("ball") != NO_BALL, F.struct("rows", "ball"))).alias("main")
-    plans = sizes.groupBy("shard").agg(largest, F.sum("rows").alias("rows")).selectExpr(
-        "shard",
-        "main.ball AS main_ball",
-        f"ceil(coalesce(main.rows, 0) / {part_rows}) AS ball_parts",
-        f"ceil((rows - coalesce(main.rows, 0)) / {part_rows}) AS loose_parts",
-    )
-    part = "IF(ball = main_ball, loose_parts + pmod(xxhash64(point), ball_parts), pmod(xxhash64(point), loose_parts))"
-    return placed.join(findings_table(plans), "shard").withColumn("part", F.expr(part))
-
-
-def _adjacency_lists(part: pa.Table) -> pa.Table:
-    part = part.sort_by("point")
-    ids = part["point"].to_numpy()
-    sources, targets = build_graph(unit_rows(part["embedding"].combine_chunks()).astype(np.float32))
-    return pa.table({"point": ids, "neighbours": lists_by_row(ids[targets], sources, len(ids))})
-
-
-def _graph_of(ids: np.ndarray, points: np.ndarray, neighbours: pa.ListArray) -> ShardGraph:
-    """The edges that any shard has built between the given points, whose ids are sorted."""
-    sources, named = np.repeat(np.arange(len(ids)), list_lengths(neighbours)), neighbours.flatten().to_numpy()
-    targets = np.minimum(np.searchsorted(ids, named), len(ids) - 1)
-    present = ids[targets] == named
-    return ShardGraph(points, sources[present], targets[present])
-
-
 def _exact_links(points: DataFrame, probes: pa.Table, threshold: float) -> DataFrame:
     """The `exact` number of links of those probes that have any, by comparing them with all points in blocks."""
     shared = share(points.sparkSession, _by_length(probes.to_batches()[0]))

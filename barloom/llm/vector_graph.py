@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from barloom.llm.arrays import bounds_of, ranges
+from barloom.llm.arrays import bounds_of, list_lengths, lists_of, ranges
 
 _ALPHA = 1.2
 _NEAR_CANDIDATES, _NEAR_EDGES = 24, 12
@@ -28,6 +28,24 @@ def unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def byte_codes(vectors: pa.ListArray) -> pa.ListArray:
+    """Each vector scaled so that its largest number is 127 in size, and rounded."""
+    lengths, values = list_lengths(vectors), vectors.flatten().to_numpy().astype(np.float64)
+    bounds = bounds_of(lengths)
+    values /= np.repeat(np.maximum.reduceat(np.abs(values), bounds[:-1]), lengths)
+    return lists_of(np.rint(127 * values).astype(np.int8), bounds)
+
+
+def least_code_cosine(codes: pa.ListArray, threshold: float) -> float:
+    """No two of these codes, all of one length, have a lower cosine if that of their vectors reaches the threshold.
+
+    Rounding moves each number by at most a half, which bounds the angle between a vector and its code.
+    """
+    rows = codes.flatten().to_numpy().astype(np.float64).reshape(len(codes), -1)
+    turned = np.arcsin(min(np.sqrt(rows.shape[1]) / 2 / np.linalg.norm(rows, axis=1).min(), 1))
+    return np.cos(min(np.arccos(threshold) + 2 * turned, np.pi)) - 1e-9
+
+
 def cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """The dot products of some pairs of rows."""
     result, step = np.empty(len(left_rows), left.dtype), _PAIR_CELLS // left.shape[1] + 1

@@ -33,6 +33,10 @@ class Sharding:
         """All vectors of one length in one shard."""
         return cls((np.zeros((1, 1)), np.zeros((1, 1))), 1)
 
+    def widened(self, factor: int) -> Sharding:
+        """The same shards, of which each vector gets `factor` times as many, or all."""
+        return Sharding(self.halves, min(factor * self.overlap, len(self.halves[0]) * len(self.halves[1])))
+
     def assign(self, vectors: pa.ListArray) -> pa.ListArray:
         """The `overlap` nearest shards of each vector. Vectors of different lengths never share one."""
         rows = _PAIRS // max(map(len, self.halves)) + 1

@@ -1,4 +1,5 @@
 import math
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,10 @@ from pyspark.sql import functions as F
 
 from barloom.llm.embedding_dedup import GraphSearch, embedding_classes
 from barloom.llm.vector_balls import NO_BALL, Balls
+from barloom.llm.vector_graph import build_graph, byte_codes, least_code_cosine, unit_rows
+from barloom.llm.vector_index import GraphIndex
+from barloom.llm.vector_shards import Sharding
+from barloom.llm.vector_tiles import edges_by_home
 from tests.llm.corpus import by_id, components
 
 
@@ -82,6 +87,45 @@ def test_a_search_that_misses_its_target_is_followed_by_an_exact_one(spark, capl
     assert {key: row["component_id"] for key, row in result.items()} == components(result, zip(*np.nonzero(links)))
 
 
+@pytest.mark.parametrize("spread", [0.31, 0.25])
+def test_each_wider_search_keeps_the_links_found_and_counts_none_twice(spark, spread):
+    vectors = np.unique(clumps(np.random.default_rng(5), spread), axis=0)
+    sample, exact = pa.array(np.random.default_rng(5).permutation(vectors).tolist()), exact_links(vectors).sum(axis=1)
+    points = embeddings(spark, enumerate(vectors.tolist())).selectExpr("vec_id AS point", "embedding", "1L AS copies")
+    index, recalls = GraphIndex(points, Balls.around_crowds(sample, 0.9, crowd=64), 0.9, part_rows=128), []
+    for links in islice(index.widening_links(Sharding.fit(sample, 36, 2, 0.9), hops=8), 3):
+        rows = links.toArrow()
+        found = np.bincount(rows["point"], rows["links"], len(vectors))
+        assert (found <= exact).all()
+        recalls.append((found[exact > 0] / exact[exact > 0]).mean())
+    assert recalls[0] < recalls[1] <= recalls[2] and recalls[2] > 0.99
+
+
+def test_an_edge_goes_to_every_part_that_holds_both_its_ends():
+    rng = np.random.default_rng(6)
+    codes = byte_codes(pa.array(rng.normal(size=(60, 8)).tolist()))
+    homes = [[(0, 0), (int(rng.integers(1, 4)), int(rng.integers(2)))] for _ in codes]
+    listed = pa.array(homes, pa.list_(pa.struct({"shard": pa.int64(), "part": pa.int64()})))
+    rows = edges_by_home(pa.table({"point": np.arange(60), "code": codes, "homes": listed})).to_pylist()
+    sent = [
+        ((row["shard"], row["part"]), row["points"][source], row["points"][target])
+        for row in rows
+        for source, target in zip(row["sources"], row["targets"])
+    ]
+    built = zip(*build_graph(unit_rows(codes).astype(np.float32)))
+    assert sent == sorted({(home, *sorted((a, b))) for a, b in built for home in homes[a] if home in homes[b]})
+
+
+@pytest.mark.parametrize("length", [2, 64, 4096])
+def test_rounding_to_codes_never_hides_a_link(length):
+    rng = np.random.default_rng(length)
+    for _ in range(200):
+        first = rng.standard_cauchy(length)
+        pair = pa.array([first.tolist(), (first * rng.normal(1, 0.5, length)).tolist()])
+        (one, other), (one_code, other_code) = unit_rows(pair), unit_rows(byte_codes(pair))
+        assert one_code @ other_code >= least_code_cosine(byte_codes(pair), np.clip(one @ other, -1, 1))
+
+
 def test_a_cosine_of_exactly_the_threshold_links(spark):
     rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [9.0, -3.0, -3.0, -1.000001])]
     result = by_id(embedding_classes(embeddings(spark, rows)), "vec_id")
