@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.latest import latest_per_key
-from barloom.sources.keyed_table import DELETIONS, KeyedTable
+from barloom.sources.keyed_table import BASE, DELETIONS, MERGED, KeyedTable, Part
 from barloom.sources.landed import drain
 
 
@@ -24,7 +24,8 @@ class UnfinishedWrite(RuntimeError):
 class Changes(NamedTuple):
     """The `rows` that were inserted or replaced, and the keys that are `gone`; either is None if there are none.
 
-    The first batch `is_snapshot`: it has the whole table. After a compaction the rewritten rows come once more.
+    The first batch `is_snapshot`: it has the whole table. Rows that a compaction has rewritten come once more only
+    if the folder of a write that it took in has expired.
     """
 
     rows: DataFrame | None
@@ -71,15 +72,32 @@ def feed_from(source: KeyedTable, target: KeyedTable, handle: Callable[[Changes]
 
 
 def _net_changes(table: KeyedTable, written: DataFrame) -> Changes | None:
-    """The last word on each key, leaving out the files of writes that died."""
-    finished = {part.commit: part.kind for part in table.commits()}
-    commits = [commit for (commit,) in written.select("commit").distinct().collect() if commit in finished]
-    if not commits:
+    """The last word on each key."""
+    parts = _news(table, {commit for (commit,) in written.select("commit").distinct().collect()})
+    if not parts:
         return None
-    kinds, last = {finished[commit] for commit in commits}, written.where(F.col("commit").isin(commits))
-    if len(commits) > 1:
+    kinds, last = {part.kind for part in parts}, table.scan(parts)
+    if len(parts) > 1:
         last = latest_per_key(last, table.key, ["commit"])
     return Changes(
         last.where("_deleted IS NULL").select(*table.schema.names) if kinds != {DELETIONS} else None,
         last.where("_deleted").select(*table.key) if DELETIONS in kinds else None,
     )
+
+
+def _news(table: KeyedTable, arrived: set[int]) -> list[Part]:
+    """The finished writes that a follower must read, now that files of the `arrived` commits have reached it.
+
+    A compaction only repeats the writes since the one before. While all of those are in place, the follower reads
+    them instead, so its work grows with the changes and not with the table. Otherwise it reads all from this batch on.
+    """
+    finished = table.commits()
+    new = [part for part in finished if part.commit in arrived]
+    changes = [part for part in new if part.kind not in (BASE, MERGED)]
+    if changes == new:
+        return changes
+    passed = [part for part in finished if part < new[0] and part.kind in (BASE, MERGED)][-1:]
+    in_place = {part.commit for part in finished}
+    if passed and in_place.issuperset(range(passed[0].commit, new[-1].commit)) and not table.scan(passed).isEmpty():
+        return changes
+    return finished[finished.index(new[0]) :]

@@ -113,14 +113,21 @@ class KeyedTable:
 
     def versions(self, near: Footprint = EVERYWHERE) -> DataFrame:
         """The current rows and those replaced or deleted since the last compaction, as a plain scan."""
-        return self._pruned(self._scan(self._live()), near=near).where("_deleted IS NULL").select(*self.schema.names)
+        return self._pruned(self.scan(self._live()), near=near).where("_deleted IS NULL").select(*self.schema.names)
+
+    def scan(self, parts: Collection[Part]) -> DataFrame:
+        """What these parts hold, with each row's `commit` and whether it marks its key as `_deleted`."""
+        if not parts and not self.folder.exists():
+            raise FileNotFoundError(f"no table at {self.folder.location}")
+        reader = self.spark.read.schema(self.stored_ddl).option("basePath", self.folder.location)
+        return reader.parquet(*map(self._location, parts))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or wholly replace rows, which must have distinct keys, and return them as written.
 
         A column that `rows` lacks is stored as null.
         """
-        return self._scan([self._change(rows.drop("_deleted"), CHANGES)]).select(*self.schema.names)
+        return self.scan([self._change(rows.drop("_deleted"), CHANGES)]).select(*self.schema.names)
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the rows, if any, with these distinct keys. They leave the files at the next compaction."""
@@ -155,7 +162,7 @@ class KeyedTable:
             if self._size(changes) > MAX_CHANGE_SHARE * self._size([part for part in live if part.kind == BASE]):
                 self.compact()
             else:
-                self._write(latest_per_key(self._scan(changes), self.key, ["commit"]), MERGED)
+                self._write(latest_per_key(self.scan(changes), self.key, ["commit"]), MERGED)
         return written
 
     def _write(self, rows: DataFrame, kind: str, years: Collection[int | None] = ()) -> Part:
@@ -180,11 +187,11 @@ class KeyedTable:
             catalog.set_partitions(self.spark, name, live)
 
     def _current(self, parts: list[Part], narrow: KeyFilter = lambda rows: rows) -> DataFrame:
-        base = narrow(self._scan([part for part in parts if part.kind == BASE]))
+        base = narrow(self.scan([part for part in parts if part.kind == BASE]))
         if not (changes := {part.whole for part in parts if part.kind != BASE}):
             return base.select(*self.schema.names)
         statement = self._current_rows(self.schema.names, "{base}", "{changes}", may_repeat=len(changes) > 1)
-        return self.spark.sql(statement, base=base, changes=narrow(self._scan(changes)))
+        return self.spark.sql(statement, base=base, changes=narrow(self.scan(changes)))
 
     def _current_rows(self, columns: Sequence[str], base: str, changes: str, may_repeat: bool = True) -> str:
         listed, key = ", ".join(columns), ", ".join(self.key)
@@ -226,12 +233,6 @@ class KeyedTable:
     def _size(self, parts: Collection[Part]) -> int:
         return sum(Folder(self.spark, self._location(part)).size() for part in parts)
 
-    def _scan(self, parts: Collection[Part]) -> DataFrame:
-        if not parts and not self.folder.exists():
-            raise FileNotFoundError(f"no table at {self.folder.location}")
-        reader = self.spark.read.schema(self.stored_ddl).option("basePath", self.folder.location)
-        return reader.parquet(*map(self._location, parts))
-
     def _pruned(
         self, rows: DataFrame, start: Moment | None = None, end: Moment | None = None, near: Footprint = EVERYWHERE
     ) -> DataFrame:
