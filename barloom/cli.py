@@ -78,9 +78,10 @@ class Context:
         given = dict(self.options.mirror_option)
         if self.options.mirror and len(tables) > 1 and not any(_TABLE in value for value in given.values()):
             raise SystemExit(f"this command writes {' and '.join(tables)}, so a --mirror-option must contain {_TABLE}")
+        deleter = pkgutil.resolve_name(self.options.mirror_delete) if self.options.mirror_delete else None
         for table in tables if self.options.mirror else ():
             options = {name: value.replace(_TABLE, table) for name, value in given.items()}
-            self.mirrors[table] = ExternalTable(self.options.mirror, options)
+            self.mirrors[table] = ExternalTable(self.options.mirror, options, deleter)
         return self.warehouse
 
     def update_mirrors(self, *_: object) -> None:
@@ -366,6 +367,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     mirror = group("mirror")
     mirror.add_argument("--mirror", metavar="FORMAT", help="also write the rows to a store through this connector")
     _add_pairs(mirror, "--mirror-option", f"an option of that connector; {_TABLE} stands for bars or sma")
+    mirror.add_argument("--mirror-delete", metavar="MODULE:FUNCTION", help="how to delete there (default: write nulls)")
 
     output = group("output")
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")

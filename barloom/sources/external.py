@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from barloom.sources.changes import Changes
 from barloom.sources.files import short_name
 
+# Takes the connector's options and a bounded list of keys, each a dict of its columns, with times in UTC.
+Deleter = Callable[[Mapping[str, str], list[dict]], object]
+
 
 class ExternalTable(NamedTuple):
     """A table reached through a Spark connector, which gets `options` unchanged.
 
     The store must overwrite by primary key when rows are appended, as Cassandra does with the format
     `org.apache.spark.sql.cassandra`. A batch that is written twice then does no harm.
+
+    Connectors have no common way to delete. The executors call `deleter` for that, at times twice with the same key.
+    Without one, a deleted row is overwritten with nulls, which no chart draws.
     """
 
     format: str
     options: Mapping[str, str]
+    deleter: Deleter | None = None
 
     @property
     def identity(self) -> str:
@@ -30,7 +38,20 @@ class ExternalTable(NamedTuple):
         rows.write.format(self.format).options(**self.options).mode("append").save()
 
     def apply(self, changes: Changes, schema: StructType) -> None:
-        """Connectors have no common way to delete, so a deleted row is overwritten with nulls, which no chart draws."""
-        for rows in (changes.rows, changes.gone):
-            if rows is not None:
-                self.upsert(rows.to(schema))
+        if changes.rows is not None:
+            self.upsert(changes.rows.to(schema))
+        if changes.gone is None:
+            return
+        if self.deleter:
+            _delete(changes.gone, self.deleter, dict(self.options))
+        else:
+            self.upsert(changes.gone.to(schema))
+
+
+def _delete(keys: DataFrame, deleter: Deleter, options: dict[str, str]) -> None:
+    def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            deleter(options, batch.to_pylist())
+            yield batch[:0]
+
+    keys.mapInArrow(each_batch, keys.schema).write.format("noop").mode("append").save()

@@ -92,6 +92,23 @@ def test_a_mirror_catches_up_with_other_writers_and_with_a_purge(spark, tmp_path
     assert sent == {(1, 1.0), (2, -2.0), (1, 3.0), (2, None)}
 
 
+def test_a_mirror_with_a_deleter_loses_the_deleted_rows_even_after_a_failure(spark, tmp_path, warehouse):
+    def note(options, keys):
+        for key in keys:
+            (tmp_path / options["log"] / f"{key['symbol']} {key['timestamp'].isoformat()}").touch()
+
+    store = ExternalTable("orc", {"path": f"{tmp_path}/served", "log": "deleted"}, note)
+    warehouse.bars.seed(closes(spark, A=[1.0, 2.0]))
+    warehouse.mirror("bars", store)
+    warehouse.bars.delete(closes(spark, A=[None]))
+    with pytest.raises(StreamingQueryException, match="FileNotFoundError"):
+        warehouse.mirror("bars", store)
+    (tmp_path / "deleted").mkdir()
+    warehouse.mirror("bars", store)
+    assert [noted.name for noted in (tmp_path / "deleted").iterdir()] == ["A 2024-01-01T00:00:00+00:00"]
+    assert sorted(row.close for row in spark.read.orc(store.options["path"]).collect()) == [1.0, 2.0]
+
+
 def test_a_running_alert_stream_sees_a_patch(spark, tmp_path, warehouse, monkeypatch):
     warehouse.bars.seed(closes(spark, A=[100.0, 200.0]))
     topic = FolderTopic(spark, str(tmp_path / "topic"), files_per_batch=1)
