@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from barloom.llm.arrays import code_points, decoded_texts, points_in_use
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-_KINDS = r"(\p{L})|(\p{N})|(\p{White_Space})|(.)"
-_WHITE_SPACE = 3
+# The characters that have Unicode's White_Space property.
+_WHITE_SPACE_CLASS = r"[\t-\r\x{85}\p{Z}]"
+_OTHER, _LETTER, _NUMBER, _WHITE_SPACE = range(4)
 
 
 def piece_bounds(texts: pa.Array) -> np.ndarray:
@@ -20,7 +21,7 @@ def piece_bounds(texts: pa.Array) -> np.ndarray:
     points, text_bounds = code_points(decoded_texts(texts))
     used = points_in_use(points)
     kind_of = np.zeros(used[-1] + 1, np.uint8)
-    kind_of[used] = [match.lastindex for match in regex.finditer(_KINDS, "".join(map(chr, used)))]
+    kind_of[used] = _kinds(used)
     kinds = kind_of.take(points)
     white = kinds == _WHITE_SPACE
 
@@ -43,6 +44,17 @@ def piece_bounds(texts: pa.Array) -> np.ndarray:
     return _in_bytes(np.flatnonzero(begins), points)
 
 
+def _kinds(points: list[int]) -> np.ndarray:
+    """By Arrow's Unicode tables, which are of the same version as tiktoken's. A stray byte counts as punctuation."""
+    characters = pa.array([chr(point).encode(errors="replace") for point in points], pa.string())
+    members = {
+        _LETTER: pc.utf8_is_alpha(characters),
+        _NUMBER: pc.utf8_is_numeric(characters),
+        _WHITE_SPACE: pc.match_substring_regex(characters, _WHITE_SPACE_CLASS),
+    }
+    return np.select([marks.to_numpy(zero_copy_only=False) for marks in members.values()], list(members), _OTHER)
+
+
 def _in_bytes(positions: np.ndarray, points: np.ndarray) -> np.ndarray:
     wide = np.flatnonzero(points >= 0x80)
     stands_for_one_byte = (points[wide] >= 0xDC80) & (points[wide] <= 0xDCFF)

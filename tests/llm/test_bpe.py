@@ -70,6 +70,14 @@ def test_the_split_pattern_is_that_of_the_tokenizer():
     assert f'r"""{SPLIT_PATTERN}"""' in Path(os.environ["TOKENIZER_DIR"], "README.md").read_text()
 
 
+@pytest.mark.parametrize("plane", range(17))
+def test_every_code_point_is_split_like_the_library(plane):
+    # What follows a character tells its kind: a contraction stays whole after a letter or a number, but not a symbol.
+    characters = [chr(point) for point in range(plane << 16, plane + 1 << 16) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"a{one}'s 1{one}  {one}\n" for one in characters[first::64]) for first in range(64)]
+    assert encoder(8).encode(pa.array(texts)).to_pylist() == library().encode_ordinary_batch(texts)
+
+
 def test_odd_rows_round_trip(spark):
     texts = [None, "", "same", "same", "naïve 中文 text's end\n" * 120_000]
     docs = documents(spark, texts).select("text").union(spark.sql("SELECT string(X'61FF20E4B8')"))
