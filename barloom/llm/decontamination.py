@@ -7,7 +7,6 @@ Words are runs of digits, letters and non-ASCII characters, with A to Z lower-ca
 from __future__ import annotations
 
 import string
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import expand, list_lengths, lists_by_row, run_starts, struct_of
-from barloom.llm.frames import block_function, share, unused_name, with_text
+from barloom.llm.arrays import expand, list_lengths, lists_by_row, lists_of, ranges, run_starts, struct_of
+from barloom.llm.frames import block_function, broadcast_if_small, map_text_blocks, share, unused_name, with_text
+from barloom.llm.key_filter import KeyFilter
 from barloom.llm.words import ALPHANUMERIC, SPANS, Words, covered_words, without_words
-from barloom.sources.scratch import materialize
+from barloom.sources.scratch import materialize, materialize_outcome
 
 WINDOW_WORDS = 10
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# The memory that one broadcast set may take. A larger benchmark is split, and the corpus scanned once per part.
+# The memory that one broadcast set may take. Of a larger benchmark only a filter of the hashes is broadcast.
 MAX_SET_BYTES = 64 << 20
 
+# Every word of the corpus asks that filter, so it is kept sparse.
+_FILTER_KEYS_PER_WORD = 0.25
+
 _SCAN = f"n_words long, spans {SPANS}, item_ids array<string>"
+_SUSPECTS = "digest binary, window binary, span struct<start:int,end:int>"
 
 
 def find_contamination(
@@ -37,7 +41,8 @@ def find_contamination(
     A word is hit if it lies in any occurrence of a window; spans number the words from 0 and exclude their end.
     Null and empty texts, in either table, have no words. Rows are scanned one by one, so null or repeated
     ids change nothing. An item without an id hits words but isn't listed; a repeated one is listed once.
-    Other columns are ignored, and an empty benchmark hits nothing.
+    Other columns are ignored, and an empty benchmark hits nothing. Texts of any length are scanned whole, and
+    once, however large the benchmark; `max_set_bytes` doesn't change the result.
     """
     scanned, name = _scan(docs.select("doc_id", "text"), benchmark, window_words, max_set_bytes)
     found = F.col(name)
@@ -69,41 +74,81 @@ def cut_contaminated(
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct `window`, as words joined by spaces, with each `item_id` that holds it."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    items = benchmark.select(
-        F.col("item_id").cast("string"), F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0).alias("words")
-    ).where("size(words) > 0")
+    items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words")).where("size(words) > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window_words), " "))
     return items.select(F.explode(windows).alias("window"), "item_id").distinct()
 
 
+def _words() -> Column:
+    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+
+
 def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, max_set_bytes: int) -> tuple[DataFrame, str]:
     """The documents with a column of their hits, and its name."""
     spark, name = docs.sparkSession, unused_name(docs, "contamination")
     windows = materialize(benchmark_windows(benchmark, window_words))
     entry_bytes = F.octet_length("window") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + 16 * window_words + 96
-    parts = (windows.agg(F.sum(entry_bytes)).first()[0] or 0) // max_set_bytes + 1
-
-    def hits(part: int) -> Column:
-        mine = windows.where(F.pmod(F.xxhash64("window", "item_id"), parts) == part)
-        shared = share(spark, _WindowSet(mine.groupBy("window").agg(F.collect_list("item_id").alias("ids")).toArrow()))
-        return block_function(spark, lambda texts: shared.value.scan(texts), _SCAN)("text")
-
-    scanned = docs.withColumn(name, hits(0))
-    if parts == 1:
-        return scanned, name
-
-    digest = F.sha2("text", 256)
-    further = (docs.select(digest.alias("digest"), hits(part).alias("hits")) for part in range(1, parts))
-    found = reduce(DataFrame.union, (materialize(part.where("size(hits.spans) > 0").distinct()) for part in further))
-    lists = [F.flatten(F.collect_list(f"hits.{field}")).alias(field) for field in ("spans", "item_ids")]
-    other = unused_name(scanned, "other_parts")
-    gathered = materialize(found.groupBy("digest").agg(*lists).select(F.struct("*").alias(other)))
-    both = F.col(name)
-    for field in ("spans", "item_ids"):
-        both = both.withField(field, F.concat(F.col(name)[field], F.coalesce(F.col(other)[field], F.array())))
-    return scanned.join(gathered, digest == F.col(other)["digest"], "left").withColumn(name, both).drop(other), name
+    holders = windows.groupBy("window").agg(F.collect_list("item_id").alias("ids"))
+    if (windows.agg(F.sum(entry_bytes)).first()[0] or 0) <= max_set_bytes:
+        shared = share(spark, _WindowSet(holders.toArrow()))
+        return docs.withColumn(name, block_function(spark, lambda texts: shared.value.scan(texts), _SCAN)("text")), name
+
+    digest = F.unhex(F.sha2("text", 256))
+    texts = docs.select(digest.alias("digest"), "text")
+    hits = materialize_outcome(spark, lambda: _hits_by_join(texts, materialize(holders)))
+    list_bytes = F.expr("aggregate(item_ids, 32L * size(spans) + 64, (bytes, id) -> bytes + octet_length(id) + 16)")
+    packed, found = broadcast_if_small(hits, list_bytes).select(F.struct("*").alias(name)), F.col(name)
+    scan = F.struct(
+        F.size(_words()).cast("long").alias("n_words"),
+        *(F.coalesce(found[field], F.array()).alias(field) for field in ("spans", "item_ids")),
+    )
+    return docs.join(packed, digest == found["digest"], "left").withColumn(name, scan), name
+
+
+def _hits_by_join(texts: DataFrame, holders: DataFrame) -> DataFrame:
+    """The `spans` and `item_ids` of each text's `digest` that has any, for a benchmark that no task could hold.
+
+    Only the windows that pass a filter of the benchmark's hashes are shuffled, once per distinct text, to be joined
+    to the benchmark's by their words. Both sides are plain scans, so Spark splits a window that many texts hold.
+    """
+    spark = texts.sparkSession
+    lengths = [length for (length,) in holders.select(F.size(F.split("window", " "))).distinct().collect()]
+    hashes = materialize(holders.select(block_function(spark, _window_hashes, "long")("window").alias("hash")))
+    known = share(spark, KeyFilter(hashes, _FILTER_KEYS_PER_WORD))
+    suspects = map_text_blocks(texts, lambda block: _suspect_windows(block, lengths, known.value), _SUSPECTS)
+    occurrences = materialize(suspects.groupBy("digest", "window").agg(F.collect_set("span").alias("spans")))
+    verified = occurrences.join(holders.withColumn("window", F.col("window").cast("binary")), "window")
+    hit = "flatten(transform(flatten(collect_list(spans)), span -> sequence(span.start, span.end - 1)))"
+    per_text = verified.groupBy("digest").agg(
+        F.sort_array(F.array_distinct(F.expr(hit))).alias("hit"),
+        F.array_distinct(F.flatten(F.collect_set("ids"))).alias("item_ids"),
+    )
+    firsts, lasts = (f"filter(hit, (word, nth) -> NOT get(hit, nth + {step}) <=> word + {step})" for step in (-1, 1))
+    spans = f"zip_with({firsts}, {lasts}, (first, last) -> named_struct('start', first, 'end', last + 1)) AS spans"
+    return per_text.selectExpr("digest", spans, "item_ids")
+
+
+def _window_hashes(windows: pa.Array) -> pa.Array:
+    words = Words(windows, ALPHANUMERIC)
+    return pa.array(words.run_hashes(words.bounds[:-1], words.counts).view(np.int64))
+
+
+def _suspect_windows(block: pa.RecordBatch, lengths: list[int], known: KeyFilter) -> pa.RecordBatch:
+    """The runs of words, of any of these lengths, whose hashes pass the filter."""
+    words = Words(block["text"], ALPHANUMERIC)
+
+    def passing(length: int) -> np.ndarray:
+        first = words.windows(length)
+        return first[known.passes(words.run_hashes(first, length).view(np.int64))] + np.array([[0], [length]])
+
+    first, end = np.concatenate([passing(length) for length in lengths], axis=1)
+    rows, (inside, bounds) = words.rows[first], ranges(first, end)
+    start, stop = (np.array([first, end]) - words.bounds[rows]).astype(np.int32)
+    window = pc.binary_join(lists_of(words.spelled(inside), bounds), pa.scalar(b" "))
+    span = struct_of(start=start, end=stop)
+    return pa.record_batch({"digest": block["digest"].take(rows), "window": window, "span": span})
 
 
 class _WindowSet:

@@ -15,10 +15,11 @@ class KeyFilter:
     """Passes every given key and, while there are under `4 * MAX_WORDS` of them, about one other in a hundred.
 
     With more keys it stays 32 MB large and passes more others. A key sets three bits of one word.
+    Fewer `keys_per_word` let fewer others pass, as far as that size allows.
     """
 
-    def __init__(self, keys: DataFrame):
-        self.words = np.zeros(min(MAX_WORDS, keys.count() // _KEYS_PER_WORD + 1), np.int64)
+    def __init__(self, keys: DataFrame, keys_per_word: float = _KEYS_PER_WORD):
+        self.words = np.zeros(min(MAX_WORDS, int(keys.count() // keys_per_word) + 1), np.int64)
         bits = " | ".join(f"shiftleft(1L, INT(shiftright(key, {shift}) & 63))" for shift in _BIT_SHIFTS)
         placed = keys.toDF("key").groupBy(F.pmod("key", len(self.words)).alias("word"))
         filled = placed.agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()

@@ -5,14 +5,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barloom.llm import queries, queries_sql
+from barloom.llm import key_filter, queries, queries_sql
 from barloom.llm.decontamination import (
+    MAX_SET_BYTES,
     WORD_PATTERN,
     _WindowSet,
     cut_contaminated,
     drop_contaminated,
     find_contamination,
 )
+from barloom.llm.frames import BROADCAST_SETTING, read_table
 from barloom.llm.words import Words
 from tests.compare import assert_same, run_sql
 from tests.llm.corpus import assert_columns_survive, by_id, documents, lowered
@@ -56,17 +58,27 @@ def test_equal_hashes_alone_are_no_hit(monkeypatch):
     assert windows.scan(pa.array(["a d c d", "b a"])).field("item_ids").to_pylist() == [["2"], []]
 
 
-def test_spans_or_documents_are_removed_from_odd_rows(spark):
-    items = benchmark(spark, [(1, "Secret answer"), (1, "Secret answer")])
+@pytest.mark.parametrize("max_set_bytes", [MAX_SET_BYTES, 0])
+def test_spans_or_documents_are_removed_from_odd_rows(spark, max_set_bytes):
+    items, limit = benchmark(spark, [(1, "Secret answer"), (1, "Secret answer")]), {"max_set_bytes": max_set_bytes}
     rows = [(1, "The SECRET, answer! stays"), (None, "secret answer"), (2, "secret"), (2, "secret"), (3, None), (4, "")]
     docs = documents(spark, rows)
-    cut, kept = cut_contaminated(docs, items), drop_contaminated(docs, items)
+    cut, kept = cut_contaminated(docs, items, **limit), drop_contaminated(docs, items, **limit)
     assert [row.text for row in cut.collect()] == ["The stays", "", "secret", "secret", None, ""]
     assert [row.doc_id for row in kept.collect()] == [2, 2, 3, 4]
     assert_columns_survive(cut, docs)
     assert_columns_survive(kept, docs)
-    assert drop_contaminated(docs, items.limit(0)).count() == len(rows)
-    assert find_contamination(docs.limit(0), items).count() == 0
+    assert drop_contaminated(docs, items.limit(0), **limit).count() == len(rows)
+    assert find_contamination(docs.limit(0), items, **limit).count() == 0
+
+
+def test_a_join_behind_a_crowded_filter_finds_what_the_broadcast_set_does(spark, sample_corpus, settings, monkeypatch):
+    docs, items = (read_table(spark, sample_corpus, name) for name in ("documents", "benchmark"))
+    expected = by_id(find_contamination(docs, items))
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 64)
+    settings(BROADCAST_SETTING, 0)
+    assert by_id(find_contamination(docs, items, max_set_bytes=0)) == expected
+    assert any(row["spans"] for row in expected.values())
 
 
 def test_the_query_matches_its_sql(spark, sample_corpus):
