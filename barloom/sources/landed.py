@@ -13,6 +13,9 @@ from barloom.sources.scratch import scratch_scope
 # For CSV and JSON: a file that doesn't fit the declared schema fails the job.
 _TEXT_OPTIONS = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
 
+# By default a stream skips files dated a week before the newest, and a file that is moved in keeps its date.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class LandedFiles(NamedTuple):
     """A folder of files, or a single file, with a declared schema."""
@@ -31,7 +34,7 @@ class LandedFiles(NamedTuple):
             # The file source insists on a folder unless it is given a pattern.
             parent, separator, name = location.rpartition("/")
             location = f"{parent}{separator}{{{name}}}"
-        return self.spark.readStream.load(location, self.format, self.schema, **_TEXT_OPTIONS, **options)
+        return self.spark.readStream.load(location, self.format, self.schema, **_TEXT_OPTIONS, **_ANY_AGE, **options)
 
 
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object]) -> None:

@@ -1,5 +1,6 @@
 """The chain of streams from the sources to the serving store survives a stop anywhere. All rows are made up."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -94,6 +95,21 @@ def test_a_download_that_lands_late_does_not_replace_a_newer_one(spark, warehous
     assert_same(store.bars.read(), closes(spark, A=[2.0, 7.0]))
 
 
+def test_files_that_are_moved_in_with_an_old_date_are_served(spark, warehouse, store, downloads, topic):
+    def landed() -> set[Path]:
+        return {path for source in (downloads, topic) for path in Path(source.location).glob("*.parquet")}
+
+    land(downloads, (1, 0, 1.0))
+    sync_serving_store(warehouse, store, [], downloads, topic)
+    seen = landed()
+    land(downloads, (2, 1, 2.0))
+    topic.append(messages(spark, [message(1, {"symbol": "A", "timestamp": "2024-01-08", "close": 30})]))
+    for path in landed() - seen:
+        os.utime(path, (1e9, 1e9))
+    sync_serving_store(warehouse, store, [], downloads, topic)
+    assert sorted(row.close for row in store.bars.read().collect()) == [1.0, 2.0, 20.0, 30.0]
+
+
 def test_of_several_writes_between_two_runs_the_last_counts(spark, warehouse, store):
     bars = warehouse.create().bars.seed(closes(spark, A=[1.0], B=[1.0], C=[1.0]))
     store.catch_up(warehouse)
