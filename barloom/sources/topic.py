@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from barloom import schemas
-from barloom.functions.times import micros
+from barloom.functions.times import micros, within
 from barloom.functions.wire import encode_bar
 from barloom.session import shuffle_partitions
 from barloom.sources.files import Folder
@@ -21,6 +21,9 @@ from barloom.sources.landed import LandedFiles
 BATCH_BYTES = 64 << 30
 BATCH_MESSAGES = 100_000_000
 
+# A log up to this size is simply scanned for its end.
+SHORT_LOG_BYTES = 1 << 30
+
 # The low bits of `monotonically_increasing_id`, which count the rows of one task.
 _ROW_IN_TASK = (1 << 33) - 1
 
@@ -114,12 +117,30 @@ class FolderTopic:
         )
         return delivered.get.get("messages", 0)
 
+    def tail(self, partitions: int) -> DataFrame:
+        """Some messages, among them the latest of all and the last of each of the first `partitions` partitions.
+
+        The newest files show how far a long log has come at least. Asking for what lies from there on lets Parquet's
+        statistics skip the older files, and stays right where the files' dates mislead.
+        """
+        if Folder(self.spark, self.location).size() <= SHORT_LOG_BYTES:
+            return self.read()
+        files = self.spark.read.format("binaryFile").load(self.location)
+        newest = [path for (path,) in files.orderBy(F.desc("modificationTime")).select("path").take(2 * partitions)]
+        reached = _ends(self.read().where(F.col("_metadata.file_name").isin([path.split("/")[-1] for path in newest])))
+        offsets = {partition: offset for partition, offset, _ in reached if 0 <= partition < partitions}
+        if not offsets:
+            return self.read()
+        is_late = within(max(last_time for *_, last_time in reached), None)
+        is_far = (F.col("partition") < partitions) & (F.col("offset") >= min(offsets.values()))
+        is_unseen = F.col("partition").isin(sorted(set(range(partitions)) - offsets.keys()))
+        return self.read().where(is_late | is_far | is_unseen)
+
     def _log_end(self, partitions: int) -> tuple[list[int], int]:
         """The next free offset of each partition, and the next record timestamp in microseconds."""
         offsets, record_time = [0] * partitions, micros(datetime.now(UTC))
         if Folder(self.spark, self.location).exists():
-            ends = self.read().groupBy("partition").agg(F.max("offset"), F.unix_micros(F.max("timestamp")))
-            for partition, offset, last_time in ends.collect():
+            for partition, offset, last_time in _ends(self.tail(partitions)):
                 record_time = max(record_time, last_time + 1)
                 if 0 <= partition < partitions:
                     offsets[partition] = offset + 1
@@ -167,6 +188,11 @@ class KafkaTopic:
         return records.selectExpr(*columns, *also)
 
 
+def _ends(messages: DataFrame) -> list[tuple[int, int, int]]:
+    """Each partition with its greatest offset and record timestamp, the latter in microseconds."""
+    return messages.groupBy("partition").agg(F.max("offset"), F.unix_micros(F.max("timestamp"))).collect()
+
+
 def _receipts(messages: DataFrame) -> DataFrame:
     signed = messages.where("feed IS NOT NULL")
     return signed.selectExpr("feed", "STRING(key) AS symbol", "partition", "offset", "timestamp")

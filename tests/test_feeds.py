@@ -1,6 +1,8 @@
 """Downloading, publishing and the end-to-end pipeline."""
 
+import os
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -126,6 +128,38 @@ def test_the_number_of_partitions_can_change_between_runs(spark, tmp_path):
     assert len({(row.partition, row.offset) for row in log}) == 90 and {row.partition for row in log} == {0, 1, 2}
 
 
+def test_the_end_of_a_long_log_is_found_in_its_last_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barloom.sources.topic.SHORT_LOG_BYTES", 0)
+    topic = FolderTopic(spark, str(tmp_path / "a topic"), partitions=2)
+    for first in range(0, 100, 20):
+        landed = vendor(spark, [(n, at(2024, 8, 16), float(n)) for n in range(first, first + 20)])
+        publish(Feed.recent(AUGUST_16), landed, None, topic)
+    log = message_bars(topic.read()).orderBy(*schemas.MESSAGE_ORDER).collect()
+    assert [row.close for row in log] == list(range(100))
+    assert sorted((row.partition, row.offset) for row in log) == [divmod(n, 50) for n in range(100)]
+    tail = topic.tail(2)
+    assert tail.count() == 20
+    assert "PushedFilters: [Or(" in tail._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_end_of_a_long_log_is_found_whatever_the_dates_of_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barloom.sources.topic.SHORT_LOG_BYTES", 0)
+    topic = FolderTopic(spark, str(tmp_path), partitions=2)
+
+    def append(*places):
+        rows = [dict(zip(("partition", "offset", "timestamp"), place)) for place in places]
+        frame(spark, schemas.MESSAGES, rows).write.option("maxRecordsPerFile", 1).parquet(topic.location, mode="append")
+
+    append((0, 70, day(0)), (1, 3, day(0)), (5, 0, at(2100, 1, 1)))
+    for path in Path(topic.location).glob("*.parquet"):
+        os.utime(path, (0, 0))
+    append(*((0, offset, day(1)) for offset in range(10, 15)))
+    publish(Feed.recent(AUGUST_16), vendor(spark, [(n, at(2024, 8, 16), 1.0) for n in range(2)]), None, topic)
+    sent = records(topic.read().where("value IS NOT NULL").orderBy("partition"))
+    assert [(row["partition"], row["offset"]) for row in sent] == [(0, 71), (1, 4)]
+    assert all(row["timestamp"] > at(2100, 1, 1) for row in sent)
+
+
 def test_a_failed_write_fails_the_run_and_a_retry_succeeds(spark, topic):
     landed = vendor(spark, [(n, at(2024, 8, 16), 1.0) for n in range(50)])
     broken = landed.withColumn("close", F.expr("IF(fetch_seq = 49, raise_error('made-up failure'), close)"))
