@@ -146,7 +146,9 @@ class KeyedTable:
         """Folders that no new reader opens, for the storage's retention rules to expire.
 
         The keys of deletions aren't among them, since a stream that lags behind could learn those nowhere else.
+        The table's names are moved off these folders first, in case a writer stopped before it did so.
         """
+        self._update_catalog()
         live = set(self._live())
         in_use = {part.whole for part in live}
         unused = [commit for commit in self.commits() if commit not in in_use and commit.kind != DELETIONS]

@@ -11,7 +11,9 @@ from barloom.analytics.log import delivery_summary
 from barloom.jobs import feeds
 from barloom.jobs.feeds import Feed, feed_bars, publish
 from barloom.jobs.loads import apply_patches
+from barloom.jobs.purge import purge_bars
 from barloom.session import configure
+from barloom.sources import catalog
 from barloom.sources.external import ExternalTable
 from barloom.sources.market_data import MarketData
 from barloom.sources.topic import FolderTopic, KafkaTopic
@@ -72,6 +74,16 @@ def test_registering_again_finds_what_was_written_outside_the_catalog(spark, tmp
         Warehouse(spark, str(tmp_path / "other"), "elsewhere").register()
 
 
+def test_a_purge_that_stopped_before_telling_the_catalog_leaves_no_name_on_removed_files(spark, warehouse, monkeypatch):
+    bars = warehouse.register("stopped").bars.seed(closes(spark, A=[1.0, -2.0]))
+    bars.delete(closes(spark, A=[1.0, -2.0]).where("close < 0"))
+    stop_once(monkeypatch, catalog, "set_partitions")
+    with pytest.raises(InterruptedError):
+        bars.compact()
+    assert purge_bars(warehouse, frame(spark, schemas.TRADING_DAYS, [(day(0).date(),)])) == []
+    assert [row.close for row in spark.newSession().table("stopped.bars").collect()] == [1.0]
+
+
 def test_a_filter_on_a_name_reaches_the_files(spark, warehouse, settings, capsys):
     settings("spark.sql.maxMetadataStringLength", 10_000)
     warehouse.register("filtered").bars.seed(closes(spark, A=[1.0], B=[2.0]))
