@@ -32,10 +32,14 @@ from pyspark.sql.types import StructType
 
 from barloom.operators.workers import ship_with_tasks
 from barloom.schemas import VENDOR_BARS
+from barloom.sources.files import Folder
 from barloom.sources.vendor_client import as_vendor_rows, yahoo_finance
 
 _TICK, _DAY = timedelta(microseconds=1), timedelta(days=1)
 
+# Hadoop's file systems that PyArrow has too, and how its paths on them begin.
+_ARROW_PREFIXES = {"file": "", "hdfs": "hdfs:", "s3": "s3:", "s3a": "s3:", "gs": "gs:"}
+
 
 def register_vendor_source(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
@@ -51,8 +55,14 @@ def live_vendor(
 
 
 def vendor_archive(spark: SparkSession, location: str, where: Column | str) -> DataFrame:
-    """The rows of an archive that meet a condition."""
-    return _scan(spark, where, path=location)
+    """The rows of an archive, on any of Spark's file systems, that meet a condition.
+
+    On one that PyArrow lacks, Spark's own reader skips the same row groups, but only after it has started their tasks.
+    """
+    scheme, _, path = Folder(spark, location).qualified().partition(":")
+    if scheme not in _ARROW_PREFIXES:
+        return spark.read.schema(VENDOR_BARS).parquet(location).where(where)
+    return _scan(spark, where, path=_ARROW_PREFIXES[scheme] + path)
 
 
 def vendor_scans(query: DataFrame) -> int:
@@ -173,7 +183,7 @@ class ArchiveReader(VendorReader):
     """Reads the row groups whose ranges of symbols and times, as their files state them, meet the request."""
 
     def partitions(self) -> Sequence[source.InputPartition]:
-        files = ds.dataset(self.options["path"].replace("s3a://", "s3://", 1), self.schema).get_fragments()
+        files = ds.dataset(self.options["path"], self.schema).get_fragments()
         groups = (group for file in files for group in file.split_by_row_group(self.wanted(), self.schema))
         return [source.InputPartition(group) for group in groups]
 

@@ -1,6 +1,8 @@
 """A query's filters decide what the vendor is asked for."""
 
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -65,6 +67,18 @@ def test_symbol_and_date_filters_prune_the_partitions_of_the_archive(spark, arch
     assert len(plain.inputFiles()) == counts[0] > counts[1] > counts[2] >= counts[3]
 
 
+def test_an_archive_on_a_file_system_that_only_spark_knows_gives_the_same_rows(spark, archive):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.vendor.link./archive", Path(archive).parent.as_uri())
+    recent = Feed.recent(date(2024, 8, 22)).covers()
+    mounted = vendor_archive(spark, "viewfs://vendor/archive/vendor_bars", recent)
+    assert_same(mounted, spark.read.parquet(archive).where(recent))
+
+
+def test_the_path_of_an_archive_may_hold_any_characters(spark, archive, tmp_path):
+    location = shutil.copytree(archive, tmp_path / "100% of année 2024")
+    assert vendor_archive(spark, f"file:{location}", "true").count() == spark.read.parquet(archive).count()
+
+
 @pytest.mark.parametrize(
     "condition",
     [
