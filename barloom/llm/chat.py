@@ -3,10 +3,13 @@
 A hidden Markov model has two states per role: a line that opens a turn and one that continues it. A line
 shows its speaker marker, if it has one, and a few features of its layout. Viterbi decoding weighs these against
 the usual order of speakers, so it can name a turn without a marker and pass over a marker that is only quoted.
+
+The continuing states share their parameters, so no length of a turn can outweigh the marker that opened it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,6 +34,9 @@ _STATES = 2 * len(ROLES)
 _FEATURES, _BUCKETS = 5, 4096
 _SMOOTHING = 0.1
 
+# A line's length and last character only hint at its state, so there every state borrows a share from the others.
+_WORDING, _BORROWED = slice(2, 4), 0.1
+
 
 @dataclass(frozen=True)
 class TranscriptModel:
@@ -39,6 +45,11 @@ class TranscriptModel:
     log_transitions: np.ndarray
     log_emissions: np.ndarray
 
+    @property
+    def known_names(self) -> list[int]:
+        """The buckets of the speakers' names that were seen in training."""
+        return np.flatnonzero(self.log_emissions[:_BUCKETS].any(axis=1)).tolist()
+
     def decode(self, features: pa.ListArray) -> pa.ListArray:
         """The likeliest states of each transcript's lines. All transcripts take their n-th step together."""
         lengths = list_lengths(features) // _FEATURES
@@ -84,7 +95,9 @@ def fit_transcript_model(annotated: DataFrame) -> TranscriptModel:
     events = f"transform(states, (state, nth) -> struct(state, {line_cells} AS cells))"
     cells = described.select(F.inline(F.expr(events))).select("state", F.explode("cells").alias("cell"))
     counts = np.zeros((_FEATURES * _BUCKETS + _STATES + 1, _STATES))
-    for state, cell, count in cells.where("state >= 0 AND cell IS NOT NULL").groupBy("state", "cell").count().collect():
+    # The layout says already that a line has no marker, so its lack of a name must not count against a state again.
+    telling = cells.where((F.col("state") >= 0) & (F.col("cell") != _bucket(F.lit(""))))
+    for state, cell, count in telling.groupBy("state", "cell").count().collect():
         counts[cell, state] = count
     emissions, transitions = counts[: -_STATES - 1].reshape(_FEATURES, _BUCKETS, _STATES), counts[-_STATES - 1 :]
     return TranscriptModel(_log_transitions(transitions), _log_emissions(emissions))
@@ -96,12 +109,14 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
     A null or blank transcript has no turns, and text before the first marker is a turn of its own. Each row is
     parsed by itself and whole, in time linear in its lines, so ids play no part. Of equally likely roles the first
     in `ROLES` wins. An empty table gives no rows. Other columns stay; one named `turns` is replaced.
+
+    Where two speakers have names that the model knows, any other label, such as `Note:` or `else:`, is plain text.
     """
     spark, name = transcripts.sparkSession, unused_name(transcripts, "features")
     shared = share(spark, model)
     decode = block_function(spark, lambda features: shared.value.decode(features), "array<int>")
     trimmed = F.nullif(F.regexp_replace("text", r"\A\s+", ""), F.lit(""))
-    described = _with_features(transcripts, name, trimmed)
+    described = _with_features(transcripts, name, trimmed, model.known_names)
     states = unused_name(described, "states")
     decoded = described.withColumn(states, decode(F.col(name)["buckets"]))
     return decoded.withColumn("turns", _turns(F.col(name)["lines"], F.col(states))).drop(name, states)
@@ -121,7 +136,7 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\r?\n")
 
 
-def _with_features(rows: DataFrame, name: str, text: Column | None = None) -> DataFrame:
+def _with_features(rows: DataFrame, name: str, text: Column | None = None, known: Sequence[int] = ()) -> DataFrame:
     """Add a struct of the `lines` and their feature `buckets`, `_FEATURES` for each line."""
 
     def described(lines: Column) -> Column:
@@ -133,21 +148,23 @@ def _with_features(rows: DataFrame, name: str, text: Column | None = None) -> Da
             layout = F.struct(first_shape.alias("shape"), spacing.alias("spacing"))
             return let(layout, partial(buckets, lines, markers))
 
-        return let(F.transform(lines, lambda line: F.trim(F.regexp_extract(line, _MARKER, 0))), with_markers)
+        labels = F.transform(lines, lambda line: F.trim(F.regexp_extract(line, _MARKER, 0)))
+        return let(let(labels, partial(_speaker_markers, known)) if known else labels, with_markers)
 
     def buckets(lines: Column, markers: Column, layout: Column) -> Column:
         def of_line(line: Column, nth: Column) -> Column:
             marker, bare = markers[nth], F.trim(line)
             style = F.when(marker == "", "none").when(_shape(marker) == layout["shape"], "usual").otherwise("odd")
             after = F.when(F.trim(F.get(lines, nth - 1)) != "", "text").otherwise("blank")
+            said = F.substr(bare, F.length(marker) + 1)
             values = [
-                F.lower(F.regexp_extract(marker, _NAME, 0)),
+                _name(marker),
                 F.concat_ws(" ", style, after, layout["spacing"], (bare == "").cast("string")),
-                F.ceil(F.log2(F.length(bare) + 1) / 2).cast("string"),
-                F.regexp_replace(F.right(bare, F.lit(1)), r"[\p{L}\p{N}]", "a"),
+                F.ceil(F.log2(F.length(said) + 1) / 2).cast("string"),
+                F.regexp_replace(F.right(said, F.lit(1)), r"[\p{L}\p{N}]", "a"),
                 (bare == marker).cast("string"),
             ]
-            return F.array(*(F.pmod(F.hash(value), _BUCKETS) + kind * _BUCKETS for kind, value in enumerate(values)))
+            return F.array(*(_bucket(value) + kind * _BUCKETS for kind, value in enumerate(values)))
 
         return F.struct(lines.alias("lines"), F.flatten(F.transform(lines, of_line)).alias("buckets"))
 
@@ -155,6 +172,25 @@ def _with_features(rows: DataFrame, name: str, text: Column | None = None) -> Da
     return rows.withColumn(name, F.explode(F.array(let(_lines(F.col("text") if text is None else text), described))))
 
 
+def _speaker_markers(known: Sequence[int], labels: Column) -> Column:
+    """Each line's label, or only those with `known` names if there are two such names."""
+    familiar = F.transform(labels, lambda one: F.when((one != "") & _bucket(_name(one)).isin(known), one).otherwise(""))
+
+    def if_enough(markers: Column) -> Column:
+        speakers = F.array_distinct(F.transform(F.array_remove(markers, ""), _name))
+        return F.when(F.size(speakers) > 1, markers).otherwise(labels)
+
+    return let(familiar, if_enough)
+
+
+def _bucket(value: Column) -> Column:
+    return F.pmod(F.hash(value), _BUCKETS)
+
+
+def _name(marker: Column) -> Column:
+    return F.lower(F.regexp_extract(marker, _NAME, 0))
+
+
 def _shape(marker: Column) -> Column:
     return F.regexp_replace(marker, _NAME, "")
 
@@ -180,12 +216,19 @@ def _log_transitions(counts: np.ndarray) -> np.ndarray:
     before, after = np.indices(counts.shape)
     is_seen = counts[:, ::2].any(axis=0) | ~counts.any()
     smoothed = (counts + _SMOOTHING) * (is_seen[after // 2] & ((after % 2 == 0) | (before // 2 == after // 2)))
+    within = np.arange(1, _STATES, 2)
+    stays = counts[within, within].sum()
+    odds_of_staying = (stays + _SMOOTHING) / (counts[within].sum() - stays + _SMOOTHING)
+    smoothed[within, within] = odds_of_staying * smoothed[within, ::2].sum(axis=1)
     with np.errstate(divide="ignore"):
         return np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
 
 
 def _log_emissions(counts: np.ndarray) -> np.ndarray:
     """A value that was never seen, such as an unknown speaker's name, is no evidence for any state."""
+    counts = np.where(np.arange(_STATES) % 2, counts[..., 1::2].sum(axis=2, keepdims=True), counts)
     seen = counts.any(axis=2, keepdims=True)
     totals = counts.sum(axis=1, keepdims=True) + _SMOOTHING * np.maximum(seen.sum(axis=1, keepdims=True), 1)
-    return np.where(seen, np.log((counts + _SMOOTHING) / totals), 0).reshape(-1, _STATES)
+    shares = (counts + _SMOOTHING) / totals
+    shares[_WORDING] += _BORROWED * (shares[_WORDING].mean(axis=2, keepdims=True) - shares[_WORDING])
+    return np.where(seen, np.log(shares), 0).reshape(-1, _STATES)

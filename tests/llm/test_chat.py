@@ -38,6 +38,31 @@ def model(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def conversations(spark, sample_corpus):
+    return read_table(spark, str(Path(sample_corpus).with_name("sf0.1")), "conversations")
+
+
+@pytest.fixture(scope="module")
+def prose_model(conversations):
+    return fit_transcript_model(annotated_transcripts(conversations.where(~is_held_out("conv_id"))))
+
+
+def everyday_chats():
+    """Conversations of which one turn, in any place, looks nothing like the prose that the model learned from."""
+    unusual = [
+        "Here is a list:\n- eggs\n- milk\n- flour\n- sugar\n- salt",
+        "```python\ntry:\n    x = 1\nexcept:\n    pass\nelse:\n    print(x)\n```",
+        "It depends.\nNote: the price may change.\nExample: it doubled once.",
+        "### Summary\nAll is well\n\n### Details\n**Warning:** mind the gap",
+        "Sum this up:" + ("\n" + "The report goes on and on. " * 14 + "It ends.") * 40,
+        "roses are red\nviolets are blue\n\nsugar is sweet\nand so are you",
+        "ok",
+    ]
+    plain = [("user", "Can you help?"), ("assistant", "Yes, I can."), ("user", "Go on."), ("assistant", "That is all.")]
+    return [[*plain[:at], (plain[at][0], text), *plain[at + 1 :]] for text in unusual for at in range(len(plain))]
+
+
 def parsed(spark, model, texts):
     return [[tuple(turn) for turn in row.turns] for row in parse_transcripts(documents(spark, texts), model).collect()]
 
@@ -81,10 +106,17 @@ def test_unknown_speakers_and_odd_rows(spark, model):
     assert len(parsed(spark, fit_transcript_model(spark.createDataFrame([], SEGMENTS)), ["hi"])[0]) == 1
 
 
-def test_plain_transcripts_are_split_at_their_markers_with_or_without_blank_lines(spark, sample_corpus):
-    conversations = read_table(spark, str(Path(sample_corpus).with_name("sf0.1")), "conversations")
-    model = fit_transcript_model(annotated_transcripts(conversations.where(~is_held_out("conv_id"))))
-    chats = {}
+def test_lists_code_labels_and_pasted_documents_stay_inside_their_turns(spark, prose_model):
+    cases = [
+        (turns, gap.join(style.format(role.title()) + text for role, text in turns))
+        for turns in everyday_chats()
+        for style, gap in product(STYLES, ("\n", "\n\n"))
+    ]
+    assert parsed(spark, prose_model, [text for _, text in cases]) == [turns for turns, _ in cases]
+
+
+def test_plain_transcripts_are_split_at_their_markers_with_or_without_blank_lines(spark, conversations, prose_model):
+    model, chats = prose_model, {}
     for row in conversations.where(is_held_out("conv_id")).orderBy("turn").collect():
         chats.setdefault(row.conv_id, []).append((row.role, row.text.strip()))
     for separator in ("\n", "\n\n"):
