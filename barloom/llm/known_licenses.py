@@ -80,6 +80,8 @@ TEXTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+OLDER_WORDINGS = {"ISC": ISC.replace("and/or", "and")}
+
 # The catalogue rows of long licences, from `license_digests` over the public texts as Debian ships them. The second
 # row of a licence stops at "END OF TERMS AND CONDITIONS", because the appendix after that is often left out.
 LONG_TEXTS = [
@@ -129,7 +131,7 @@ _ARTICLES = ("", "a ", "the ", "the terms of the ")
 
 def short_texts() -> list[tuple[str, str]]:
     """Pairs of an id and a text: each short licence bare and under its titles, and each name in the usual notices."""
-    rows = list(TEXTS.items())
+    rows = [*TEXTS.items(), *OLDER_WORDINGS.items()]
     openings = ["{}{} under {}".format(*parts) for parts in product(_SUBJECTS, _VERBS, _ARTICLES)]
     for license_id, others in NAMES.items():
         names = [license_id, f"{license_id} License", *others]

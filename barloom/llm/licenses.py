@@ -1,9 +1,9 @@
 """Recognising licences by the digest of their canonical text, with Spark SQL functions alone.
 
-The canonical form follows the SPDX matching guidelines: case, punctuation, white space, list markers and
-copyright lines don't count, and neither do equivalent spellings. Only entire texts match, so a licence that is merely
-mentioned or was altered is not reported. It may stand anywhere in a document, as a run of whole *units*: the lines,
-cut again at the ends of sentences. A run is digested only if it opens like a known text and is as long as one.
+The canonical form follows the SPDX matching guidelines: case, punctuation, white space, list markers, copyright lines
+and the holder's name don't count, and neither do equivalent spellings. Only entire texts match, so a licence that is
+merely mentioned or was altered is not reported. It may stand anywhere in a document, as a run of whole *units*: the
+lines, cut again at the ends of sentences. A run is digested only if it opens like a known text and is as long as one.
 """
 
 from __future__ import annotations
@@ -42,6 +42,10 @@ SPELLINGS = {
     "willful": "wilful",
 }
 
+# The words between which the BSD and MIT licences name their holder, in up to `HOLDER_LENGTH` characters.
+AROUND_HOLDER = {"neither the name": "may be used", "is provided by": "as is", "in no event shall": "be liable"}
+HOLDER_LENGTH = 160
+
 # A line that names a holder or a year. A wrapped line that just begins with the word "copyright" is none.
 _COPYRIGHT_LINE = r"[^\p{L}\p{N}\n©]*+(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|(?:\(c\)|©)[ \t]*+\d{4}|©)[^\n]*+"
 _LIST_MARKER = r"[^\p{L}\p{N}\n]*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
@@ -101,10 +105,16 @@ def _readings(text: Column) -> Column:
         texts = F.array_distinct(F.array(F.regexp_replace(lowered, rf"\n{_COPYRIGHT_LINE}", "\n"), lowered))
         return F.transform(texts, _units)
 
-    both = let(F.concat(F.lit("\n"), F.lower(text)), with_and_without)
+    both = let(F.concat(F.lit("\n"), _without_holders(F.lower(text))), with_and_without)
     return let(both, lambda found: F.array_distinct(F.concat(F.array(F.array_remove(found[0], _RESERVATION)), found)))
 
 
+def _without_holders(lowered: Column) -> Column:
+    places = "|".join(rf"({before}).{{1,{HOLDER_LENGTH}}}?\b({after})\b" for before, after in AROUND_HOLDER.items())
+    kept = " ".join(f"${group + 1}" for group in range(2 * len(AROUND_HOLDER)))
+    return F.regexp_replace(lowered, "(?s)" + places.replace(" ", r"\W++"), kept)
+
+
 def _units(lowered: Column) -> Column:
     """Each unit as lower-case letters and digits."""
     bare = F.regexp_replace(lowered, rf"\n{_LIST_MARKER}|[.!?:][ \t]", "\n")

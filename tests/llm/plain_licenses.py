@@ -2,7 +2,7 @@
 
 import re
 
-from barloom.llm.licenses import SPELLINGS
+from barloom.llm.licenses import AROUND_HOLDER, HOLDER_LENGTH, SPELLINGS
 
 _LEAD = r"(?:[^\w©]|_)*"
 _COPYRIGHT = _LEAD + r"(copyright[ \t:]*(\(c\)|©|\d{4}|[<\[{])|\(c\)[ \t]*\d{4}|©)"
@@ -19,7 +19,11 @@ def units_of(lines: list[str]) -> list[str]:
 
 
 def readings(text: str | None) -> list[list[str]]:
-    lines = (text or "").lower().split("\n")
+    text = (text or "").lower()
+    for phrases in AROUND_HOLDER.items():
+        before, after = (r"\W+".join(phrase.split()) for phrase in phrases)
+        text = re.sub(rf"({before}).{{1,{HOLDER_LENGTH}}}?\b({after})\b", r"\1 \2", text, flags=re.DOTALL)
+    lines = text.split("\n")
     bare = units_of([line for line in lines if not re.match(_COPYRIGHT, line)])
     return [[unit for unit in bare if unit != "allrightsreserved"], bare, units_of(lines)]
 

@@ -1,6 +1,7 @@
 """The copyright holders and the "Example" licence are made up for the tests."""
 
 import random
+import re
 import textwrap
 from pathlib import Path
 
@@ -49,6 +50,7 @@ def test_licences_inside_documents_equal_a_search_of_all_runs(spark):
         lines = f"Copyright (c) 2031 Nobody\n\n{text}".split("\n")
         return "\n".join(f"{comment} {line}" for line in lines) + "\nimport os\nprint(os.name)"
 
+    named_bsd = re.sub("(?i)the copyright holders?( or contributors)?", "Nobody Inc.", known.TEXTS["BSD-3-Clause"])
     cases = {
         f"This tool is free. {known.MIT}": ["MIT"],
         f"It is ours.\n\n{known.MIT}\n\nA part is theirs:\n{known.ISC} Enjoy!": ["ISC", "MIT"],
@@ -60,6 +62,9 @@ def test_licences_inside_documents_equal_a_search_of_all_runs(spark):
         f"Copyright 2020 Foo Inc. {known.ISC}": ["ISC"],
         "Released under the MIT License unless you sell it.": [],
         known.MIT.replace("conditions:", "conditions: Pay us."): [],
+        header(named_bsd, "#"): ["BSD-3-Clause"],
+        known.MIT.replace("THE AUTHORS OR", "NOBODY & SONS, OR OTHER"): ["MIT"],
+        named_bsd.replace("without specific", "even with"): [],
     }
     rng, catalog = random.Random(0), {}
     for license_id, text in known.short_texts():
