@@ -12,6 +12,9 @@ from pyspark import cloudpickle
 
 _BATCH_ROWS = 10_000
 
+# A task's working arrays are many times the size of the values that it steps through side by side.
+MAX_PIECE_VALUES = 100_000
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need no installed copy."""
@@ -45,11 +48,17 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
 
 
 def similar_lengths(batches: Iterable[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of at most `rows` rows, longest list in `column` first, as `Histories` needs them."""
+    """The batches in pieces of at most `rows` rows, longest list in `column` first, as `Histories` needs them.
+
+    The lists of a piece have at most `MAX_PIECE_VALUES` values together. A longer list is a piece of its own, whole.
+    """
     for batch in batches:
-        longest_first = np.argsort(-batch[column].value_lengths().to_numpy(), kind="stable")
-        for start in range(0, len(batch), rows):
-            yield batch.take(longest_first[start : start + rows])
+        lengths = batch[column].value_lengths().to_numpy()
+        waiting = np.argsort(-lengths, kind="stable")
+        while len(waiting):
+            fitting = np.count_nonzero(np.cumsum(lengths[waiting[:rows]]) <= MAX_PIECE_VALUES)
+            piece, waiting = np.split(waiting, [max(fitting, 1)])
+            yield batch.take(piece)
 
 
 class Histories:
